@@ -1,0 +1,22 @@
+"""Surrogate keys."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.money import or_zero
+
+
+def highest_key(stored: DataFrame, key: str) -> int:
+    """The highest value of the column; 0 if it has none."""
+    return stored.agg(or_zero(F.max(key))).first()[0]
+
+
+def fresh_key(stored: DataFrame, key: str) -> Column:
+    """A value for each row that is unique and above every stored key, with gaps.
+
+    It costs no shuffle. Use it in the last projection before a write: each task then owns a range
+    of keys, and only one attempt of a task is ever committed. `with_row_numbers` gives keys without
+    gaps at the price of a sort.
+    """
+    highest = stored.agg(or_zero(F.max(key))).scalar()
+    return highest + 1 + F.monotonically_increasing_id()

@@ -1,0 +1,80 @@
+"""Getting usable rows out of the dirty feed by reading it with its own layouts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions import csv_fields
+from tillstar.operators.joins import lookup
+from tillstar.operators.records import record_lines, unbroken_records, with_field_texts
+from tillstar.session import run_concurrently
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.landed import dirty_lines
+from tillstar.sources.layouts import BATCH_LAYOUTS, DIRTY_LAYOUTS
+from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.tables import Table
+
+
+def judged_order_lines(lines: DataFrame) -> DataFrame:
+    """The feed's order lines in the standard layout, each with a `verdict`.
+
+    The feed has the price before the quantity, so the ordinary loader would swap them unnoticed.
+    """
+    items = unbroken_records(lines, DIRTY_LAYOUTS["order_items"]).selectExpr(
+        "Order_Order_id AS order_id",
+        "Product_product_id AS product_id",
+        "Quantity AS quantity",
+        "MRP AS unit_price",
+        "reason",
+    )
+    for parent in ("order", "product"):
+        records = unbroken_records(lines, DIRTY_LAYOUTS[f"{parent}s"].first(1))
+        known = records.selectExpr(f"{parent.title()}_id AS {parent}_id", f"true AS has_{parent}")
+        items = lookup(items, known.distinct(), f"{parent}_id", "left")
+    columns = BATCH_LAYOUTS["order_items"].columns
+    verdict = (
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.expr(" OR ".join(f"{column} IS NULL" for column in columns)), "missing_value")
+        .when(F.isnull("has_order"), "unknown_order")
+        .when(F.isnull("has_product"), "unknown_product")
+        .otherwise("ok")
+    )
+    return items.select(*columns, verdict.alias("verdict"))
+
+
+def write_conformed_lines(lines: DataFrame, folder: Folder) -> DataFrame:
+    """Write the sound order lines to `order_items` and the rest to `quarantine`; return all."""
+    judged = materialize(judged_order_lines(lines))
+    schema = BATCH_LAYOUTS["order_items"].schema
+    sound = Table(folder / "order_items", schema)
+    quarantine = Table(folder / "quarantine", f"{schema}, verdict string")
+    writes = [
+        lambda: sound.replace(judged.where("verdict = 'ok'")),
+        lambda: quarantine.replace(judged.where("verdict != 'ok'")),
+    ]
+    run_concurrently(folder.spark, writes)
+    return judged
+
+
+def stock_flags(lines: DataFrame) -> DataFrame:
+    """Each unbroken product record's in-stock flag, as it is spelled and as a boolean."""
+    position = DIRTY_LAYOUTS["products"].columns.index("Stock")
+    return (
+        with_field_texts(record_lines(lines, ["products"]), position + 1)
+        .where("NOT is_broken")
+        .selectExpr(
+            f"{csv_fields.typed_value('text_0', 'long')} AS product_id",
+            f"nullif(text_{position}, '') AS stock_text",
+        )
+        .withColumn("in_stock", F.expr(csv_fields.typed_value("stock_text", "boolean")))
+        .withColumn("is_invalid", F.expr(csv_fields.is_invalid("stock_text", "in_stock")))
+    )
+
+
+def conform_dirty_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the dirty feed's order lines to the standard layout and set the bad ones aside."""
+    return write_conformed_lines(dirty_lines(spark, data_dir), scratch_folder(spark, "conformed"))
+
+
+def normalise_stock_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the dirty feed's mixed spellings of the in-stock flag into booleans."""
+    return stock_flags(dirty_lines(spark, data_dir))

@@ -1,0 +1,88 @@
+"""Passing the latest batch's new orders on as a feed whose ids continue after the known ones."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.money import line_amount, or_zero, total
+from tillstar.operators.joins import lookup
+from tillstar.operators.keys import highest_key
+from tillstar.operators.rows import having
+from tillstar.operators.running import with_row_numbers
+from tillstar.session import run_concurrently
+from tillstar.sources.csv_export import write_csv
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.landed import RawTables, one_batch, raw_tables
+from tillstar.sources.layouts import BATCH_LAYOUTS
+from tillstar.sources.scratch import materialize, scratch_folder
+
+
+def write_next_feed(raw: RawTables, folder: Folder, payment_method: str = "Invoice") -> DataFrame:
+    """Write the orders that only the latest batch has to a new, loadable batch folder.
+
+    Orders and payments are numbered without gaps after the highest earlier ids, lines are repriced
+    at the batch's list prices, and each order gets its new total and one captured payment of it.
+    Returns one row per order with its old and new ids, line count and total.
+    """
+    batch_no = highest_key(raw["orders"], "batch_no")
+    batch = {
+        name: table.withColumnRenamed("order_id", "source_order_id")
+        for name, table in one_batch(raw, batch_no).items()
+    }
+    prices = batch["products"].groupBy("product_id").agg(F.min("base_price").alias("unit_price"))
+    lines = lookup(batch["order_items"].drop("unit_price"), prices, "product_id", "left")
+    new_orders = materialize(_with_totals(_renumbered_orders(raw, batch_no), lines))
+
+    new_values = new_orders.select("source_order_id", "order_id", "total_amount")
+    feed = {
+        "orders": lookup(batch["orders"].drop("total_amount"), new_values, "source_order_id"),
+        "order_items": lookup(lines, new_values, "source_order_id"),
+        "payments": new_orders.withColumns(
+            {
+                "payment_method": F.lit(payment_method),
+                "payment_date": F.col("order_date"),
+                "amount": F.col("total_amount"),
+                "status": F.lit("Captured"),
+            }
+        ),
+    }
+    writes = [
+        partial(write_csv, rows.select(BATCH_LAYOUTS[name].columns), folder / name)
+        for name, rows in feed.items()
+    ]
+    run_concurrently(folder.spark, writes)
+    return new_orders.drop("order_date")
+
+
+def _renumbered_orders(raw: RawTables, batch_no: int) -> DataFrame:
+    earlier = F.col("batch_no") < batch_no
+    last_order_id = highest_key(raw["orders"].where(earlier), "order_id")
+    last_payment_id = highest_key(raw["payments"].where(earlier), "payment_id")
+    new = (
+        having(raw["orders"], "order_id")
+        .groupBy(F.col("order_id").alias("source_order_id"))
+        .agg(F.min("batch_no").alias("batch_no"), F.min("order_date").alias("order_date"))
+        .where(~earlier)
+    )
+    return with_row_numbers(new, ["source_order_id"], "number").select(
+        "source_order_id",
+        (F.col("number") + last_order_id).alias("order_id"),
+        (F.col("number") + last_payment_id).alias("payment_id"),
+        "order_date",
+    )
+
+
+def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    totals = lines.groupBy("source_order_id").agg(
+        F.count("*").alias("line_count"), total(line_amount()).alias("total_amount")
+    )
+    return orders.join(totals, "source_order_id", "left").withColumns(
+        {"line_count": or_zero("line_count"), "total_amount": or_zero("total_amount")}
+    )
+
+
+def export_incremental_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next incremental feed as CSV files and return one row per new order."""
+    raw = raw_tables(spark, data_dir, ["orders", "order_items", "products", "payments"])
+    return write_next_feed(raw, scratch_folder(spark, "feed"))

@@ -1,0 +1,67 @@
+"""Small jobs that prepare landed tables for analysis: deduplicating, sampling and pricing."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.money import TOTAL, line_amount
+from tillstar.operators.joins import lookup
+from tillstar.operators.rows import having
+from tillstar.operators.sampling import sample_exactly
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.landed import raw_table
+from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.tables import Table
+
+SAMPLE_SIZE = 20_000
+SAMPLE_SEED = 42
+
+
+def write_distinct_links(links: DataFrame, folder: Folder) -> Table:
+    """Write each batch's product-to-category links once, with the number of copies they had."""
+    table = Table(folder, "batch_no bigint, product_id bigint, category_id bigint, copy_count bigint")
+    counted = links.groupBy("batch_no", "product_id", "category_id")
+    table.replace(counted.agg(F.count("*").alias("copy_count")))
+    return table
+
+
+def with_list_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line with the list price known at its batch, its value at that price and the discount.
+
+    The price is the lowest one in the latest catalogue, not after the line's batch, that prices the
+    product. A product's prices become consecutive ranges of batches, so a line meets at most one.
+    """
+    next_batch = F.lead("price_batch_no").over(Window.partitionBy("priced_id").orderBy("price_batch_no"))
+    prices = (
+        having(products, "product_id", "base_price")
+        .groupBy(F.col("product_id").alias("priced_id"), F.col("batch_no").alias("price_batch_no"))
+        .agg(F.min("base_price").alias("base_price"))
+        .withColumn("next_batch_no", next_batch)
+    )
+    in_force = F.expr(
+        """product_id = priced_id AND batch_no >= price_batch_no
+        AND (next_batch_no IS NULL OR batch_no < next_batch_no)"""
+    )
+    return lookup(lines, prices, in_force, "left").select(
+        *lines.columns,
+        "price_batch_no",
+        "base_price",
+        line_amount("base_price").cast(TOTAL).alias("list_amount"),
+        (line_amount("base_price") - line_amount()).cast(TOTAL).alias("discount_amount"),
+    )
+
+
+def dedupe_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated rows from each batch of the product-to-category links."""
+    links = raw_table(spark, data_dir, "product_categories")
+    return write_distinct_links(links, scratch_folder(spark, "links")).read()
+
+
+def sample_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable uniform sample of exactly 20,000 order lines."""
+    return sample_exactly(raw_table(spark, data_dir, "order_items"), SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its list price from the catalogue and the discount given."""
+    lines = raw_table(spark, data_dir, "order_items")
+    return with_list_prices(lines, raw_table(spark, data_dir, "products"))

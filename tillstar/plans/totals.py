@@ -1,0 +1,52 @@
+"""Recomputing order totals from their lines and writing them back."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.money import MONEY, TOTAL, line_amount, total_or_zero
+from tillstar.operators.joins import lookup
+from tillstar.session import run_concurrently
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.landed import RawTables, raw_schema, raw_tables
+from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.tables import Table
+
+_AMOUNT_COLUMNS = {"orders": "total_amount", "payments": "amount"}
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Per batch and order the sum of its lines, `line_total`; a line with a null factor adds 0."""
+    return lines.groupBy("batch_no", "order_id").agg(
+        total_or_zero(line_amount()).alias("line_total")
+    )
+
+
+def write_backfilled(raw: RawTables, folder: Folder) -> dict[str, Table]:
+    """Write the orders and the payments with their amount replaced by the order's line total.
+
+    The total is null if the row's batch has no line of the order. The amount that the feed stated
+    is kept in an added column, `old_amount`.
+    """
+    totals = materialize(line_totals(raw["order_items"]))
+
+    def write(name: str, amount: str) -> Table:
+        table = Table(folder / name, f"{raw_schema(name).replace(MONEY, TOTAL)}, old_amount {MONEY}")
+        rows = lookup(raw[name], totals, ["batch_no", "order_id"], "left")
+        table.replace(rows.withColumns({"old_amount": F.col(amount), amount: F.col("line_total")}))
+        return table
+
+    writes = [partial(write, name, amount) for name, amount in _AMOUNT_COLUMNS.items()]
+    return dict(zip(_AMOUNT_COLUMNS, run_concurrently(folder.spark, writes)))
+
+
+def backfill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write line totals into orders and payments; return each row's old and new amount."""
+    raw = raw_tables(spark, data_dir, ["orders", "order_items", "payments"])
+    written = write_backfilled(raw, scratch_folder(spark, "totals"))
+    orders = written["orders"].read().withColumn("payment_id", F.lit(None).cast("bigint"))
+    shared = ["batch_no", "order_id", "payment_id", "old_amount"]
+    return orders.selectExpr("'orders' AS table_name", *shared, "total_amount AS new_amount").union(
+        written["payments"].read().selectExpr("'payments'", *shared, "amount")
+    )

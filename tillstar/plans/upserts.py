@@ -1,0 +1,140 @@
+"""Tables that follow changes, for the cases where the insert-only star's first version won't do.
+
+A batch writes only the rows that it changes. A batch that has been applied is skipped, and a
+failed write leaves the previous state readable.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.money import line_amount, or_zero, total_or_zero
+from tillstar.operators.joins import lookup
+from tillstar.operators.keys import fresh_key
+from tillstar.operators.ranking import first_version, latest_version
+from tillstar.operators.rows import having
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.landed import each_batch, raw_tables
+from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.tables import KeyedTable, batch_load
+
+_CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "phone", "join_date")
+
+
+def current_customers_table(folder: Folder) -> KeyedTable:
+    """A customer dimension whose rows are overwritten when the customer changes."""
+    schema = """customer_key bigint, customer_id bigint, first_name string, last_name string,
+        email string, phone string, join_date date, first_batch_no bigint, changed_batch_no bigint,
+        update_count bigint"""
+    return KeyedTable(folder, schema, ["customer_id"])
+
+
+def upsert_customers(table: KeyedTable, customers: DataFrame, load: str) -> None:
+    """Insert one batch's unknown customers and overwrite the changed ones, keeping their keys."""
+    attributes = F.struct(*_CUSTOMER_ATTRIBUTES)
+    stored = table.read()
+    known = stored.withColumn("old", attributes).drop(*_CUSTOMER_ATTRIBUTES)
+    changed = (
+        latest_version(customers.withColumnRenamed("date_joined", "join_date"), "customer_id")
+        .join(known, "customer_id", "left")
+        .where(~attributes.eqNullSafe(F.col("old")))
+    )
+    bookkeeping = {
+        "customer_key": F.coalesce("customer_key", fresh_key(stored, "customer_key")),
+        "first_batch_no": F.coalesce("first_batch_no", "batch_no"),
+        "changed_batch_no": F.col("batch_no"),
+        "update_count": or_zero(F.col("update_count") + 1),
+    }
+    table.upsert(changed.withColumns(bookkeeping), load)
+
+
+class CurrentOrderLines:
+    """Order lines in their latest version, each with the latest header of its order.
+
+    Headers have a table of their own as well, because one may come batches before its lines.
+    """
+
+    def __init__(self, folder: Folder):
+        header = "customer_id bigint, order_status_id bigint, order_date date"
+        self.headers = KeyedTable(folder / "headers", f"order_id bigint, {header}", ["order_id"])
+        self.lines = KeyedTable(
+            folder / "lines",
+            f"""order_id bigint, product_id bigint, quantity bigint, extended_price decimal(38,2),
+            {header}, first_batch_no bigint, line_batch_no bigint""",
+            ["order_id", "product_id"],
+        )
+
+    def upsert(self, orders: DataFrame, lines: DataFrame, load: str) -> None:
+        """Apply one batch, rewriting the lines of every order that it has a header or a line of."""
+        self.headers.upsert(latest_version(orders, "order_id"), load)
+        touched = orders.select("order_id").union(lines.select("order_id")).distinct()
+        values = F.struct(
+            or_zero(F.sum("quantity")).alias("quantity"),
+            total_or_zero(line_amount()).alias("extended_price"),
+            F.max("batch_no").alias("line_batch_no"),
+        )
+        sent = having(lines, *self.lines.keys).groupBy(self.lines.keys).agg(values.alias("new"))
+        stored = self.lines.read(among=touched).select(
+            *self.lines.keys,
+            "first_batch_no",
+            F.struct("quantity", "extended_price", "line_batch_no").alias("old"),
+        )
+        merged = sent.join(stored, self.lines.keys, "full").select(
+            *self.lines.keys,
+            F.coalesce("first_batch_no", "new.line_batch_no").alias("first_batch_no"),
+            F.coalesce("new", "old").alias("latest"),
+        )
+        headers = self.headers.read(among=touched)
+        self.lines.upsert(lookup(merged.select("*", "latest.*"), headers, "order_id", "left"), load)
+
+
+def product_history_table(folder: Folder) -> KeyedTable:
+    """Every version of each product's name and list price, with the batches it was valid in."""
+    schema = """product_id bigint, version_no int, name string, base_price decimal(12,2),
+        valid_from_batch bigint, valid_to_batch bigint, is_current boolean"""
+    return KeyedTable(folder, schema, ["product_id", "version_no"])
+
+
+def extend_product_history(table: KeyedTable, products: DataFrame, load: str) -> None:
+    """Open a version for each product that one batch adds or changes, and close the one before."""
+    states = first_version(products.select("product_id", "name", "base_price", "batch_no"), "product_id")
+    current = table.read().where("is_current").select("product_id", F.struct("*").alias("old"))
+    changed = states.join(current, "product_id", "left").where(
+        "old IS NULL OR NOT (name <=> old.name AND base_price <=> old.base_price)"
+    )
+    opened = F.struct(
+        "product_id",
+        (or_zero("old.version_no") + 1).alias("version_no"),
+        "name",
+        "base_price",
+        F.col("batch_no").alias("valid_from_batch"),
+        F.lit(None).cast("bigint").alias("valid_to_batch"),
+        F.lit(True).alias("is_current"),
+    )
+    closed = F.col("old").withField("valid_to_batch", F.col("batch_no"))
+    closed = closed.withField("is_current", F.lit(False))
+    versions = changed.select(F.inline(F.array(closed, opened)))
+    table.upsert(having(versions, "product_id"), load)
+
+
+def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each batch's customers into a dimension and return its final state."""
+    table = current_customers_table(scratch_folder(spark, "customers"))
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["customers"])):
+        upsert_customers(table, raw["customers"], batch_load(batch_no))
+    return table.read()
+
+
+def upsert_fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each batch's lines and headers, so that corrections and later statuses take effect."""
+    fact = CurrentOrderLines(scratch_folder(spark, "order-lines"))
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["orders", "order_items"])):
+        fact.upsert(raw["orders"], raw["order_items"], batch_load(batch_no))
+    return fact.lines.read()
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history of product names and list prices batch by batch, and return it."""
+    table = product_history_table(scratch_folder(spark, "product-history"))
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["products"])):
+        extend_product_history(table, raw["products"], batch_load(batch_no))
+    return table.read()

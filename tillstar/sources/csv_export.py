@@ -1,0 +1,55 @@
+"""Writing CSV feeds with headers, and reading them back without loss."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.scratch import small_frame
+from tillstar.sources.tables import Load, Table
+
+# RFC 4180 quoting. A null is an empty field and empty text is a pair of quotes.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+# A file whose records may span lines is read by one task, so files are kept moderate.
+_RECORDS_PER_FILE = 2_000_000
+
+
+def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a new folder as CSV files that each start with a header."""
+    writer = rows.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)
+    writer.partitionBy(list(partition_by)).csv(folder.path)
+
+
+def read_csv(folder: Folder, schema: str | None = None) -> DataFrame:
+    """Read well-formed CSV files with headers. Without a schema, Spark infers one."""
+    # With the default marker for null, the reader would turn empty text into null as well.
+    reader = folder.spark.read.options(
+        multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex, **_DIALECT
+    )
+    return reader.csv(folder.path, schema=schema, inferSchema=schema is None)
+
+
+class CsvTable(Table):
+    """A table published as CSV files, with one folder per value of `partition_by`."""
+
+    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(folder, schema)
+        self.partition_by = partition_by
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        (folder,) = folders
+        return read_csv(folder, self.schema)
+
+    def _write_files(self, rows: DataFrame, load: Load) -> None:
+        write_csv(rows, load.folder, self.partition_by)

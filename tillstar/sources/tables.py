@@ -1,0 +1,203 @@
+"""Parquet tables that are safe to rerun and to read while they are written.
+
+Each write, a *load*, goes to a new folder and becomes visible when an empty marker of the same
+name appears in `_committed`. So a failed write shows no rows, and the markers are a durable record
+of what has been done: writing a named load a second time does nothing. No file is ever deleted;
+`Table.obsolete_folders` tells a retention job what it may drop. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstar.operators.joins import lookup
+from tillstar.operators.ranking import first_per_key
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.scratch import small_frame
+
+_MARKERS = "_committed"
+
+
+def batch_load(batch_no: int) -> str:
+    """The name of the load that a batch writes to each table."""
+    return f"batch_{batch_no}"
+
+
+class Load(NamedTuple):
+    """One write to a table, as told by its folder's name: `<number>.<mode>.<attempt>.<name>`."""
+
+    number: int
+    mode: str
+    name: str
+    folder: Folder
+
+    @classmethod
+    def of(cls, folder: Folder) -> "Load":
+        number, mode, _, name = folder.name.split(".", 3)
+        return cls(int(number), mode, name, folder)
+
+
+class Table:
+    """A table that is replaced as a whole. Subclasses add ways to change only some of it."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.spark = folder.spark
+        self.folder = folder
+        self.schema = schema
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def loads(self) -> list[Load]:
+        """All committed loads, oldest first."""
+        loads = [Load.of(self.folder / name) for name in (self.folder / _MARKERS).entries()]
+        return sorted(loads, key=lambda load: load.number)
+
+    def has(self, load: str) -> bool:
+        """Whether a load of this name has been committed."""
+        return any(committed.name == load for committed in self.loads())
+
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Make the rows the whole table, unless the named load has been committed before."""
+        self._commit(rows, "replace", load)
+
+    def compact(self) -> None:
+        """Rewrite many small loads as one."""
+        self.replace(self.read().hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes don't change the returned frame."""
+        return self.read_folders(self.folders())
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that a named load wrote."""
+        return self.read_folders([self.folder_of(load)])
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return read_parquet(self.spark, folders, self.schema)
+
+    def folders(self) -> list[Folder]:
+        """The folders that hold the current rows."""
+        return [load.folder for load in self._live_loads()]
+
+    def folder_of(self, load: str) -> Folder:
+        """The folder that a named load wrote."""
+        return {committed.name: committed.folder for committed in self.loads()}[load]
+
+    def obsolete_folders(self) -> list[Folder]:
+        """Replaced and half-written loads. Ask only while no write is running."""
+        needed = {load.folder.name for load in self._live_loads()} | {_MARKERS}
+        return [self.folder / name for name in self.folder.entries() if name not in needed]
+
+    def _live_loads(self) -> list[Load]:
+        loads = self.loads()
+        replacements = [index for index, load in enumerate(loads) if load.mode == "replace"]
+        return loads[max(replacements, default=0) :]
+
+    def _commit(
+        self, rows: DataFrame, mode: str, name: str | None, subfolders: Iterable[str] = ()
+    ) -> None:
+        loads = self.loads()
+        if any(load.name == name for load in loads):
+            return
+        number = loads[-1].number + 1 if loads else 1
+        target = self.folder / f"{number:06d}.{mode}.{uuid.uuid4().hex[:8]}.{name or 'unnamed'}"
+        self._write_files(rows.selectExpr(*self.columns), Load.of(target))
+        for subfolder in subfolders:
+            (target / subfolder).create()
+        (self.folder / _MARKERS).mark(target.name)
+
+    def _write_files(self, rows: DataFrame, load: Load) -> None:
+        rows.write.parquet(load.folder.path)
+
+
+class AppendTable(Table):
+    """A table that grows."""
+
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add the rows, unless the named load has been committed before."""
+        self._commit(rows, "append", load)
+
+
+class KeyedTable(Table):
+    """A table with one row per key. An upsert writes only its own rows; reads take the newest."""
+
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
+        super().__init__(folder, schema)
+        self.keys = list(keys)
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+        """Insert or overwrite rows of distinct keys, unless the named load has been committed."""
+        self._commit(rows, "upsert", load)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match `among`, a frame of key columns."""
+        folders = self.folders()
+        rows = read_parquet(self.spark, folders, f"{self.schema}, load_no int")
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi")
+        if len(folders) > 1:
+            rows = first_per_key(rows, self.keys, [F.desc("load_no")])
+        return rows.selectExpr(*self.columns)
+
+    def _write_files(self, rows: DataFrame, load: Load) -> None:
+        super()._write_files(rows.withColumn("load_no", F.lit(load.number)), load)
+
+
+class DividedTable(Table):
+    """A table divided into folders, its parts, that can be replaced one by one.
+
+    `divide_by` maps the name of each folder level to the SQL expression that gives its value. The
+    folders of the first level are the parts.
+    """
+
+    def __init__(self, folder: Folder, schema: str, divide_by: dict[str, str]):
+        super().__init__(folder, schema)
+        self.divide_by = divide_by
+
+    def replace(self, rows: DataFrame, load: str | None = None, parts: Iterable = ()) -> None:
+        """Make the rows the whole table. `parts` get a folder even if no row falls into them."""
+        self._commit(rows, "replace", load, [self._part_name(part) for part in parts])
+
+    def replace_parts(self, rows: DataFrame, load: str | None = None, parts: Iterable = ()) -> None:
+        """Replace the parts that the rows fall into, and `parts` even if no row does."""
+        self._commit(rows, "parts", load, [self._part_name(part) for part in parts])
+
+    def folders(self, parts: Iterable | None = None) -> list[Folder]:
+        """The current folder of every part, or of those among `parts` that exist."""
+        newest = {
+            name: load.folder / name
+            for load in self._live_loads()
+            for name in load.folder.entries()
+            if name.startswith(self._part_name(""))
+        }
+        wanted = sorted(newest) if parts is None else map(self._part_name, parts)
+        return [newest[name] for name in wanted if name in newest]
+
+    def _part_name(self, value) -> str:
+        return f"{next(iter(self.divide_by))}={value}"
+
+    def _write_files(self, rows: DataFrame, load: Load) -> None:
+        levels = {name: F.expr(expression) for name, expression in self.divide_by.items()}
+        rows.withColumns(levels).write.partitionBy(*levels).parquet(load.folder.path)
+
+
+def common_loads(tables: Iterable[Table]) -> list[str]:
+    """The names of the loads that all the tables have committed, oldest first."""
+    first, *others = [[load.name for load in table.loads()] for table in tables]
+    common = set(first).intersection(*others)
+    return [name for name in first if name in common]
+
+
+def read_parquet(spark: SparkSession, folders: Sequence[Folder], schema: str) -> DataFrame:
+    """All Parquet files in and below the folders, of which there may be none."""
+    if not folders:
+        return small_frame(spark, [], schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*[folder.path for folder in folders])
