@@ -11,15 +11,30 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these settings. Adaptive execution is what splits hot keys in joins.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
+    # Adaptive execution splits hot keys in joins, and skips the sort where partitions are small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch run has several hundred distinct stages, which the next batch repeats.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# For a single machine, where planning and compiling take longer than most stages.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
