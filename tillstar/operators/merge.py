@@ -13,29 +13,38 @@ from tillstar.operators.joins import lookup
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks."""
-    return lookup(rows, stored.select(*keys).distinct(), keys, "left_anti")
+    """The rows whose key `stored` lacks. If `stored` may hold a hot key, pass its distinct keys."""
+    return lookup(rows, stored.select(*keys), keys, "left_anti")
 
 
-def not_in_earlier_batch(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` doesn't have from a batch before their own.
+def restricted_to(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows that have one of the `ids`, a frame of one column that may repeat them.
 
-    Unlike `not_stored`, this lets a batch be merged in several pieces.
+    This makes the cost of a merge follow the batch rather than the history. Ids grow over time, so
+    the bound on the lowest one lets the Parquet scan skip the older files, and of the others only
+    the rows that the batch can collide with go on to the merge.
     """
-    firsts = stored.groupBy(*keys).agg(F.min("batch_no").alias("first_batch_no"))
-    return _not_after_first_batch(rows, firsts, keys)
+    (name,) = ids.columns
+    recent = stored.where(F.col(name) >= ids.agg(F.min(name)).scalar())
+    return lookup(recent, ids.distinct(), name, "left_semi")
 
 
-def first_batch_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that merging their batches one by one into an empty table would insert."""
+def sent_again(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that come in more than one batch, each with its `first_batch_no`."""
     spans = rows.groupBy(*keys).agg(
         F.min("batch_no").alias("first_batch_no"), F.max("batch_no").alias("last_batch_no")
     )
-    sent_again = spans.where("first_batch_no < last_batch_no")
-    return _not_after_first_batch(rows, sent_again, keys)
+    return spans.where("first_batch_no < last_batch_no").drop("last_batch_no")
 
 
-def _not_after_first_batch(rows: DataFrame, firsts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    firsts = firsts.selectExpr("first_batch_no", *[f"{key} AS known_{key}" for key in keys])
+def without_resends(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows that don't come after their key's first batch, as `sent_again` gives it."""
+    keys = [column for column in firsts.columns if column != "first_batch_no"]
+    firsts = firsts.withColumnsRenamed({key: f"known_{key}" for key in keys})
     same_key = " AND ".join(f"{key} = known_{key}" for key in keys)
     return lookup(rows, firsts, F.expr(f"{same_key} AND batch_no > first_batch_no"), "left_anti")
+
+
+def first_batch_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that merging their batches one by one into an empty table would insert."""
+    return without_resends(rows, sent_again(rows, keys))

@@ -1,7 +1,6 @@
 """The four merged dimensions, and the rows that each takes from the raw tables.
 
-The rules hold for one batch or for many at once: an id enters with the values of the first batch
-that qualifies it, and never changes afterwards.
+An id enters with the values of the first batch that qualifies it, and never changes afterwards.
 """
 
 from collections.abc import Callable
@@ -20,16 +19,21 @@ from tillstar.sources.landed import RawTables
 class Dimension:
     """A dimension's shape and origin.
 
-    `choose` gets the rows of the first of `sources` whose id isn't stored yet, along with all raw
-    tables, and returns the rows to insert.
+    `choose` gets the rows of `source` whose id isn't stored yet, along with all raw tables, and
+    returns the rows to insert. Of the other tables it reads those in `lookups`.
     """
 
     name: str
     key: str
     natural_id: str
     attributes: str
-    sources: tuple[str, ...]
-    choose: Callable[[DataFrame, RawTables], DataFrame]
+    source: str
+    lookups: tuple[str, ...] = ()
+    choose: Callable[[DataFrame, RawTables], DataFrame] = lambda rows, _: rows
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        return (self.source, *self.lookups)
 
     @property
     def schema(self) -> str:
@@ -39,8 +43,7 @@ class Dimension:
 def with_lowest_category(products: DataFrame, raw: RawTables) -> DataFrame:
     """The product rows that their own batch links to a listed category, with the lowest one."""
     category = ["batch_no", "category_id"]
-    listed = raw["categories"].select(category).distinct()
-    links = lookup(raw["product_categories"], listed, category, "left_semi")
+    links = lookup(raw["product_categories"], raw["categories"], category, "left_semi")
     lowest = links.groupBy("batch_no", "product_id").agg(F.min("category_id").alias("category_id"))
     return lookup(products, lowest, ["batch_no", "product_id"])
 
@@ -87,7 +90,8 @@ PRODUCT = Dimension(
     attributes="""sku string, name string, description string, base_price decimal(12,2),
         created_at timestamp_ntz, category_id bigint, category_name string,
         category_description string""",
-    sources=("products", "product_categories", "categories"),
+    source="products",
+    lookups=("product_categories", "categories"),
     choose=choose_products,
 )
 CUSTOMER = Dimension(
@@ -97,7 +101,8 @@ CUSTOMER = Dimension(
     attributes="""first_name string, last_name string, email string, phone string, join_date date,
         default_address_id bigint, default_city string, default_state string,
         default_country string, default_postal_code string""",
-    sources=("customers", "addresses"),
+    source="customers",
+    lookups=("addresses",),
     choose=choose_customers,
 )
 # Shippers and statuses aren't deduplicated: an id that its first batch repeats gets several rows.
@@ -106,16 +111,26 @@ SHIPPER = Dimension(
     key="shipper_key",
     natural_id="shipper_id",
     attributes="name string, phone string, tracking_url_template string",
-    sources=("shippers",),
-    choose=lambda shippers, _: first_batch_rows(shippers, ["shipper_id"]),
+    source="shippers",
 )
 ORDER_STATUS = Dimension(
     name="dim_order_status",
     key="status_key",
     natural_id="order_status_id",
     attributes="status_name string, description string",
-    sources=("order_statuses",),
-    choose=lambda statuses, _: first_batch_rows(statuses, ["order_status_id"]),
+    source="order_statuses",
 )
 
 DIMENSIONS = (PRODUCT, CUSTOMER, SHIPPER, ORDER_STATUS)
+
+
+def with_first_shippers_and_statuses(raw: RawTables) -> RawTables:
+    """The tables of many batches, ready to be merged at once.
+
+    Products and customers are ranked by batch anyway. Shippers and statuses enter as they come, so
+    their rows from later batches have to go first.
+    """
+    return raw | {
+        dimension.source: first_batch_rows(raw[dimension.source], [dimension.natural_id])
+        for dimension in (SHIPPER, ORDER_STATUS)
+    }

@@ -10,7 +10,7 @@ from tillstar.session import run_concurrently
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import dirty_lines
 from tillstar.sources.layouts import BATCH_LAYOUTS, DIRTY_LAYOUTS
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import materialize, output_folder
 from tillstar.sources.tables import Table
 
 
@@ -70,9 +70,12 @@ def stock_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def conform_dirty_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_dirty_order_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Map the dirty feed's order lines to the standard layout and set the bad ones aside."""
-    return write_conformed_lines(dirty_lines(spark, data_dir), scratch_folder(spark, "conformed"))
+    folder = output_folder(spark, output_dir) / "conformed"
+    return write_conformed_lines(dirty_lines(spark, data_dir), folder)
 
 
 def normalise_stock_flags(spark: SparkSession, data_dir: str) -> DataFrame:

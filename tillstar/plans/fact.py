@@ -1,10 +1,10 @@
 """The order-line fact: pairing lines with orders and looking up their dimension keys."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
 from tillstar.operators.joins import lookup
+from tillstar.operators.merge import sent_again, without_resends
 from tillstar.plans.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -42,6 +42,16 @@ def fact_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> Da
     return lookup(_with_key(lines, PRODUCT, star), headers, ["batch_no", "order_id"])
 
 
+def first_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> DataFrame:
+    """The candidates of many batches, less those whose order and product an earlier batch has.
+
+    Only the few orders that come in several batches can have such lines, so only they are searched.
+    """
+    resent = lookup(orders, sent_again(orders, ["order_id"]), "order_id", "left_semi")
+    firsts = sent_again(fact_candidates(resent, lines, star), FACT_GRAIN)
+    return without_resends(fact_candidates(orders, lines, star), firsts)
+
+
 def with_attributes(
     fact: DataFrame, dimension: Dimension, star: StarTables, *attributes: str
 ) -> DataFrame:
@@ -63,6 +73,5 @@ def _with_key(rows: DataFrame, dimension: Dimension, star: StarTables) -> DataFr
     keys = star[dimension.name].selectExpr(
         dimension.natural_id, dimension.key, "batch_no AS arrived_in"
     )
-    matched = lookup(rows, keys, dimension.natural_id)
-    arrived = matched.where(F.col("arrived_in") <= F.col("batch_no"))
+    arrived = lookup(rows, keys, dimension.natural_id).where("arrived_in <= batch_no")
     return arrived.drop(dimension.natural_id, "arrived_in")

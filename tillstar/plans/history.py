@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.merge import first_batch_rows
 from tillstar.operators.ranking import first_per_key
 from tillstar.operators.rows import having
 from tillstar.plans.calendar import build_calendar
@@ -12,9 +11,10 @@ from tillstar.plans.dimensions import (
     ORDER_STATUS,
     PRODUCT,
     SHIPPER,
+    with_first_shippers_and_statuses,
     with_lowest_category,
 )
-from tillstar.plans.fact import FACT, FACT_GRAIN, StarTables, fact_candidates
+from tillstar.plans.fact import FACT, StarTables, first_candidates
 from tillstar.sources.landed import RawTables, raw_tables
 
 # The raw tables that decide which lines reach the fact.
@@ -41,22 +41,20 @@ def star_view(raw: RawTables) -> StarTables:
     Ids stand in for surrogate keys, so the keys of repeated shippers and statuses aren't unique.
     Of the attributes of products and customers, only the product's name is carried.
     """
+    raw = with_first_shippers_and_statuses(raw)
     products = with_lowest_category(raw["products"].select("batch_no", "product_id", "name"), raw)
     members = {
         PRODUCT: first_per_key(products, ["product_id"], ["batch_no", "name"]),
         CUSTOMER: arrivals(raw["customers"], "customer_id"),
-        SHIPPER: SHIPPER.choose(raw["shippers"], raw),
-        ORDER_STATUS: ORDER_STATUS.choose(raw["order_statuses"], raw),
+        SHIPPER: raw["shippers"],
+        ORDER_STATUS: raw["order_statuses"],
     }
     star = {
         dimension.name: rows.withColumn(dimension.key, F.col(dimension.natural_id))
         for dimension, rows in members.items()
     }
-    candidates = fact_candidates(raw["orders"], raw["order_items"], star)
-    return star | {
-        FACT: first_batch_rows(candidates, FACT_GRAIN),
-        "dim_date": build_calendar(candidates.sparkSession),
-    }
+    fact = first_candidates(raw["orders"], raw["order_items"], star)
+    return star | {FACT: fact, "dim_date": build_calendar(fact.sparkSession)}
 
 
 def landed_star(spark: SparkSession, data_dir: str) -> StarTables:

@@ -2,20 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_amount, or_zero, total
 from tillstar.operators.joins import lookup
-from tillstar.operators.keys import highest_key
 from tillstar.operators.rows import having
 from tillstar.operators.running import with_row_numbers
 from tillstar.session import run_concurrently
 from tillstar.sources.csv_export import write_csv
 from tillstar.sources.filesystem import Folder
-from tillstar.sources.landed import RawTables, one_batch, raw_tables
+from tillstar.sources.landed import RawTables, batch_numbers, one_batch, raw_tables
 from tillstar.sources.layouts import BATCH_LAYOUTS
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import materialize, output_folder
 
 
 def write_next_feed(raw: RawTables, folder: Folder, payment_method: str = "Invoice") -> DataFrame:
@@ -25,7 +24,7 @@ def write_next_feed(raw: RawTables, folder: Folder, payment_method: str = "Invoi
     at the batch's list prices, and each order gets its new total and one captured payment of it.
     Returns one row per order with its old and new ids, line count and total.
     """
-    batch_no = highest_key(raw["orders"], "batch_no")
+    batch_no = max(batch_numbers(raw["orders"]), default=0)
     batch = {
         name: table.withColumnRenamed("order_id", "source_order_id")
         for name, table in one_batch(raw, batch_no).items()
@@ -57,8 +56,8 @@ def write_next_feed(raw: RawTables, folder: Folder, payment_method: str = "Invoi
 
 def _renumbered_orders(raw: RawTables, batch_no: int) -> DataFrame:
     earlier = F.col("batch_no") < batch_no
-    last_order_id = highest_key(raw["orders"].where(earlier), "order_id")
-    last_payment_id = highest_key(raw["payments"].where(earlier), "payment_id")
+    last_order_id = _highest(raw["orders"].where(earlier), "order_id")
+    last_payment_id = _highest(raw["payments"].where(earlier), "payment_id")
     new = (
         having(raw["orders"], "order_id")
         .groupBy(F.col("order_id").alias("source_order_id"))
@@ -73,6 +72,10 @@ def _renumbered_orders(raw: RawTables, batch_no: int) -> DataFrame:
     )
 
 
+def _highest(rows: DataFrame, key: str) -> Column:
+    return rows.agg(or_zero(F.max(key))).scalar()
+
+
 def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     totals = lines.groupBy("source_order_id").agg(
         F.count("*").alias("line_count"), total(line_amount()).alias("total_amount")
@@ -82,7 +85,9 @@ def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def export_incremental_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the next incremental feed as CSV files and return one row per new order."""
+def export_incremental_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the next incremental feed to a new batch folder; return one row per new order."""
     raw = raw_tables(spark, data_dir, ["orders", "order_items", "products", "payments"])
-    return write_next_feed(raw, scratch_folder(spark, "feed"))
+    return write_next_feed(raw, output_folder(spark, output_dir))

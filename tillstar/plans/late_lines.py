@@ -9,79 +9,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.operators.merge import not_stored
+from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.ranking import first_version
 from tillstar.operators.rows import having
 from tillstar.session import run_concurrently
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, each_batch, raw_schema, raw_tables
-from tillstar.sources.scratch import materialize, scratch_folder
-from tillstar.sources.tables import AppendTable, Table, batch_load
+from tillstar.sources.scratch import output_folder
+from tillstar.sources.tables import AppendTable, DividedTable, batch_load
 
-_LINE_SCHEMA = f"{raw_schema('order_items')}, released_batch_no bigint, waited_for string"
+_LINE_KEY = ("order_id", "product_id")
+_WAITING = "waiting"
 
 
 class WaitingRoom:
-    """The loaded lines, the waiting lines, and the orders, products and customers seen so far."""
+    """All lines taken in so far, and the orders, products and customers that have arrived.
+
+    `lines` has a part for the lines that each batch released, and one for those that wait. A batch
+    adds its part and replaces the waiting one in a single write, so no failure can lose a line or
+    release it twice.
+    """
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        self.loaded = AppendTable(folder / "loaded", _LINE_SCHEMA)
-        self.waiting = Table(folder / "waiting", _LINE_SCHEMA)
-        self.orders = AppendTable(folder / "orders", "order_id bigint, customer_id bigint")
-        self.products = AppendTable(folder / "products", "product_id bigint")
-        self.customers = AppendTable(folder / "customers", "customer_id bigint")
+        self.lines = DividedTable(
+            folder / "lines",
+            f"{raw_schema('order_items')}, released_batch_no bigint, waited_for string",
+            {"released": f"coalesce(string(released_batch_no), '{_WAITING}')"},
+        )
+        self.parents = {
+            "order": AppendTable(folder / "orders", "order_id bigint, customer_id bigint"),
+            "product": AppendTable(folder / "products", "product_id bigint"),
+            "customer": AppendTable(folder / "customers", "customer_id bigint"),
+        }
 
     def take_batch(self, raw: RawTables, batch_no: int) -> None:
-        """Release the new and the waiting lines whose parents are all there; hold the others.
-
-        The waiting lines are replaced last, so a failed run can be repeated: it starts from the
-        same lines and skips the writes that it had finished.
-        """
+        """Release the new and the waiting lines whose parents are all there; hold the others."""
         load = batch_load(batch_no)
-        if self.waiting.has(load):
+        if self.lines.has(load):
             return
-        self._note_parents(raw, load)
-        earlier = F.col("released_batch_no") < batch_no
-        seen = self.loaded.read().where(earlier).union(self.waiting.read())
-        line_key = ["order_id", "product_id"]
-        new = not_stored(having(raw["order_items"], *line_key), seen, line_key)
-        lines = self.waiting.read().unionByName(new, allowMissingColumns=True)
-        tried = materialize(self._try(lines, batch_no))
-        self.loaded.append(tried.where("released_batch_no IS NOT NULL"), load)
-        self.waiting.replace(tried.where("released_batch_no IS NULL"), load)
+        notes = [partial(self._note, name, raw[f"{name}s"], load) for name in self.parents]
+        run_concurrently(self.spark, notes)
+
+        sent = having(raw["order_items"], *_LINE_KEY)
+        seen = restricted_to(self.lines.read(), sent.select("order_id"))
+        new = not_stored(sent, seen.select(*_LINE_KEY).distinct(), _LINE_KEY)
+        lines = self.waiting().unionByName(new, allowMissingColumns=True)
+        self.lines.replace_parts(self._try(lines, batch_no), load, parts=[_WAITING])
+
+    def waiting(self) -> DataFrame:
+        """The lines that still lack a parent."""
+        return self.lines.read_parts([_WAITING])
+
+    def loaded(self) -> DataFrame:
+        """The released lines, late or not."""
+        return self.lines.read().where("released_batch_no IS NOT NULL")
 
     def late_lines(self) -> DataFrame:
         """The lines that had to wait; `released_batch_no` is null for those that still do."""
-        return self.loaded.read().where("waited_for IS NOT NULL").union(self.waiting.read())
+        return self.lines.read().where("waited_for IS NOT NULL")
 
-    def _note_parents(self, raw: RawTables, load: str) -> None:
-        def note(table: AppendTable, rows: DataFrame) -> None:
-            table.append(not_stored(rows, table.read(), table.columns[:1]), load)
-
-        listed = {
-            self.orders: first_version(raw["orders"], "order_id"),
-            self.products: having(raw["products"].select("product_id"), "product_id").distinct(),
-            self.customers: having(raw["customers"].select("customer_id"), "customer_id").distinct(),
-        }
-        run_concurrently(self.spark, [partial(note, *parent) for parent in listed.items()])
+    def _note(self, name: str, rows: DataFrame, load: str) -> None:
+        table, key = self.parents[name], f"{name}_id"
+        unknown = not_stored(rows, table.read(), [key])
+        table.append(first_version(unknown.select(*table.columns, "batch_no"), key), load)
 
     def _try(self, lines: DataFrame, batch_no: int) -> DataFrame:
-        parents = {"order": self.orders, "product": self.products, "customer": self.customers}
-        for name, table in parents.items():
+        for name, table in self.parents.items():
             known = table.read().withColumn(f"has_{name}", F.lit(True))
             lines = lookup(lines, known, f"{name}_id", "left")
-        missing = F.coalesce(*[F.when(F.isnull(f"has_{name}"), name) for name in parents])
+        missing = F.coalesce(*[F.when(F.isnull(f"has_{name}"), name) for name in self.parents])
         outcome = {
             "released_batch_no": F.when(missing.isNull(), F.lit(batch_no).cast("bigint")),
             "waited_for": F.coalesce("waited_for", missing),
         }
-        return lines.withColumns(outcome).select(self.loaded.columns)
+        return lines.withColumns(outcome)
 
 
-def recover_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_late_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all batches through a waiting room and return the lines that had to wait."""
-    room = WaitingRoom(scratch_folder(spark, "waiting-room"))
+    room = WaitingRoom(output_folder(spark, output_dir) / "waiting_room")
     names = ["order_items", "orders", "products", "customers"]
     for batch_no, raw in each_batch(raw_tables(spark, data_dir, names)):
         room.take_batch(raw, batch_no)

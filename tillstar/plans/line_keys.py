@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.keys import highest_key
-from tillstar.operators.merge import not_stored
+from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.rows import having
 from tillstar.operators.running import with_row_numbers
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.tables import AppendTable, batch_load
 
 _NATURAL_KEY = ("order_id", "product_id")
@@ -17,21 +16,24 @@ _NATURAL_KEY = ("order_id", "product_id")
 def key_map_table(folder: Folder) -> AppendTable:
     """One row per (order_id, product_id), with the batch that brought it and its key."""
     schema = "order_id bigint, product_id bigint, batch_no bigint, line_key bigint"
-    return AppendTable(folder, schema)
+    return AppendTable(folder, schema, "line_key")
 
 
-def allocate_line_keys(key_map: AppendTable, lines: DataFrame, load: str | None = None) -> None:
+def allocate_line_keys(key_map: AppendTable, lines: DataFrame, load: str) -> None:
     """Number one batch's unknown lines by order and product, after the highest stored key."""
-    stored = key_map.read()
-    listed = having(lines, *_NATURAL_KEY).groupBy(*_NATURAL_KEY).min("batch_no")
-    new = not_stored(listed.toDF(*_NATURAL_KEY, "batch_no"), stored, _NATURAL_KEY)
-    last_key = highest_key(stored, "line_key")
-    key_map.append(with_row_numbers(new, _NATURAL_KEY, "line_key", after=last_key), load)
+    if key_map.has(load):
+        return
+    listed = having(lines, *_NATURAL_KEY).select(*_NATURAL_KEY, "batch_no").distinct()
+    new = not_stored(listed, restricted_to(key_map.read(), lines.select("order_id")), _NATURAL_KEY)
+    numbered = with_row_numbers(new, _NATURAL_KEY, "line_key", after=key_map.highest_key())
+    key_map.append(numbered, load)
 
 
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_surrogate_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Allocate the keys 1 to n to the order lines, batch by batch, and return the key map."""
-    key_map = key_map_table(scratch_folder(spark, "line-keys"))
+    key_map = key_map_table(output_folder(spark, output_dir) / "line_keys")
     for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["order_items"])):
         allocate_line_keys(key_map, raw["order_items"], batch_load(batch_no))
     return key_map.read()

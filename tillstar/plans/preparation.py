@@ -9,7 +9,7 @@ from tillstar.operators.rows import having
 from tillstar.operators.sampling import sample_exactly
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.tables import Table
 
 SAMPLE_SIZE = 20_000
@@ -18,7 +18,8 @@ SAMPLE_SEED = 42
 
 def write_distinct_links(links: DataFrame, folder: Folder) -> Table:
     """Write each batch's product-to-category links once, with the number of copies they had."""
-    table = Table(folder, "batch_no bigint, product_id bigint, category_id bigint, copy_count bigint")
+    schema = "batch_no bigint, product_id bigint, category_id bigint, copy_count bigint"
+    table = Table(folder, schema)
     counted = links.groupBy("batch_no", "product_id", "category_id")
     table.replace(counted.agg(F.count("*").alias("copy_count")))
     return table
@@ -30,12 +31,12 @@ def with_list_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     The price is the lowest one in the latest catalogue, not after the line's batch, that prices the
     product. A product's prices become consecutive ranges of batches, so a line meets at most one.
     """
-    next_batch = F.lead("price_batch_no").over(Window.partitionBy("priced_id").orderBy("price_batch_no"))
+    catalogues = Window.partitionBy("priced_id").orderBy("price_batch_no")
     prices = (
         having(products, "product_id", "base_price")
         .groupBy(F.col("product_id").alias("priced_id"), F.col("batch_no").alias("price_batch_no"))
         .agg(F.min("base_price").alias("base_price"))
-        .withColumn("next_batch_no", next_batch)
+        .withColumn("next_batch_no", F.lead("price_batch_no").over(catalogues))
     )
     in_force = F.expr(
         """product_id = priced_id AND batch_no >= price_batch_no
@@ -50,10 +51,12 @@ def with_list_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_product_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Remove repeated rows from each batch of the product-to-category links."""
     links = raw_table(spark, data_dir, "product_categories")
-    return write_distinct_links(links, scratch_folder(spark, "links")).read()
+    return write_distinct_links(links, output_folder(spark, output_dir) / "category_links").read()
 
 
 def sample_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

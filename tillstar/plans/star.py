@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import checked_money, line_amount
-from tillstar.operators.keys import fresh_key
-from tillstar.operators.merge import first_batch_rows, not_in_earlier_batch, not_stored
+from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.rows import stack
 from tillstar.plans.calendar import CALENDAR_SCHEMA, build_calendar
 from tillstar.plans.dimensions import (
@@ -22,6 +21,7 @@ from tillstar.plans.dimensions import (
     PRODUCT,
     SHIPPER,
     Dimension,
+    with_first_shippers_and_statuses,
 )
 from tillstar.plans.fact import (
     FACT,
@@ -29,13 +29,14 @@ from tillstar.plans.fact import (
     FACT_SCHEMA,
     StarTables,
     fact_candidates,
+    first_candidates,
     resolved_fact,
 )
 from tillstar.plans.history import FACT_SOURCES
 from tillstar.session import run_concurrently
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, batch_numbers, each_batch, one_batch, raw_tables
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.scratch import output_folder, scratch_folder
 from tillstar.sources.tables import AppendTable, Table, batch_load
 
 STAR_SOURCES = (*FACT_SOURCES, "addresses")
@@ -50,13 +51,12 @@ class Star:
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        schemas = {dimension.name: dimension.schema for dimension in DIMENSIONS}
-        self.tables = {
-            name: AppendTable(folder / name, schema)
-            for name, schema in (schemas | {FACT: FACT_SCHEMA}).items()
-        }
-        self.fact = self.tables[FACT]
+        self.fact = AppendTable(folder / FACT, FACT_SCHEMA, "order_item_key")
         self.calendar = Table(folder / "dim_date", CALENDAR_SCHEMA)
+        self.tables = {
+            dimension.name: AppendTable(folder / dimension.name, dimension.schema, dimension.key)
+            for dimension in DIMENSIONS
+        } | {FACT: self.fact}
 
     def read(self) -> StarTables:
         """All six tables as they are now."""
@@ -70,21 +70,21 @@ class Star:
         if FACT in steps and not self.fact.has(load):
             star = self.read()
             candidates = fact_candidates(raw["orders"], raw["order_items"], star)
-            self._append_fact(not_stored(candidates, star[FACT], FACT_GRAIN), load)
+            self._append_new(candidates, raw["orders"], star[FACT], load)
 
     def backfill(self, raw: RawTables, load: str) -> None:
         """Merge many batches in one pass, with the same result as merging them in turn."""
-        self.merge_dimensions(raw, load)
+        self.merge_dimensions(with_first_shippers_and_statuses(raw), load)
         star = self.read()
-        candidates = fact_candidates(raw["orders"], raw["order_items"], star)
-        firsts = first_batch_rows(candidates, FACT_GRAIN)
-        self._append_fact(not_stored(firsts, star[FACT], FACT_GRAIN), load)
+        candidates = first_candidates(raw["orders"], raw["order_items"], star)
+        self._append_new(candidates, raw["orders"], star[FACT], load)
 
-    def merge_lines(self, orders: DataFrame, lines: DataFrame, load: str) -> None:
-        """Merge the next piece of a sequence of lines that may be cut anywhere, even in a batch."""
+    def merge_lines(self, raw: RawTables, batch_no: int, load: str) -> None:
+        """Merge some of one batch's lines. Only what earlier batches have stored keeps them out."""
         star = self.read()
-        firsts = first_batch_rows(fact_candidates(orders, lines, star), FACT_GRAIN)
-        self._append_fact(not_in_earlier_batch(firsts, star[FACT], FACT_GRAIN), load)
+        candidates = fact_candidates(raw["orders"], raw["order_items"], star)
+        earlier = star[FACT].where(F.col("batch_no") < batch_no)
+        self._append_new(candidates, raw["order_items"], earlier, load)
 
     def merge_dimensions(
         self, raw: RawTables, load: str, dimensions: Sequence[Dimension] = DIMENSIONS
@@ -98,53 +98,66 @@ class Star:
         table = self.tables[dimension.name]
         if table.has(load):
             return
-        stored = table.read()
-        unknown = not_stored(raw[dimension.sources[0]], stored, [dimension.natural_id])
+        unknown = not_stored(raw[dimension.source], table.read(), [dimension.natural_id])
         rows = dimension.choose(unknown, raw)
-        table.append(rows.withColumn(dimension.key, fresh_key(stored, dimension.key)), load)
+        table.append(rows.withColumn(dimension.key, table.fresh_key()), load)
 
     def _ensure_calendar(self) -> None:
         if not self.calendar.loads():
             self.calendar.replace(build_calendar(self.spark))
 
-    def _append_fact(self, rows: DataFrame, load: str) -> None:
+    def _append_new(
+        self, candidates: DataFrame, sent: DataFrame, stored: DataFrame, load: str
+    ) -> None:
+        """Append the candidates that `stored` lacks. `sent` has at least their order ids."""
+        known = restricted_to(stored, sent.select("order_id")).select(*FACT_GRAIN).distinct()
         added = {
-            "order_item_key": fresh_key(self.fact.read(), "order_item_key"),
+            "order_item_key": self.fact.fresh_key(),
             "extended_price": checked_money(line_amount()),
         }
-        self.fact.append(rows.withColumns(added), load)
+        self.fact.append(not_stored(candidates, known, FACT_GRAIN).withColumns(added), load)
 
 
-def backfilled_star(spark: SparkSession, data_dir: str) -> Star:
-    """A new stored star with all batches of a data folder."""
+def backfilled_star(spark: SparkSession, raw: RawTables) -> Star:
+    """A star with all batches of the raw tables, stored in a new scratch folder."""
     star = Star(scratch_folder(spark, "star"))
-    star.backfill(raw_tables(spark, data_dir, STAR_SOURCES), "backfill")
+    star.backfill(raw, "backfill")
     return star
 
 
-def merge_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_product(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each batch's products, with their lowest category, into the product dimension."""
-    return _merged_dimension(spark, data_dir, PRODUCT)
+    return _merged_dimension(PRODUCT, data_dir, output_folder(spark, output_dir))
 
 
-def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_customer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each batch's customers, with a default address, into the customer dimension."""
-    return _merged_dimension(spark, data_dir, CUSTOMER)
+    return _merged_dimension(CUSTOMER, data_dir, output_folder(spark, output_dir))
 
 
-def merge_dim_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_shipper(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each batch's shippers into the shipper dimension, repeats included."""
-    return _merged_dimension(spark, data_dir, SHIPPER)
+    return _merged_dimension(SHIPPER, data_dir, output_folder(spark, output_dir))
 
 
-def merge_dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_order_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each batch's order statuses into the status dimension, repeats included."""
-    return _merged_dimension(spark, data_dir, ORDER_STATUS)
+    return _merged_dimension(ORDER_STATUS, data_dir, output_folder(spark, output_dir))
 
 
-def merge_fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fact_order_item(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each batch into the star and return the fact, its keys resolved to ids."""
-    star = Star(scratch_folder(spark, "star"))
+    star = Star(output_folder(spark, output_dir))
     for batch_no, raw in each_batch(raw_tables(spark, data_dir, STAR_SOURCES)):
         star.merge_batch(raw, batch_load(batch_no))
     return resolved_fact(star.read())
@@ -153,13 +166,11 @@ def merge_fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_last_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last batch into a fully loaded star once more, and count what each table gains."""
     raw = raw_tables(spark, data_dir, STAR_SOURCES)
-    star = backfilled_star(spark, data_dir)
-    before = star.read()
+    star = backfilled_star(spark, raw)
     star.merge_batch(one_batch(raw, max(batch_numbers(*raw.values()), default=0)), "replay")
     return stack(
-        before[name]
-        .select(F.lit(False).alias("is_added"))
-        .union(table.read_load("replay").select(F.lit(True)))
+        table.read()
+        .withColumn("is_added", F.col(table.surrogate_key) > table.loads()[0].highest_key)
         .selectExpr(
             f"'{name}' AS table_name",
             "count_if(NOT is_added) AS rows_before",
@@ -169,8 +180,8 @@ def replay_last_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    star = Star(scratch_folder(spark, "star"))
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, dimension.sources)):
+def _merged_dimension(dimension: Dimension, data_dir: str, folder: Folder) -> DataFrame:
+    star = Star(folder)
+    for batch_no, raw in each_batch(raw_tables(folder.spark, data_dir, dimension.sources)):
         star.merge_dimension(dimension, raw, batch_load(batch_no))
     return star.tables[dimension.name].read()

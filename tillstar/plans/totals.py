@@ -10,7 +10,7 @@ from tillstar.operators.joins import lookup
 from tillstar.session import run_concurrently
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, raw_schema, raw_tables
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import materialize, output_folder
 from tillstar.sources.tables import Table
 
 _AMOUNT_COLUMNS = {"orders": "total_amount", "payments": "amount"}
@@ -32,7 +32,8 @@ def write_backfilled(raw: RawTables, folder: Folder) -> dict[str, Table]:
     totals = materialize(line_totals(raw["order_items"]))
 
     def write(name: str, amount: str) -> Table:
-        table = Table(folder / name, f"{raw_schema(name).replace(MONEY, TOTAL)}, old_amount {MONEY}")
+        widened = raw_schema(name).replace(MONEY, TOTAL)
+        table = Table(folder / name, f"{widened}, old_amount {MONEY}")
         rows = lookup(raw[name], totals, ["batch_no", "order_id"], "left")
         table.replace(rows.withColumns({"old_amount": F.col(amount), amount: F.col("line_total")}))
         return table
@@ -41,10 +42,10 @@ def write_backfilled(raw: RawTables, folder: Folder) -> dict[str, Table]:
     return dict(zip(_AMOUNT_COLUMNS, run_concurrently(folder.spark, writes)))
 
 
-def backfill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write line totals into orders and payments; return each row's old and new amount."""
     raw = raw_tables(spark, data_dir, ["orders", "order_items", "payments"])
-    written = write_backfilled(raw, scratch_folder(spark, "totals"))
+    written = write_backfilled(raw, output_folder(spark, output_dir) / "backfilled")
     orders = written["orders"].read().withColumn("payment_id", F.lit(None).cast("bigint"))
     shared = ["batch_no", "order_id", "payment_id", "old_amount"]
     return orders.selectExpr("'orders' AS table_name", *shared, "total_amount AS new_amount").union(

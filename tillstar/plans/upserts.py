@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_amount, or_zero, total_or_zero
 from tillstar.operators.joins import lookup
-from tillstar.operators.keys import fresh_key
 from tillstar.operators.ranking import first_version, latest_version
 from tillstar.operators.rows import having
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.tables import KeyedTable, batch_load
 
 _CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "phone", "join_date")
@@ -25,21 +24,20 @@ def current_customers_table(folder: Folder) -> KeyedTable:
     schema = """customer_key bigint, customer_id bigint, first_name string, last_name string,
         email string, phone string, join_date date, first_batch_no bigint, changed_batch_no bigint,
         update_count bigint"""
-    return KeyedTable(folder, schema, ["customer_id"])
+    return KeyedTable(folder, schema, ["customer_id"], "customer_key")
 
 
 def upsert_customers(table: KeyedTable, customers: DataFrame, load: str) -> None:
     """Insert one batch's unknown customers and overwrite the changed ones, keeping their keys."""
     attributes = F.struct(*_CUSTOMER_ATTRIBUTES)
-    stored = table.read()
-    known = stored.withColumn("old", attributes).drop(*_CUSTOMER_ATTRIBUTES)
+    known = table.read().withColumn("old", attributes).drop(*_CUSTOMER_ATTRIBUTES)
     changed = (
         latest_version(customers.withColumnRenamed("date_joined", "join_date"), "customer_id")
         .join(known, "customer_id", "left")
         .where(~attributes.eqNullSafe(F.col("old")))
     )
     bookkeeping = {
-        "customer_key": F.coalesce("customer_key", fresh_key(stored, "customer_key")),
+        "customer_key": F.coalesce("customer_key", table.fresh_key()),
         "first_batch_no": F.coalesce("first_batch_no", "batch_no"),
         "changed_batch_no": F.col("batch_no"),
         "update_count": or_zero(F.col("update_count") + 1),
@@ -66,7 +64,7 @@ class CurrentOrderLines:
     def upsert(self, orders: DataFrame, lines: DataFrame, load: str) -> None:
         """Apply one batch, rewriting the lines of every order that it has a header or a line of."""
         self.headers.upsert(latest_version(orders, "order_id"), load)
-        touched = orders.select("order_id").union(lines.select("order_id")).distinct()
+        touched = orders.select("order_id").union(lines.select("order_id"))
         values = F.struct(
             or_zero(F.sum("quantity")).alias("quantity"),
             total_or_zero(line_amount()).alias("extended_price"),
@@ -96,7 +94,8 @@ def product_history_table(folder: Folder) -> KeyedTable:
 
 def extend_product_history(table: KeyedTable, products: DataFrame, load: str) -> None:
     """Open a version for each product that one batch adds or changes, and close the one before."""
-    states = first_version(products.select("product_id", "name", "base_price", "batch_no"), "product_id")
+    tracked = products.select("product_id", "name", "base_price", "batch_no")
+    states = first_version(tracked, "product_id")
     current = table.read().where("is_current").select("product_id", F.struct("*").alias("old"))
     changed = states.join(current, "product_id", "left").where(
         "old IS NULL OR NOT (name <=> old.name AND base_price <=> old.base_price)"
@@ -116,25 +115,29 @@ def extend_product_history(table: KeyedTable, products: DataFrame, load: str) ->
     table.upsert(having(versions, "product_id"), load)
 
 
-def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_dim_customer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert each batch's customers into a dimension and return its final state."""
-    table = current_customers_table(scratch_folder(spark, "customers"))
+    table = current_customers_table(output_folder(spark, output_dir) / "current_customers")
     for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["customers"])):
         upsert_customers(table, raw["customers"], batch_load(batch_no))
     return table.read()
 
 
-def upsert_fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_fact_order_item(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert each batch's lines and headers, so that corrections and later statuses take effect."""
-    fact = CurrentOrderLines(scratch_folder(spark, "order-lines"))
+    fact = CurrentOrderLines(output_folder(spark, output_dir) / "current_order_lines")
     for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["orders", "order_items"])):
         fact.upsert(raw["orders"], raw["order_items"], batch_load(batch_no))
     return fact.lines.read()
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the history of product names and list prices batch by batch, and return it."""
-    table = product_history_table(scratch_folder(spark, "product-history"))
+    table = product_history_table(output_folder(spark, output_dir) / "product_history")
     for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["products"])):
         extend_product_history(table, raw["products"], batch_load(batch_no))
     return table.read()

@@ -9,7 +9,7 @@ from tillstar.plans.dimensions import with_lowest_category
 from tillstar.plans.history import FACT_SOURCES, arrivals
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, raw_schema, raw_tables
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import materialize, output_folder
 from tillstar.sources.tables import Table
 
 DROPPED_SCHEMA = f"""{raw_schema("order_items")}, customer_id bigint, shipper_id bigint,
@@ -73,7 +73,9 @@ def account_for_lines(raw: RawTables, folder: Folder) -> DataFrame:
     )
 
 
-def dropped_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_fact_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Explain per batch what happens to order lines in the fact merge, and at what cost."""
     raw = raw_tables(spark, data_dir, FACT_SOURCES)
-    return account_for_lines(raw, scratch_folder(spark, "dropped-lines"))
+    return account_for_lines(raw, output_folder(spark, output_dir) / "dropped_lines")

@@ -9,8 +9,9 @@ from tillstar.functions.money import or_zero
 from tillstar.operators.rows import having, stack
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import FACT, StarTables
+from tillstar.plans.history import FACT_SOURCES
 from tillstar.plans.star import backfilled_star
-from tillstar.sources.landed import RawTables, raw_tables
+from tillstar.sources.landed import RawTables, raw_schema, raw_tables
 from tillstar.sources.scratch import small_frame
 
 # Child table, its column and the parent table, whose first column it points to.
@@ -31,7 +32,9 @@ FOREIGN_KEYS = (
 LINK_TABLES = ("order_items", "product_categories", "customer_wishlist")
 
 
-def orphans(raw: RawTables, foreign_keys: Sequence[tuple[str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+def orphans(
+    raw: RawTables, foreign_keys: Sequence[tuple[str, str, str]] = FOREIGN_KEYS
+) -> DataFrame:
     """Per foreign key and batch, the values that are null, precede their parent or have none.
 
     All keys share one join, and children are counted per id before it, so a hot id is one row.
@@ -144,4 +147,7 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a star and check its fact's five foreign keys against the stored dimensions."""
-    return dangling_fact_keys(backfilled_star(spark, data_dir).read())
+    # Addresses have no bearing on any key, so they aren't read.
+    no_addresses = small_frame(spark, [], raw_schema("addresses"))
+    raw = raw_tables(spark, data_dir, FACT_SOURCES) | {"addresses": no_addresses}
+    return dangling_fact_keys(backfilled_star(spark, raw).read())

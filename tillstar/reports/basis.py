@@ -1,8 +1,6 @@
 """What counts as an order and as a sold line in reports over the landed history.
 
-Feeds resend orders and lines. As in the star, the first version counts. Lines are summed before
-anything else happens to them, so neither a hot product nor a line with countless copies can
-overload a task.
+Feeds resend orders and lines. As in the star, the first version counts.
 """
 
 from datetime import date
@@ -11,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import CALENDAR_END, in_calendar
-from tillstar.functions.money import line_amount, or_zero, total, total_or_zero
+from tillstar.functions.money import line_amount, or_zero, total_or_zero
+from tillstar.operators.merge import sent_again, without_resends
 from tillstar.operators.ranking import first_per_key, first_version
 from tillstar.operators.rows import having
 from tillstar.sources.landed import RawTables
+from tillstar.sources.scratch import materialize
 
 SALES_SOURCES = ("orders", "order_items")
 
@@ -30,19 +30,15 @@ def customer_orders(orders: DataFrame, until: date = CALENDAR_END) -> DataFrame:
 
 
 def sold_lines(lines: DataFrame) -> DataFrame:
-    """Per order and product, the `line_count`, `units` and `revenue` of its first batch's lines."""
-    measures = ("line_count", "units", "revenue")
-    return (
-        having(lines, "order_id", "product_id")
-        .groupBy("order_id", "product_id", "batch_no")
-        .agg(
-            F.count("*").alias("line_count"),
-            or_zero(F.sum("quantity")).alias("units"),
-            total_or_zero(line_amount()).alias("revenue"),
-        )
-        .groupBy("order_id", "product_id")
-        .agg(*[F.min_by(measure, "batch_no").alias(measure) for measure in measures])
-    )
+    """The lines with both ids from their order and product's first batch, with their `revenue`.
+
+    The few keys that are sent again are written out first. Where they measure small enough to be
+    broadcast, the lines themselves pass through without a shuffle.
+    """
+    key = ["order_id", "product_id"]
+    lines = having(lines, *key)
+    firsts = materialize(sent_again(lines, key))
+    return without_resends(lines, firsts).select(*key, "quantity", line_amount().alias("revenue"))
 
 
 def order_sales(raw: RawTables) -> DataFrame:
@@ -50,14 +46,14 @@ def order_sales(raw: RawTables) -> DataFrame:
     totals = (
         sold_lines(raw["order_items"])
         .groupBy("order_id")
-        .agg(F.sum("units").alias("units"), total("revenue").alias("revenue"))
+        .agg(or_zero(F.sum("quantity")).alias("units"), total_or_zero("revenue").alias("revenue"))
     )
     return placed_orders(raw["orders"]).join(totals, "order_id")
 
 
 def product_revenues(lines: DataFrame) -> DataFrame:
     """The `revenue` of each product that has lines, whether or not their orders exist."""
-    return sold_lines(lines).groupBy("product_id").agg(total("revenue").alias("revenue"))
+    return sold_lines(lines).groupBy("product_id").agg(total_or_zero("revenue").alias("revenue"))
 
 
 def main_categories(links: DataFrame) -> DataFrame:

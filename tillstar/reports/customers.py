@@ -88,7 +88,7 @@ def lifetimes(raw: RawTables) -> DataFrame:
     spending = (
         lookup(sold_lines(raw["order_items"]), orders, "order_id")
         .groupBy("customer_id", "product_id")
-        .agg(total("revenue").alias("revenue"))
+        .agg(total_or_zero("revenue").alias("revenue"))
         .groupBy("customer_id")
         .agg(
             total("revenue").alias("revenue"),

@@ -11,7 +11,7 @@ from tillstar.operators.rows import having
 from tillstar.reports.basis import placed_orders
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.tables import Table
 
 # 2^14 HyperLogLog buckets take 16 KB at most and have a standard error of 0.8 %.
@@ -89,9 +89,11 @@ def dominant_products(lines: DataFrame, share: float = 0.004) -> DataFrame:
     )
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each month's buyers, and estimate months, years and the total from them."""
-    sketches = buyer_sketch_table(scratch_folder(spark, "buyer-sketches"))
+    sketches = buyer_sketch_table(output_folder(spark, output_dir) / "buyer_sketches")
     add_buyers(sketches, raw_table(spark, data_dir, "orders"))
     return buyer_estimates(sketches.read())
 

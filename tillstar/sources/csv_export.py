@@ -51,5 +51,5 @@ class CsvTable(Table):
         (folder,) = folders
         return read_csv(folder, self.schema)
 
-    def _write_files(self, rows: DataFrame, load: Load) -> None:
-        write_csv(rows, load.folder, self.partition_by)
+    def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
+        write_csv(rows, target, self.partition_by)

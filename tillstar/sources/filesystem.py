@@ -14,6 +14,9 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
@@ -42,5 +45,5 @@ class Folder:
             raise
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -67,7 +67,15 @@ def batch_numbers(*tables: DataFrame) -> list[int]:
 
 def one_batch(raw: RawTables, batch_no: int) -> RawTables:
     """What one batch delivered of each table."""
-    return {name: table.where(F.col("batch_no") == batch_no) for name, table in raw.items()}
+    return {
+        name: in_batch(table.where(f"batch_no = {batch_no}"), batch_no)
+        for name, table in raw.items()
+    }
+
+
+def in_batch(rows: DataFrame, batch_no: int) -> DataFrame:
+    """The rows with `batch_no` as a constant, which Spark leaves out of joins and groupings."""
+    return rows.withColumn("batch_no", F.expr(f"{batch_no}L"))
 
 
 def each_batch(raw: RawTables) -> Iterator[tuple[int, RawTables]]:

@@ -18,6 +18,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"tillstar-{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """Where a job keeps its tables: in `output_dir`, or without one in a new scratch folder."""
+    return Folder(spark, output_dir) if output_dir else scratch_folder(spark, "output")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 

@@ -1,24 +1,31 @@
 """Parquet tables that are safe to rerun and to read while they are written.
 
-Each write, a *load*, goes to a new folder and becomes visible when an empty marker of the same
-name appears in `_committed`. So a failed write shows no rows, and the markers are a durable record
-of what has been done: writing a named load a second time does nothing. No file is ever deleted;
-`Table.obsolete_folders` tells a retention job what it may drop. A table has one writer at a time.
+Spark's `overwrite` deletes before it writes, and a failed `append` can leave files behind. So each
+write, a *load*, goes to a new folder and becomes visible when an empty marker for it appears in
+`_committed`. A failed write shows no rows, and the markers are a durable record of what has been
+done: writing a named load a second time does nothing.
+
+A table has one writer at a time. No file is ever deleted; `Table.obsolete_folders` tells a
+retention job what it may drop.
 """
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.merge import restricted_to
 from tillstar.operators.ranking import first_per_key
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import small_frame
 
+# A keyed table is rewritten once its rows are spread over this many loads.
+MAX_LIVE_UPSERTS = 16
+
 _MARKERS = "_committed"
 
 
@@ -28,40 +35,66 @@ def batch_load(batch_no: int) -> str:
 
 
 class Load(NamedTuple):
-    """One write to a table, as told by its folder's name: `<number>.<mode>.<attempt>.<name>`."""
+    """One write to a table. `highest_key` is the last surrogate key in use after it."""
 
     number: int
     mode: str
+    attempt: str
     name: str
-    folder: Folder
+    highest_key: int
 
     @classmethod
-    def of(cls, folder: Folder) -> "Load":
-        number, mode, _, name = folder.name.split(".", 3)
-        return cls(int(number), mode, name, folder)
+    def of_marker(cls, marker: str) -> "Load":
+        folder_name, _, highest_key = marker.rpartition("@")
+        number, mode, attempt, name = folder_name.split(".", 3)
+        return cls(int(number), mode, attempt, name, int(highest_key))
+
+    @property
+    def folder_name(self) -> str:
+        return f"{self.number:06d}.{self.mode}.{self.attempt}.{self.name}"
+
+    @property
+    def marker(self) -> str:
+        return f"{self.folder_name}@{self.highest_key}"
 
 
 class Table:
-    """A table that is replaced as a whole. Subclasses add ways to change only some of it."""
+    """A table that is replaced as a whole. Subclasses add ways to change only some of it.
+
+    If it has a `surrogate_key` column, each load notes the highest value that it writes there, so
+    that allocating keys never has to scan the table.
+    """
 
-    def __init__(self, folder: Folder, schema: str):
+    def __init__(self, folder: Folder, schema: str, surrogate_key: str | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
+        self.surrogate_key = surrogate_key
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def loads(self) -> list[Load]:
         """All committed loads, oldest first."""
-        loads = [Load.of(self.folder / name) for name in (self.folder / _MARKERS).entries()]
-        return sorted(loads, key=lambda load: load.number)
+        return sorted(map(Load.of_marker, (self.folder / _MARKERS).entries()))
 
     def has(self, load: str) -> bool:
         """Whether a load of this name has been committed."""
         return any(committed.name == load for committed in self.loads())
 
+    def highest_key(self) -> int:
+        """The highest surrogate key that has been stored; 0 before the first."""
+        return max((load.highest_key for load in self.loads()), default=0)
+
+    def fresh_key(self) -> Column:
+        """A surrogate key for each row that is unique and above all stored ones, with gaps.
+
+        It costs no shuffle. Use it in the last projection before a write: each task then owns a
+        range of keys, and only one attempt of a task is ever committed.
+        """
+        return F.monotonically_increasing_id() + (self.highest_key() + 1)
+
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make the rows the whole table, unless the named load has been committed before."""
         self._commit(rows, "replace", load)
@@ -84,15 +117,16 @@ class Table:
 
     def folders(self) -> list[Folder]:
         """The folders that hold the current rows."""
-        return [load.folder for load in self._live_loads()]
+        return [self.folder / load.folder_name for load in self._live_loads()]
 
     def folder_of(self, load: str) -> Folder:
         """The folder that a named load wrote."""
-        return {committed.name: committed.folder for committed in self.loads()}[load]
+        folder_names = {committed.name: committed.folder_name for committed in self.loads()}
+        return self.folder / folder_names[load]
 
     def obsolete_folders(self) -> list[Folder]:
         """Replaced and half-written loads. Ask only while no write is running."""
-        needed = {load.folder.name for load in self._live_loads()} | {_MARKERS}
+        needed = {load.folder_name for load in self._live_loads()} | {_MARKERS}
         return [self.folder / name for name in self.folder.entries() if name not in needed]
 
     def _live_loads(self) -> list[Load]:
@@ -106,15 +140,21 @@ class Table:
         loads = self.loads()
         if any(load.name == name for load in loads):
             return
-        number = loads[-1].number + 1 if loads else 1
-        target = self.folder / f"{number:06d}.{mode}.{uuid.uuid4().hex[:8]}.{name or 'unnamed'}"
-        self._write_files(rows.selectExpr(*self.columns), Load.of(target))
+        number, highest_key = (loads[-1].number, loads[-1].highest_key) if loads else (0, 0)
+        load = Load(number + 1, mode, uuid.uuid4().hex[:8], name or "unnamed", highest_key)
+        target = self.folder / load.folder_name
+        rows, written = rows.selectExpr(*self.columns), Observation()
+        if self.surrogate_key:
+            rows = rows.observe(written, F.max(self.surrogate_key).alias("key"))
+        self._write_files(rows, target, load)
+        if self.surrogate_key:
+            load = load._replace(highest_key=max(highest_key, written.get["key"] or 0))
         for subfolder in subfolders:
             (target / subfolder).create()
-        (self.folder / _MARKERS).mark(target.name)
+        (self.folder / _MARKERS).mark(load.marker)
 
-    def _write_files(self, rows: DataFrame, load: Load) -> None:
-        rows.write.parquet(load.folder.path)
+    def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
+        rows.write.parquet(target.path)
 
 
 class AppendTable(Table):
@@ -128,26 +168,30 @@ class AppendTable(Table):
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only its own rows; reads take the newest."""
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], surrogate_key: str | None = None
+    ):
+        super().__init__(folder, schema, surrogate_key)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Insert or overwrite rows of distinct keys, unless the named load has been committed."""
         self._commit(rows, "upsert", load)
+        if len(self.folders()) >= MAX_LIVE_UPSERTS:
+            self.compact()
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `among`, a frame of key columns."""
+        """The current rows, or only those that match `among`, a frame of one key column."""
         folders = self.folders()
         rows = read_parquet(self.spark, folders, f"{self.schema}, load_no int")
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
+            rows = restricted_to(rows, among)
         if len(folders) > 1:
             rows = first_per_key(rows, self.keys, [F.desc("load_no")])
         return rows.selectExpr(*self.columns)
 
-    def _write_files(self, rows: DataFrame, load: Load) -> None:
-        super()._write_files(rows.withColumn("load_no", F.lit(load.number)), load)
+    def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
+        super()._write_files(rows.withColumn("load_no", F.lit(load.number)), target, load)
 
 
 class DividedTable(Table):
@@ -163,29 +207,33 @@ class DividedTable(Table):
 
     def replace(self, rows: DataFrame, load: str | None = None, parts: Iterable = ()) -> None:
         """Make the rows the whole table. `parts` get a folder even if no row falls into them."""
-        self._commit(rows, "replace", load, [self._part_name(part) for part in parts])
+        self._commit(rows, "replace", load, map(self._part_name, parts))
 
     def replace_parts(self, rows: DataFrame, load: str | None = None, parts: Iterable = ()) -> None:
         """Replace the parts that the rows fall into, and `parts` even if no row does."""
-        self._commit(rows, "parts", load, [self._part_name(part) for part in parts])
+        self._commit(rows, "parts", load, map(self._part_name, parts))
 
     def folders(self, parts: Iterable | None = None) -> list[Folder]:
         """The current folder of every part, or of those among `parts` that exist."""
         newest = {
-            name: load.folder / name
-            for load in self._live_loads()
-            for name in load.folder.entries()
+            name: written / name
+            for written in super().folders()
+            for name in written.entries()
             if name.startswith(self._part_name(""))
         }
         wanted = sorted(newest) if parts is None else map(self._part_name, parts)
         return [newest[name] for name in wanted if name in newest]
 
+    def read_parts(self, parts: Iterable) -> DataFrame:
+        """The current rows of some parts."""
+        return self.read_folders(self.folders(parts))
+
     def _part_name(self, value) -> str:
         return f"{next(iter(self.divide_by))}={value}"
 
-    def _write_files(self, rows: DataFrame, load: Load) -> None:
+    def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
         levels = {name: F.expr(expression) for name, expression in self.divide_by.items()}
-        rows.withColumns(levels).write.partitionBy(*levels).parquet(load.folder.path)
+        rows.withColumns(levels).write.partitionBy(*levels).parquet(target.path)
 
 
 def common_loads(tables: Iterable[Table]) -> list[str]:

@@ -4,11 +4,10 @@ Batches must arrive in order, but a trigger may hold part of a batch or several.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import date_of_key
-from tillstar.operators.merge import first_batch_rows, not_in_earlier_batch
+from tillstar.operators.merge import restricted_to, sent_again, without_resends
 from tillstar.operators.records import parse_records
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import resolved_fact
@@ -38,7 +37,7 @@ class OrderLineDrops(StreamJob):
     def __init__(self, landing: Folder, folder: Folder, **source_options):
         super().__init__(landing, folder, **source_options)
         self.lines = AppendTable(folder / "order_items", raw_schema("order_items"))
-        self.quarantine = AppendTable(folder / "quarantine", reject_schema())
+        self.quarantine = AppendTable(folder / "quarantine", f"batch_no bigint, {reject_schema()}")
 
     def writer(self) -> DataStreamWriter:
         records = stream_records(self.landing.create(), **self.source_options)
@@ -46,14 +45,14 @@ class OrderLineDrops(StreamJob):
 
     def merge(self, records: DataFrame, load: str) -> None:
         """Store the loadable records, unless an earlier batch has their order and product."""
-        key = ["order_id", "product_id"]
         with cached(records):
-            rejects = records.where("reason IS NOT NULL").withColumn("table_name", F.lit("order_items"))
-            loadable = first_batch_rows(records.where("reason IS NULL"), key)
-            new = not_in_earlier_batch(loadable, self.lines.read(), key)
+            rejects = records.where("reason IS NOT NULL").selectExpr("*", "'order_items' table_name")
+            loadable = records.where("reason IS NULL").select(self.lines.columns)
+            stored = restricted_to(self.lines.read(), loadable.select("order_id"))
+            firsts = sent_again(loadable.unionByName(stored), ["order_id", "product_id"])
             writes = [
                 lambda: self.quarantine.append(rejects, load),
-                lambda: self.lines.append(new, load),
+                lambda: self.lines.append(without_resends(loadable, firsts), load),
             ]
             run_concurrently(self.spark, writes)
 
@@ -78,12 +77,11 @@ class FactStream(StreamJob):
         return for_each_trigger(lines, self.merge)
 
     def merge(self, lines: DataFrame, load: str) -> None:
-        """Bring the dimensions up to the lines' batch, then append the lines to the fact."""
-        batches = batch_numbers(lines)
-        if batches:
-            self._catch_up_dimensions(batches[-1])
-            orders = raw_table(self.spark, self.data_dir, "orders")
-            self.star.merge_lines(orders.where(F.col("batch_no").isin(batches)), lines, load)
+        """For each batch among the lines, bring the dimensions up to it and append its lines."""
+        sent = {"orders": raw_table(self.spark, self.data_dir, "orders"), "order_items": lines}
+        for batch_no in batch_numbers(lines):
+            self._catch_up_dimensions(batch_no)
+            self.star.merge_lines(one_batch(sent, batch_no), batch_no, f"{load}_{batch_no}")
 
     def result(self) -> DataFrame:
         return resolved_fact(self.star.read()).select(
@@ -100,6 +98,8 @@ class FactStream(StreamJob):
         raw = raw_tables(self.spark, self.data_dir, sources)
         tables = [self.star.tables[dimension.name] for dimension in DIMENSIONS]
         merged = set(common_loads(tables))
+        if batch_load(last_batch_no) in merged:
+            return
         for batch_no in batch_numbers(*raw.values()):
             if batch_no <= last_batch_no and batch_load(batch_no) not in merged:
                 self.star.merge_dimensions(one_batch(raw, batch_no), batch_load(batch_no))
