@@ -52,7 +52,8 @@ def revenue_forecast(
     }
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     examples = assembler.transform(days.withColumns(inputs))
-    past = examples.where("age_days >= 0").withColumn("weight", 0.5 ** (years_ago / HALF_LIFE_YEARS))
+    weight = 0.5 ** (years_ago / HALF_LIFE_YEARS)
+    past = examples.where("age_days >= 0").withColumn("weight", weight)
     model = LinearRegression(
         labelCol="actual_revenue", weightCol="weight", regParam=1e-6, solver="normal"
     ).fit(past)

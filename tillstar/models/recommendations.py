@@ -1,13 +1,14 @@
 """Item-to-item recommendations.
 
-Each product that a customer has bought votes for the products that share orders with it. The work
-grows with the purchases, never with customers times products.
+A product's score for a customer starts from the share of all customers who have bought it. Each of
+the customer's purchases then adds to the few products that go with it more often than chance would
+have it. The work grows with the purchases, never with customers times products.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import ratio
+from tillstar.functions.money import or_zero, ratio
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_key
@@ -17,54 +18,66 @@ from tillstar.reports.basis import SALES_SOURCES, placed_orders
 from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
-NEIGHBOURS = 10
+NEIGHBOURS = 5
 BEST_SELLERS = 40
+# A pair's count is taken this many standard deviations lower, so chance meetings add nothing.
+CAUTION = 2
 
 
 def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     """For each buying customer up to `count` products that they haven't bought, best first.
 
-    A product's `score` is the highest share of orders that hold it: among the orders of any product
-    that the customer bought, which is named in `because_of_product_id`, or among all orders.
+    `because_of_product_id` is the purchase that adds most to the score; it is null for a product
+    that is offered only as a best seller.
     """
     lines = having(raw["order_items"], "product_id")
-    buyers = having(placed_orders(raw["orders"]), "customer_id").select("order_id", "customer_id")
-    bought = materialize(lookup(lines, buyers, "order_id").select("customer_id", "product_id").distinct())
-    baskets = Baskets(lines)
-
-    offers = _related(bought, baskets).unionByName(_popular(bought, baskets), True)
-    best_offer = F.max(F.struct("score", "because_of_product_id"))
-    unbought = (
-        offers.groupBy("customer_id", "product_id")
-        .agg(best_offer.alias("offer"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", "product_id", "offer.*")
+    buyers = having(placed_orders(raw["orders"]), "customer_id")
+    purchase = ["customer_id", "product_id"]
+    bought = materialize(lookup(lines, buyers, "order_id").select(purchase).distinct())
+    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")))
+    share = ratio(F.count("*"), customers.agg(F.count("*")).scalar())
+    shares = materialize(bought.groupBy("product_id").agg(share.alias("share")))
+
+    offers = (
+        _related(bought, customers, _neighbours(lines, shares))
+        .unionByName(_best_sellers(customers, shares), allowMissingColumns=True)
+        .unionByName(bought.withColumn("is_bought", F.lit(True)), allowMissingColumns=True)
+    )
+    score = or_zero(F.max("share")) + or_zero(F.sum("evidence"))
+    scored = offers.groupBy(purchase).agg(
+        F.round(score, 9).alias("score"),
+        F.max_by("because_of_product_id", "evidence").alias("because_of_product_id"),
+        F.max("is_bought").alias("is_bought"),
     )
-    order = [F.desc("score"), "product_id"]
+    unbought, order = scored.where("is_bought IS NULL"), [F.desc("score"), "product_id"]
     return top_per_key(unbought, ["customer_id"], order, count, "product_rank").select(
         "customer_id", "product_rank", "product_id", "score", "because_of_product_id"
     )
 
 
-def _related(bought: DataFrame, baskets: Baskets) -> DataFrame:
-    # Subtracting the noise of a count keeps chance meetings of rare products from looking strong.
-    reliable_share = 1 - F.sqrt(2 / F.col("pair_orders"))
-    neighbours = companions(baskets, NEIGHBOURS, min_orders=3).select(
+def _neighbours(lines: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each product's companions, with how much likelier than usual it makes them: `excess`."""
+    confidence = F.col("confidence") * (1 - CAUTION / F.sqrt("pair_orders"))
+    pairs = companions(Baskets(lines), NEIGHBOURS, min_orders=CAUTION**2 + 1).select(
         F.col("product_id").alias("because_of_product_id"),
         F.col("companion_id").alias("product_id"),
-        (F.col("confidence") * reliable_share).alias("score"),
+        (confidence - F.col("confidence") / F.col("lift")).alias("excess"),
     )
-    history = bought.withColumnRenamed("product_id", "because_of_product_id")
-    return lookup(history, neighbours, "because_of_product_id")
+    return lookup(pairs.where("excess > 0"), shares, "product_id", "left")
+
+
+def _related(bought: DataFrame, customers: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """One offer per purchase and neighbour. A customer's purchases share a weight of 1."""
+    history = lookup(bought, customers, "customer_id")
+    history = history.withColumnRenamed("product_id", "because_of_product_id")
+    offers = lookup(history, neighbours, "because_of_product_id")
+    return offers.withColumn("evidence", F.col("excess") / F.col("purchases"))
 
 
-def _popular(bought: DataFrame, baskets: Baskets) -> DataFrame:
-    leaders = baskets.product_counts().orderBy(F.desc("orders"), "product_id").limit(BEST_SELLERS)
-    share = ratio("orders", baskets.order_ids().agg(F.count("*")).scalar())
-    offer = leaders.select(F.struct("product_id", share.alias("score")).alias("offer"))
-    customers = bought.select("customer_id").distinct()
-    offered = customers.withColumn("offers", offer.agg(F.collect_list("offer")).scalar())
-    return offered.select("customer_id", F.inline("offers"))
+def _best_sellers(customers: DataFrame, shares: DataFrame) -> DataFrame:
+    leaders = shares.orderBy(F.desc("share"), "product_id").limit(BEST_SELLERS)
+    offers = leaders.agg(F.collect_list(F.struct("product_id", "share"))).scalar()
+    return customers.withColumn("offers", offers).select("customer_id", F.inline("offers"))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,16 +29,19 @@ def return_scores(
     examples = histories.withColumns(
         {"features": array_to_vector("inputs"), "label": F.col("did_return").cast("double")}
     )
-    past, present = examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff)
+    past = examples.where(F.col("as_of") < cutoff)
     seen, returned = past.agg(F.count("*"), F.count_if("did_return")).first()
     if 0 < returned < seen:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(past)
-        terms = [F.col("inputs")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
+        weights = map(float, model.coefficients)
+        terms = [F.col("inputs")[at] * weight for at, weight in enumerate(weights)]
         score = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         # With one outcome or none, only the smoothed rate of returns can be learned.
         score = F.lit((returned + 1) / (seen + 2))
-    return present.select("customer_id", "last_order_date", "did_return", score.alias("return_score"))
+    return histories.where(F.col("as_of") == cutoff).select(
+        "customer_id", "last_order_date", "did_return", score.alias("return_score")
+    )
 
 
 def _histories(orders: DataFrame, days: list[date], horizon_days: int) -> DataFrame:

@@ -14,7 +14,7 @@ from tillstar.operators.rows import having
 from tillstar.sources.scratch import materialize
 
 # Orders with more lines than this are bulk orders. Results don't depend on it.
-BULK_LINES = 256
+BULK_LINES = 512
 
 PAIR = ["low_id", "high_id"]
 
@@ -54,6 +54,7 @@ class Baskets:
         """
         counts = self._ordinary_pairs().groupBy(PAIR).agg(F.count("*").alias("pair_orders"))
         if self._bulk is not None:
+            counts = materialize(counts)
             candidates = counts.select(PAIR).union(self._bulk_candidates(min_orders, best))
             in_bulk = self._bulk_occurrences(candidates.distinct()).select(*PAIR, F.lit(1))
             summed = F.sum("pair_orders").alias("pair_orders")

@@ -72,11 +72,13 @@ def _local_labeller() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
-            node, other, node_hash, other_hash = map(np.asarray, pa.Table.from_batches(chunk).columns)
-            hashes = np.concatenate([node_hash, other_hash])
+            node, other, *hashes = map(np.asarray, pa.Table.from_batches(chunk).columns)
+            # Nodes are indexed in the order of their hashes, so the lowest index is the label.
+            hashes = np.concatenate(hashes)
             _, first_at, index = np.unique(hashes, return_index=True, return_inverse=True)
             ids = np.concatenate([node, other])[first_at]
             left, right = np.split(index, 2)
+            # Hook the higher root of each edge under the lower one until all edges are settled.
             root = np.arange(len(ids))
             while (root[left] != root[right]).any():
                 ends = np.stack([root[left], root[right]])

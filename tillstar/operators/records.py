@@ -29,8 +29,8 @@ def record_lines(lines: DataFrame, table_names: Iterable[str]) -> DataFrame:
 
 def with_field_texts(records: DataFrame, width: int) -> DataFrame:
     """Add `is_broken` and the texts of the first `width` fields, `text_0`, `text_1` and so on."""
-    kept = [*records.columns, "is_broken"]
     positions = range(width)
+    texts = [f"{csv_fields.field_text(f'field_{at}')} AS text_{at}" for at in positions]
     return (
         records.selectExpr("*", f"{csv_fields.split_line('line_text')} AS fields")
         .selectExpr(
@@ -38,7 +38,7 @@ def with_field_texts(records: DataFrame, width: int) -> DataFrame:
             "fields IS NULL AS is_broken",
             *[f"trim(get(fields, {at})) AS field_{at}" for at in positions],
         )
-        .selectExpr(*kept, *[f"{csv_fields.field_text(f'field_{at}')} AS text_{at}" for at in positions])
+        .selectExpr(*records.columns, "is_broken", *texts)
     )
 
 
@@ -79,6 +79,18 @@ def declared_columns(layouts: dict[str, Layout]) -> str:
     return f"CASE table_name {' '.join(branches)} END"
 
 
+def declared_fields(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+    """One row per declared column of each unbroken record, with its `kind` and its `text`."""
+    declared = f"if(texts IS NULL, NULL, {declared_columns(layouts)})"
+    return (
+        with_all_texts(record_lines(lines, layouts))
+        .selectExpr("table_name", "texts", f"posexplode({declared}) AS (at, declared)")
+        .selectExpr(
+            "table_name", "declared.name AS column_name", "declared.kind", "get(texts, at) AS text"
+        )
+    )
+
+
 def judge_records(records: DataFrame, layouts: dict[str, Layout] = BATCH_LAYOUTS) -> DataFrame:
     """Add the verdict of `parse_records` to records of mixed tables, in a single pass."""
     failures = f"""zip_with({declared_columns(layouts)}, texts, (declared, text) ->

@@ -34,7 +34,8 @@ def with_running_sums(
     rows: DataFrame, order: Sequence[Column | str], sums: dict[str, Column]
 ) -> DataFrame:
     """Add a column per entry of `sums`: its sum over all rows up to this one, a null counting 0."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
         (F.col(f"_before_{name}") + F.sum(or_zero(value)).over(so_far)).alias(name)

@@ -36,4 +36,5 @@ def _numbered_copies(rows: DataFrame, block_size: int) -> DataFrame:
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
     )
     last = F.least(F.col("_first") + block_size - 1, "_copies")
-    return few.union(many).select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))
+    numbers = F.explode(F.sequence("_first", last))
+    return few.union(many).select(*rows.columns, numbers.alias("_copy"))

@@ -13,6 +13,9 @@ from tillstar.functions.dates import (
     date_key,
     is_weekend,
 )
+from tillstar.functions.money import or_zero
+from tillstar.operators.ranking import first_version
+from tillstar.sources.landed import raw_table
 
 CALENDAR_SCHEMA = """date_key int, actual_date date, day_name string, day_of_month int, week int,
     month int, quarter int, year int, is_weekend boolean"""
@@ -51,3 +54,19 @@ def with_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     days = calendar.withColumnRenamed("date_key", "order_date_key")
     return rows.join(F.broadcast(days), "order_date_key")
+
+
+def orders_per_day(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every day of the calendar with the number of orders that were first sent with its date."""
+    counts = (
+        first_version(orders, "order_id")
+        .groupBy(F.col("order_date").alias("actual_date"))
+        .agg(F.count("*").alias("order_count"))
+    )
+    days = calendar.join(counts, "actual_date", "left")
+    return days.select(*calendar.columns, or_zero("order_count").alias("order_count"))
+
+
+def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with each day's orders, which shows days that the feeds left out."""
+    return orders_per_day(raw_table(spark, data_dir, "orders"), build_calendar(spark))

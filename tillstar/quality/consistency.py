@@ -1,12 +1,12 @@
-"""Checks across tables and batches: totals, payment dates and changing customers."""
+"""Checks across tables and batches: totals, payment dates, changing orders and customers."""
 
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total
+from tillstar.functions.money import total, total_or_zero
 from tillstar.functions.text import differing_fields
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_per_key, first_version
@@ -71,6 +71,28 @@ def lag_by_method(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(orders: DataFrame) -> DataFrame:
+    """Per batch, the orders that it moves from one status to another, and their stated value.
+
+    An order has one version per batch, its smallest row, so its window is as short as the list of
+    batches. Null is a status like any other.
+    """
+    version = ["order_id", "batch_no"]
+    others = [column for column in orders.columns if column not in version]
+    history = Window.partitionBy("order_id").orderBy("batch_no")
+    return (
+        first_per_key(having(orders, "order_id"), version, others)
+        .withColumn("before", F.lag(F.struct("order_status_id")).over(history))
+        .where("before IS NOT NULL AND NOT before.order_status_id <=> order_status_id")
+        .groupBy(
+            "batch_no",
+            F.col("before.order_status_id").alias("old_status_id"),
+            F.col("order_status_id").alias("new_status_id"),
+        )
+        .agg(F.count("*").alias("order_count"), total_or_zero("total_amount").alias("order_value"))
+    )
+
+
 def snapshot_changes(snapshots: DataFrame, key: str) -> DataFrame:
     """The keys that each batch adds, removes or changes against the batch before it."""
     attributes = [column for column in snapshots.columns if column not in (key, "batch_no")]
@@ -87,7 +109,8 @@ def snapshot_changes(snapshots: DataFrame, key: str) -> DataFrame:
     return (
         versions.join(previous, ["batch_no", key], "full")
         .where(~old.eqNullSafe(new))
-        .select("batch_no", key, change_type.alias("change_type"), changed_columns.alias("changed_columns"))
+        .withColumns({"change_type": change_type, "changed_columns": changed_columns})
+        .drop("old", "new")
     )
 
 
@@ -108,6 +131,11 @@ def payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_by_method(payments, raw_table(spark, data_dir, "orders"))
 
 
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status changes that later batches bring and that the insert-only fact never sees."""
+    return status_changes(raw_table(spark, data_dir, "orders"))
+
+
 def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each batch adds, removes or changes, which insert-only merges miss."""
     return snapshot_changes(raw_table(spark, data_dir, "customers"), "customer_id")

@@ -39,7 +39,8 @@ def account_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_owner"), F.count("*").alias("owners"))
         .where("owners > 1")
     )
-    linked = connected_components(lookup(owners, shared, "contact").select("customer_id", "first_owner"))
+    links = lookup(owners, shared, "contact").select("customer_id", "first_owner")
+    linked = connected_components(links)
     groups = linked.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     members = lookup(linked, groups, "label").withColumnRenamed("node", "customer_id")
     return (

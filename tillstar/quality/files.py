@@ -8,6 +8,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.records import declared_columns, is_blank
 from tillstar.sources.landed import batch_lines, dirty_lines
 from tillstar.sources.layouts import BATCH_LAYOUTS
+from tillstar.sources.scratch import materialize
 
 _FILE = ["batch_no", "table_name", "file_no"]
 _SHAPES = ("blank", "broken", "short", "long", "exact")
@@ -17,7 +18,8 @@ def file_shapes(lines: DataFrame) -> DataFrame:
     """Per file, its lines after the header counted by shape, and those that repeat the header."""
     lines = lines.where(F.col("table_name").isin(*BATCH_LAYOUTS))
     headers = lines.where("line_no = 1").groupBy(_FILE).agg(F.min("line_text").alias("header"))
-    measured = lookup(lines, headers, _FILE, "left").selectExpr(
+    # Written out, the headers measure small enough to be broadcast, so the lines aren't shuffled.
+    measured = lookup(lines, materialize(headers), _FILE, "left").selectExpr(
         "*",
         f"array_size({declared_columns(BATCH_LAYOUTS)}) AS expected_fields",
         f"array_size({csv_fields.split_line('line_text')}) AS fields",

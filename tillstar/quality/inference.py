@@ -62,8 +62,8 @@ def _positioned_texts(lines: DataFrame) -> DataFrame:
 
 
 def _narrowest(fits: str) -> Column:
-    fitting = [F.when(F.getbit(fits, F.lit(bit)) == 1, name) for bit, name in enumerate(_TYPE_TESTS)]
-    return F.coalesce(*fitting, F.lit("text"))
+    types = [F.when(F.getbit(fits, F.lit(bit)) == 1, name) for bit, name in enumerate(_TYPE_TESTS)]
+    return F.coalesce(*types, F.lit("text"))
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:

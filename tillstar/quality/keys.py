@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.csv_fields import is_invalid, typed_value
 from tillstar.functions.money import or_zero
+from tillstar.operators.records import declared_fields
 from tillstar.operators.rows import having, stack
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import FACT, StarTables
 from tillstar.plans.history import FACT_SOURCES
 from tillstar.plans.star import backfilled_star
-from tillstar.sources.landed import RawTables, raw_schema, raw_tables
-from tillstar.sources.scratch import small_frame
+from tillstar.sources.landed import RawTables, dirty_lines, raw_schema, raw_tables
+from tillstar.sources.layouts import DIRTY_LAYOUTS
+from tillstar.sources.scratch import materialize, small_frame
 
 # Child table, its column and the parent table, whose first column it points to.
 FOREIGN_KEYS = (
@@ -28,6 +31,22 @@ FOREIGN_KEYS = (
     ("product_categories", "category_id", "categories"),
 )
 
+# The same for the dirty feed.
+DIRTY_FOREIGN_KEYS = (
+    ("products", "Category_CategoryID", "categories"),
+    ("products", "Seller_Seller_id", "sellers"),
+    ("orders", "Customer_customer_id", "customers"),
+    ("order_items", "Order_Order_id", "orders"),
+    ("order_items", "Product_product_id", "products"),
+    ("addresses", "Customer_Customer_id", "customers"),
+    ("reviews", "Product_Product_id", "products"),
+    ("reviews", "Customer_Customer_id", "customers"),
+    ("payments", "ORDER_Order_id", "orders"),
+    ("payments", "Customer_Customer_id", "customers"),
+    ("wishlists", "Customer_id", "customers"),
+    ("deliveries", "Order_id", "orders"),
+)
+
 # Tables whose key is their first two columns. For the others it is the first.
 LINK_TABLES = ("order_items", "product_categories", "customer_wishlist")
 
@@ -70,6 +89,46 @@ def orphans(
     )
 
 
+def dirty_orphans(
+    lines: DataFrame, foreign_keys: Sequence[tuple[str, str, str]] = DIRTY_FOREIGN_KEYS
+) -> DataFrame:
+    """Per foreign key of the dirty feed, the values that are null, invalid or have no parent.
+
+    Broken records are left out. The feed is parsed once, and its ids are counted before the join.
+    """
+    parents = {(table, column): parent for table, column, parent in foreign_keys}
+    own_ids = {(parent, DIRTY_LAYOUTS[parent].columns[0]) for parent in parents.values()}
+    roles = [
+        {"table_name": table, "column_name": column, "parent": parents.get((table, column))}
+        for table, column in sorted(own_ids | set(parents))
+    ]
+    schema = "table_name string, column_name string, parent string"
+    one_row_per_column = small_frame(lines.sparkSession, roles, schema)
+    ids = materialize(
+        declared_fields(lines, DIRTY_LAYOUTS)
+        .join(F.broadcast(one_row_per_column), ["table_name", "column_name"])
+        .withColumn("id", F.expr(typed_value("text", "long")))
+        .withColumn("is_invalid", F.expr(is_invalid("text", "id")))
+        .groupBy("table_name", "column_name", "parent", "id", "is_invalid")
+        .agg(F.count("*").alias("uses"))
+    )
+    known = ids.where("parent IS NULL").selectExpr("table_name AS parent", "id", "true AS is_known")
+    is_orphan = F.isnotnull("id") & F.isnull("is_known")
+    return (
+        having(ids, "parent")
+        .join(known, ["parent", "id"], "left")
+        .withColumnsRenamed({"table_name": "child_table", "column_name": "child_column"})
+        .groupBy("child_table", "child_column")
+        .agg(
+            F.sum("uses").alias("record_count"),
+            _uses_where(F.isnull("id") & ~F.col("is_invalid")).alias("null_count"),
+            _uses_where(F.col("is_invalid")).alias("invalid_count"),
+            _uses_where(is_orphan).alias("orphan_count"),
+            F.count_if(is_orphan).alias("orphan_ids"),
+        )
+    )
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys that have several rows; `version_count` 1 means that all are equal."""
     return (
@@ -140,6 +199,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(raw_tables(spark, data_dir))
 
 
+def dirty_feed_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the null, invalid and dangling values of the dirty feed's twelve foreign keys."""
+    return dirty_orphans(dirty_lines(spark, data_dir))
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that a batch repeats, and tell exact copies from conflicting rows."""
     return duplicate_raw_keys(raw_tables(spark, data_dir))

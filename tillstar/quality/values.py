@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import csv_fields
 from tillstar.functions.money import ratio
-from tillstar.operators.records import declared_columns, record_lines, with_all_texts
+from tillstar.operators.records import declared_fields
 from tillstar.operators.rows import stack
 from tillstar.sources.landed import RawTables, dirty_lines, raw_table, raw_tables
 from tillstar.sources.layouts import DIRTY_LAYOUTS, Layout
@@ -48,18 +48,6 @@ def _null_counts(table_name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def declared_fields(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
-    """One row per declared column of each unbroken record, with its `kind` and the field's `text`."""
-    declared = f"if(texts IS NULL, NULL, {declared_columns(layouts)})"
-    return (
-        with_all_texts(record_lines(lines, layouts))
-        .selectExpr("table_name", "texts", f"posexplode({declared}) AS (at, declared)")
-        .selectExpr(
-            "table_name", "declared.name AS column_name", "declared.kind", "get(texts, at) AS text"
-        )
-    )
-
-
 def type_fit(lines: DataFrame, layouts: dict[str, Layout] = DIRTY_LAYOUTS) -> DataFrame:
     """Per column that isn't text, how many of its values are null, valid and invalid."""
     fields = declared_fields(lines, layouts).where("kind != 'text'")

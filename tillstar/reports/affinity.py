@@ -13,13 +13,13 @@ from tillstar.sources.scratch import materialize
 
 
 def companions(baskets: Baskets, count: int = 5, min_orders: int = 2) -> DataFrame:
-    """For each product the `count` others most often in the same order, with confidence and lift."""
+    """Per product the `count` others most often in the same order, with confidence and lift."""
     both_ways = baskets.pair_counts(min_orders, best=count).selectExpr(
         "stack(2, low_id, high_id, high_id, low_id) AS (product_id, companion_id)", "pair_orders"
     )
     order = [F.desc("pair_orders"), "companion_id"]
     best = top_per_key(both_ways, ["product_id"], order, count, "companion_rank")
-    popularity = baskets.product_counts()
+    popularity = materialize(baskets.product_counts())
     for side in ("product", "companion"):
         best = lookup(best, popularity.toDF(f"{side}_id", f"{side}_orders"), f"{side}_id")
     confidence = ratio("pair_orders", "product_orders")
@@ -37,7 +37,7 @@ def companions(baskets: Baskets, count: int = 5, min_orders: int = 2) -> DataFra
 def frequent_sets(
     lines: DataFrame, min_orders: int = 5, one_order_in: int = 5000, bulk_lines: int = BULK_LINES
 ) -> DataFrame:
-    """All sets of two or more products that are in `min_orders` and in one of `one_order_in` orders.
+    """All sets of two or more products that `min_orders` orders hold, and one in `one_order_in`.
 
     Sets grow one product at a time. An order extends a frequent set that it holds only by frequent
     pairs that it also holds, so the work follows the size of the result, not that of the orders.

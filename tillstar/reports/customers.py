@@ -61,7 +61,8 @@ def cohorts(orders: DataFrame) -> DataFrame:
     )
     span = F.months_between("last_month", "cohort_month").cast("int")
     cohort_size = F.col("active_in")[F.col("cohort_month")]
-    still_active = or_zero(F.try_element_at("active_in", F.add_months("cohort_month", "months_since")))
+    month = F.add_months("cohort_month", "months_since")
+    still_active = or_zero(F.try_element_at("active_in", month))
     return by_cohort.withColumn("months_since", F.explode(F.sequence(F.lit(0), span))).select(
         "cohort_month",
         "months_since",

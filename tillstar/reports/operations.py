@@ -1,6 +1,6 @@
 """Shipping, payments and deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
@@ -52,7 +52,7 @@ def method_mix(payments: DataFrame) -> DataFrame:
     Case and outer spaces of methods and statuses don't matter.
     """
 
-    def amount_of(status: str):
+    def amount_of(status: str) -> Column:
         amount = F.when(folded("status") == status, F.col("amount"))
         return total_or_zero(amount).alias(f"{status}_amount")
 

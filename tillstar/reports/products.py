@@ -55,7 +55,7 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 
 def reorder_list(raw: RawTables) -> DataFrame:
-    """The products at or below their reorder level in the latest inventory, with its batch's demand."""
+    """The products at or below reorder level in the latest inventory, with its batch's demand."""
     is_latest = F.col("batch_no") == F.lit(raw["inventory"].agg(F.max("batch_no")).first()[0])
     stock = (
         having(raw["inventory"].where(is_latest), "product_id")
@@ -87,7 +87,7 @@ def purchases(raw: RawTables) -> DataFrame:
 
 
 def ratings(raw: RawTables) -> DataFrame:
-    """Per product the mean of its ratings from 1 to 5: of all, and of those given after a purchase."""
+    """Per product the mean of its ratings from 1 to 5: of all, and of those after a purchase."""
     reviews = latest_version(raw["reviews"].drop("review_text"), "review_id")
     rated = having(reviews, "product_id").where(F.col("rating").between(1, 5))
     buyer = ["customer_id", "product_id"]

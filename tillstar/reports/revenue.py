@@ -102,7 +102,7 @@ def weekend_split(raw: RawTables) -> DataFrame:
 
 
 def regional_totals(raw: RawTables) -> DataFrame:
-    """Revenue, orders and buyers by the country and state of each customer's first default address."""
+    """Revenue, orders and buyers by the country and state of the buyer's first default address."""
     homes = first_per_key(
         raw["addresses"].where("is_default"),
         ["customer_id"],

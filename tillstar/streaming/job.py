@@ -9,9 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.tables import KeyedTable
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
-    """A stream from a watched `landing` folder into tables that lie, with its checkpoint, in `folder`.
+    """A stream from a watched `landing` folder into tables in `folder`, beside its checkpoint.
 
     `source_options` go to the file source, for instance `maxBytesPerTrigger`.
     """
@@ -20,7 +23,7 @@ class StreamJob(ABC):
         self.spark = folder.spark
         self.landing = landing
         self.folder = folder
-        self.source_options = source_options
+        self.source_options = {"maxFileAge": _ANY_AGE} | source_options
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -31,7 +34,7 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start, or continue from the checkpoint, with a trigger like `processingTime="1 minute"`."""
+        """Start, or go on from the checkpoint, with a trigger like `processingTime="1 minute"`."""
         checkpoint = self.folder / "checkpoint"
         return self.writer().trigger(**trigger).start(checkpointLocation=checkpoint.path)
 

@@ -66,14 +66,16 @@ class LowStockAlerts(StreamJob):
         self.alerts = AppendTable(folder / "alerts", f"{reading}, previous_quantity bigint")
 
     def writer(self) -> DataStreamWriter:
-        records = parse_records(stream_records(self.landing.create()), BATCH_LAYOUTS["inventory"])
+        lines = stream_records(self.landing.create(), **self.source_options)
+        records = parse_records(lines, BATCH_LAYOUTS["inventory"])
         complete = having(records, "inventory_id", "quantity_available", "reorder_level")
         usable = complete.where("reason IS NULL").select(*self.positions.columns, "last_updated")
         return for_each_trigger(usable, self.compare)
 
     def compare(self, records: DataFrame, load: str) -> None:
         """Compare new readings with the previous ones, which are overwritten only afterwards."""
-        order = [F.desc_nulls_last("last_updated"), "quantity_available", "reorder_level", "product_id"]
+        latest = F.desc_nulls_last("last_updated")
+        order = [latest, "quantity_available", "reorder_level", "product_id"]
         readings = first_per_key(records, ["inventory_id", "batch_no"], order).drop("last_updated")
         history = Window.partitionBy("inventory_id").orderBy("batch_no")
         is_low = F.col("quantity_available") <= F.col("reorder_level")

@@ -41,12 +41,13 @@ class OrderLineDrops(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         records = stream_records(self.landing.create(), **self.source_options)
-        return for_each_trigger(parse_records(records, BATCH_LAYOUTS["order_items"]), self.merge)
+        parsed = parse_records(records, BATCH_LAYOUTS["order_items"])
+        return for_each_trigger(parsed.selectExpr("*", "'order_items' AS table_name"), self.merge)
 
     def merge(self, records: DataFrame, load: str) -> None:
         """Store the loadable records, unless an earlier batch has their order and product."""
         with cached(records):
-            rejects = records.where("reason IS NOT NULL").selectExpr("*", "'order_items' table_name")
+            rejects = records.where("reason IS NOT NULL")
             loadable = records.where("reason IS NULL").select(self.lines.columns)
             stored = restricted_to(self.lines.read(), loadable.select("order_id"))
             firsts = sent_again(loadable.unionByName(stored), ["order_id", "product_id"])

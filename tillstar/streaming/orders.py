@@ -59,7 +59,9 @@ class DailyRevenueStream(StreamJob):
             having(differences, "order_date")
             .union(self.daily.read())
             .groupBy("order_date")
-            .agg(F.sum("order_count").alias("order_count"), total_or_zero("revenue").alias("revenue"))
+            .agg(
+                F.sum("order_count").alias("order_count"), total_or_zero("revenue").alias("revenue")
+            )
         )
         self.daily.replace(days.where("order_count > 0"), load)
 
@@ -68,7 +70,7 @@ class DailyRevenueStream(StreamJob):
 
 
 def _precedence(version: str) -> str:
-    """A sort key that is lowest for the current version: latest batch, then smallest, nulls last."""
+    """A sort key that puts the current version first: latest batch, then smallest, nulls last."""
     return f"""struct(-{version}.batch_no, {version}.order_date IS NULL, {version}.order_date,
         {version}.total_amount IS NULL, {version}.total_amount)"""
 

@@ -50,7 +50,8 @@ class PaymentMatchStream(StreamJob):
         """All matches, and the orders that have none so far, told apart by `is_paid`."""
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_folder.create().path)
         matches = log.where("payment_id IS NOT NULL")
-        unpaid = not_stored(log.where("payment_id IS NULL"), matches.select(_ORDER).distinct(), _ORDER)
+        paid = matches.select(_ORDER).distinct()
+        unpaid = not_stored(log.where("payment_id IS NULL"), paid, _ORDER)
         return matches.union(unpaid).withColumn("is_paid", F.isnotnull("payment_id"))
 
 
