@@ -29,7 +29,7 @@ def _load_batch(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(options), options.warehouse, options.take_over)
-    loaded = warehouse.refresh(options.landing_folder)
+    loaded = warehouse.refresh(options.landing_folder, options.again)
     print(f"Loaded batches: {', '.join(map(str, loaded))}" if loaded else "No new batches.")
 
 
@@ -91,6 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (load, refresh, sql):
         subparser.add_argument("warehouse", help="the warehouse's folder")
     for subparser in (load, refresh):
+        subparser.add_argument(
+            "--again", action="store_true", help="start over from the files instead of resuming"
+        )
         subparser.add_argument(
             "--take-over", action="store_true", help="start although a killed run never ended"
         )
@@ -100,7 +103,6 @@ def _parser() -> argparse.ArgumentParser:
 
     load.add_argument("batch_folder", help="a folder whose name ends with the batch number")
     load.add_argument("--stop-after", choices=MERGE_STEPS, default=FACT, help="the last merge")
-    load.add_argument("--again", action="store_true", help="repeat the finished steps too")
     refresh.add_argument("landing_folder", help="the folder that holds the batch folders")
     sql.add_argument("query", help="for instance 'SELECT * FROM top_products'")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `jobs` lists")

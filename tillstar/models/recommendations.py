@@ -5,7 +5,7 @@ the customer's purchases then adds to the few products that go with it more ofte
 have it. The work grows with the purchases, never with customers times products.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, ratio
@@ -20,8 +20,8 @@ from tillstar.sources.scratch import materialize
 
 NEIGHBOURS = 5
 BEST_SELLERS = 40
-# A pair's count is taken this many standard deviations lower, so chance meetings add nothing.
-CAUTION = 2
+# Products that share fewer orders than this say nothing about each other.
+MIN_PAIR_ORDERS = 5
 
 
 def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
@@ -57,15 +57,21 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
 
 def _neighbours(lines: DataFrame, shares: DataFrame) -> DataFrame:
     """Each product's companions, with how much likelier than usual it makes them: `excess`."""
-    confidence = F.col("confidence") * (1 - CAUTION / F.sqrt("pair_orders"))
-    pairs = companions(Baskets(lines), NEIGHBOURS, min_orders=CAUTION**2 + 1).select(
+    confidence = F.col("confidence")
+    usual = confidence / F.col("lift")
+    pairs = companions(Baskets(lines), NEIGHBOURS, MIN_PAIR_ORDERS).select(
         F.col("product_id").alias("because_of_product_id"),
         F.col("companion_id").alias("product_id"),
-        (confidence - F.col("confidence") / F.col("lift")).alias("excess"),
+        (_cautious_rate(F.col("pair_orders"), confidence) - usual).alias("excess"),
     )
     return lookup(pairs.where("excess > 0"), shares, "product_id", "left")
 
 
+def _cautious_rate(hits: Column, rate: Column) -> Column:
+    """The lower end of Wilson's interval at two standard deviations, so chance adds nothing."""
+    return (hits + 2 - 2 * F.sqrt(hits * (1 - rate) + 1)) / (hits / rate + 4)
+
+
 def _related(bought: DataFrame, customers: DataFrame, neighbours: DataFrame) -> DataFrame:
     """One offer per purchase and neighbour. A customer's purchases share a weight of 1."""
     history = lookup(bought, customers, "customer_id")

@@ -48,10 +48,15 @@ def _histories(orders: DataFrame, days: list[date], horizon_days: int) -> DataFr
     """Each customer as seen on each of the days, and whether an order followed in the horizon."""
     age = F.datediff("as_of", "order_date")
     known_age = F.when(age >= 0, age)
+    recency, tenure, order_count = F.min(known_age), F.max(known_age), F.count(known_age)
+    # The orders that the customer's own pace would have brought since the last one. The added month
+    # gives a pace to those who have ordered on a single day.
+    missed_orders = recency * order_count / (tenure - recency + 30)
     inputs = [
-        F.min(known_age),
-        F.max(known_age),
-        F.count(known_age),
+        recency,
+        tenure,
+        order_count,
+        missed_orders,
         F.count_if(known_age < horizon_days),
         F.count_if(known_age < 2 * horizon_days),
     ]
