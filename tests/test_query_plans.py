@@ -82,4 +82,4 @@ def test_without_broadcasts_every_join_is_on_keys_and_in_the_jvm(spark, odd_dir,
     for operator in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition"):
         assert operator not in plan
     # The calendar is the only table that is broadcast whatever its measured size.
-    assert plan.count("BroadcastExchange") == (job == "revenue_by_day")
+    assert plan.count("BroadcastExchange") == (job in ("revenue_by_day", "new_vs_returning_customers"))

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import bag, raw_batches, settings, specified
 from tillstar.plans.calendar import build_calendar
+from tillstar.plans.dashboard import Dashboard
 from tillstar.plans.fact import FACT, resolved_fact
 from tillstar.plans.star import STAR_SOURCES, Star, backfilled_star
 from tillstar.quality.keys import dangling_fact_keys
@@ -76,10 +77,31 @@ def test_stored_rows_never_change_and_a_replay_adds_only_rows_without_an_id(snap
 
 def test_reports_over_a_stored_star(snapshots):
     star = snapshots[1]
-    assert bag(mart.first_selling_days(star, days=1)) == bag([(MONDAY, 4 * TEN, 4)])
-    assert bag(mart.top_products(star)) == bag([("Tea", 5 * TEN)])
-    assert bag(mart.top_products(star, 1, merge_names=False)) == bag([("Tea", 1, 4 * TEN)])
-    assert bag(mart.customer_types(star)) == bag([("New", 1), ("Returning", 1)])
+    days, products = mart.daily_totals(star), mart.product_totals(star)
+    assert bag(mart.first_selling_days(days, 1)) == bag([(MONDAY, 4 * TEN, 4)])
+    assert bag(mart.top_products(products, star)) == bag([("Tea", 5 * TEN)])
+    best = mart.top_products(products, star, 1, merge_names=False)
+    assert bag(best) == bag([("Tea", 1, 4 * TEN)])
+    types = mart.customer_types(mart.customer_activity(star))
+    assert bag(types) == bag([("New", 1), ("Returning", 1)])
+
+
+def test_a_dashboard_from_summaries_equals_reports_over_the_whole_fact(spark, odd_dir, folder):
+    star, dashboard = Star(folder / "star"), Dashboard(folder / "dashboard")
+    for batch_no, batch in each_batch(raw_tables(spark, odd_dir, STAR_SOURCES)):
+        star.merge_batch(batch, batch_load(batch_no))
+        if batch_no == 0:
+            dashboard.publish(star, "early")
+    star.fact.compact()
+    dashboard.publish(star, "two batches later")
+    assert bag(dashboard.summaries.days.read()) == specified(odd_dir, "refresh_daily_sales")
+    for table, sql in {
+        "revenue_by_day": "revenue_by_day",
+        "top_products": "top_products_by_revenue",
+        "new_vs_returning": "new_vs_returning_customers",
+        "monthly_sales": "monthly_sales",
+    }.items():
+        assert bag(dashboard.read(table)) == specified(odd_dir, sql)
 
 
 def test_the_audit_finds_keys_that_a_dimension_has_lost(snapshots):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_per_key, top_per_key
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def _product_words(products: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "name", "description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     return (
-        having(products, "product_id")
+        drop_nulls(products, "product_id")
         .select("product_id", F.explode(F.array_append(words, _ANY_PRODUCT)).alias("word"))
         .distinct()
         .withColumn("fold", F.pmod(F.hash("product_id"), F.lit(FOLDS)))

@@ -12,7 +12,7 @@ from tillstar.functions.money import or_zero, ratio
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_key
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.reports.affinity import companions
 from tillstar.reports.basis import SALES_SOURCES, placed_orders
 from tillstar.sources.landed import RawTables, raw_tables
@@ -30,8 +30,8 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     `because_of_product_id` is the purchase that adds most to the score; it is null for a product
     that is offered only as a best seller.
     """
-    lines = having(raw["order_items"], "product_id")
-    buyers = having(placed_orders(raw["orders"]), "customer_id")
+    lines = drop_nulls(raw["order_items"], "product_id")
+    buyers = drop_nulls(placed_orders(raw["orders"]), "customer_id")
     purchase = ["customer_id", "product_id"]
     bought = materialize(lookup(lines, buyers, "order_id").select(purchase).distinct())
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")))

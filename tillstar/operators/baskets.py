@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_key
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.scratch import materialize
 
 # Orders with more lines than this are bulk orders. Results don't depend on it.
@@ -23,7 +23,7 @@ class Baskets:
     """The distinct products of each order."""
 
     def __init__(self, lines: DataFrame, bulk_lines: int = BULK_LINES):
-        lines = having(lines, "order_id", "product_id").select("order_id", "product_id")
+        lines = drop_nulls(lines, "order_id", "product_id").select("order_id", "product_id")
         sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
         self._bulk_orders = materialize(sizes.where(F.col("size") > bulk_lines))
         self._ordinary = materialize(

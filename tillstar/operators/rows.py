@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
+def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in these columns. Unlike `dropna`, this reaches the Parquet scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -47,13 +47,13 @@ def build_calendar(
     )
 
 
-def with_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows whose `order_date_key` is in the calendar, with its columns.
+def with_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows with the calendar's columns; by default only those that are dated inside it.
 
     A calendar has one row per day whatever the size of the data, so it is broadcast.
     """
     days = calendar.withColumnRenamed("date_key", "order_date_key")
-    return rows.join(F.broadcast(days), "order_date_key")
+    return rows.join(F.broadcast(days), "order_date_key", how)
 
 
 def orders_per_day(orders: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def fact_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> Da
         "status_key",
         date_key("order_date").alias("order_date_key"),
     )
-    return lookup(_with_key(lines, PRODUCT, star), headers, ["batch_no", "order_id"])
+    return _with_key(lookup(lines, headers, ["batch_no", "order_id"]), PRODUCT, star)
 
 
 def first_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.ranking import first_per_key
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.plans.calendar import build_calendar
 from tillstar.plans.dimensions import (
     CUSTOMER,
@@ -32,7 +32,7 @@ FACT_SOURCES = (
 
 def arrivals(rows: DataFrame, key: str, name: str = "batch_no") -> DataFrame:
     """Each non-null key with the first batch that lists it, in the column `name`."""
-    return having(rows, key).groupBy(key).agg(F.min("batch_no").alias(name))
+    return drop_nulls(rows, key).groupBy(key).agg(F.min("batch_no").alias(name))
 
 
 def star_view(raw: RawTables) -> StarTables:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_amount, or_zero, total
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
 from tillstar.session import run_concurrently
 from tillstar.sources.csv_export import write_csv
@@ -59,7 +59,7 @@ def _renumbered_orders(raw: RawTables, batch_no: int) -> DataFrame:
     last_order_id = _highest(raw["orders"].where(earlier), "order_id")
     last_payment_id = _highest(raw["payments"].where(earlier), "payment_id")
     new = (
-        having(raw["orders"], "order_id")
+        drop_nulls(raw["orders"], "order_id")
         .groupBy(F.col("order_id").alias("source_order_id"))
         .agg(F.min("batch_no").alias("batch_no"), F.min("order_date").alias("order_date"))
         .where(~earlier)

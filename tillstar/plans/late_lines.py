@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.ranking import first_version
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.session import run_concurrently
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, each_batch, raw_schema, raw_tables
@@ -51,7 +51,7 @@ class WaitingRoom:
         notes = [partial(self._note, name, raw[f"{name}s"], load) for name in self.parents]
         run_concurrently(self.spark, notes)
 
-        sent = having(raw["order_items"], *_LINE_KEY)
+        sent = drop_nulls(raw["order_items"], *_LINE_KEY)
         seen = restricted_to(self.lines.read(), sent.select("order_id"))
         new = not_stored(sent, seen.select(*_LINE_KEY).distinct(), _LINE_KEY)
         lines = self.waiting().unionByName(new, allowMissingColumns=True)

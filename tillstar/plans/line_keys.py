@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.merge import not_stored, restricted_to
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
@@ -23,7 +23,7 @@ def allocate_line_keys(key_map: AppendTable, lines: DataFrame, load: str) -> Non
     """Number one batch's unknown lines by order and product, after the highest stored key."""
     if key_map.has(load):
         return
-    listed = having(lines, *_NATURAL_KEY).select(*_NATURAL_KEY, "batch_no").distinct()
+    listed = drop_nulls(lines, *_NATURAL_KEY).select(*_NATURAL_KEY, "batch_no").distinct()
     new = not_stored(listed, restricted_to(key_map.read(), lines.select("order_id")), _NATURAL_KEY)
     numbered = with_row_numbers(new, _NATURAL_KEY, "line_key", after=key_map.highest_key())
     key_map.append(numbered, load)

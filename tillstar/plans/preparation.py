@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL, line_amount
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.operators.sampling import sample_exactly
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
@@ -33,7 +33,7 @@ def with_list_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     catalogues = Window.partitionBy("priced_id").orderBy("price_batch_no")
     prices = (
-        having(products, "product_id", "base_price")
+        drop_nulls(products, "product_id", "base_price")
         .groupBy(F.col("product_id").alias("priced_id"), F.col("batch_no").alias("price_batch_no"))
         .agg(F.min("base_price").alias("base_price"))
         .withColumn("next_batch_no", F.lead("price_batch_no").over(catalogues))

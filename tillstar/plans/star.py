@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import checked_money, line_amount
 from tillstar.operators.merge import not_stored, restricted_to
-from tillstar.operators.rows import stack
+from tillstar.operators.rows import union_all
 from tillstar.plans.calendar import CALENDAR_SCHEMA, build_calendar
 from tillstar.plans.dimensions import (
     CUSTOMER,
@@ -168,7 +168,7 @@ def replay_last_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir, STAR_SOURCES)
     star = backfilled_star(spark, raw)
     star.merge_batch(one_batch(raw, max(batch_numbers(*raw.values()), default=0)), "replay")
-    return stack(
+    return union_all(
         table.read()
         .withColumn("is_added", F.col(table.surrogate_key) > table.loads()[0].highest_key)
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import line_amount, or_zero, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_version, latest_version
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
 from tillstar.sources.scratch import output_folder
@@ -70,7 +70,7 @@ class CurrentOrderLines:
             total_or_zero(line_amount()).alias("extended_price"),
             F.max("batch_no").alias("line_batch_no"),
         )
-        sent = having(lines, *self.lines.keys).groupBy(self.lines.keys).agg(values.alias("new"))
+        sent = drop_nulls(lines, *self.lines.keys).groupBy(self.lines.keys).agg(values.alias("new"))
         stored = self.lines.read(among=touched).select(
             *self.lines.keys,
             "first_batch_no",
@@ -112,7 +112,7 @@ def extend_product_history(table: KeyedTable, products: DataFrame, load: str) ->
     closed = F.col("old").withField("valid_to_batch", F.col("batch_no"))
     closed = closed.withField("is_current", F.lit(False))
     versions = changed.select(F.inline(F.array(closed, opened)))
-    table.upsert(having(versions, "product_id"), load)
+    table.upsert(drop_nulls(versions, "product_id"), load)
 
 
 def upsert_dim_customer(

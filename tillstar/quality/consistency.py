@@ -10,7 +10,7 @@ from tillstar.functions.money import total, total_or_zero
 from tillstar.functions.text import differing_fields
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_per_key, first_version
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.plans.totals import line_totals
 from tillstar.sources.landed import RawTables, batch_numbers, raw_table, raw_tables
 from tillstar.sources.scratch import small_frame
@@ -81,7 +81,7 @@ def status_changes(orders: DataFrame) -> DataFrame:
     others = [column for column in orders.columns if column not in version]
     history = Window.partitionBy("order_id").orderBy("batch_no")
     return (
-        first_per_key(having(orders, "order_id"), version, others)
+        first_per_key(drop_nulls(orders, "order_id"), version, others)
         .withColumn("before", F.lag(F.struct("order_status_id")).over(history))
         .where("before IS NOT NULL AND NOT before.order_status_id <=> order_status_id")
         .groupBy(
@@ -96,7 +96,7 @@ def status_changes(orders: DataFrame) -> DataFrame:
 def snapshot_changes(snapshots: DataFrame, key: str) -> DataFrame:
     """The keys that each batch adds, removes or changes against the batch before it."""
     attributes = [column for column in snapshots.columns if column not in (key, "batch_no")]
-    versions = first_per_key(having(snapshots, key), ["batch_no", key], attributes).select(
+    versions = first_per_key(drop_nulls(snapshots, key), ["batch_no", key], attributes).select(
         "batch_no", key, F.struct(*attributes).alias("new")
     )
     successors = _successors(snapshots.sparkSession, batch_numbers(snapshots))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import folded
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.landed import raw_table
 
 MIN_PHONE_DIGITS = 7
@@ -24,7 +24,7 @@ def contacts(customers: DataFrame) -> DataFrame:
         F.when((F.length(digits) >= MIN_PHONE_DIGITS) & digits.rlike("[1-9]"), digits),
     )
     listed = customers.select("customer_id", F.explode(usable).alias("contact"))
-    return having(listed, "customer_id", "contact").distinct()
+    return drop_nulls(listed, "customer_id", "contact").distinct()
 
 
 def account_groups(customers: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def account_groups(customers: DataFrame) -> DataFrame:
     groups = linked.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     members = lookup(linked, groups, "label").withColumnRenamed("node", "customer_id")
     return (
-        having(customers, "customer_id")
+        drop_nulls(customers, "customer_id")
         .select("customer_id")
         .distinct()
         .join(members, "customer_id", "left")

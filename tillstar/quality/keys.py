@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_fields import is_invalid, typed_value
 from tillstar.functions.money import or_zero
 from tillstar.operators.records import declared_fields
-from tillstar.operators.rows import having, stack
+from tillstar.operators.rows import drop_nulls, union_all
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import FACT, StarTables
 from tillstar.plans.history import FACT_SOURCES
@@ -56,29 +56,32 @@ def orphans(
 ) -> DataFrame:
     """Per foreign key and batch, the values that are null, precede their parent or have none.
 
-    All keys share one join, and children are counted per id before it, so a hot id is one row.
+    All keys share one join, and children are counted per id before it, so a hot id is one row. Keys
+    and parents travel as their positions in a list, which are cheaper to shuffle than their names.
     """
-    children = stack(
+    parent_names = sorted({parent for _, _, parent in foreign_keys})
+    children = union_all(
         raw[child].selectExpr(
-            f"'raw_{child}' AS child_table",
-            f"'{column}' AS child_column",
-            "batch_no",
-            f"'{parent}' AS parent",
+            f"{at} AS reference",
+            f"{parent_names.index(parent)} AS parent",
             f"{column} AS id",
+            "batch_no",
         )
-        for child, column, parent in foreign_keys
+        for at, (child, column, parent) in enumerate(foreign_keys)
     )
-    parents = stack(
-        raw[name].selectExpr(f"'{name}' AS parent", f"{raw[name].columns[0]} AS id", "batch_no")
-        for name in sorted({parent for _, _, parent in foreign_keys})
+    parents = union_all(
+        raw[name].selectExpr(f"{at} AS parent", f"{raw[name].columns[0]} AS id", "batch_no")
+        for at, name in enumerate(parent_names)
     )
     arrivals = parents.groupBy("parent", "id").agg(F.min("batch_no").alias("arrived_in"))
+    child_table = F.lit([f"raw_{child}" for child, _, _ in foreign_keys])[F.col("reference")]
+    child_column = F.lit([column for _, column, _ in foreign_keys])[F.col("reference")]
     is_orphan = F.isnotnull("id") & F.isnull("arrived_in")
     return (
         children.groupBy(children.columns)
         .agg(F.count("*").alias("uses"))
         .join(arrivals, ["parent", "id"], "left")
-        .groupBy("child_table", "child_column", "batch_no")
+        .groupBy(child_table.alias("child_table"), child_column.alias("child_column"), "batch_no")
         .agg(
             F.sum("uses").alias("row_count"),
             _uses_where(F.isnull("id")).alias("null_count"),
@@ -115,7 +118,7 @@ def dirty_orphans(
     known = ids.where("parent IS NULL").selectExpr("table_name AS parent", "id", "true AS is_known")
     is_orphan = F.isnotnull("id") & F.isnull("is_known")
     return (
-        having(ids, "parent")
+        drop_nulls(ids, "parent")
         .join(known, ["parent", "id"], "left")
         .withColumnsRenamed({"table_name": "child_table", "column_name": "child_column"})
         .groupBy("child_table", "child_column")
@@ -132,7 +135,7 @@ def dirty_orphans(
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys that have several rows; `version_count` 1 means that all are equal."""
     return (
-        having(rows, *keys)
+        drop_nulls(rows, *keys)
         .groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*keys)
@@ -155,7 +158,7 @@ def duplicate_raw_keys(raw: RawTables) -> DataFrame:
             "version_count",
         )
 
-    return stack(audit(name, table) for name, table in raw.items())
+    return union_all(audit(name, table) for name, table in raw.items())
 
 
 def dangling_fact_keys(star: StarTables) -> DataFrame:
@@ -165,22 +168,24 @@ def dangling_fact_keys(star: StarTables) -> DataFrame:
     """
     keys = {dimension.name: (dimension.key, dimension.key) for dimension in DIMENSIONS}
     keys["dim_date"] = ("order_date_key", "date_key")
-    pairs = ", ".join(f"'{name}', bigint({fact_key})" for name, (fact_key, _) in keys.items())
-    used = star[FACT].selectExpr(
-        f"stack({len(keys)}, {pairs}) AS (dimension_name, key)", "1 AS uses", "0 AS listings"
+    fact_keys = F.array(*[fact_key for fact_key, _ in keys.values()])
+    used = star[FACT].select(
+        F.posexplode(fact_keys).alias("dimension", "key"),
+        F.lit(1).alias("uses"),
+        F.lit(0).alias("listings"),
     )
     listed = [
-        star[name].selectExpr(f"'{name}'", f"bigint({key})", "0", "1").toDF(*used.columns)
-        for name, (_, key) in keys.items()
+        star[name].selectExpr(f"{at} AS dimension", f"{key} AS key", "0 AS uses", "1 AS listings")
+        for at, (name, (_, key)) in enumerate(keys.items())
     ]
     # One blank entry each keeps a dimension in the report when it and the fact are empty.
-    blanks = [{"dimension_name": name, "uses": 0, "listings": 0} for name in keys]
+    blanks = [{"dimension": at, "uses": 0, "listings": 0} for at in range(len(keys))]
     is_listed = F.col("listings") > 0
     return (
-        stack([used, *listed, small_frame(used.sparkSession, blanks, used.schema)])
-        .groupBy("dimension_name", "key")
+        union_all([used, *listed, small_frame(used.sparkSession, blanks, used.schema)])
+        .groupBy("dimension", "key")
         .agg(F.sum("uses").alias("uses"), F.sum("listings").alias("listings"))
-        .groupBy("dimension_name")
+        .groupBy(F.lit(list(keys))[F.col("dimension")].alias("dimension_name"))
         .agg(
             F.sum("uses").alias("fact_rows"),
             _uses_where(F.isnull("key")).alias("null_keys"),

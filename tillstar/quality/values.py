@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import csv_fields
 from tillstar.functions.money import ratio
 from tillstar.operators.records import declared_fields
-from tillstar.operators.rows import stack
+from tillstar.operators.rows import union_all
 from tillstar.sources.landed import RawTables, dirty_lines, raw_table, raw_tables
 from tillstar.sources.layouts import DIRTY_LAYOUTS, Layout
 
@@ -23,7 +23,7 @@ _EMAIL_PATTERN = r"(?s)\A(?=[^@]++@[^@]++\z)(?=[^ \t\r\n]++\z)[^@]++@.[^.]*+\.."
 
 def null_rates(raw: RawTables) -> DataFrame:
     """Per table, batch and column, how many values are null or blank. Each table is read once."""
-    counts = stack(_null_counts(f"raw_{name}", table) for name, table in raw.items())
+    counts = union_all(_null_counts(f"raw_{name}", table) for name, table in raw.items())
     return counts.select(
         "table_name",
         "batch_no",

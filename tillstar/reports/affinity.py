@@ -7,7 +7,7 @@ from tillstar.functions.money import ratio
 from tillstar.operators.baskets import BULK_LINES, PAIR, Baskets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_key
-from tillstar.operators.rows import having, stack
+from tillstar.operators.rows import drop_nulls, union_all
 from tillstar.sources.landed import raw_table
 from tillstar.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def frequent_sets(
     Sets grow one product at a time. An order extends a frequent set that it holds only by frequent
     pairs that it also holds, so the work follows the size of the result, not that of the orders.
     """
-    lines = having(lines, "order_id", "product_id")
+    lines = drop_nulls(lines, "order_id", "product_id")
     all_orders = lines.select("order_id").distinct().count()
     needed = max(min_orders, -(-all_orders // one_order_in))
     popular = materialize(lines.groupBy("product_id").count().where(F.col("count") >= needed))
@@ -61,7 +61,7 @@ def frequent_sets(
         held = materialize(lookup(grown, frequent, "products", "left_semi"))
         found.append(held.groupBy("products").count())
 
-    return stack(found).select(
+    return union_all(found).select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),
         F.col("count").alias("basket_count"),

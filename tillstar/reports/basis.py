@@ -12,7 +12,7 @@ from tillstar.functions.dates import CALENDAR_END, in_calendar
 from tillstar.functions.money import line_amount, or_zero, total_or_zero
 from tillstar.operators.merge import sent_again, without_resends
 from tillstar.operators.ranking import first_per_key, first_version
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.landed import RawTables
 from tillstar.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def placed_orders(orders: DataFrame) -> DataFrame:
 
 def customer_orders(orders: DataFrame, until: date = CALENDAR_END) -> DataFrame:
     """The placed orders that have a customer and a date from the calendar's start to `until`."""
-    return having(placed_orders(orders), "customer_id").where(in_calendar("order_date", until))
+    return drop_nulls(placed_orders(orders), "customer_id").where(in_calendar("order_date", until))
 
 
 def sold_lines(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def sold_lines(lines: DataFrame) -> DataFrame:
     broadcast, the lines themselves pass through without a shuffle.
     """
     key = ["order_id", "product_id"]
-    lines = having(lines, *key)
+    lines = drop_nulls(lines, *key)
     firsts = materialize(sent_again(lines, key))
     return without_resends(lines, firsts).select(*key, "quantity", line_amount().alias("revenue"))
 
@@ -58,5 +58,5 @@ def product_revenues(lines: DataFrame) -> DataFrame:
 
 def main_categories(links: DataFrame) -> DataFrame:
     """Each product's lowest category in the first batch that gives it one."""
-    complete = having(links, "product_id", "category_id")
+    complete = drop_nulls(links, "product_id", "category_id")
     return first_per_key(complete, ["product_id"], ["batch_no", "category_id"]).drop("batch_no")

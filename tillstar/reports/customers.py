@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import TOTAL, or_zero, ratio, total, total_or_zero
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_running_sums
 from tillstar.reports.basis import SALES_SOURCES, customer_orders, placed_orders, sold_lines
 from tillstar.sources.landed import RawTables, raw_table, raw_tables
@@ -78,7 +78,7 @@ def lifetimes(raw: RawTables) -> DataFrame:
     The gaps between successive order dates add up to the span from first to last, so their mean
     needs no sorting.
     """
-    orders = having(placed_orders(raw["orders"]), "customer_id")
+    orders = drop_nulls(placed_orders(raw["orders"]), "customer_id")
     first, last = F.min("order_date"), F.max("order_date")
     rhythm = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import in_calendar, month_start
 from tillstar.functions.money import MONEY
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.reports.basis import placed_orders
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
@@ -32,7 +32,7 @@ def buyer_sketch_table(folder: Folder) -> Table:
 def add_buyers(sketches: Table, orders: DataFrame) -> None:
     """Merge the orders' customers into the monthly sketches. Adding an order twice is harmless."""
     added = (
-        having(orders, "customer_id")
+        drop_nulls(orders, "customer_id")
         .where(in_calendar("order_date"))
         .groupBy(month_start("order_date").alias("month_start"))
         .agg(F.hll_sketch_agg("customer_id", _LOG_BUCKETS).alias("sketch"))
@@ -71,7 +71,7 @@ def value_quantiles(orders: DataFrame) -> DataFrame:
         for index, name in enumerate(_QUANTILES)
     ]
     return (
-        having(placed_orders(orders), "total_amount")
+        drop_nulls(placed_orders(orders), "total_amount")
         .groupBy("shipper_id")
         .agg(F.count("*").alias("order_count"), estimates.alias("cents"))
         .select("shipper_id", "order_count", *quantiles)
@@ -82,7 +82,7 @@ def dominant_products(lines: DataFrame, share: float = 0.004) -> DataFrame:
     """The products estimated to be on at least `share` of all lines, found in a single pass."""
     leaders = F.expr(f"approx_top_k(product_id, {2 * math.ceil(1 / share)}, {_COUNTERS})")
     return (
-        having(lines, "product_id")
+        drop_nulls(lines, "product_id")
         .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
         .selectExpr("inline(leaders) AS (product_id, line_estimate)", "total_lines")
         .where(F.col("line_estimate") >= share * F.col("total_lines"))

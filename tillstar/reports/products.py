@@ -7,7 +7,7 @@ from tillstar.functions.money import or_zero, ratio, total
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import latest_version, top_per_key
 from tillstar.operators.records import loadable_tables
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_running_sums
 from tillstar.reports.basis import SALES_SOURCES, main_categories, product_revenues
 from tillstar.sources.landed import RawTables, batch_lines, raw_table
@@ -58,7 +58,7 @@ def reorder_list(raw: RawTables) -> DataFrame:
     """The products at or below reorder level in the latest inventory, with its batch's demand."""
     is_latest = F.col("batch_no") == F.lit(raw["inventory"].agg(F.max("batch_no")).first()[0])
     stock = (
-        having(raw["inventory"].where(is_latest), "product_id")
+        drop_nulls(raw["inventory"].where(is_latest), "product_id")
         .distinct()
         .groupBy("product_id")
         .agg(
@@ -82,14 +82,14 @@ def reorder_list(raw: RawTables) -> DataFrame:
 def purchases(raw: RawTables) -> DataFrame:
     """Who bought which product on which day, by any version of an order and its lines."""
     header, line = ["order_id", "customer_id", "order_date"], ["order_id", "product_id"]
-    orders = having(raw["orders"], *header).select(header).distinct()
-    return lookup(having(raw["order_items"], *line).select(line).distinct(), orders, "order_id")
+    orders = drop_nulls(raw["orders"], *header).select(header).distinct()
+    return lookup(drop_nulls(raw["order_items"], *line).select(line).distinct(), orders, "order_id")
 
 
 def ratings(raw: RawTables) -> DataFrame:
     """Per product the mean of its ratings from 1 to 5: of all, and of those after a purchase."""
     reviews = latest_version(raw["reviews"].drop("review_text"), "review_id")
-    rated = having(reviews, "product_id").where(F.col("rating").between(1, 5))
+    rated = drop_nulls(reviews, "product_id").where(F.col("rating").between(1, 5))
     buyer = ["customer_id", "product_id"]
     bought = purchases(raw).groupBy(buyer).agg(F.min("order_date").alias("first_bought"))
     verified_rating = F.when(F.col("first_bought") <= F.col("review_date"), F.col("rating"))
@@ -109,7 +109,7 @@ def wish_outcomes(raw: RawTables) -> DataFrame:
     """Per product, how many customers wished for it, how many then ordered it, and how soon."""
     buyer = ["customer_id", "product_id"]
     wishes = (
-        having(raw["customer_wishlist"], *buyer, "added_at")
+        drop_nulls(raw["customer_wishlist"], *buyer, "added_at")
         .groupBy(buyer)
         .agg(F.min("added_at").cast("date").alias("wished_on"))
     )

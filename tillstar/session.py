@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Adaptive execution splits hot keys in joins, and skips the sort where partitions are small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A batch run has several hundred distinct stages, which the next batch repeats.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstar.functions.money import ratio
 from tillstar.operators.ranking import first_per_key, latest_version
 from tillstar.operators.records import judge_records, parse_records, record_lines
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.csv_files import restore_files, stream_records
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import BATCH_LINES_SCHEMA, batch_lines, batch_numbers
@@ -68,7 +68,7 @@ class LowStockAlerts(StreamJob):
     def writer(self) -> DataStreamWriter:
         lines = stream_records(self.landing.create(), **self.source_options)
         records = parse_records(lines, BATCH_LAYOUTS["inventory"])
-        complete = having(records, "inventory_id", "quantity_available", "reorder_level")
+        complete = drop_nulls(records, "inventory_id", "quantity_available", "reorder_level")
         usable = complete.where("reason IS NULL").select(*self.positions.columns, "last_updated")
         return for_each_trigger(usable, self.compare)
 

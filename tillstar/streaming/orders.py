@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.money import total_or_zero
 from tillstar.operators.ranking import latest_version
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_table
 from tillstar.sources.tables import KeyedTable, Table
@@ -56,7 +56,7 @@ class DailyRevenueStream(StreamJob):
             AS (order_date, order_count, revenue)"""
         )
         days = (
-            having(differences, "order_date")
+            drop_nulls(differences, "order_date")
             .union(self.daily.read())
             .groupBy("order_date")
             .agg(
@@ -86,7 +86,7 @@ class CustomerStateStream(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         orders = self.parquet_stream(self.landing, raw_schema("orders"))
-        orders = having(orders, "order_id", "customer_id", "order_date")
+        orders = drop_nulls(orders, "order_id", "customer_id", "order_date")
         # Order ids are remembered one by one, across all tasks. A customer's own state holds only
         # their count and the distinct days, however many orders there are.
         new_orders = orders.select("customer_id", "order_id").dropDuplicates()

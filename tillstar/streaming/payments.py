@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.operators.merge import not_stored
-from tillstar.operators.rows import having
+from tillstar.operators.rows import drop_nulls
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_tables
 from tillstar.streaming.job import StreamJob
@@ -36,8 +36,8 @@ class PaymentMatchStream(StreamJob):
             self.parquet_stream(self.landing / name, raw_schema(name))
             for name in ("orders", "payments")
         )
-        orders = having(orders, *_ORDER).select(_ORDER).dropDuplicates()
-        captured = having(payments.where("status = 'Captured'"), *_PAYMENT)
+        orders = drop_nulls(orders, *_ORDER).select(_ORDER).dropDuplicates()
+        captured = drop_nulls(payments.where("status = 'Captured'"), *_PAYMENT)
         # One row per payable day turns the range condition into an equality on the join key.
         payable_days = F.sequence("order_date", F.date_add("order_date", DAYS_TO_PAY))
         matches = orders.withColumn("payment_date", F.explode(payable_days)).join(
