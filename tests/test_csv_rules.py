@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import bag, frame, settings
-from tillstar.operators.records import judge_records, parse_records, with_all_texts
+from tillstar.operators.records import judge_records, parse_records, positioned_fields
 from tillstar.sources.layouts import Layout
 
 INVALID = "invalid"
@@ -124,10 +124,12 @@ def random_lines() -> list[str]:
 
 
 def test_splitting_equals_a_character_scan(spark, random_lines):
-    split = with_all_texts(lines_of(spark, random_lines)).toArrow().to_pylist()
-    assert {row["line_text"]: row["texts"] for row in split} == {
-        line: scan(line) for line in random_lines
-    }
+    lines = lines_of(spark, random_lines).selectExpr("line_text AS table_name", "line_text")
+    assert bag(positioned_fields(lines)) == bag(
+        (line, position, text)
+        for line in random_lines
+        for position, text in enumerate(scan(line) or [], 1)
+    )
 
 
 def test_judging_mixed_tables_agrees_with_parsing_one(spark, random_lines):
@@ -135,3 +137,13 @@ def test_judging_mixed_tables_agrees_with_parsing_one(spark, random_lines):
     lines, verdict = lines_of(spark, random_lines), ["line_text", "reason", "failed_columns"]
     judged = judge_records(lines, {"t": layout}).select(verdict)
     assert bag(judged) == bag(parse_records(lines, layout).select(verdict))
+
+
+@pytest.mark.parametrize("kind", FIELDS)
+def test_no_invalid_field_passes_on_sight(spark, kind):
+    days = [f"2023-{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    nines = [f"{sign}{'9' * size}.999" for sign in ("", "-") for size in range(21)]
+    layout, verdict = Layout("t", {"value": kind}), ["line_text", "reason", "failed_columns"]
+    lines = lines_of(spark, [*FIELDS[kind], *days, *nines])
+    judged = judge_records(lines, {"t": layout}).select(verdict)
+    assert bag(judged) == bag(parse_records(lines, layout).select(verdict))

@@ -38,6 +38,15 @@ def test_the_forecast_learns_weekdays_and_never_sees_the_future(spark):
         assert row.baseline_revenue == 10
 
 
+def test_one_freak_day_does_not_tilt_the_forecast(spark):
+    days = [date(2020, 1, 1) + timedelta(days=n) for n in range(2100)]
+    steady = [(n, 1, 1, 1, 1, day, Decimal(100)) for n, day in enumerate(days)]
+    freak = (-1, 1, 1, 1, 1, date(2024, 10, 9), Decimal(10**8))
+    orders = raw_batches(spark, orders={1: [*steady, freak]})["orders"]
+    for row in forecast.revenue_forecast(orders).collect():
+        assert row.forecast_revenue == pytest.approx(100, rel=0.1)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_all_used(spark, samples, size):
     result = segments.segment_customers(spark, str(samples / size))
@@ -131,3 +140,23 @@ def test_a_strong_companion_outranks_best_sellers_and_nothing_bought_is_offered(
     raw = raw_batches(spark, orders={1: orders}, order_items={1: [*lines, (60, None), (99, 3)]})
     offers = recommendations.recommendations(raw).where("customer_id IN (0, 60)").drop("score")
     assert bag(offers) == bag([(0, 1, 3, None), (60, 1, 2, 1), (60, 2, 3, None)])
+
+
+def test_customers_get_the_next_best_sellers_however_many_they_own(spark):
+    owned = {customer: range(customer) for customer in range(1, 91)}
+    owned |= {0: range(0, 90, 2), -1: [n for n in range(90) if n % 7]}
+    bought = [(customer, product) for customer in owned for product in owned[customer]]
+    raw = raw_batches(
+        spark,
+        orders={1: [(order, customer) for order, (customer, _) in enumerate(bought)]},
+        order_items={1: [(order, product) for order, (_, product) in enumerate(bought)]},
+    )
+    buyers = Counter(product for _, product in bought)
+    ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
+    expected = [
+        (customer, rank, product)
+        for customer in owned
+        for rank, product in enumerate([p for p in ranking if p not in owned[customer]][:10], 1)
+    ]
+    offers = recommendations.recommendations(raw)
+    assert bag(offers.select("customer_id", "product_rank", "product_id")) == bag(expected)

@@ -65,7 +65,7 @@ def test_upserts_overwrite_by_key_and_compact_themselves(spark, folder, monkeypa
     assert len(table.folders()) == 2
     assert bag(table.read()) == bag([(1, None), (2, "d"), (3, "a"), (4, "d")])
     among = frame(spark, "id bigint", [(2,), (2,), (None,), (9,)])
-    assert bag(table.read(among)) == bag([(2, "d")])
+    assert bag(table.read_among(among)) == bag([(2, "d")])
 
 
 def test_only_the_parts_that_are_written_or_named_are_replaced(spark, folder):

@@ -13,6 +13,8 @@ reject such records. The functions here take and return SQL text, because a layo
 of these operations and text reaches the JVM in one call.
 """
 
+from collections.abc import Iterable
+
 from tillstar.functions.money import MONEY
 
 # Accepted spellings of the boolean values.
@@ -21,17 +23,34 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 NUMBER_PATTERN = r"[+-]?\d++(?:\.\d++)?"
 DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
-MOMENT_PATTERN = DAY_PATTERN + r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
+_TIME_PATTERN = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
+MOMENT_PATTERN = DAY_PATTERN + _TIME_PATTERN
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD_PATTERN = r' *+(?:"[^"]*+(?:""[^"]*+)*+" *+|(?!")[^,]*+)'
 
+# Fields that are valid on sight: numbers too short to overflow and days that every year has.
+_SAFE_DAY = r"(?!0000)\d{4}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_SAFE_FIELDS = {
+    "text": _FIELD_PATTERN,
+    "long": r"-?\d{1,18}+(?:\.\d{1,9}+)?",
+    "money": r"-?\d{1,9}+(?:\.\d{1,9}+)?",
+    "date": _SAFE_DAY + _TIME_PATTERN,
+    "timestamp": _SAFE_DAY + _TIME_PATTERN,
+    "boolean": "(?i)" + "|".join(TRUE_WORDS + FALSE_WORDS),
+}
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches the pattern."""
     return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
+def is_plainly_loadable(line: str, kinds: Iterable[str]) -> str:
+    """Whether one match shows that the line is loadable. If it doesn't, the line still may be."""
+    return matches(line, ",".join(f"(?:{_SAFE_FIELDS[kind]})?" for kind in kinds))
+
+
 def split_line(line: str) -> str:
     """The line's fields as written, quotes and padding included; null if the line is broken."""
     terminated = f"concat({line}, ',')"

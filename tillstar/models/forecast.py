@@ -18,6 +18,8 @@ LAST_TRAINING_DAY = date(2025, 9, 30)
 HORIZON_DAYS = 28
 BASELINE_DAYS = 364
 HALF_LIFE_YEARS = 0.75
+# In training, no day counts for more than this many times the 95th percentile of the selling days.
+OUTLIER_FACTOR = 3
 
 
 def revenue_forecast(
@@ -26,7 +28,8 @@ def revenue_forecast(
     """The forecast for the days after training, beside their revenue and the last year's mean.
 
     The model is a linear regression in which older days weigh less, so that the trend is the
-    recent one. A weak ridge penalty keeps it solvable when days or months have no variation.
+    recent one, and in which a freak day can't tilt it. A weak ridge penalty keeps it solvable when
+    days or months have no variation.
     """
     end = last_training_day + timedelta(days=horizon_days)
     revenues = (
@@ -52,11 +55,14 @@ def revenue_forecast(
     }
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     examples = assembler.transform(days.withColumns(inputs))
-    weight = 0.5 ** (years_ago / HALF_LIFE_YEARS)
-    past = examples.where("age_days >= 0").withColumn("weight", weight)
-    model = LinearRegression(
-        labelCol="actual_revenue", weightCol="weight", regParam=1e-6, solver="normal"
-    ).fit(past)
+    selling_days = days.where("age_days >= 0 AND actual_revenue > 0")
+    ceiling = OUTLIER_FACTOR * selling_days.agg(F.percentile("actual_revenue", 0.95)).scalar()
+    training = {
+        "label": F.least(F.greatest("actual_revenue", F.lit(0)), ceiling),
+        "weight": 0.5 ** (years_ago / HALF_LIFE_YEARS),
+    }
+    past = examples.where("age_days >= 0").withColumns(training)
+    model = LinearRegression(weightCol="weight", regParam=1e-6, solver="normal").fit(past)
 
     last_year = days.where(F.col("age_days").between(0, BASELINE_DAYS - 1))
     baseline = last_year.agg(ratio(total("actual_revenue"), F.count("*"))).scalar()

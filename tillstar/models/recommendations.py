@@ -13,13 +13,14 @@ from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.rows import drop_nulls
+from tillstar.operators.running import with_row_numbers
 from tillstar.reports.affinity import companions
 from tillstar.reports.basis import SALES_SOURCES, placed_orders
 from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
+# The size of the model: how many companions it keeps of each product.
 NEIGHBOURS = 5
-BEST_SELLERS = 40
 # Products that share fewer orders than this say nothing about each other.
 MIN_PAIR_ORDERS = 5
 
@@ -37,10 +38,11 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")))
     share = ratio(F.count("*"), customers.agg(F.count("*")).scalar())
     shares = materialize(bought.groupBy("product_id").agg(share.alias("share")))
+    history = lookup(bought, customers, "customer_id")
 
     offers = (
-        _related(bought, customers, _neighbours(lines, shares))
-        .unionByName(_best_sellers(customers, shares), allowMissingColumns=True)
+        _related(history, _neighbours(lines, shares))
+        .unionByName(_best_sellers(history, customers, shares, count), allowMissingColumns=True)
         .unionByName(bought.withColumn("is_bought", F.lit(True)), allowMissingColumns=True)
     )
     score = or_zero(F.max("share")) + or_zero(F.sum("evidence"))
@@ -72,18 +74,31 @@ def _cautious_rate(hits: Column, rate: Column) -> Column:
     return (hits + 2 - 2 * F.sqrt(hits * (1 - rate) + 1)) / (hits / rate + 4)
 
 
-def _related(bought: DataFrame, customers: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _related(history: DataFrame, neighbours: DataFrame) -> DataFrame:
     """One offer per purchase and neighbour. A customer's purchases share a weight of 1."""
-    history = lookup(bought, customers, "customer_id")
     history = history.withColumnRenamed("product_id", "because_of_product_id")
     offers = lookup(history, neighbours, "because_of_product_id")
     return offers.withColumn("evidence", F.col("excess") / F.col("purchases"))
 
 
-def _best_sellers(customers: DataFrame, shares: DataFrame) -> DataFrame:
-    leaders = shares.orderBy(F.desc("share"), "product_id").limit(BEST_SELLERS)
-    offers = leaders.agg(F.collect_list(F.struct("product_id", "share"))).scalar()
-    return customers.withColumn("offers", offers).select("customer_id", F.inline("offers"))
+def _best_sellers(
+    history: DataFrame, customers: DataFrame, shares: DataFrame, count: int
+) -> DataFrame:
+    """Offers that include each customer's `count` best sellers among the products not yet bought.
+
+    In the ranking of all products, these lie at most `count` places after the top or after one of
+    the customer's purchases, and each purchase pushes the last of them down by at most one place.
+    """
+    ranking = with_row_numbers(shares, [F.desc("share"), "product_id"], "place")
+    first = F.greatest("place", F.lit(count)) + 1
+    last = F.least("place", "purchases") + count
+    after_purchases = (
+        lookup(history, ranking, "product_id")
+        .where(first <= last)
+        .select("customer_id", F.explode(F.sequence(first, last)).alias("place"))
+    )
+    at_the_top = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    return lookup(after_purchases.union(at_the_top), ranking, "place")
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:

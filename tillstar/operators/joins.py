@@ -17,11 +17,15 @@ def lookup(
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
     partitions of `rows`. It can only split when both sides come straight from a shuffle, which
-    isn't so if the table was just grouped or ranked by the join key. The coalesce merges nothing;
-    it makes Spark forget that partitioning.
+    isn't so if the table was just grouped or ranked by the join key.
     """
     on = on if isinstance(on, (str, Column)) else list(on)
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.join(unpartitioned(table), on, how)
+
+
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but later steps no longer count on how they are divided."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def with_share(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:

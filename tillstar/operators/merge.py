@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, unpartitioned
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,7 +26,8 @@ def restricted_to(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """
     (name,) = ids.columns
     recent = stored.where(F.col(name) >= ids.agg(F.min(name)).scalar())
-    return lookup(recent, ids.distinct(), name, "left_semi")
+    # A hot id couldn't be split if the next step relied on this join's partitions.
+    return unpartitioned(lookup(recent, ids.distinct(), name, "left_semi"))
 
 
 def sent_again(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

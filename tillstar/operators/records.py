@@ -63,11 +63,14 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     return _with_verdict(typed, records.columns, layout.columns, failures)
 
 
-def with_all_texts(records: DataFrame) -> DataFrame:
-    """Add `texts`, the texts of all fields however many there are; null for a broken line."""
-    fields = f"transform({csv_fields.split_line('line_text')}, field -> trim(field))"
-    texts = f"transform({fields}, field -> {csv_fields.field_text('field')})"
-    return records.selectExpr("*", f"{texts} AS texts")
+def positioned_fields(lines: DataFrame) -> DataFrame:
+    """One row per field of each unbroken line: `table_name`, `column_position` from 1, `text`."""
+    fields = f"posexplode({csv_fields.split_line('line_text')}) AS (at, field)"
+    return _with_text(
+        lines.selectExpr("table_name", fields).selectExpr(
+            "table_name", "at + 1 AS column_position", "trim(field) AS field"
+        )
+    )
 
 
 def declared_columns(layouts: dict[str, Layout]) -> str:
@@ -81,22 +84,39 @@ def declared_columns(layouts: dict[str, Layout]) -> str:
 
 def declared_fields(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
     """One row per declared column of each unbroken record, with its `kind` and its `text`."""
-    declared = f"if(texts IS NULL, NULL, {declared_columns(layouts)})"
-    return (
-        with_all_texts(record_lines(lines, layouts))
-        .selectExpr("table_name", "texts", f"posexplode({declared}) AS (at, declared)")
+    columns = f"posexplode(if(fields IS NULL, NULL, {declared_columns(layouts)})) AS (at, declared)"
+    return _with_text(
+        record_lines(lines, layouts)
+        .selectExpr("table_name", f"{csv_fields.split_line('line_text')} AS fields")
+        .selectExpr("table_name", "fields", columns)
         .selectExpr(
-            "table_name", "declared.name AS column_name", "declared.kind", "get(texts, at) AS text"
+            "table_name",
+            "declared.name AS column_name",
+            "declared.kind",
+            "trim(get(fields, at)) AS field",
         )
     )
 
 
 def judge_records(records: DataFrame, layouts: dict[str, Layout] = BATCH_LAYOUTS) -> DataFrame:
-    """Add the verdict of `parse_records` to records of mixed tables, in a single pass."""
-    failures = f"""zip_with({declared_columns(layouts)}, texts, (declared, text) ->
+    """Add the verdict of `parse_records` to records of mixed tables, in a single pass.
+
+    Most records pass on one match of the whole line. Only the others are checked field by field.
+    """
+    is_plain = " ".join(
+        f"WHEN '{name}' THEN {csv_fields.is_plainly_loadable('line_text', layout.kinds.values())}"
+        for name, layout in layouts.items()
+    )
+    fields = f"transform({csv_fields.split_line('line_text')}, field -> trim(field))"
+    texts = f"transform({fields}, field -> {csv_fields.field_text('field')})"
+    failures = f"""zip_with(texts, {declared_columns(layouts)}, (text, declared) ->
         if({csv_fields.is_invalid_as("text", "declared.kind")}, declared.name, NULL))"""
-    texts = with_all_texts(records).selectExpr("*", "texts IS NULL AS is_broken")
-    return _with_verdict(texts, records.columns, [], [failures])
+    split = (
+        records.selectExpr("*", f"CASE table_name {is_plain} ELSE false END AS is_plain")
+        .selectExpr("*", f"if(is_plain, NULL, {texts}) AS texts")
+        .selectExpr("*", "NOT is_plain AND texts IS NULL AS is_broken")
+    )
+    return _with_verdict(split, records.columns, [], [failures])
 
 
 def loadable_records(lines: DataFrame, table_name: str) -> DataFrame:
@@ -117,6 +137,10 @@ def unbroken_records(lines: DataFrame, layout: Layout) -> DataFrame:
     return parsed.where(~F.col("reason").eqNullSafe(BROKEN_LINE))
 
 
+def _with_text(fields: DataFrame) -> DataFrame:
+    return fields.withColumn("text", F.expr(csv_fields.field_text("field"))).drop("field")
+
+
 def _with_verdict(
     typed: DataFrame, kept: list[str], values: list[str], failures: list[str]
 ) -> DataFrame:

@@ -31,14 +31,7 @@ def fact_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> Da
     """
     for dimension in (ORDER_STATUS, SHIPPER, CUSTOMER):
         orders = _with_key(orders, dimension, star)
-    headers = orders.select(
-        "batch_no",
-        "order_id",
-        "customer_key",
-        "shipper_key",
-        "status_key",
-        date_key("order_date").alias("order_date_key"),
-    )
+    headers = orders.withColumn("order_date_key", date_key("order_date"))
     return _with_key(lookup(lines, headers, ["batch_no", "order_id"]), PRODUCT, star)
 
 

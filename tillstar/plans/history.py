@@ -1,8 +1,13 @@
-"""The star as a view over the landed history, for questions that need no stored warehouse."""
+"""The star computed straight from the landed history, for reports that need no warehouse."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import line_amount, total
+from tillstar.operators.joins import lookup
+from tillstar.operators.merge import first_batch_rows, sent_again
 from tillstar.operators.ranking import first_per_key
 from tillstar.operators.rows import drop_nulls
 from tillstar.plans.calendar import build_calendar
@@ -14,8 +19,9 @@ from tillstar.plans.dimensions import (
     with_first_shippers_and_statuses,
     with_lowest_category,
 )
-from tillstar.plans.fact import FACT, StarTables, first_candidates
+from tillstar.plans.fact import FACT, FACT_GRAIN, StarTables, fact_candidates
 from tillstar.sources.landed import RawTables, raw_tables
+from tillstar.sources.scratch import materialize
 
 # The raw tables that decide which lines reach the fact.
 FACT_SOURCES = (
@@ -35,12 +41,42 @@ def arrivals(rows: DataFrame, key: str, name: str = "batch_no") -> DataFrame:
     return drop_nulls(rows, key).groupBy(key).agg(F.min("batch_no").alias(name))
 
 
-def star_view(raw: RawTables) -> StarTables:
-    """The star that merging all batches in turn would give, as one plan that stores nothing.
+def summed_star(raw: RawTables, fact_columns: Sequence[str]) -> StarTables:
+    """The star that merging all batches in turn would give, with a fact of only `fact_columns`.
+
+    Rows that agree in the chosen keys are one row: `quantity` and `extended_price` are their sums,
+    and `line_count` is their number. Ids stand in for surrogate keys, and of the attributes of
+    products and customers only the product's name is carried.
 
-    Ids stand in for surrogate keys, so the keys of repeated shippers and statuses aren't unique.
-    Of the attributes of products and customers, only the product's name is carried.
+    Lines meet their orders once. Only those of an order that comes in several batches can repeat
+    an earlier line, so only they are kept apart in the sums until the repeats have been dropped.
     """
+    star = _dimensions(raw)
+    resent = sent_again(raw["orders"], ["order_id"]).selectExpr("order_id", "true AS is_resent")
+    orders = lookup(raw["orders"], resent, "order_id", "left")
+    resent_line = {
+        f"resent_{column}": F.expr(f"if(is_resent, {column}, NULL)") for column in FACT_GRAIN
+    }
+    sums = {"quantity": F.sum("quantity"), "extended_price": total(line_amount())}
+    summed = materialize(
+        fact_candidates(orders, raw["order_items"], star)
+        .withColumns(resent_line)
+        .groupBy(*sorted({*fact_columns, "batch_no"} - set(sums)), *resent_line)
+        .agg(
+            F.count("*").alias("line_count"),
+            *[sums[column].alias(column) for column in fact_columns if column in sums],
+        )
+    )
+    fact = first_batch_rows(summed, list(resent_line)).select(*fact_columns, "line_count")
+    return star | {FACT: fact, "dim_date": build_calendar(fact.sparkSession)}
+
+
+def landed_star(spark: SparkSession, data_dir: str, *fact_columns: str) -> StarTables:
+    """`summed_star` of a data folder."""
+    return summed_star(raw_tables(spark, data_dir, FACT_SOURCES), fact_columns)
+
+
+def _dimensions(raw: RawTables) -> StarTables:
     raw = with_first_shippers_and_statuses(raw)
     products = with_lowest_category(raw["products"].select("batch_no", "product_id", "name"), raw)
     members = {
@@ -49,14 +85,7 @@ def star_view(raw: RawTables) -> StarTables:
         SHIPPER: raw["shippers"],
         ORDER_STATUS: raw["order_statuses"],
     }
-    star = {
+    return {
         dimension.name: rows.withColumn(dimension.key, F.col(dimension.natural_id))
         for dimension, rows in members.items()
     }
-    fact = first_candidates(raw["orders"], raw["order_items"], star)
-    return star | {FACT: fact, "dim_date": build_calendar(fact.sparkSession)}
-
-
-def landed_star(spark: SparkSession, data_dir: str) -> StarTables:
-    """`star_view` of a data folder."""
-    return star_view(raw_tables(spark, data_dir, FACT_SOURCES))

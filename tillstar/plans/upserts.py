@@ -71,7 +71,7 @@ class CurrentOrderLines:
             F.max("batch_no").alias("line_batch_no"),
         )
         sent = drop_nulls(lines, *self.lines.keys).groupBy(self.lines.keys).agg(values.alias("new"))
-        stored = self.lines.read(among=touched).select(
+        stored = self.lines.read_among(touched).select(
             *self.lines.keys,
             "first_batch_no",
             F.struct("quantity", "extended_price", "line_batch_no").alias("old"),
@@ -81,7 +81,7 @@ class CurrentOrderLines:
             F.coalesce("first_batch_no", "new.line_batch_no").alias("first_batch_no"),
             F.coalesce("new", "old").alias("latest"),
         )
-        headers = self.headers.read(among=touched)
+        headers = self.headers.read_among(touched)
         self.lines.upsert(lookup(merged.select("*", "latest.*"), headers, "order_id", "left"), load)
 
 

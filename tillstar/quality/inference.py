@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_fields import DAY_PATTERN, NUMBER_PATTERN, matches, typed_value
 from tillstar.functions.money import or_zero
 from tillstar.operators.ranking import first_per_key
-from tillstar.operators.records import is_record, with_all_texts
+from tillstar.operators.records import is_record, positioned_fields
 from tillstar.sources.landed import dirty_lines
 
 # What feeds write in place of a value that they lack.
@@ -28,10 +28,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Every value counts, not a sample. `cleaned_type` is the type once placeholders are left out.
     Each value gets one bit per type that it fits, so a column's type follows from a bitwise AND.
     """
-    fits = " + ".join(
-        f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(_TYPE_TESTS.values())
-    )
-    values = _positioned_texts(lines.where(is_record())).where("text != ''")
+    fits = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(_TYPE_TESTS.values()))
+    values = positioned_fields(lines.where(is_record())).where("text != ''")
     columns = (
         values.withColumn("fits", F.expr(fits))
         .groupBy("table_name", "column_position")
@@ -43,7 +41,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     headers = first_per_key(lines.where("line_no = 1"), ["table_name"], ["file_no"])
     return (
-        _positioned_texts(headers)
+        positioned_fields(headers)
         .join(columns, ["table_name", "column_position"], "left")
         .select(
             "table_name",
@@ -56,11 +54,6 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _positioned_texts(lines: DataFrame) -> DataFrame:
-    fields = with_all_texts(lines).select("table_name", F.posexplode("texts").alias("at", "text"))
-    return fields.select("table_name", (F.col("at") + 1).alias("column_position"), "text")
-
-
 def _narrowest(fits: str) -> Column:
     types = [F.when(F.getbit(fits, F.lit(bit)) == 1, name) for bit, name in enumerate(_TYPE_TESTS)]
     return F.coalesce(*types, F.lit("text"))

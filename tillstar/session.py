@@ -11,6 +11,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 # No result depends on these settings.
 DEFAULT_SETTINGS = {
     # Adaptive execution splits hot keys in joins, and skips the sort where partitions are small.
@@ -23,6 +25,9 @@ DEFAULT_SETTINGS = {
     # A batch run has several hundred distinct stages, which the next batch repeats.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
+    # Streams forget nothing, so their state is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

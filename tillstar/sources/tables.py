@@ -12,13 +12,14 @@ retention job what it may drop.
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.merge import restricted_to
+from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.ranking import first_per_key
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import small_frame
@@ -117,7 +118,7 @@ class Table:
 
     def folders(self) -> list[Folder]:
         """The folders that hold the current rows."""
-        return [self.folder / load.folder_name for load in self._live_loads()]
+        return self._live_folders(self.loads())
 
     def folder_of(self, load: str) -> Folder:
         """The folder that a named load wrote."""
@@ -126,13 +127,12 @@ class Table:
 
     def obsolete_folders(self) -> list[Folder]:
         """Replaced and half-written loads. Ask only while no write is running."""
-        needed = {load.folder_name for load in self._live_loads()} | {_MARKERS}
+        needed = {folder.name for folder in self._live_folders(self.loads())} | {_MARKERS}
         return [self.folder / name for name in self.folder.entries() if name not in needed]
 
-    def _live_loads(self) -> list[Load]:
-        loads = self.loads()
+    def _live_folders(self, loads: list[Load]) -> list[Folder]:
         replacements = [index for index, load in enumerate(loads) if load.mode == "replace"]
-        return loads[max(replacements, default=0) :]
+        return [self.folder / load.folder_name for load in loads[max(replacements, default=0) :]]
 
     def _commit(
         self, rows: DataFrame, mode: str, name: str | None, subfolders: Iterable[str] = ()
@@ -164,9 +164,14 @@ class AppendTable(Table):
         """Add the rows, unless the named load has been committed before."""
         self._commit(rows, "append", load)
 
+    def read_before(self, load: str) -> DataFrame:
+        """The rows that the table had just before a named load."""
+        earlier = takewhile(lambda committed: committed.name != load, self.loads())
+        return self.read_folders(self._live_folders(list(earlier)))
+
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only its own rows; reads take the newest."""
+    """One row per non-null key. An upsert writes only its own rows; reads take the newest."""
 
     def __init__(
         self, folder: Folder, schema: str, keys: Sequence[str], surrogate_key: str | None = None
@@ -180,12 +185,23 @@ class KeyedTable(Table):
         if len(self.folders()) >= MAX_LIVE_UPSERTS:
             self.compact()
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `among`, a frame of one key column."""
+    def read(self) -> DataFrame:
+        """The current rows. The oldest load, usually most of the table, is filtered, not ranked."""
         folders = self.folders()
+        oldest = self.read_folders(folders[:1])
+        if len(folders) < 2:
+            return oldest
+        unchanged = not_stored(oldest, self.read_folders(folders[1:]), self.keys)
+        return unchanged.select(self.columns).union(self._newest(folders[1:]))
+
+    def read_among(self, ids: DataFrame) -> DataFrame:
+        """The current rows that match `ids`, a frame of one key column."""
+        return self._newest(self.folders(), ids)
+
+    def _newest(self, folders: Sequence[Folder], ids: DataFrame | None = None) -> DataFrame:
         rows = read_parquet(self.spark, folders, f"{self.schema}, load_no int")
-        if among is not None:
-            rows = restricted_to(rows, among)
+        if ids is not None:
+            rows = restricted_to(rows, ids)
         if len(folders) > 1:
             rows = first_per_key(rows, self.keys, [F.desc("load_no")])
         return rows.selectExpr(*self.columns)

@@ -45,7 +45,7 @@ class DailyRevenueStream(StreamJob):
         sent = latest_version(orders, "order_id").select(
             "order_id", F.struct("batch_no", "order_date", "total_amount").alias("new")
         )
-        stored = self.versions.read(among=orders.select("order_id"))
+        stored = self.versions.read_among(orders.select("order_id"))
         changes = sent.join(stored.selectExpr("order_id", "new AS old"), "order_id", "left").where(
             f"old IS NULL OR {_precedence('new')} < {_precedence('old')}"
         )

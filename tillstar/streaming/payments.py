@@ -1,58 +1,80 @@
 """Matching a stream of orders with a stream of payments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.operators.merge import not_stored
+from tillstar.operators.joins import lookup
+from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.rows import drop_nulls
+from tillstar.session import run_concurrently
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_tables
-from tillstar.streaming.job import StreamJob
+from tillstar.sources.tables import AppendTable
+from tillstar.streaming.job import StreamJob, for_each_trigger
 from tillstar.streaming.replay import in_two_halves, land_parquet, replay_folders
 
 # A payment is on time if it is dated at most this many days after its order.
 DAYS_TO_PAY = 1
 
-_ORDER = ["order_id", "order_date"]
-_PAYMENT = ["payment_id", "order_id", "payment_date"]
-_LOG_SCHEMA = "order_id bigint, order_date date, payment_id bigint, payment_date date"
+_ORDER = "order_id bigint, order_date date"
+_PAYMENT = "payment_id bigint, payment_date date"
 
 
 class PaymentMatchStream(StreamJob):
-    """Logs each distinct order, and each captured payment that matches it, exactly once.
+    """Stores each match of an order and a captured payment once, in the trigger that completes it.
 
     Files land in the subfolders `orders` and `payments`. Either side may come first and any number
-    of batches late, so both stay in Spark's state without a watermark; on a cluster, choose the
-    RocksDB state store.
+    of batches late, so no event can ever be forgotten. Events are therefore kept in tables. A join
+    of the two streams would hold them all in its state, and an order's payments in a single task.
     """
 
-    @property
-    def log_folder(self) -> Folder:
-        return self.folder / "log"
+    def __init__(self, landing: Folder, folder: Folder, **source_options):
+        super().__init__(landing, folder, **source_options)
+        self.orders = AppendTable(folder / "orders", _ORDER)
+        self.payments = AppendTable(folder / "payments", f"order_id bigint, {_PAYMENT}")
+        self.matches = AppendTable(folder / "matches", f"{_ORDER}, {_PAYMENT}")
 
     def writer(self) -> DataStreamWriter:
         orders, payments = (
             self.parquet_stream(self.landing / name, raw_schema(name))
             for name in ("orders", "payments")
         )
-        orders = drop_nulls(orders, *_ORDER).select(_ORDER).dropDuplicates()
-        captured = drop_nulls(payments.where("status = 'Captured'"), *_PAYMENT)
-        # One row per payable day turns the range condition into an equality on the join key.
-        payable_days = F.sequence("order_date", F.date_add("order_date", DAYS_TO_PAY))
-        matches = orders.withColumn("payment_date", F.explode(payable_days)).join(
-            captured.select(_PAYMENT).dropDuplicates(), ["order_id", "payment_date"]
-        )
-        log = matches.unionByName(orders, allowMissingColumns=True)
-        return log.writeStream.format("parquet").option("path", self.log_folder.path)
+        captured = payments.where("status = 'Captured'").select(self.payments.columns)
+        events = orders.select(self.orders.columns).unionByName(captured, allowMissingColumns=True)
+        return for_each_trigger(events, self.match)
+
+    def match(self, events: DataFrame, load: str) -> None:
+        """Store the unseen events. New payments meet all orders, new orders earlier payments."""
+        notes = [partial(_note, table, events, load) for table in (self.orders, self.payments)]
+        new_orders, new_payments = run_concurrently(self.spark, notes)
+        orders = restricted_to(self.orders.read(), new_payments.select("order_id"))
+        waiting = restricted_to(self.payments.read_before(load), new_orders.select("order_id"))
+        found = _on_time(new_payments, orders).unionByName(_on_time(waiting, new_orders))
+        self.matches.append(found, load)
 
     def result(self) -> DataFrame:
         """All matches, and the orders that have none so far, told apart by `is_paid`."""
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_folder.create().path)
-        matches = log.where("payment_id IS NOT NULL")
-        paid = matches.select(_ORDER).distinct()
-        unpaid = not_stored(log.where("payment_id IS NULL"), paid, _ORDER)
-        return matches.union(unpaid).withColumn("is_paid", F.isnotnull("payment_id"))
+        matches, order = self.matches.read(), self.orders.columns
+        unpaid = not_stored(self.orders.read(), matches.select(order).distinct(), order)
+        both = matches.unionByName(unpaid, allowMissingColumns=True)
+        return both.withColumn("is_paid", F.isnotnull("payment_id"))
+
+
+def _note(table: AppendTable, events: DataFrame, load: str) -> DataFrame:
+    """Append and return the events of the table's kind that it doesn't have yet."""
+    sent = drop_nulls(events, *table.columns).select(table.columns)
+    known = restricted_to(table.read(), sent.select("order_id"))
+    table.append(not_stored(sent.distinct(), known, table.columns), load)
+    return table.read_load(load)
+
+
+def _on_time(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    # One row per payable day turns the range condition into an equality on the join key.
+    days = F.explode(F.sequence("order_date", F.date_add("order_date", DAYS_TO_PAY)))
+    return lookup(payments, orders.withColumn("payment_date", days), ["order_id", "payment_date"])
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
