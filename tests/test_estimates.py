@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import bag, query
 from tillstar import sql_specs
-from tillstar.plans.preparation import sample_order_lines
+from tillstar.exports.preparation import sample_order_lines
 from tillstar.reports import estimates
 from tillstar.sources.landed import raw_table
 

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tests import odd_shop
 from tests.support import bag, specified
+from tillstar.changes.totals import write_backfilled
+from tillstar.exports.extracts import SALES_EXTRACT_SCHEMA
 from tillstar.jobs import JOBS
-from tillstar.plans.daily_sales import daily_sales_table, refresh_days
-from tillstar.plans.exports import SALES_EXTRACT_SCHEMA
-from tillstar.plans.raw_layer import RawLayer
-from tillstar.plans.totals import write_backfilled
+from tillstar.loading.raw_layer import RawLayer
+from tillstar.sinks.tables import DividedTable
 from tillstar.sources.csv_files import BatchFolder
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_tables
 from tillstar.sources.layouts import BATCH_LAYOUTS
-from tillstar.sources.tables import DividedTable
+from tillstar.warehouse.daily_sales import daily_sales_table, refresh_days
 
 # Jobs that go on where they stopped, with the surrogate key that only its table can know.
 INCREMENTAL = {

@@ -7,14 +7,14 @@ import pytest
 
 from tests.support import bag, raw_batches, settings, specified
 from tillstar.plans.calendar import build_calendar
-from tillstar.plans.dashboard import Dashboard
 from tillstar.plans.fact import FACT, resolved_fact
 from tillstar.plans.star import STAR_SOURCES, Star, backfilled_star
 from tillstar.quality.keys import dangling_fact_keys
 from tillstar.reports import mart
+from tillstar.sinks.tables import batch_load
 from tillstar.sources.landed import each_batch, one_batch, raw_tables
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.tables import batch_load
+from tillstar.warehouse.dashboard import Dashboard
 
 MONDAY, TUESDAY, TEN = date(2024, 1, 1), date(2024, 1, 2), Decimal("10.00")
 

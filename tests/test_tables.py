@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tillstar.sources import tables
+from tillstar.sinks import tables
+from tillstar.sinks.tables import AppendTable, DividedTable, KeyedTable, Table
 from tillstar.sources.scratch import materialize, scratch_folder
-from tillstar.sources.tables import AppendTable, DividedTable, KeyedTable, Table
 
 SCHEMA = "id bigint, name string"
 

@@ -8,8 +8,8 @@ import pytest
 from tests.support import bag, listing, write_files
 from tillstar.cli import main
 from tillstar.jobs import JOBS
-from tillstar.plans.run_lock import WarehouseBusyError, exclusive_run
-from tillstar.plans.warehouse import Warehouse
+from tillstar.warehouse.batches import Warehouse
+from tillstar.warehouse.run_lock import WarehouseBusyError, exclusive_run
 
 FIRST = {
     "orders.csv": "header\n1,1,1,,1,2024-01-05 10:00:00,20\n2,1,1,,1,N/A,5\n",

@@ -13,10 +13,10 @@ from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.ranking import first_version
 from tillstar.operators.rows import drop_nulls
 from tillstar.session import run_concurrently
+from tillstar.sinks.tables import AppendTable, DividedTable, batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, each_batch, raw_schema, raw_tables
 from tillstar.sources.scratch import output_folder
-from tillstar.sources.tables import AppendTable, DividedTable, batch_load
 
 _LINE_KEY = ("order_id", "product_id")
 _WAITING = "waiting"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import MONEY, TOTAL, line_amount, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.session import run_concurrently
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, raw_schema, raw_tables
 from tillstar.sources.scratch import materialize, output_folder
-from tillstar.sources.tables import Table
 
 _AMOUNT_COLUMNS = {"orders": "total_amount", "payments": "amount"}
 

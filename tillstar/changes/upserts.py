@@ -11,10 +11,10 @@ from tillstar.functions.money import line_amount, or_zero, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_version, latest_version
 from tillstar.operators.rows import drop_nulls
+from tillstar.sinks.tables import KeyedTable, batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
 from tillstar.sources.scratch import output_folder
-from tillstar.sources.tables import KeyedTable, batch_load
 
 _CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "phone", "join_date")
 

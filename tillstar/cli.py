@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.jobs import JOBS, JOBS_BY_TOPIC
 from tillstar.plans.fact import FACT
 from tillstar.plans.star import MERGE_STEPS
-from tillstar.plans.warehouse import Warehouse
 from tillstar.session import LOCAL_SETTINGS, build_session
+from tillstar.warehouse.batches import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
 from tillstar.session import run_concurrently
-from tillstar.sources.csv_export import write_csv
+from tillstar.sinks.csv_export import write_csv
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, batch_numbers, one_batch, raw_tables
 from tillstar.sources.layouts import BATCH_LAYOUTS

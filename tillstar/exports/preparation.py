@@ -7,10 +7,10 @@ from tillstar.functions.money import TOTAL, line_amount
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.sampling import sample_exactly
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
 from tillstar.sources.scratch import output_folder
-from tillstar.sources.tables import Table
 
 SAMPLE_SIZE = 20_000
 SAMPLE_SEED = 42

@@ -4,23 +4,11 @@ Jobs that keep tables also take an `output_dir`. Given the same one again, those
 batch go on after the last batch that they finished.
 """
 
+from tillstar.changes import late_lines, totals, upserts
+from tillstar.exports import extracts, incremental_feed, preparation
+from tillstar.loading import conformed_feed, dirty_feed, quarantine, raw_layer
 from tillstar.models import categories, forecast, recommendations, returning, segments
-from tillstar.plans import (
-    calendar,
-    daily_sales,
-    dirty_feed,
-    exports,
-    incremental_feed,
-    late_lines,
-    line_keys,
-    preparation,
-    quarantine,
-    raw_layer,
-    star,
-    totals,
-    upserts,
-    warehouse,
-)
+from tillstar.plans import calendar, line_keys, star
 from tillstar.quality import (
     consistency,
     dropped_lines,
@@ -28,10 +16,12 @@ from tillstar.quality import (
     files,
     inference,
     keys,
+    staleness,
     values,
 )
 from tillstar.reports import affinity, customers, estimates, mart, operations, products, revenue
 from tillstar.streaming import monitors, order_lines, orders, payments
+from tillstar.warehouse import batches, daily_sales
 
 JOBS_BY_TOPIC = {
     "Loading CSV files": (
@@ -43,11 +33,12 @@ JOBS_BY_TOPIC = {
         quarantine.quarantine_rejected_lines,
         dirty_feed.conform_dirty_order_lines,
         dirty_feed.normalise_stock_flags,
+        conformed_feed.merge_dirty_feed,
     ),
     "Building the mart": (
-        warehouse.load_mart_from_files,
-        warehouse.resume_failed_batch,
-        warehouse.refresh_dashboard_from_files,
+        batches.load_mart_from_files,
+        batches.resume_failed_batch,
+        batches.refresh_dashboard_from_files,
         star.merge_dim_product,
         star.merge_dim_customer,
         star.merge_dim_shipper,
@@ -69,8 +60,8 @@ JOBS_BY_TOPIC = {
         preparation.dedupe_product_categories,
         preparation.sample_order_lines,
         preparation.price_order_lines,
-        exports.export_products_csv,
-        exports.export_sales_extract,
+        extracts.export_products_csv,
+        extracts.export_sales_extract,
         incremental_feed.export_incremental_feed,
     ),
     "Data quality": (
@@ -90,6 +81,7 @@ JOBS_BY_TOPIC = {
         consistency.payment_lag,
         consistency.order_status_changes,
         consistency.customer_snapshot_diff,
+        staleness.stale_dimension_values,
         duplicate_customers.link_duplicate_customers,
     ),
     "Reports": (

@@ -7,25 +7,30 @@ from tillstar.functions import csv_fields
 from tillstar.operators.joins import lookup
 from tillstar.operators.records import record_lines, unbroken_records, with_field_texts
 from tillstar.session import run_concurrently
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import dirty_lines
 from tillstar.sources.layouts import BATCH_LAYOUTS, DIRTY_LAYOUTS
 from tillstar.sources.scratch import materialize, output_folder
-from tillstar.sources.tables import Table
 
 
-def judged_order_lines(lines: DataFrame) -> DataFrame:
-    """The feed's order lines in the standard layout, each with a `verdict`.
+def standard_order_lines(lines: DataFrame) -> DataFrame:
+    """The feed's order lines in the standard layout; `reason` is set if a field was invalid.
 
     The feed has the price before the quantity, so the ordinary loader would swap them unnoticed.
     """
-    items = unbroken_records(lines, DIRTY_LAYOUTS["order_items"]).selectExpr(
+    return unbroken_records(lines, DIRTY_LAYOUTS["order_items"]).selectExpr(
         "Order_Order_id AS order_id",
         "Product_product_id AS product_id",
         "Quantity AS quantity",
         "MRP AS unit_price",
         "reason",
     )
+
+
+def judged_order_lines(lines: DataFrame) -> DataFrame:
+    """`standard_order_lines`, each with a `verdict` on its values and its two parents."""
+    items = standard_order_lines(lines)
     for parent in ("order", "product"):
         records = unbroken_records(lines, DIRTY_LAYOUTS[f"{parent}s"].first(1))
         known = records.selectExpr(f"{parent.title()}_id AS {parent}_id", f"true AS has_{parent}")

@@ -1 +1 @@
-"""Batch jobs that load the warehouse, keep it current and export from it."""
+"""The star schema: its tables, their insert-only merges and their surrogate keys."""

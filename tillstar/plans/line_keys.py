@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
+from tillstar.sinks.tables import AppendTable, batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
 from tillstar.sources.scratch import output_folder
-from tillstar.sources.tables import AppendTable, batch_load
 
 _NATURAL_KEY = ("order_id", "product_id")
 

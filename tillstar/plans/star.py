@@ -34,10 +34,10 @@ from tillstar.plans.fact import (
 )
 from tillstar.plans.history import FACT_SOURCES
 from tillstar.session import run_concurrently
+from tillstar.sinks.tables import AppendTable, Table, batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, batch_numbers, each_batch, one_batch, raw_tables
 from tillstar.sources.scratch import output_folder, scratch_folder
-from tillstar.sources.tables import AppendTable, Table, batch_load
 
 STAR_SOURCES = (*FACT_SOURCES, "addresses")
 MERGE_STEPS = (*(dimension.name for dimension in DIMENSIONS), FACT)

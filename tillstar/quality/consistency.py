@@ -6,12 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.changes.totals import line_totals
 from tillstar.functions.money import total, total_or_zero
 from tillstar.functions.text import differing_fields
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_per_key, first_version
 from tillstar.operators.rows import drop_nulls
-from tillstar.plans.totals import line_totals
 from tillstar.sources.landed import RawTables, batch_numbers, raw_table, raw_tables
 from tillstar.sources.scratch import small_frame
 

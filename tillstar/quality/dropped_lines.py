@@ -7,10 +7,10 @@ from tillstar.functions.money import line_amount, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.plans.dimensions import with_lowest_category
 from tillstar.plans.history import FACT_SOURCES, arrivals
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, raw_schema, raw_tables
 from tillstar.sources.scratch import materialize, output_folder
-from tillstar.sources.tables import Table
 
 DROPPED_SCHEMA = f"""{raw_schema("order_items")}, customer_id bigint, shipper_id bigint,
     order_status_id bigint, outcome string"""

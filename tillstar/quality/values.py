@@ -8,14 +8,7 @@ from tillstar.functions.money import ratio
 from tillstar.operators.records import declared_fields
 from tillstar.operators.rows import union_all
 from tillstar.sources.landed import RawTables, dirty_lines, raw_table, raw_tables
-from tillstar.sources.layouts import DIRTY_LAYOUTS, Layout
-
-# The values that the dirty feed's statuses and payment modes may take, by table and column.
-ALLOWED_VALUES = {
-    ("orders", "Order_status"): ("Pending", "Shipped", "Delivered", "Cancelled"),
-    ("payments", "PaymentMode"): ("Card", "Cash", "UPI", "Wallet"),
-    ("deliveries", "Delivery_status"): ("Pending", "Shipped", "Delivered"),
-}
+from tillstar.sources.layouts import DIRTY_DOMAINS, DIRTY_LAYOUTS, Layout
 
 # No white space, one @ with something before it, and after it a dot that is neither first nor last.
 _EMAIL_PATTERN = r"(?s)\A(?=[^@]++@[^@]++\z)(?=[^ \t\r\n]++\z)[^@]++@.[^.]*+\.."
@@ -70,7 +63,7 @@ def type_fit(lines: DataFrame, layouts: dict[str, Layout] = DIRTY_LAYOUTS) -> Da
 
 def disallowed_values(
     lines: DataFrame,
-    allowed: dict[tuple[str, str], tuple[str, ...]] = ALLOWED_VALUES,
+    allowed: dict[tuple[str, str], tuple[str, ...]] = DIRTY_DOMAINS,
     layouts: dict[str, Layout] = DIRTY_LAYOUTS,
 ) -> DataFrame:
     """Each value outside its column's allowed ones, null too, with its share of the records."""

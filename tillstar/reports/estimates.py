@@ -9,10 +9,10 @@ from tillstar.functions.dates import in_calendar, month_start
 from tillstar.functions.money import MONEY
 from tillstar.operators.rows import drop_nulls
 from tillstar.reports.basis import placed_orders
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
 from tillstar.sources.scratch import output_folder
-from tillstar.sources.tables import Table
 
 # 2^14 HyperLogLog buckets take 16 KB at most and have a standard error of 0.8 %.
 _LOG_BUCKETS = 14

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillstar.sinks.tables import Load, Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import small_frame
-from tillstar.sources.tables import Load, Table
 
 # RFC 4180 quoting. A null is an empty field and empty text is a pair of quotes.
 _DIALECT = {

@@ -1 +1 @@
-"""Where data comes from and goes to: layouts, landed feeds, CSV files and stored tables."""
+"""Where data comes from: layouts, landed feeds, CSV files and the shared working space."""

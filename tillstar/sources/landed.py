@@ -6,11 +6,11 @@
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.rows import union_all
 from tillstar.sources.layouts import BATCH_LAYOUTS
 
 # Typed tables by layout name; each has its layout's columns and batch_no.
@@ -61,7 +61,7 @@ def dirty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_numbers(*tables: DataFrame) -> list[int]:
     """The batches that occur in any of the tables, oldest first."""
-    numbers = union_all(table.select("batch_no") for table in tables)
+    numbers = reduce(DataFrame.union, [table.select("batch_no") for table in tables])
     return sorted(row.batch_no for row in numbers.distinct().collect())
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstar.sinks.tables import KeyedTable
 from tillstar.sources.filesystem import Folder
-from tillstar.sources.tables import KeyedTable
 
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"

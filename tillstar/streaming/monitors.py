@@ -8,12 +8,12 @@ from tillstar.functions.money import ratio
 from tillstar.operators.ranking import first_per_key, latest_version
 from tillstar.operators.records import judge_records, parse_records, record_lines
 from tillstar.operators.rows import drop_nulls
+from tillstar.sinks.tables import AppendTable, KeyedTable
 from tillstar.sources.csv_files import restore_files, stream_records
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import BATCH_LINES_SCHEMA, batch_lines, batch_numbers
 from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.sources.scratch import cached
-from tillstar.sources.tables import AppendTable, KeyedTable
 from tillstar.streaming.job import StreamJob, for_each_trigger, publish_changes
 from tillstar.streaming.replay import batch_by_batch, in_two_halves, replay, replay_folders
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import date_of_key
+from tillstar.loading.quarantine import reject_schema
 from tillstar.operators.merge import restricted_to, sent_again, without_resends
 from tillstar.operators.records import parse_records
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import resolved_fact
-from tillstar.plans.quarantine import reject_schema
 from tillstar.plans.star import Star
 from tillstar.session import run_concurrently
+from tillstar.sinks.tables import AppendTable, batch_load, common_loads
 from tillstar.sources.csv_files import restore_files, stream_records
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import (
@@ -26,7 +27,6 @@ from tillstar.sources.landed import (
 )
 from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.sources.scratch import cached
-from tillstar.sources.tables import AppendTable, batch_load, common_loads
 from tillstar.streaming.job import StreamJob, for_each_trigger
 from tillstar.streaming.replay import batch_by_batch, replay, replay_folders
 

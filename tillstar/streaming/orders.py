@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstar.functions.money import total_or_zero
 from tillstar.operators.ranking import latest_version
 from tillstar.operators.rows import drop_nulls
+from tillstar.sinks.tables import KeyedTable, Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_table
-from tillstar.sources.tables import KeyedTable, Table
 from tillstar.streaming.job import StreamJob, for_each_trigger, publish_changes
 from tillstar.streaming.replay import in_two_halves, replay, replay_folders
 

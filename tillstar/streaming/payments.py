@@ -10,9 +10,9 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.rows import drop_nulls
 from tillstar.session import run_concurrently
+from tillstar.sinks.tables import AppendTable
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_tables
-from tillstar.sources.tables import AppendTable
 from tillstar.streaming.job import StreamJob, for_each_trigger
 from tillstar.streaming.replay import in_two_halves, land_parquet, replay_folders
 
