@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if getattr(options, "output_dir", None) and not _keeps_tables(options.job):
         parser.error(f"{options.job} keeps no tables; --save writes its result")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.WARNING if options.quiet else logging.INFO)
     options.command(options)
 
 
@@ -72,6 +75,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillstar", description="A retail sales mart on Spark.")
     parser.add_argument("--local", action="store_true", help="run on this machine alone")
+    parser.add_argument("--quiet", action="store_true", help="don't log the finished steps")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL, line_amount
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import drop_nulls
 from tillstar.operators.sampling import sample_exactly
 from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
@@ -29,20 +28,24 @@ def with_list_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with the list price known at its batch, its value at that price and the discount.
 
     The price is the lowest one in the latest catalogue, not after the line's batch, that prices the
-    product. A product's prices become consecutive ranges of batches, so a line meets at most one.
+    product. It is worked out once per product and batch, so a product's window is as short as the
+    list of batches and each line meets a single row.
     """
-    catalogues = Window.partitionBy("priced_id").orderBy("price_batch_no")
+    key = ["product_id", "batch_no"]
+    price_batch_no = F.when(F.isnotnull("base_price"), F.col("batch_no"))
+    so_far = Window.partitionBy("product_id").orderBy("batch_no")
     prices = (
-        drop_nulls(products, "product_id", "base_price")
-        .groupBy(F.col("product_id").alias("priced_id"), F.col("batch_no").alias("price_batch_no"))
+        products.select(*key, "base_price")
+        .unionByName(lines.select(key), allowMissingColumns=True)
+        .groupBy(key)
         .agg(F.min("base_price").alias("base_price"))
-        .withColumn("next_batch_no", F.lead("price_batch_no").over(catalogues))
+        .select(
+            *key,
+            F.max(price_batch_no).over(so_far).alias("price_batch_no"),
+            F.last("base_price", ignorenulls=True).over(so_far).alias("base_price"),
+        )
     )
-    in_force = F.expr(
-        """product_id = priced_id AND batch_no >= price_batch_no
-        AND (next_batch_no IS NULL OR batch_no < next_batch_no)"""
-    )
-    return lookup(lines, prices, in_force, "left").select(
+    return lookup(lines, prices, key, "left").select(
         *lines.columns,
         "price_batch_no",
         "base_price",

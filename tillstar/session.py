@@ -11,7 +11,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_STATE = "org.apache.spark.sql.execution.streaming.state"
 
 # No result depends on these settings.
 DEFAULT_SETTINGS = {
@@ -26,7 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     # Streams forget nothing, so their state is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -38,6 +38,7 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.HDFSBackedStateStoreProvider",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

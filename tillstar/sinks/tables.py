@@ -9,6 +9,7 @@ A table has one writer at a time. No file is ever deleted; `Table.obsolete_folde
 retention job what it may drop.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -29,6 +30,8 @@ MAX_LIVE_UPSERTS = 16
 
 _MARKERS = "_committed"
 
+_log = logging.getLogger(__name__)
+
 
 def batch_load(batch_no: int) -> str:
     """The name of the load that a batch writes to each table."""
@@ -71,6 +74,7 @@ class Table:
         self.folder = folder
         self.schema = schema
         self.surrogate_key = surrogate_key
+        self._loads: list[Load] = []
 
     @cached_property
     def columns(self) -> list[str]:
@@ -78,7 +82,11 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All committed loads, oldest first."""
-        return sorted(map(Load.of_marker, (self.folder / _MARKERS).entries()))
+        markers = self.folder / _MARKERS
+        # Markers are only ever added, so the same number means the same markers.
+        if markers.entry_count() != len(self._loads):
+            self._loads = sorted(map(Load.of_marker, markers.entries()))
+        return self._loads
 
     def has(self, load: str) -> bool:
         """Whether a load of this name has been committed."""
@@ -152,6 +160,8 @@ class Table:
         for subfolder in subfolders:
             (target / subfolder).create()
         (self.folder / _MARKERS).mark(load.marker)
+        self._loads = [*loads, load]
+        _log.info("Committed load %s of %s", load.name, self.folder.path)
 
     def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
         rows.write.parquet(target.path)

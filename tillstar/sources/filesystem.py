@@ -23,10 +23,11 @@ class Folder:
 
     def entries(self) -> list[str]:
         """Names of the files and folders inside, sorted; none if the folder doesn't exist."""
-        filesystem, path = self._hadoop()
-        if not filesystem.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._listing())
+
+    def entry_count(self) -> int:
+        """How many entries there are, without fetching each name from the JVM."""
+        return len(self._listing())
 
     def create(self) -> "Folder":
         """Create the folder, with its parents, unless it exists."""
@@ -44,6 +45,10 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}") from error
             raise
 
+    def _listing(self):
+        filesystem, path = self._hadoop()
+        return filesystem.listStatus(path) if filesystem.exists(path) else []
+
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
