@@ -14,6 +14,17 @@ from tillstar.sources.landed import batch_lines
 from tillstar.sources.scratch import materialize
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
+
+def hot_rows(spark) -> DataFrame:
+    """Rows of which a third have the key 0."""
+    return spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS load")
 
 
 @pytest.fixture
@@ -26,19 +37,21 @@ def plan_of(capsys):
 
 
 def test_a_hot_key_is_split_even_if_the_table_was_just_grouped_by_it(spark, plan_of):
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS load")
     table = spark.range(90_000).groupBy(F.col("id").alias("key")).count()
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, NO_BROADCASTS | small_limits):
-        joined = lookup(rows, table, "key")
+    with settings(spark, NO_BROADCASTS | SMALL_LIMITS):
+        joined = lookup(hot_rows(spark), table, "key")
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_stored_id_is_split_although_a_grouping_follows(spark, plan_of):
+    ids = spark.range(90_000).toDF("key")
+    with settings(spark, NO_BROADCASTS | SMALL_LIMITS):
+        counts = restricted_to(hot_rows(spark), ids).groupBy("key").agg(F.max("load"))
+        assert counts.toArrow().num_rows == 60_001
+        assert "skew=true" in plan_of(counts)
+
+
 def test_the_first_row_of_a_hot_key_is_chosen_before_the_shuffle(spark, plan_of):
     rows = spark.range(9).selectExpr("id % 2 AS key", "id")
     plan = plan_of(first_per_key(rows, ["key"], ["id"]))

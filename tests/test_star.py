@@ -75,6 +75,13 @@ def test_stored_rows_never_change_and_a_replay_adds_only_rows_without_an_id(snap
     }
 
 
+def test_a_batch_that_comes_after_a_later_one_finds_the_members_it_stored(spark, folder):
+    star, raw = Star(folder), shop(spark, {1: [(1, 1, 2, TEN), (1, 2, 1, TEN)]})
+    for batch_no in (2, 1):
+        star.merge_batch(one_batch(raw, batch_no), batch_load(batch_no))
+    assert bag(resolved_fact(star.read()).select("product_id", "batch_no")) == bag([(1, 1), (2, 1)])
+
+
 def test_reports_over_a_stored_star(snapshots):
     star = snapshots[1]
     days, products = mart.daily_totals(star), mart.product_totals(star)

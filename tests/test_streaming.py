@@ -7,12 +7,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, raw_batches, specified, write_files
+from tests.support import bag, raw_batches, settings, specified, write_files
+from tillstar.session import DEFAULT_SETTINGS
 from tillstar.sources.csv_files import restore_files
 from tillstar.sources.landed import batch_lines, raw_table
 from tillstar.streaming.monitors import LowStockAlerts, RejectMonitor
 from tillstar.streaming.order_lines import FactStream, OrderLineDrops
-from tillstar.streaming.orders import CustomerStateStream, DailyRevenueStream
+from tillstar.streaming.orders import (
+    CustomerStateStream,
+    DailyRevenueStream,
+    stream_new_vs_returning,
+)
 from tillstar.streaming.payments import PaymentMatchStream
 from tillstar.streaming.replay import land_parquet, replay
 
@@ -55,13 +60,21 @@ def test_a_correction_withdraws_the_order_from_its_old_day(spark, folders):
     assert bag(replay(job, orders, [F.expr("batch_no = 2")])) == bag([(friday, 1, 0)])
 
 
-def test_payments_may_come_long_before_their_orders(spark, odd_dir, folders):
+def test_customer_states_survive_a_restart_in_the_clusters_state_store(spark, odd_dir, folders):
+    on_disk = {key: value for key, value in DEFAULT_SETTINGS.items() if "providerClass" in key}
+    with settings(spark, on_disk):
+        states = stream_new_vs_returning(spark, odd_dir)
+    assert bag(states) == specified(odd_dir, "stream_new_vs_returning")
+
+
+@pytest.mark.parametrize("first, second", [("payments", "orders"), ("orders", "payments")])
+def test_either_side_of_a_match_may_come_first_and_again(spark, odd_dir, folders, first, second):
     job = PaymentMatchStream(*folders)
-    for name in ("payments", "orders"):
+    for name in (first, second, first):
         land_parquet(raw_table(spark, odd_dir, name), job.landing / name)
         job.run_available()
-    forget_last_trigger(job)
-    job.run_available()
+        forget_last_trigger(job)
+        job.run_available()
     assert bag(job.result()) == specified(odd_dir, "stream_order_payment_match")
 
 

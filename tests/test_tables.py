@@ -46,6 +46,14 @@ def test_a_named_load_is_written_once_even_after_compaction(spark, folder):
     assert (earlier.count(), table.read().count(), len(table.folders())) == (1, 2, 1)
 
 
+def test_a_reader_sees_later_loads_of_a_writer_and_what_came_before_each(spark, folder):
+    reader, writer = AppendTable(folder, SCHEMA), AppendTable(folder, SCHEMA)
+    for number, load in enumerate(["first", "second", "third"]):
+        writer.append(frame(spark, SCHEMA, [(number, load)]), load)
+        assert (reader.read_before(load).count(), reader.read().count()) == (number, number + 1)
+        writer.compact()
+
+
 def test_fresh_keys_stay_above_all_earlier_ones_across_empty_loads(spark, folder):
     table = AppendTable(folder, "key bigint, load bigint", "key")
     for load, count in enumerate([50, 0, 50]):
@@ -74,6 +82,7 @@ def test_only_the_parts_that_are_written_or_named_are_replaced(spark, folder):
     table.replace_parts(frame(spark, SCHEMA, [(13, "b")]), parts=[2])
     assert bag(table.read()) == bag([(1, "a"), (13, "b")])
     assert bag(table.read_parts([1, 7])) == bag([(13, "b")])
+    assert [part.name for part in table.obsolete_folders()] == ["tens=1", "tens=2"]
 
 
 def test_working_space_lies_in_the_sessions_checkpoint_folder(spark):

@@ -1,5 +1,6 @@
 """From real CSV files to the dashboard. The files and their faults are made up for the tests."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -90,6 +91,33 @@ def test_a_rejected_record_is_quarantined_until_it_is_corrected(warehouse, landi
     assert bag(warehouse.star.fact.read().select("order_id")) == bag([(1,), (2,)])
 
 
+def test_a_warehouse_goes_on_after_compaction_and_retention(warehouse, landing, capsys):
+    warehouse.refresh(str(landing))
+    warehouse.run_batch(write_files(landing / "Batch2", SECOND))
+    star = {name: bag(rows) for name, rows in warehouse.star.read().items()}
+    main(["compact", warehouse.folder.path])
+    main(["obsolete", warehouse.folder.path])
+    obsolete = capsys.readouterr().out.splitlines()
+    assert any("/fact_order_item/" in path for path in obsolete)
+    for path in obsolete:
+        assert path.startswith(f"{warehouse.folder.path}/")
+        shutil.rmtree(path)
+
+    assert warehouse.refresh(str(landing)) == [2]
+    tables = {name: bag(rows) for name, rows in warehouse.read().items()}
+    assert {name: tables[name] for name in star} == star
+    assert tables["monthly_sales"] == bag([JANUARY, FEBRUARY])
+    assert tables["quarantine"].total() == 1 and len(warehouse.star.fact.folders()) == 1
+
+
+def test_a_half_published_edition_neither_shows_nor_makes_the_last_one_obsolete(warehouse, landing):
+    warehouse.refresh(str(landing))
+    monthly = warehouse.dashboard.tables["monthly_sales"]
+    monthly.replace(monthly.read().where("false"), "half published")
+    assert bag(warehouse.dashboard.read("monthly_sales")) == bag([JANUARY])
+    assert warehouse.obsolete_folders() == []
+
+
 def test_only_one_run_is_active_until_a_dead_one_is_taken_over(spark, warehouse, landing, tmp_path):
     with exclusive_run(warehouse.folder / "runs"):
         with pytest.raises(WarehouseBusyError):
@@ -114,3 +142,9 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
     with pytest.raises(SystemExit):
         main(["run", "email_violations", odd_dir, "--output-dir", str(tmp_path)])
+
+
+def test_the_command_line_takes_in_a_watched_folder(spark, tmp_path, capsys):
+    drops = write_files(tmp_path / "drops", {"batch_no=1/a.csv": SECOND["order_items.csv"]})
+    main(["watch", "order_lines", drops, str(tmp_path / "lines")])
+    assert "|3       |1         |1       |7.00      |1       |" in capsys.readouterr().out

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.jobs import JOBS, JOBS_BY_TOPIC
+from tillstar.jobs import JOBS, JOBS_BY_TOPIC, STREAMS
 from tillstar.plans.fact import FACT
 from tillstar.plans.star import MERGE_STEPS
 from tillstar.session import LOCAL_SETTINGS, build_session
+from tillstar.sources.filesystem import Folder
 from tillstar.warehouse.batches import Warehouse
 
 
@@ -18,7 +19,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "output_dir", None) and not _keeps_tables(options.job):
+    if options.command is _run and options.output_dir and not _keeps_tables(options.job):
         parser.error(f"{options.job} keeps no tables; --save writes its result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.WARNING if options.quiet else logging.INFO)
@@ -36,6 +37,26 @@ def _refresh(options: argparse.Namespace) -> None:
     print(f"Loaded batches: {', '.join(map(str, loaded))}" if loaded else "No new batches.")
 
 
+def _compact(options: argparse.Namespace) -> None:
+    Warehouse(_session(options), options.warehouse).compact()
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    for folder in Warehouse(_session(options), options.warehouse).obsolete_folders():
+        print(folder.path)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    folders = Folder(spark, options.landing_folder), Folder(spark, options.output_dir)
+    job = STREAMS[options.stream](*folders)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.run_available()
+        _deliver(job.result(), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = _session(options)
     Warehouse(spark, options.warehouse).create_views()
@@ -89,10 +110,13 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load-batch", _load_batch, "load one folder of CSV files into a warehouse")
     refresh = add("refresh", _refresh, "load all new batch folders and republish the dashboard")
     sql = add("sql", _sql, "query a warehouse's tables with Spark SQL")
+    compact = add("compact", _compact, "rewrite the star's many small loads as few large files")
+    obsolete = add("obsolete", _obsolete, "list the folders that a retention job may drop")
+    watch = add("watch", _watch, "run a stream on the files that land in a folder")
     run = add("run", _run, "run a ready-made job on a data folder")
     add("jobs", _list_jobs, "list the ready-made jobs")
 
-    for subparser in (load, refresh, sql):
+    for subparser in (load, refresh, sql, compact, obsolete):
         subparser.add_argument("warehouse", help="the warehouse's folder")
     for subparser in (load, refresh):
         subparser.add_argument(
@@ -101,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--take-over", action="store_true", help="start although a killed run never ended"
         )
-    for subparser in (sql, run):
+    for subparser in (sql, watch, run):
         subparser.add_argument("--rows", type=int, default=60, help="how many rows to print")
         subparser.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
 
@@ -109,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stop-after", choices=MERGE_STEPS, default=FACT, help="the last merge")
     refresh.add_argument("landing_folder", help="the folder that holds the batch folders")
     sql.add_argument("query", help="for instance 'SELECT * FROM top_products'")
+    watch.add_argument("stream", choices=STREAMS)
+    watch.add_argument("landing_folder", help="the watched folder")
+    watch.add_argument("output_dir", help="where the stream keeps its tables and checkpoint")
+    watch.add_argument("--every", help="keep running, with a trigger such as '1 minute'")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `jobs` lists")
     run.add_argument("data_dir", help="the folder with the landed Parquet tables")
     run.add_argument("--output-dir", help="where the job keeps its tables between runs")

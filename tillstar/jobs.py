@@ -130,3 +130,13 @@ JOBS_BY_TOPIC = {
 }
 
 JOBS = {job.__name__: job for topic in JOBS_BY_TOPIC.values() for job in topic}
+
+# The streams that need nothing but a folder to watch and one to write to.
+STREAMS = {
+    "order_lines": order_lines.OrderLineDrops,
+    "daily_revenue": orders.DailyRevenueStream,
+    "customer_states": orders.CustomerStateStream,
+    "payment_matches": payments.PaymentMatchStream,
+    "rejects": monitors.RejectMonitor,
+    "low_stock": monitors.LowStockAlerts,
+}

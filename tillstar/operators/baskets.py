@@ -8,7 +8,7 @@ are found first and then looked up in the bulk orders.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, unpartitioned
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.rows import drop_nulls
 from tillstar.sources.scratch import materialize
@@ -26,14 +26,13 @@ class Baskets:
         lines = drop_nulls(lines, "order_id", "product_id").select("order_id", "product_id")
         sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
         self._bulk_orders = materialize(sizes.where(F.col("size") > bulk_lines))
-        self._ordinary = materialize(
-            lines.join(self._bulk_orders, "order_id", "left_anti")
-            .groupBy("order_id")
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        in_ordinary, in_bulk = (
+            unpartitioned(lines.join(self._bulk_orders, "order_id", how))
+            for how in ("left_anti", "inner")
         )
-        self._bulk = None
-        if not self._bulk_orders.isEmpty():
-            self._bulk = materialize(lines.join(self._bulk_orders, "order_id").distinct())
+        products = F.sort_array(F.collect_set("product_id")).alias("products")
+        self._ordinary = materialize(in_ordinary.groupBy("order_id").agg(products))
+        self._bulk = None if self._bulk_orders.isEmpty() else materialize(in_bulk.distinct())
 
     def order_ids(self) -> DataFrame:
         """One row per basket."""

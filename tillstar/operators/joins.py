@@ -24,7 +24,11 @@ def lookup(
 
 
 def unpartitioned(rows: DataFrame) -> DataFrame:
-    """The same rows in the same tasks, but later steps no longer count on how they are divided."""
+    """The same rows in the same tasks, but later steps no longer count on how they are divided.
+
+    Put it between a join and a grouping by the same key. By default, Spark would rather leave a hot
+    key whole than give up the partitions that the two could share.
+    """
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 

@@ -26,7 +26,6 @@ def restricted_to(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """
     (name,) = ids.columns
     recent = stored.where(F.col(name) >= ids.agg(F.min(name)).scalar())
-    # A hot id couldn't be split if the next step relied on this join's partitions.
     return unpartitioned(lookup(recent, ids.distinct(), name, "left_semi"))
 
 

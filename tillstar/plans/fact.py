@@ -24,15 +24,27 @@ FACT_SCHEMA = """order_item_key bigint, order_id bigint, product_key bigint, cus
     unit_price decimal(12,2), extended_price decimal(12,2), batch_no bigint"""
 
 
-def fact_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> DataFrame:
-    """The lines that have an order in their own batch and whose four dimensions have arrived.
+def fact_candidates(
+    orders: DataFrame, lines: DataFrame, star: StarTables, *, by_arrival: bool = True
+) -> DataFrame:
+    """The lines that have an order in their own batch and a member in each of the four dimensions.
 
+    With `by_arrival`, a line doesn't see members that a later batch than its own has brought.
     Three of the keys are looked up on the orders, before the far more numerous lines join them.
     """
-    for dimension in (ORDER_STATUS, SHIPPER, CUSTOMER):
-        orders = _with_key(orders, dimension, star)
+
+    def with_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        keys = star[dimension.name].selectExpr(
+            dimension.natural_id, dimension.key, "batch_no AS arrived_in"
+        )
+        found = lookup(rows, keys, dimension.natural_id)
+        visible = found.where("arrived_in <= batch_no") if by_arrival else found
+        return visible.drop(dimension.natural_id, "arrived_in")
+
     headers = orders.withColumn("order_date_key", date_key("order_date"))
-    return _with_key(lookup(lines, headers, ["batch_no", "order_id"]), PRODUCT, star)
+    for dimension in (ORDER_STATUS, SHIPPER, CUSTOMER):
+        headers = with_key(headers, dimension)
+    return with_key(lookup(lines, headers, ["batch_no", "order_id"]), PRODUCT)
 
 
 def first_candidates(orders: DataFrame, lines: DataFrame, star: StarTables) -> DataFrame:
@@ -60,11 +72,3 @@ def resolved_fact(star: StarTables) -> DataFrame:
     for dimension in DIMENSIONS:
         fact = with_attributes(fact, dimension, star, dimension.natural_id)
     return fact.select(columns)
-
-
-def _with_key(rows: DataFrame, dimension: Dimension, star: StarTables) -> DataFrame:
-    keys = star[dimension.name].selectExpr(
-        dimension.natural_id, dimension.key, "batch_no AS arrived_in"
-    )
-    arrived = lookup(rows, keys, dimension.natural_id).where("arrived_in <= batch_no")
-    return arrived.drop(dimension.natural_id, "arrived_in")

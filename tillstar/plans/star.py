@@ -69,7 +69,7 @@ class Star:
         self.merge_dimensions(raw, load, [dim for dim in DIMENSIONS if dim.name in steps])
         if FACT in steps and not self.fact.has(load):
             star = self.read()
-            candidates = fact_candidates(raw["orders"], raw["order_items"], star)
+            candidates = fact_candidates(raw["orders"], raw["order_items"], star, by_arrival=False)
             self._append_new(candidates, raw["orders"], star[FACT], load)
 
     def backfill(self, raw: RawTables, load: str) -> None:

@@ -241,12 +241,7 @@ class DividedTable(Table):
 
     def folders(self, parts: Iterable | None = None) -> list[Folder]:
         """The current folder of every part, or of those among `parts` that exist."""
-        newest = {
-            name: written / name
-            for written in super().folders()
-            for name in written.entries()
-            if name.startswith(self._part_name(""))
-        }
+        newest = {part.name: part for part in self._written_parts()}
         wanted = sorted(newest) if parts is None else map(self._part_name, parts)
         return [newest[name] for name in wanted if name in newest]
 
@@ -254,6 +249,19 @@ class DividedTable(Table):
         """The current rows of some parts."""
         return self.read_folders(self.folders(parts))
 
+    def obsolete_folders(self) -> list[Folder]:
+        current = {part.path for part in self.folders()}
+        replaced = [part for part in self._written_parts() if part.path not in current]
+        return super().obsolete_folders() + replaced
+
+    def _written_parts(self) -> list[Folder]:
+        return [
+            written / name
+            for written in super().folders()
+            for name in written.entries()
+            if name.startswith(self._part_name(""))
+        ]
+
     def _part_name(self, value) -> str:
         return f"{next(iter(self.divide_by))}={value}"
 
