@@ -91,6 +91,19 @@ def test_a_rejected_record_is_quarantined_until_it_is_corrected(warehouse, landi
     assert bag(warehouse.star.fact.read().select("order_id")) == bag([(1,), (2,)])
 
 
+def test_records_span_lines_only_in_the_tables_that_are_named(warehouse, landing):
+    products = 'header\n1, "Tea,\n""green"" " ,"",\\N\n2,"two\nlines",,,N/A\n\n3,,,,,,surplus\n'
+    files = {"products.csv": products, "shippers.csv": 'header\n1,"two\nlines"\n'}
+    batch = write_files(landing / "Batch1", files)
+    switches = ["--multiline=products", "--multiline=reviews"]
+    main(["load-batch", warehouse.folder.path, batch, *switches])
+    loaded = warehouse.raw.read("products").select("product_id", "name", "description", "sku")
+    assert bag(loaded) == bag([(1, 'Tea,\n"green" ', "", None), (3, None, None, None)])
+    rejects = warehouse.raw.quarantine.read().select("table_name", "failed_columns")
+    failures = [("products", "base_price"), ("shippers", None), ("shippers", "shipper_id")]
+    assert bag(rejects) == bag([*failures, ("orders", "order_date")])
+
+
 def test_a_warehouse_goes_on_after_compaction_and_retention(warehouse, landing, capsys):
     warehouse.refresh(str(landing))
     warehouse.run_batch(write_files(landing / "Batch2", SECOND))

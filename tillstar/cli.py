@@ -12,6 +12,7 @@ from tillstar.plans.fact import FACT
 from tillstar.plans.star import MERGE_STEPS
 from tillstar.session import LOCAL_SETTINGS, build_session
 from tillstar.sources.filesystem import Folder
+from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.warehouse.batches import Warehouse
 
 
@@ -27,13 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load_batch(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(_session(options), options.warehouse, options.take_over)
-    warehouse.run_batch(options.batch_folder, options.stop_after, options.again)
+    _target(options).run_batch(options.batch_folder, options.stop_after, options.again)
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(_session(options), options.warehouse, options.take_over)
-    loaded = warehouse.refresh(options.landing_folder, options.again)
+    loaded = _target(options).refresh(options.landing_folder, options.again)
     print(f"Loaded batches: {', '.join(map(str, loaded))}" if loaded else "No new batches.")
 
 
@@ -79,6 +78,10 @@ def _keeps_tables(job: str) -> bool:
     return "output_dir" in inspect.signature(JOBS[job]).parameters
 
 
+def _target(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(options), options.warehouse, options.take_over, options.multiline)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     settings = dict(setting.split("=", 1) for setting in options.conf)
     if options.local:
@@ -125,6 +128,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--take-over", action="store_true", help="start although a killed run never ended"
         )
+        subparser.add_argument(
+            "--multiline",
+            action="append",
+            default=[],
+            choices=BATCH_LAYOUTS,
+            metavar="TABLE",
+            help="a table whose quoted fields may hold line breaks",
+        )
     for subparser in (sql, watch, run):
         subparser.add_argument("--rows", type=int, default=60, help="how many rows to print")
         subparser.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")

@@ -19,7 +19,16 @@ from tillstar.quality import (
     staleness,
     values,
 )
-from tillstar.reports import affinity, customers, estimates, mart, operations, products, revenue
+from tillstar.reports import (
+    affinity,
+    customers,
+    estimates,
+    mart,
+    operations,
+    products,
+    revenue,
+    trends,
+)
 from tillstar.streaming import monitors, order_lines, orders, payments
 from tillstar.warehouse import batches, daily_sales
 
@@ -93,6 +102,8 @@ JOBS_BY_TOPIC = {
         revenue.revenue_running_totals,
         revenue.weekend_sales_by_category,
         revenue.revenue_by_region,
+        trends.category_revenue_bridge,
+        trends.unusual_order_days,
         products.top_products_per_category,
         products.product_abc_classes,
         products.stock_reorder_report,

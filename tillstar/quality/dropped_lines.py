@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_amount, total_or_zero
 from tillstar.operators.joins import lookup
+from tillstar.operators.merge import not_stored
 from tillstar.plans.dimensions import with_lowest_category
 from tillstar.plans.history import FACT_SOURCES, arrivals
 from tillstar.sinks.tables import Table
@@ -32,15 +33,18 @@ def line_outcomes(raw: RawTables) -> DataFrame:
             "order_outcome", F.when(F.col("has_arrived"), F.col("order_outcome")).otherwise(outcome)
         )
     products = with_lowest_category(raw["products"], raw)
-    lines = _with_arrival(raw["order_items"], products, "product_id")
-    outcome = (
-        F.when(F.isnull("order_outcome"), "no_order")
-        .when(F.col("has_arrived"), F.col("order_outcome"))
-        .otherwise("no_product")
+    lines, order = raw["order_items"], ["batch_no", "order_id"]
+    paired = _with_arrival(lookup(lines, orders, order), products, "product_id").selectExpr(
+        *lines.columns,
+        "customer_id",
+        "shipper_id",
+        "order_status_id",
+        "if(has_arrived, order_outcome, 'no_product') AS outcome",
     )
-    kept = [*raw["order_items"].columns, "customer_id", "shipper_id", "order_status_id"]
-    pairs = lookup(lines, orders.drop("has_arrived"), ["batch_no", "order_id"], "left")
-    return _mark_already_loaded(materialize(pairs.select(*kept, outcome.alias("outcome"))))
+    # An outer join would find these as well, but couldn't split the rows of a much-repeated order.
+    unpaired = not_stored(lines, raw["orders"].select(order).distinct(), order)
+    unpaired = unpaired.withColumn("outcome", F.lit("no_order"))
+    return _mark_already_loaded(materialize(paired.unionByName(unpaired, allowMissingColumns=True)))
 
 
 def _with_arrival(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -18,6 +18,9 @@ from tillstar.sources.scratch import materialize
 
 SALES_SOURCES = ("orders", "order_items")
 
+# The last day that reports on the state of the shop look at, unless they are given another.
+REPORT_DATE = date(2025, 12, 31)
+
 
 def placed_orders(orders: DataFrame) -> DataFrame:
     """One row per order, as it was first sent."""

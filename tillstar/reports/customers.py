@@ -10,11 +10,16 @@ from tillstar.functions.money import TOTAL, or_zero, ratio, total, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_running_sums
-from tillstar.reports.basis import SALES_SOURCES, customer_orders, placed_orders, sold_lines
+from tillstar.reports.basis import (
+    REPORT_DATE,
+    SALES_SOURCES,
+    customer_orders,
+    placed_orders,
+    sold_lines,
+)
 from tillstar.sources.landed import RawTables, raw_table, raw_tables
 from tillstar.sources.scratch import materialize
 
-REPORT_DATE = date(2025, 12, 31)
 SCORE_LEVELS = 5
 
 

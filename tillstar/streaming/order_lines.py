@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import date_of_key
-from tillstar.loading.quarantine import reject_schema
+from tillstar.loading.quarantine import parse_for_load, reject_schema
 from tillstar.operators.merge import restricted_to, sent_again, without_resends
-from tillstar.operators.records import parse_records
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import resolved_fact
 from tillstar.plans.star import Star
@@ -41,8 +40,7 @@ class OrderLineDrops(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         records = stream_records(self.landing.create(), **self.source_options)
-        parsed = parse_records(records, BATCH_LAYOUTS["order_items"])
-        return for_each_trigger(parsed.selectExpr("*", "'order_items' AS table_name"), self.merge)
+        return for_each_trigger(parse_for_load(records, BATCH_LAYOUTS["order_items"]), self.merge)
 
     def merge(self, records: DataFrame, load: str) -> None:
         """Store the loadable records, unless an earlier batch has their order and product."""
