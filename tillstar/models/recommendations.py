@@ -16,6 +16,7 @@ from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
 from tillstar.reports.affinity import companions
 from tillstar.reports.basis import SALES_SOURCES, placed_orders
+from tillstar.session import run_concurrently
 from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
@@ -24,6 +25,8 @@ NEIGHBOURS = 5
 # Products that share fewer orders than this say nothing about each other.
 MIN_PAIR_ORDERS = 5
 
+_PURCHASE = ["customer_id", "product_id"]
+
 
 def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     """For each buying customer up to `count` products that they haven't bought, best first.
@@ -32,21 +35,17 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     that is offered only as a best seller.
     """
     lines = drop_nulls(raw["order_items"], "product_id")
-    buyers = drop_nulls(placed_orders(raw["orders"]), "customer_id")
-    purchase = ["customer_id", "product_id"]
-    bought = materialize(lookup(lines, buyers, "order_id").select(purchase).distinct())
-    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")))
-    share = ratio(F.count("*"), customers.agg(F.count("*")).scalar())
-    shares = materialize(bought.groupBy("product_id").agg(share.alias("share")))
+    (bought, customers, ranking), baskets = run_concurrently(
+        lines.sparkSession, [lambda: _purchases(raw["orders"], lines), lambda: Baskets(lines)]
+    )
     history = lookup(bought, customers, "customer_id")
-
     offers = (
-        _related(history, _neighbours(lines, shares))
-        .unionByName(_best_sellers(history, customers, shares, count), allowMissingColumns=True)
+        _related(history, _neighbours(baskets, ranking))
+        .unionByName(_best_sellers(history, customers, ranking, count), allowMissingColumns=True)
         .unionByName(bought.withColumn("is_bought", F.lit(True)), allowMissingColumns=True)
     )
     score = or_zero(F.max("share")) + or_zero(F.sum("evidence"))
-    scored = offers.groupBy(purchase).agg(
+    scored = offers.groupBy(_PURCHASE).agg(
         F.round(score, 9).alias("score"),
         F.max_by("because_of_product_id", "evidence").alias("because_of_product_id"),
         F.max("is_bought").alias("is_bought"),
@@ -57,16 +56,26 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     )
 
 
-def _neighbours(lines: DataFrame, shares: DataFrame) -> DataFrame:
+def _purchases(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Who bought what, each customer's `purchases`, and each product's `share` and `place`."""
+    buyers = drop_nulls(placed_orders(orders), "customer_id")
+    bought = materialize(lookup(lines, buyers, "order_id").select(_PURCHASE).distinct())
+    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")))
+    share = ratio(F.count("*"), customers.agg(F.count("*")).scalar())
+    shares = bought.groupBy("product_id").agg(share.alias("share"))
+    return bought, customers, with_row_numbers(shares, [F.desc("share"), "product_id"], "place")
+
+
+def _neighbours(baskets: Baskets, ranking: DataFrame) -> DataFrame:
     """Each product's companions, with how much likelier than usual it makes them: `excess`."""
     confidence = F.col("confidence")
     usual = confidence / F.col("lift")
-    pairs = companions(Baskets(lines), NEIGHBOURS, MIN_PAIR_ORDERS).select(
+    pairs = companions(baskets, NEIGHBOURS, MIN_PAIR_ORDERS).select(
         F.col("product_id").alias("because_of_product_id"),
         F.col("companion_id").alias("product_id"),
         (_cautious_rate(F.col("pair_orders"), confidence) - usual).alias("excess"),
     )
-    return lookup(pairs.where("excess > 0"), shares, "product_id", "left")
+    return lookup(pairs.where("excess > 0"), ranking, "product_id", "left")
 
 
 def _cautious_rate(hits: Column, rate: Column) -> Column:
@@ -82,14 +91,13 @@ def _related(history: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 
 def _best_sellers(
-    history: DataFrame, customers: DataFrame, shares: DataFrame, count: int
+    history: DataFrame, customers: DataFrame, ranking: DataFrame, count: int
 ) -> DataFrame:
     """Offers that include each customer's `count` best sellers among the products not yet bought.
 
     In the ranking of all products, these lie at most `count` places after the top or after one of
     the customer's purchases, and each purchase pushes the last of them down by at most one place.
     """
-    ranking = with_row_numbers(shares, [F.desc("share"), "product_id"], "place")
     first = F.greatest("place", F.lit(count)) + 1
     last = F.least("place", "purchases") + count
     after_purchases = (

@@ -67,7 +67,8 @@ def summed_star(raw: RawTables, fact_columns: Sequence[str]) -> StarTables:
             *[sums[column].alias(column) for column in fact_columns if column in sums],
         )
     )
-    fact = first_batch_rows(summed, list(resent_line)).select(*fact_columns, "line_count")
+    firsts = first_batch_rows(drop_nulls(summed, *resent_line), list(resent_line))
+    fact = summed.where("resent_order_id IS NULL").union(firsts).select(*fact_columns, "line_count")
     return star | {FACT: fact, "dim_date": build_calendar(fact.sparkSession)}
 
 

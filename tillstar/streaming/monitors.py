@@ -15,7 +15,7 @@ from tillstar.sources.landed import BATCH_LINES_SCHEMA, batch_lines, batch_numbe
 from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.sources.scratch import cached
 from tillstar.streaming.job import StreamJob, for_each_trigger, publish_changes
-from tillstar.streaming.replay import batch_by_batch, in_two_halves, replay, replay_folders
+from tillstar.streaming.replay import in_two_halves, replay, replay_folders
 
 # A file raises an alert if more than one of this many records is rejected.
 ALERT_ONE_IN = 100
@@ -104,7 +104,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop each batch's inventory files into a watched folder and return all alerts raised."""
+    """Drop the inventory files into a watched folder, with a restart midway; return all alerts."""
     lines = batch_lines(spark, data_dir).where("table_name = 'inventory'")
     job = LowStockAlerts(*replay_folders(spark))
-    return replay(job, lines, batch_by_batch(batch_numbers(lines)), land=restore_files)
+    return replay(job, lines, in_two_halves(batch_numbers(lines)), land=restore_files)

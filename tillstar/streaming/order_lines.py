@@ -27,7 +27,7 @@ from tillstar.sources.landed import (
 from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.sources.scratch import cached
 from tillstar.streaming.job import StreamJob, for_each_trigger
-from tillstar.streaming.replay import batch_by_batch, replay, replay_folders
+from tillstar.streaming.replay import batch_by_batch, in_two_halves, replay, replay_folders
 
 
 class OrderLineDrops(StreamJob):
@@ -112,7 +112,7 @@ def stream_order_item_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all order lines into a star and return its fact with resolved ids."""
+    """Stream all order lines into a star, with a restart midway; return its fact with ids."""
     lines = raw_table(spark, data_dir, "order_items")
     job = FactStream(*replay_folders(spark), data_dir)
-    return replay(job, lines, batch_by_batch(batch_numbers(lines)))
+    return replay(job, lines, in_two_halves(batch_numbers(lines)))
