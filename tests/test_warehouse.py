@@ -91,6 +91,19 @@ def test_a_rejected_record_is_quarantined_until_it_is_corrected(warehouse, landi
     assert bag(warehouse.star.fact.read().select("order_id")) == bag([(1,), (2,)])
 
 
+def test_a_batch_that_has_not_been_delivered_is_not_put_on_record(warehouse, landing):
+    with pytest.raises(SystemExit, match="no folder"):
+        main(["sql", warehouse.folder.path, "SELECT * FROM top_products"])
+    with pytest.raises(SystemExit, match="no folder"):
+        main(["refresh", warehouse.folder.path, str(landing / "mistyped")])
+    with pytest.raises(SystemExit, match="Nothing has been delivered"):
+        main(["load-batch", warehouse.folder.path, str(landing / "Batch0")])
+    (landing / "Batch0").mkdir()
+    with pytest.raises(FileNotFoundError):
+        warehouse.refresh(str(landing))
+    assert not warehouse.raw.log.loads() and not warehouse.star.fact.loads()
+
+
 def test_records_span_lines_only_in_the_tables_that_are_named(warehouse, landing):
     products = 'header\n1, "Tea,\n""green"" " ,"",\\N\n2,"two\nlines",,,N/A\n\n3,,,,,,surplus\n'
     files = {"products.csv": products, "shippers.csv": 'header\n1,"two\nlines"\n'}
@@ -132,6 +145,7 @@ def test_a_half_published_edition_neither_shows_nor_makes_the_last_one_obsolete(
 
 
 def test_only_one_run_is_active_until_a_dead_one_is_taken_over(spark, warehouse, landing, tmp_path):
+    (tmp_path / "none").mkdir()
     with exclusive_run(warehouse.folder / "runs"):
         with pytest.raises(WarehouseBusyError):
             warehouse.run_batch(str(landing / "Batch1"))

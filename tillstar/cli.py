@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillstar.session import LOCAL_SETTINGS, build_session
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.warehouse.batches import Warehouse
+from tillstar.warehouse.run_lock import WarehouseBusyError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,7 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} keeps no tables; --save writes its result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.WARNING if options.quiet else logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except FileNotFoundError as error:
+        sys.exit(f"tillstar: {error}")
+    except WarehouseBusyError as error:
+        sys.exit(f"tillstar: {error}. If it was killed, load or refresh with --take-over.")
 
 
 def _load_batch(options: argparse.Namespace) -> None:
@@ -37,11 +44,11 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    Warehouse(_session(options), options.warehouse).compact()
+    _existing(options).compact()
 
 
 def _obsolete(options: argparse.Namespace) -> None:
-    for folder in Warehouse(_session(options), options.warehouse).obsolete_folders():
+    for folder in _existing(options).obsolete_folders():
         print(folder.path)
 
 
@@ -57,9 +64,9 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    spark = _session(options)
-    Warehouse(spark, options.warehouse).create_views()
-    _deliver(spark.sql(options.query), options)
+    warehouse = _existing(options)
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(options.query), options)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -82,6 +89,11 @@ def _target(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, options.take_over, options.multiline)
 
 
+def _existing(options: argparse.Namespace) -> Warehouse:
+    folder = Folder(_session(options), options.warehouse).existing()
+    return Warehouse(folder.spark, folder.path)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     settings = dict(setting.split("=", 1) for setting in options.conf)
     if options.local:

@@ -29,6 +29,13 @@ class Folder:
         """How many entries there are, without fetching each name from the JVM."""
         return len(self._listing())
 
+    def existing(self) -> "Folder":
+        """The folder itself; raise FileNotFoundError if it doesn't exist."""
+        filesystem, path = self._hadoop()
+        if not filesystem.exists(path):
+            raise FileNotFoundError(f"There is no folder {self.path}")
+        return self
+
     def create(self) -> "Folder":
         """Create the folder, with its parents, unless it exists."""
         filesystem, path = self._hadoop()
