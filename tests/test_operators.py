@@ -101,3 +101,14 @@ def test_frequent_sets_of_any_size_are_exact(orders, lines, bulk_lines):
     found = frequent_sets(lines, bulk_lines=bulk_lines).select("product_ids", "basket_count")
     assert max(ids.count(",") for ids, _ in expected) >= 2
     assert bag(found) == bag(expected)
+
+
+def test_every_part_of_a_much_ordered_bundle_is_frequent(spark):
+    bundles = spark.range(20_000).selectExpr("id", "explode(sequence(1L, 8L))")
+    one_more = frame(spark, LINES, [(-1, 1), (-1, 2), (-1, 3)])
+    found = frequent_sets(one_more.union(bundles)).select("product_ids", "basket_count")
+    assert bag(found) == bag(
+        (",".join(map(str, part)), 20_000 + (max(part) <= 3))
+        for size in range(2, 9)
+        for part in combinations(range(1, 9), size)
+    )

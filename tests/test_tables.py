@@ -1,9 +1,11 @@
 """Writes are all or nothing, and named ones happen once."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 from tillstar.sinks import tables
 from tillstar.sinks.tables import AppendTable, DividedTable, KeyedTable, Table
 from tillstar.sources.scratch import materialize, scratch_folder
@@ -46,6 +48,18 @@ def test_a_named_load_is_written_once_even_after_compaction(spark, folder):
     assert (earlier.count(), table.read().count(), len(table.folders())) == (1, 2, 1)
 
 
+def test_compaction_puts_ids_into_ranges_and_splits_a_hot_one(spark, folder):
+    table = AppendTable(folder, "key bigint, id bigint", "key")
+    table.append(spark.range(0, 9000, 1, 4).selectExpr("id AS key", "if(id % 3 = 0, 0, id) AS id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.compact()
+    by_file = table.read().groupBy("_metadata.file_name")
+    files = sorted(row[1:] for row in by_file.agg(F.min("id"), F.max("id"), F.count("*")).collect())
+    assert all(highest <= lowest for (_, highest, _), (lowest, _, _) in pairwise(files))
+    sizes = [size for _, _, size in files]
+    assert sum(sizes) == 9000 and max(sizes) < 2000
+
+
 def test_a_reader_sees_later_loads_of_a_writer_and_what_came_before_each(spark, folder):
     reader, writer = AppendTable(folder, SCHEMA), AppendTable(folder, SCHEMA)
     for number, load in enumerate(["first", "second", "third"]):

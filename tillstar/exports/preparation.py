@@ -9,7 +9,7 @@ from tillstar.operators.sampling import sample_exactly
 from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import raw_table
-from tillstar.sources.scratch import output_folder
+from tillstar.sources.scratch import materialize, output_folder
 
 SAMPLE_SIZE = 20_000
 SAMPLE_SEED = 42
@@ -34,7 +34,7 @@ def with_list_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     key = ["product_id", "batch_no"]
     price_batch_no = F.when(F.isnotnull("base_price"), F.col("batch_no"))
     so_far = Window.partitionBy("product_id").orderBy("batch_no")
-    prices = (
+    prices = materialize(
         products.select(*key, "base_price")
         .unionByName(lines.select(key), allowMissingColumns=True)
         .groupBy(key)

@@ -51,7 +51,7 @@ class Baskets:
         With `best`, a pair may be missing unless it is among the `best` most frequent of one of its
         products, ties going to the lower partner. All counts are exact.
         """
-        counts = self._ordinary_pairs().groupBy(PAIR).agg(F.count("*").alias("pair_orders"))
+        counts = _pairs_of(self._ordinary).groupBy(PAIR).agg(F.count("*").alias("pair_orders"))
         if self._bulk is not None:
             counts = materialize(counts)
             candidates = counts.select(PAIR).union(self._bulk_candidates(min_orders, best))
@@ -61,15 +61,20 @@ class Baskets:
         return counts.where(F.col("pair_orders") >= min_orders)
 
     def occurrences(self, pairs: DataFrame) -> DataFrame:
-        """One row (`order_id`, `low_id`, `high_id`) for each order that holds one of the pairs."""
-        pairs = pairs.select(PAIR)
-        found = lookup(self._ordinary_pairs(), pairs, PAIR, "left_semi")
-        return found if self._bulk is None else found.unionByName(self._bulk_occurrences(pairs))
+        """One row (`order_id`, `low_id`, `high_id`) for each order that holds one of the pairs.
 
-    def _ordinary_pairs(self) -> DataFrame:
-        return self._ordinary.selectExpr("*", "posexplode(products) AS (at, low_id)").selectExpr(
-            "order_id", "low_id", "explode(slice(products, at + 2, size(products))) AS high_id"
+        One order stands for all ordinary ones with the same products, and `copies` is their number.
+        """
+        pairs = pairs.select(PAIR)
+        distinct = (
+            self._ordinary.where("size(products) > 1")
+            .groupBy("products")
+            .agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
         )
+        found = lookup(_pairs_of(distinct), pairs, PAIR, "left_semi")
+        if self._bulk is None:
+            return found
+        return found.unionByName(self._bulk_occurrences(pairs).withColumn("copies", F.lit(1)))
 
     def _bulk_candidates(self, min_orders: int, best: int | None) -> DataFrame:
         """The pairs that may qualify through bulk orders alone.
@@ -112,3 +117,10 @@ class Baskets:
         visits = lookup(probes, orders_of, "rarer_id")
         found = lookup(visits, self._bulk, ["order_id", "product_id"], "left_semi")
         return found.select("order_id", *PAIR)
+
+
+def _pairs_of(baskets: DataFrame) -> DataFrame:
+    """The pairs among each ordinary basket's sorted `products`, with its other columns."""
+    later = "explode(slice(products, at + 2, size(products))) AS high_id"
+    positioned = baskets.selectExpr("*", "posexplode(products) AS (at, low_id)")
+    return positioned.selectExpr("*", later).drop("products", "at")

@@ -52,14 +52,15 @@ def frequent_sets(
 
     found = [pairs.select(F.array(*PAIR).alias("products"), F.col("pair_orders").alias("count"))]
     held = steps.select("order_id", F.array(*PAIR).alias("products"))
+    orders = F.sum("copies").alias("count")
     while not held.isEmpty():
-        ends = held.withColumn("low_id", F.element_at("products", -1))
+        ends = held.select("order_id", "products", F.element_at("products", -1).alias("low_id"))
         grown = lookup(ends, steps, ["order_id", "low_id"]).select(
-            "order_id", F.array_append("products", F.col("high_id")).alias("products")
+            "order_id", "copies", F.array_append("products", F.col("high_id")).alias("products")
         )
-        frequent = grown.groupBy("products").count().where(F.col("count") >= needed)
+        frequent = grown.groupBy("products").agg(orders).where(F.col("count") >= needed)
         held = materialize(lookup(grown, frequent, "products", "left_semi"))
-        found.append(held.groupBy("products").count())
+        found.append(held.groupBy("products").agg(orders))
 
     return union_all(found).select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),

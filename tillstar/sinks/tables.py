@@ -109,8 +109,13 @@ class Table:
         self._commit(rows, "replace", load)
 
     def compact(self) -> None:
-        """Rewrite many small loads as one."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite many small loads as one, in ranges of its id, so that merges can skip files.
+
+        The id is the first column apart from the surrogate key. A hash spreads out a hot one.
+        """
+        id_column = next(column for column in self.columns if column != self.surrogate_key)
+        in_ranges = self.read().repartitionByRange(id_column, F.xxhash64(*self.columns))
+        self.replace(in_ranges.sortWithinPartitions(id_column))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned frame."""
