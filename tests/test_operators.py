@@ -69,16 +69,30 @@ def lines(spark, orders):
     return frame(spark, LINES, [*rows, *rows[:40], *[rows[0]] * 50, (None, 1), (1, None)])
 
 
-@pytest.mark.parametrize("bulk_lines", [0, 8, 1000])
-def test_companions_are_exact_wherever_the_bulk_threshold_lies(orders, lines, bulk_lines):
+def counted_companions(orders: dict[int, set[int]]) -> Counter:
+    """Each product's five best companions, with rank and count, from all its orders."""
     expected = []
     for product in set().union(*orders.values()):
         holding = [held for held in orders.values() if product in held]
         partners = Counter(partner for held in holding for partner in held - {product})
         ranked = sorted((-count, partner) for partner, count in partners.items() if count >= 2)
         expected += [(product, at + 1, p, -count) for at, (count, p) in enumerate(ranked[:5])]
+    return bag(expected)
+
+
+@pytest.mark.parametrize("bulk_lines", [0, 8, 1000])
+def test_companions_are_exact_wherever_the_bulk_threshold_lies(orders, lines, bulk_lines):
     found = companions(Baskets(lines, bulk_lines))
-    assert bag(found.drop("confidence", "lift")) == bag(expected)
+    assert bag(found.drop("confidence", "lift")) == counted_companions(orders)
+
+
+def test_staples_in_every_bulk_order_spare_most_pairs_and_change_no_result(spark):
+    rng, staples = random.Random(5), set(range(0, 300, 3))
+    orders = {order: staples | set(rng.sample(range(300), 40 + 9 * order)) for order in range(12)}
+    rows = [(order, product) for order, products in orders.items() for product in products]
+    baskets = Baskets(frame(spark, LINES, rows), bulk_lines=50)
+    assert bag(companions(baskets).drop("confidence", "lift")) == counted_companions(orders)
+    assert baskets.pair_counts(2, best=5).count() <= 300 * 16
 
 
 def test_companions_that_meet_only_in_bulk_orders_are_the_lowest_ids(spark):

@@ -5,12 +5,13 @@ could hold the whole catalogue, so its pairs are never listed. Instead the pairs
 are found first and then looked up in the bulk orders.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup, unpartitioned
+from tillstar.operators.joins import lookup, salted_join, unpartitioned
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.rows import drop_nulls
+from tillstar.operators.running import with_row_numbers
 from tillstar.sources.scratch import materialize
 
 # Orders with more lines than this are bulk orders. Results don't depend on it.
@@ -32,7 +33,8 @@ class Baskets:
         )
         products = F.sort_array(F.collect_set("product_id")).alias("products")
         self._ordinary = materialize(in_ordinary.groupBy("order_id").agg(products))
-        self._bulk = None if self._bulk_orders.isEmpty() else materialize(in_bulk.distinct())
+        self._bulk_count = self._bulk_orders.count()
+        self._bulk = materialize(in_bulk.distinct()) if self._bulk_count else None
 
     def order_ids(self) -> DataFrame:
         """One row per basket."""
@@ -54,8 +56,10 @@ class Baskets:
         counts = _pairs_of(self._ordinary).groupBy(PAIR).agg(F.count("*").alias("pair_orders"))
         if self._bulk is not None:
             counts = materialize(counts)
-            candidates = counts.select(PAIR).union(self._bulk_candidates(min_orders, best))
-            in_bulk = self._bulk_occurrences(candidates.distinct()).select(*PAIR, F.lit(1))
+            candidates = counts.select(PAIR)
+            if self._bulk_count >= min_orders:
+                candidates = candidates.union(self._bulk_candidates(min_orders, best)).distinct()
+            in_bulk = self._bulk_occurrences(candidates).select(*PAIR, F.lit(1))
             summed = F.sum("pair_orders").alias("pair_orders")
             counts = counts.union(in_bulk).groupBy(PAIR).agg(summed)
         return counts.where(F.col("pair_orders") >= min_orders)
@@ -81,11 +85,9 @@ class Baskets:
 
         Each product goes through its bulk orders from the largest to the smallest. A pair is sought
         only in the smallest order that it shares, where both products must be at least `min_orders`
-        deep; so the largest orders aren't searched at all. Products that came to an order by the
-        same trail share the same larger orders with any partner, so only the lowest ids among them
-        can be one of its `best`.
+        deep; so the largest orders aren't searched at all.
         """
-        walk = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
+        walk = Window.partitionBy("product_id").orderBy(*_largest_first())
         trail = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")).over(walk) for seed in (1, 2)]
         deep = self._bulk.select(
             "order_id",
@@ -93,16 +95,30 @@ class Baskets:
             F.row_number().over(walk).alias("depth"),
             F.array(*trail).alias("trail"),
         ).where(F.col("depth") >= min_orders)
-        partners = deep
-        if best is not None:
-            partners = top_per_key(deep, ["order_id", "trail"], ["product_id"], best + 1, "place")
+        partners = deep if best is None else self._unbeaten(deep, best + 1)
         partners = partners.selectExpr("order_id", "product_id AS partner_id")
         return (
-            lookup(deep, partners, "order_id")
+            salted_join(deep, partners, "order_id")
             .where("product_id != partner_id")
             .select(F.least("product_id", "partner_id"), F.greatest("product_id", "partner_id"))
         )
 
+    def _unbeaten(self, deep: DataFrame, count: int) -> DataFrame:
+        """Each bulk order's products, less those that `count` others beat for any partner.
+
+        Products that came to the order by the same trail share the same larger orders with any
+        partner, so the lower id wins. One that is in all larger orders beats every higher id.
+        """
+        leaders = top_per_key(deep, ["order_id", "trail"], ["product_id"], count, "place")
+        full_depths = with_row_numbers(self._bulk_orders, _largest_first(), "depth")
+        limits = (
+            leaders.where(F.col("place") == count)
+            .join(full_depths, ["order_id", "depth"])
+            .selectExpr("order_id", "product_id AS highest_id")
+        )
+        limited = lookup(leaders, limits, "order_id", "left")
+        return limited.where("highest_id IS NULL OR product_id <= highest_id")
+
     def _bulk_occurrences(self, pairs: DataFrame) -> DataFrame:
         """Go through the bulk orders of each pair's rarer product and look for the other one."""
         spread = self._bulk.groupBy("product_id").count()
@@ -119,6 +135,10 @@ class Baskets:
         return found.select("order_id", *PAIR)
 
 
+def _largest_first() -> list[Column]:
+    return [F.desc("size"), F.asc("order_id")]
+
+
 def _pairs_of(baskets: DataFrame) -> DataFrame:
     """The pairs among each ordinary basket's sorted `products`, with its other columns."""
     later = "explode(slice(products, at + 2, size(products))) AS high_id"

@@ -23,6 +23,17 @@ def lookup(
     return rows.join(unpartitioned(table), on, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: str, salts: int = 32) -> DataFrame:
+    """An inner join that spreads each key's rows over many tasks, with a copy of its table rows.
+
+    It is for joins that multiply rows. Adaptive execution sees only their input, which is small.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    spread = salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, on, "_salt")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")
+
+
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """The same rows in the same tasks, but later steps no longer count on how they are divided.
 
