@@ -14,6 +14,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,14 @@ _FEATURES = len(_CHARACTER_GROUPS) + 7
 # Added to the denominators of shares, so that a very short text is no outlier by chance.
 _PRIOR_WORDS, _PRIOR_CHARACTERS = 10, 50
 
-# A penalty may rise between each two of these distances, in standard deviations.
-_KNOTS = np.array([1.0, 2.0, 4.0, 8.0, 16.0, 32.0])
+# A penalty may rise between each two of these distances, in standard deviations. Ordinary variation
+# costs nothing, or a small trusted set would turn every unusual good document into a bad one.
+_KNOTS = np.array([3.0, 6.0, 12.0, 24.0, 48.0])
 _MIN_SPREAD = 0.005
 
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.05, 1e-4
+_STEPS, _STEP_SIZE = 300, 0.05
+# Divided by the number of trusted examples.
+_WEIGHT_DECAY = 0.1
 _SCORE_BINS = 1000
 _DEFAULT_PRIOR = 0.5
 
@@ -60,7 +64,7 @@ class QualityModel:
     def inputs(self, features: np.ndarray) -> np.ndarray:
         distances = (features - self.mean) / self.spread
         beyond = np.hstack([distances, -distances])[:, :, None] - _KNOTS[:-1]
-        ramps = np.clip(beyond / np.diff(_KNOTS), 0, 1).reshape(len(features), len(self.weights) - 1)
+        ramps = np.clip(beyond / np.diff(_KNOTS), 0, 1).reshape(-1, len(self.weights) - 1)
         return np.column_stack([np.ones(len(features)), ramps])
 
     def score(self, features: Column) -> Column:
@@ -92,9 +96,10 @@ def train_quality_model(
     if not len(good):
         return model
     good, mixed = model.inputs(good), model.inputs(mixed)
-    ranker = replace(model, weights=_descend(lambda w: _contrast(w, good, mixed), model.weights))
+    descend = partial(_descend, decay=_WEIGHT_DECAY / len(good))
+    ranker = replace(model, weights=descend(lambda w: _contrast(w, good, mixed), model.weights))
     prior = _estimate_prior(examples, ranker)
-    weights = _descend(lambda w: non_negative_risk(w, good, mixed, prior)[1], ranker.weights)
+    weights = descend(lambda w: non_negative_risk(w, good, mixed, prior)[1], ranker.weights)
     return replace(model, weights=weights, prior=prior)
 
 
@@ -181,12 +186,14 @@ def _contrast(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray) -> np.nd
     return on_mixed @ mixed / len(mixed) - (1 - on_good) @ good / len(good)
 
 
-def _descend(gradient_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
+def _descend(
+    gradient_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, decay: float
+) -> np.ndarray:
     """Adam on the whole sample. All weights but the bias decay and stay at or below zero."""
     penalty = np.arange(len(weights)) > 0
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        gradient = gradient_at(weights) + _WEIGHT_DECAY * penalty * weights
+        gradient = gradient_at(weights) + decay * penalty * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights = np.minimum(weights - _STEP_SIZE * move, np.where(penalty, 0, np.inf))
