@@ -30,7 +30,7 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Kind:
     """A kind of part: group 2 of `pattern`, with which each match must end.
 
-    It is weak if it `needs` a part of one of some roles.
+    It is weak if it `needs` a part of one of some roles. Two weak parts must need each other.
     """
 
     name: str
@@ -139,8 +139,9 @@ def redact_secrets(
 def _with_spans(rows: DataFrame, kinds: Sequence[Kind], max_gap: int) -> DataFrame:
     parts = checkpointed(_parts(rows, kinds))
     weak = parts.where("size(needs) > 0")
-    completed = f"""array_contains(needs, other.role) AND (start >= other.end OR end <= other.start)
-        AND start <= other.end + {max_gap} AND other.start <= end + {max_gap}"""
+    completed = f"""array_contains(needs, other.role)
+        AND (size(other.needs) = 0 OR array_contains(other.needs, role))
+        AND greatest(start - other.end, other.start - end) BETWEEN 0 AND {max_gap}"""
     contained = "size(other.needs) = 0 AND other.start <= start AND end <= other.end"
     verdicts = (
         _neighbours(weak, parts, max_gap)
