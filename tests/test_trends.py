@@ -16,6 +16,14 @@ def test_the_four_effects_lead_from_one_years_revenue_to_the_next(spark):
     assert bag(bridge) == bag([(None, 2021, 27, 10, 15, 8, -7, 53)])
 
 
+def test_both_reports_run_to_the_last_day_with_orders(spark):
+    rush, typo = date(2026, 3, 3), date(2206, 3, 3)
+    orders = [(number, 1, 1, 1, 1, rush) for number in range(25)] + [(99, 1, 1, 1, 1, typo)]
+    raw = raw_batches(spark, orders={1: orders}, order_items={1: [(1, 1, 2, Decimal(4))]})
+    assert bag(unusual_days(raw["orders"])) == bag([(rush, 25, 0, 25)])
+    assert bag(revenue_bridge(raw)) == bag([(None, 2026, 0, 0, 0, 8, 0, 8)])
+
+
 def test_a_gap_and_a_rush_are_unusual_but_busy_saturdays_are_not(spark):
     days = [date(2020, 1, 1) + timedelta(days=n) for n in range(90)]
     counts = {day: 80 if day.weekday() == 5 else 25 for day in days} | {days[70]: 0, days[77]: 50}

@@ -17,5 +17,7 @@ SELECT category_id, year, sum(r0) AS previous_revenue,
        sum(if(u1 > 0 AND u0 <= 0, r1 - r0, 0)) AS gained_products_effect,
        sum(if(u1 <= 0, r1 - r0, 0)) AS lost_products_effect, sum(r1) AS revenue
 FROM compared LEFT JOIN main_categories USING (product_id)
-WHERE year BETWEEN 2021 AND 2025
+WHERE year BETWEEN 2021 AND (
+    SELECT max(year(order_date)) FROM placed_orders WHERE year(order_date) <= 2029
+)
 GROUP BY category_id, year

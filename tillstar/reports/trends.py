@@ -9,23 +9,26 @@ from tillstar.functions.dates import CALENDAR_START, in_calendar
 from tillstar.functions.money import or_zero, total, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.plans.calendar import build_calendar, orders_per_day
-from tillstar.reports.basis import (
-    REPORT_DATE,
-    SALES_SOURCES,
-    main_categories,
-    placed_orders,
-    sold_lines,
-)
+from tillstar.reports.basis import SALES_SOURCES, main_categories, placed_orders, sold_lines
 from tillstar.sources.landed import RawTables, raw_table, raw_tables
 
 
-def revenue_bridge(raw: RawTables, report_date: date = REPORT_DATE) -> DataFrame:
+def last_order_day(orders: DataFrame) -> date:
+    """The last day of the calendar on which an order was placed; without one, its first day."""
+    dated = placed_orders(orders).where(in_calendar("order_date"))
+    return dated.agg(F.max("order_date")).first()[0] or CALENDAR_START
+
+
+def revenue_bridge(raw: RawTables, report_date: date | None = None) -> DataFrame:
     """Per main category and year, four effects that lead from last year's revenue to this year's.
 
     A product with units sold in both years has a volume effect, its change in units at last year's
     mean price in whole cents; the rest of its change is the price effect. The change of any other
     product is a gain if it has units this year, and otherwise a loss.
+
+    Without a `report_date`, the report runs to the last day with orders.
     """
+    report_date = report_date or last_order_day(raw["orders"])
     orders = placed_orders(raw["orders"]).where(in_calendar("order_date", report_date))
     measures = ["units", "revenue", "old_units", "old_revenue"]
     in_both_years = """stack(2, year, units, revenue, NULL, NULL,
@@ -59,12 +62,14 @@ def revenue_bridge(raw: RawTables, report_date: date = REPORT_DATE) -> DataFrame
 
 
 def unusual_days(
-    orders: DataFrame, report_date: date = REPORT_DATE, weeks: int = 8, deviations: int = 4
+    orders: DataFrame, report_date: date | None = None, weeks: int = 8, deviations: int = 4
 ) -> DataFrame:
     """The days with far more or fewer orders than the median of their weekday in the weeks before.
 
     A count varies by chance by about its square root, so that is the unit of `deviations`.
+    Without a `report_date`, the report runs to the last day with orders.
     """
+    report_date = report_date or last_order_day(orders)
     days = orders_per_day(orders, build_calendar(orders.sparkSession, end=report_date))
     before = Window.partitionBy("day_name").orderBy("actual_date").rowsBetween(-weeks, -1)
     median = F.percentile("order_count", 0.5).over(before)
