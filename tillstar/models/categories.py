@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.operators.ranking import first_per_key, top_per_key
+from tillstar.operators.ranking import first_per_key
 from tillstar.operators.rows import drop_nulls
 from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
 FOLDS = 10
-VOTES_PER_WORD = 3
 # Unseen links assumed for every word, so that a rare word's evidence counts for less.
 SMOOTHING = 5
 
@@ -30,8 +29,16 @@ def category_suggestions(raw: RawTables) -> DataFrame:
     links = materialize(lookup(all_links, listed, "category_id", "left_semi"))
     words = materialize(_product_words(raw["products"]))
 
+    votes = materialize(_word_votes(words, links))
+    # The word that every product has would be a hot key. Its votes are one row per fold.
+    is_common, ballot = F.col("word") == _ANY_PRODUCT, ["word", "fold"]
+    ballots = lookup(words.where(~is_common), votes, ballot).union(
+        words.where(is_common).join(F.broadcast(votes.where(is_common)), ballot, "left")
+    )
+    # A product's words come together first, so that their many votes are summed without a shuffle.
     scores = (
-        lookup(words, _word_votes(words, links), ["word", "fold"], "left")
+        ballots.repartition("product_id")
+        .select("product_id", F.inline_outer("votes"))
         .groupBy("product_id", F.col("category_id").alias("suggested_category_id"))
         .agg(F.sum("vote").alias("score"))
     )
@@ -60,7 +67,7 @@ def _product_words(products: DataFrame) -> DataFrame:
 
 
 def _word_votes(words: DataFrame, links: DataFrame) -> DataFrame:
-    """Per word and fold the likeliest categories, learned from the products of the other folds.
+    """Per word and fold its `votes` for all categories, learned from the other folds.
 
     A vote is the squared share of the word's links, so one telling word outweighs many vague ones.
     Votes are whole numbers, which add up the same in any order.
@@ -76,8 +83,8 @@ def _word_votes(words: DataFrame, links: DataFrame) -> DataFrame:
     # A word has at most one row per category in this window.
     share = F.col("links") / (F.sum("links").over(Window.partitionBy("word", "fold")) + SMOOTHING)
     votes = counts.withColumn("vote", F.ceil(share * share * 1e9))
-    order = [F.desc("links"), "category_id"]
-    return top_per_key(votes, ["word", "fold"], order, VOTES_PER_WORD, "place")
+    listed = F.collect_list(F.struct("category_id", "vote")).alias("votes")
+    return votes.groupBy("word", "fold").agg(listed)
 
 
 def suggest_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:

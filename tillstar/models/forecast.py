@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,10 @@ LAST_TRAINING_DAY = date(2025, 9, 30)
 HORIZON_DAYS = 28
 BASELINE_DAYS = 364
 HALF_LIFE_YEARS = 0.75
-# In training, no day counts for more than this many times the 95th percentile of the selling days.
-OUTLIER_FACTOR = 3
+
+# Errors up to this quantile of all errors count squared in the loss, and larger ones linearly.
+_SQUARED_QUANTILE = 0.9
+_REWEIGHTINGS = 3
 
 
 def revenue_forecast(
@@ -28,8 +30,8 @@ def revenue_forecast(
     """The forecast for the days after training, beside their revenue and the last year's mean.
 
     The model is a linear regression in which older days weigh less, so that the trend is the
-    recent one, and in which a freak day can't tilt it. A weak ridge penalty keeps it solvable when
-    days or months have no variation.
+    recent one. Every day counts with its true revenue; Huber's loss keeps a freak one from tilting
+    the fit.
     """
     end = last_training_day + timedelta(days=horizon_days)
     revenues = (
@@ -55,14 +57,11 @@ def revenue_forecast(
     }
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     examples = assembler.transform(days.withColumns(inputs))
-    selling_days = days.where("age_days >= 0 AND actual_revenue > 0")
-    ceiling = OUTLIER_FACTOR * selling_days.agg(F.percentile("actual_revenue", 0.95)).scalar()
     training = {
-        "label": F.least(F.greatest("actual_revenue", F.lit(0)), ceiling),
-        "weight": 0.5 ** (years_ago / HALF_LIFE_YEARS),
+        "label": F.col("actual_revenue").cast("double"),
+        "recency": 0.5 ** (years_ago / HALF_LIFE_YEARS),
     }
-    past = examples.where("age_days >= 0").withColumns(training)
-    model = LinearRegression(weightCol="weight", regParam=1e-6, solver="normal").fit(past)
+    model = _robust_fit(examples.where("age_days >= 0").withColumns(training))
 
     last_year = days.where(F.col("age_days").between(0, BASELINE_DAYS - 1))
     baseline = last_year.agg(ratio(total("actual_revenue"), F.count("*"))).scalar()
@@ -74,6 +73,22 @@ def revenue_forecast(
     )
 
 
+def _robust_fit(days: DataFrame) -> LinearRegressionModel:
+    """Approach Huber's loss from the median, by least squares that weigh large errors down.
+
+    A weak ridge penalty keeps the fit solvable when days or months have no variation.
+    """
+    regression = LinearRegression(weightCol="weight", regParam=1e-6, solver="normal")
+    error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(0.01))
+    fitted = days.withColumn("prediction", F.lit(days.agg(F.median("label")).first()[0]))
+    for _ in range(_REWEIGHTINGS):
+        bend = fitted.agg(F.percentile(error, _SQUARED_QUANTILE)).first()[0]
+        weight = F.col("recency") * F.least(F.lit(1.0), bend / error)
+        model = regression.fit(fitted.withColumn("weight", weight).drop("prediction"))
+        fitted = model.transform(days)
+    return model
+
+
 def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from daily order value up to September 2025 and forecast the next four weeks."""
     return revenue_forecast(raw_table(spark, data_dir, "orders"))

@@ -1,10 +1,13 @@
 """Item-to-item recommendations.
 
 A product's score for a customer starts from the share of all customers who have bought it. Each of
-the customer's purchases then adds to the few products that go with it more often than chance would
+the customer's purchases then adds to every product that goes with it more often than chance would
 have it. The work grows with the purchases, never with customers times products.
 """
 
+import math
+from itertools import count as count_from
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +17,11 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
-from tillstar.reports.affinity import companions
 from tillstar.reports.basis import SALES_SOURCES, placed_orders
 from tillstar.session import run_concurrently
 from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
-# The size of the model: how many companions it keeps of each product.
-NEIGHBOURS = 5
-# Products that share fewer orders than this say nothing about each other.
-MIN_PAIR_ORDERS = 5
-
 _PURCHASE = ["customer_id", "product_id"]
 
 
@@ -67,15 +64,49 @@ def _purchases(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _neighbours(baskets: Baskets, ranking: DataFrame) -> DataFrame:
-    """Each product's companions, with how much likelier than usual it makes them: `excess`."""
-    confidence = F.col("confidence")
-    usual = confidence / F.col("lift")
-    pairs = companions(baskets, NEIGHBOURS, MIN_PAIR_ORDERS).select(
-        F.col("product_id").alias("because_of_product_id"),
-        F.col("companion_id").alias("product_id"),
-        (_cautious_rate(F.col("pair_orders"), confidence) - usual).alias("excess"),
+    """Every pair that chance can't explain, with how much likelier one makes the other: `excess`.
+
+    Among so many possible pairs, a few meet often by luck. By the Chernoff bound, such luck has a
+    chance below exp(-surprise), so the surprise must exceed the logarithm of their number.
+    """
+    popularity = materialize(baskets.product_counts())
+    size = F.col("size").cast("double")
+    totals = baskets.sizes().agg(
+        F.count("*"), F.try_divide(F.sum(size * (size - 1)), F.sum(size) ** 2)
+    )
+    all_orders, meeting_rate = totals.first()
+    # The chance that two lines share an order. Large orders raise it.
+    meeting_rate = max(meeting_rate or 0, 1 / max(all_orders, 1))
+    threshold = math.log(max(math.comb(popularity.count(), 2), 2))
+
+    pairs = baskets.pair_counts(_fewest_telling_orders(meeting_rate, threshold)).selectExpr(
+        "stack(2, low_id, high_id, high_id, low_id) AS (because_of_product_id, product_id)",
+        "pair_orders",
+    )
+    pairs = lookup(pairs, popularity.toDF("because_of_product_id", "own"), "because_of_product_id")
+    pairs = lookup(pairs, popularity, "product_id")
+    together, own, other = F.col("pair_orders"), F.col("own"), F.col("orders")
+    excess = _cautious_rate(together, together / own) - other / all_orders
+    telling = pairs.where(
+        (_surprise(together, meeting_rate * own * other) > threshold) & (excess > 0)
+    )
+    telling = telling.select("because_of_product_id", "product_id", excess.alias("excess"))
+    return lookup(telling, ranking, "product_id", "left")
+
+
+def _surprise(seen, expected, log=F.log):
+    """How far a count lies from what chance expects, for columns or with `math.log` for numbers."""
+    return seen * log(seen / expected) - seen + expected
+
+
+def _fewest_telling_orders(meeting_rate: float, threshold: float) -> int:
+    """Fewer shared orders fail the test even for products that are never ordered apart."""
+    return next(
+        orders
+        for orders in count_from(1)
+        if orders * meeting_rate >= 1
+        or _surprise(orders, meeting_rate * orders**2, math.log) > threshold
     )
-    return lookup(pairs.where("excess > 0"), ranking, "product_id", "left")
 
 
 def _cautious_rate(hits: Column, rate: Column) -> Column:

@@ -21,10 +21,18 @@ PAIR = ["low_id", "high_id"]
 
 
 class Baskets:
-    """The distinct products of each order."""
+    """The distinct products of each order.
 
-    def __init__(self, lines: DataFrame, bulk_lines: int = BULK_LINES):
+    A product with fewer than `min_orders` lines can be in no pair of that many orders, so it is
+    dropped before any pair is listed. Ask for no rarer pairs.
+    """
+
+    def __init__(self, lines: DataFrame, bulk_lines: int = BULK_LINES, min_orders: int = 1):
         lines = drop_nulls(lines, "order_id", "product_id").select("order_id", "product_id")
+        self._order_ids = lines.select("order_id").distinct()
+        if min_orders > 1:
+            popular = lines.groupBy("product_id").count().where(F.col("count") >= min_orders)
+            lines = lookup(lines, materialize(popular), "product_id", "left_semi")
         sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
         self._bulk_orders = materialize(sizes.where(F.col("size") > bulk_lines))
         in_ordinary, in_bulk = (
@@ -37,8 +45,15 @@ class Baskets:
         self._bulk = materialize(in_bulk.distinct()) if self._bulk_count else None
 
     def order_ids(self) -> DataFrame:
-        """One row per basket."""
-        return self._ordinary.select("order_id").union(self._bulk_orders.select("order_id"))
+        """One row per basket, also if all its products were dropped."""
+        return self._order_ids
+
+    def sizes(self) -> DataFrame:
+        """The `size` of each basket."""
+        sizes = self._ordinary.select(F.size("products").cast("bigint").alias("size"))
+        if self._bulk is None:
+            return sizes
+        return sizes.union(self._bulk.groupBy("order_id").count().select("count"))
 
     def product_counts(self) -> DataFrame:
         """Each `product_id` with the number of `orders` that hold it."""
@@ -67,11 +82,19 @@ class Baskets:
     def occurrences(self, pairs: DataFrame) -> DataFrame:
         """One row (`order_id`, `low_id`, `high_id`) for each order that holds one of the pairs.
 
-        One order stands for all ordinary ones with the same products, and `copies` is their number.
+        Orders are first cut down to the products of these pairs. One then stands for all ordinary
+        ones with the same products, and `copies` is their number.
         """
         pairs = pairs.select(PAIR)
+        paired = pairs.selectExpr("stack(2, low_id, high_id) AS product_id").distinct()
+        members = self._ordinary.where("size(products) > 1").selectExpr(
+            "order_id", "explode(products) AS product_id"
+        )
         distinct = (
-            self._ordinary.where("size(products) > 1")
+            lookup(members, paired, "product_id", "left_semi")
+            .groupBy("order_id")
+            .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+            .where("size(products) > 1")
             .groupBy("products")
             .agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
         )
@@ -95,7 +118,8 @@ class Baskets:
             F.row_number().over(walk).alias("depth"),
             F.array(*trail).alias("trail"),
         ).where(F.col("depth") >= min_orders)
-        partners = deep if best is None else self._unbeaten(deep, best + 1)
+        deep = materialize(deep)
+        partners = deep if best is None else materialize(self._unbeaten(deep, best + 1))
         partners = partners.selectExpr("order_id", "product_id AS partner_id")
         return (
             salted_join(deep, partners, "order_id")

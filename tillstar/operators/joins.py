@@ -23,15 +23,23 @@ def lookup(
     return rows.join(unpartitioned(table), on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: str, salts: int = 32) -> DataFrame:
-    """An inner join that spreads each key's rows over many tasks, with a copy of its table rows.
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str, pairs_per_salt: int = 250_000
+) -> DataFrame:
+    """An inner join that spreads each key over as many salts as its output needs.
 
     It is for joins that multiply rows. Adaptive execution sees only their input, which is small.
+    Each salt gets some of the key's rows and a copy of its table rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    own, met = (side.groupBy(on).count() for side in (rows, table))
+    needed = F.least("own", F.ceil(F.col("own") / pairs_per_salt * F.col("met")))
+    salts = own.toDF(on, "own").join(met.toDF(on, "met"), on).select(on, needed.alias("_salts"))
+    salted = lookup(rows, salts, on).withColumn("_salt", F.pmod(F.hash(*rows.columns), "_salts"))
+    copies = lookup(table, salts, on).withColumn(
+        "_salt", F.expr("explode(sequence(0, _salts - 1))")
+    )
     spread = salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, on, "_salt")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")
+    return spread.join(copies.hint("merge"), [on, "_salt"]).drop("_salt", "_salts")
 
 
 def unpartitioned(rows: DataFrame) -> DataFrame:

@@ -45,22 +45,22 @@ def frequent_sets(
     lines = drop_nulls(lines, "order_id", "product_id")
     all_orders = lines.select("order_id").distinct().count()
     needed = max(min_orders, -(-all_orders // one_order_in))
-    popular = materialize(lines.groupBy("product_id").count().where(F.col("count") >= needed))
-    baskets = Baskets(lookup(lines, popular, "product_id", "left_semi"), bulk_lines)
+    baskets = Baskets(lines, bulk_lines, needed)
     pairs = materialize(baskets.pair_counts(needed))
     steps = materialize(baskets.occurrences(pairs))
 
     found = [pairs.select(F.array(*PAIR).alias("products"), F.col("pair_orders").alias("count"))]
     held = steps.select("order_id", F.array(*PAIR).alias("products"))
     orders = F.sum("copies").alias("count")
-    while not held.isEmpty():
+    while not found[-1].isEmpty():
         ends = held.select("order_id", "products", F.element_at("products", -1).alias("low_id"))
-        grown = lookup(ends, steps, ["order_id", "low_id"]).select(
-            "order_id", "copies", F.array_append("products", F.col("high_id")).alias("products")
+        longer = F.array_append("products", F.col("high_id")).alias("products")
+        grown = lookup(ends, steps, ["order_id", "low_id"]).select("order_id", "copies", longer)
+        grown = materialize(grown)
+        found.append(
+            materialize(grown.groupBy("products").agg(orders).where(F.col("count") >= needed))
         )
-        frequent = grown.groupBy("products").agg(orders).where(F.col("count") >= needed)
-        held = materialize(lookup(grown, frequent, "products", "left_semi"))
-        found.append(held.groupBy("products").agg(orders))
+        held = lookup(grown, found[-1], "products", "left_semi")
 
     return union_all(found).select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
@@ -72,7 +72,7 @@ def frequent_sets(
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five products most often found in the same order."""
-    return companions(Baskets(raw_table(spark, data_dir, "order_items")))
+    return companions(Baskets(raw_table(spark, data_dir, "order_items"), min_orders=2))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
