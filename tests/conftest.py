@@ -30,6 +30,8 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -72,7 +72,54 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Executions:
+    """The plans and scan sizes of all that Spark has run since this was made, writes included."""
+
+    def __init__(self, spark: SparkSession):
+        self._bus = spark.sparkContext._jsc.sc().listenerBus()
+        self._store = spark._jsparkSession.sharedState().statusStore()
+        self._first_id = self._last_id() + 1
+
+    def plans(self) -> str:
+        """All physical plans as text."""
+        return "\n".join(
+            self._store.execution(at).get().physicalPlanDescription() for at in self._ids()
+        )
+
+    def rows_scanned(self, *columns: str) -> int:
+        """How many rows the Parquet scans that read all these columns have returned."""
+        total = 0
+        for at in self._ids():
+            values = {pair._1(): pair._2() for pair in _items(self._store.executionMetrics(at))}
+            for node in _items(self._store.planGraph(at).allNodes()):
+                has_columns = all(f"{column}#" in node.desc() for column in columns)
+                if node.name().startswith("Scan parquet") and has_columns:
+                    counters = [
+                        m for m in _items(node.metrics()) if m.name() == "number of output rows"
+                    ]
+                    total += int(values.get(counters[0].accumulatorId(), "0").replace(",", ""))
+        return total
+
+    def _ids(self) -> list[int]:
+        ids = range(self._first_id, self._last_id() + 1)
+        return [at for at in ids if self._store.execution(at).isDefined()]
+
+    def _last_id(self) -> int:
+        self._bus.waitUntilEmpty()
+        executions = self._store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+
+def _items(collection) -> Iterator:
+    iterator = collection.iterator()
+    while iterator.hasNext():
+        yield iterator.next()
 
 
 def write_files(root: Path, files: dict[str, str]) -> str:

@@ -8,14 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.support import bag, specified
+from tests.support import Executions, bag, specified
 from tillstar.changes.totals import write_backfilled
-from tillstar.exports.extracts import SALES_EXTRACT_SCHEMA
 from tillstar.jobs import JOBS
 from tillstar.loading.raw_layer import RawLayer
-from tillstar.sinks.tables import DividedTable
-from tillstar.sources.csv_files import BatchFolder
-from tillstar.sources.filesystem import Folder
+from tillstar.sources.deliveries import BatchFolder
 from tillstar.sources.landed import raw_tables
 from tillstar.sources.layouts import BATCH_LAYOUTS
 from tillstar.warehouse.daily_sales import daily_sales_table, refresh_days
@@ -32,6 +29,7 @@ INCREMENTAL = {
     "refresh_daily_sales": None,
     "quarantine_rejected_lines": None,
     "export_sales_extract": None,
+    "export_products_csv": None,
 }
 
 
@@ -67,10 +65,23 @@ def test_a_job_goes_on_where_it_stopped_and_a_rerun_changes_nothing(runs, odd_di
 
 def test_the_sales_extract_has_one_folder_per_month(spark, runs):
     outputs, results = runs
-    extract = Folder(spark, outputs / "export_sales_extract/sales_extract")
-    months = DividedTable(extract, SALES_EXTRACT_SCHEMA, {"month": "month"}).folders()
-    starts = set(results["export_sales_extract"][-1]["month_start"].to_pylist())
-    assert [month.name for month in months] == sorted(f"month={day:%Y-%m}" for day in starts)
+    extract = outputs / "export_sales_extract/sales_extract"
+    last = results["export_sales_extract"][-1]
+    months = {f"month={day:%Y-%m}" for day in last["month_start"].to_pylist()}
+    assert {entry.name for entry in extract.iterdir()} == months
+    assert bag(spark.read.parquet(str(extract)).drop("month")) == bag(last)
+
+
+def test_a_plain_read_of_the_catalogue_has_each_row_once_after_a_rerun(spark, odd_dir, runs):
+    reader = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n")
+    found = reader.csv(str(runs[0] / "export_products_csv/catalogue")).collect()
+    assert len(found) == specified(odd_dir, "export_products_csv").total()
+
+
+def test_a_daily_refresh_without_new_batches_reads_no_lines(spark, odd_dir, runs):
+    executions = Executions(spark)
+    JOBS["refresh_daily_sales"](spark, odd_dir, str(runs[0] / "refresh_daily_sales")).collect()
+    assert executions.rows_scanned("total_revenue") > 0 == executions.rows_scanned("product_id")
 
 
 def test_a_daily_refresh_rewrites_only_the_years_that_it_touches(spark, folder):
@@ -93,7 +104,9 @@ def test_a_daily_refresh_rewrites_only_the_years_that_it_touches(spark, folder):
 
 def test_the_incremental_feed_loads_without_rejects_and_adds_up(spark, odd_dir, folder):
     feed = BatchFolder(11, folder / "Batch11")
-    summary = JOBS["export_incremental_feed"](spark, odd_dir, feed.folder.path)
+    for _ in range(2):
+        summary = JOBS["export_incremental_feed"](spark, odd_dir, feed.folder.path)
+    assert not feed.is_being_written()
     raw = RawLayer(folder / "warehouse")
     raw.load(feed, "feed")
     assert raw.quarantine.read().isEmpty()

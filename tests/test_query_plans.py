@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings
+from tests.support import Executions, bag, frame, settings
 from tillstar.jobs import JOBS
 from tillstar.operators.joins import lookup
 from tillstar.operators.merge import restricted_to
@@ -91,8 +91,11 @@ def test_loading_one_table_filters_in_the_scan_and_splits_each_line_once(spark,
 )
 def test_without_broadcasts_every_join_is_on_keys_and_in_the_jvm(spark, odd_dir, plan_of, job):
     with settings(spark, NO_BROADCASTS):
+        executions = Executions(spark)
         plan = plan_of(JOBS[job](spark, odd_dir))
+    written = executions.plans()
+    assert job != "revenue_by_day" or "unit_price" in written
     for operator in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition"):
-        assert operator not in plan
+        assert operator not in plan + written
     # The calendar is the only table that is broadcast whatever its measured size.
-    assert plan.count("BroadcastExchange") == (job == "revenue_by_day")
+    assert (plan + written).count("BroadcastExchange") == (job == "revenue_by_day")

@@ -4,11 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, raw_batches, settings, specified
+from tests.support import Executions, bag, raw_batches, settings, specified
 from tillstar.plans.calendar import build_calendar
 from tillstar.plans.fact import FACT, resolved_fact
 from tillstar.plans.star import STAR_SOURCES, Star, backfilled_star
+from tillstar.plans.withdrawal import withdraw_batch
 from tillstar.quality.keys import dangling_fact_keys
 from tillstar.reports import mart
 from tillstar.sinks.tables import batch_load
@@ -82,6 +84,52 @@ def test_a_batch_that_comes_after_a_later_one_finds_the_members_it_stored(spark,
     assert bag(resolved_fact(star.read()).select("product_id", "batch_no")) == bag([(1, 1), (2, 1)])
 
 
+def test_no_step_after_a_failed_one_is_committed_and_a_rerun_finishes(folder, raw, snapshots):
+    star, batch = Star(folder), one_batch(raw, 1)
+    failure = F.when(F.col("customer_id") == 1, F.raise_error(F.lit("made-up failure")))
+    unreadable = batch["customers"].withColumn("phone", failure.otherwise(F.col("phone")))
+    with pytest.raises(Exception, match="made-up failure"):
+        star.merge_batch(batch | {"customers": unreadable}, "batch_1")
+    assert [name for name, table in star.tables.items() if table.loads()] == ["dim_product"]
+
+    Star(folder).merge_batch(batch, "batch_1")
+    assert all(bag(rows) == bag(snapshots[0][name]) for name, rows in star.read().items())
+
+
+def test_a_batch_with_one_very_old_order_reads_only_the_ranges_that_it_touches(spark, folder):
+    sent = {1: range(1000), 2: [3, *range(1000, 1050)]}
+    orders = {batch: [(n, 1, 1, None, 1, MONDAY) for n in ids] for batch, ids in sent.items()}
+    raw = shop(spark, {batch: [(n, 1, 1, TEN) for n in ids] for batch, ids in sent.items()})
+    raw["orders"] = raw_batches(spark, orders=orders)["orders"]
+    star = Star(folder, orders_per_range=100)
+    star.merge_batch(one_batch(raw, 1), "batch_1")
+    executions = Executions(spark)
+    star.merge_batch(one_batch(raw, 2), "batch_2")
+    assert executions.rows_scanned("order_id", "product_key") == 100
+    assert star.fact.read().count() == 1050
+
+
+def test_a_withdrawn_batch_leaves_the_star_of_the_others_and_their_keys(spark, odd_dir):
+    raw = raw_tables(spark, odd_dir, STAR_SOURCES)
+    star = backfilled_star(spark, raw)
+    first = {name: bag(table.read().where("batch_no = 0")) for name, table in star.tables.items()}
+    withdraw_batch(star, 2, raw)
+    loads = star.fact.loads()
+    withdraw_batch(star, 2, raw)
+    never = backfilled_star(
+        spark, {name: rows.where("batch_no != 2") for name, rows in raw.items()}
+    )
+
+    assert star.fact.loads() == loads
+    audit = dangling_fact_keys(star.read()).where("dimension_name != 'dim_date'")
+    assert audit.where("dangling_keys > 0").isEmpty()
+    for name, table in star.tables.items():
+        assert bag(table.read().where("batch_no = 0")) == first[name]
+        if name != FACT:
+            key = table.surrogate_key
+            assert bag(table.read().drop(key)) == bag(never.tables[name].read().drop(key))
+
+
 def test_reports_over_a_stored_star(snapshots):
     star = snapshots[1]
     days, products = mart.daily_totals(star), mart.product_totals(star)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, raw_batches, settings, specified, write_files
 from tillstar.session import DEFAULT_SETTINGS
+from tillstar.sinks import ranged
 from tillstar.sources.csv_files import restore_files
 from tillstar.sources.landed import batch_lines, raw_table
+from tillstar.streaming.job import ForeignCheckpointError
 from tillstar.streaming.monitors import LowStockAlerts, RejectMonitor
 from tillstar.streaming.order_lines import FactStream, OrderLineDrops
 from tillstar.streaming.orders import (
@@ -102,6 +104,27 @@ def test_the_fact_is_the_same_when_triggers_cut_through_batches(spark, odd_dir,
     assert bag(job.result()) == specified(odd_dir, "stream_fact_merge")
 
 
+def test_a_stream_keeps_every_record_and_few_folders(folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranged, "MAX_FOLDERS_PER_RANGE", 3)
+    # The blank header and the lines of control characters are made up for the test.
+    files = {f"batch_no=1/{number}.csv": f"\n{number},1,1\n\t\n\0\n" for number in range(6)}
+    write_files(tmp_path / "landing", files)
+    job = OrderLineDrops(*folders, maxFilesPerTrigger=1)
+    job.run_available()
+    assert (job.lines.read().count(), job.quarantine.read().count()) == (6, 12)
+    assert all(len(table.folders()) < 3 for table in job.tables())
+
+
+def test_a_stream_refuses_a_checkpoint_that_is_not_that_of_its_tables(folder, folders, tmp_path):
+    write_files(tmp_path / "landing", {"batch_no=1/a.csv": "h\n1,1,1\n"})
+    used, new = OrderLineDrops(*folders), OrderLineDrops(folders[0], folder / "other")
+    used.run_available()
+    used.folder, new.folder = new.folder, used.folder
+    for job in (used, new):
+        with pytest.raises(ForeignCheckpointError):
+            job.run_available()
+
+
 def test_each_dropped_file_is_taken_once_whatever_its_age(folders, tmp_path):
     # The broken line is made up for the test.
     job = OrderLineDrops(*folders, maxFilesPerTrigger=1)

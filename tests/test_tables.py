@@ -5,9 +5,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings
-from tillstar.sinks import tables
-from tillstar.sinks.tables import AppendTable, DividedTable, KeyedTable, Table
+from tests.support import bag, frame, listing, settings, write_files
+from tillstar.sinks import ranged, tables
+from tillstar.sinks.exports import ParquetExport
+from tillstar.sinks.ranged import KeyedTable, RangedTable
+from tillstar.sinks.tables import AppendTable, DividedTable, Table
 from tillstar.sources.scratch import materialize, scratch_folder
 
 SCHEMA = "id bigint, name string"
@@ -80,7 +82,7 @@ def test_fresh_keys_stay_above_all_earlier_ones_across_empty_loads(spark, folder
 
 
 def test_upserts_overwrite_by_key_and_compact_themselves(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_UPSERTS", 3)
+    monkeypatch.setattr(ranged, "MAX_FOLDERS_PER_RANGE", 3)
     table = KeyedTable(folder, SCHEMA, ["id"])
     for rows in ([(1, "a"), (2, "a"), (3, "a")], [(1, None)], [(2, "c")], [(4, "d"), (2, "d")]):
         table.upsert(frame(spark, SCHEMA, rows))
@@ -90,6 +92,45 @@ def test_upserts_overwrite_by_key_and_compact_themselves(spark, folder, monkeypa
     assert bag(table.read_among(among)) == bag([(2, "d")])
 
 
+def test_compaction_and_lookups_touch_only_their_own_ranges(spark, folder, monkeypatch):
+    monkeypatch.setattr(ranged, "MAX_FOLDERS_PER_RANGE", 3)
+    table = RangedTable(folder, SCHEMA, "id", ids_per_range=10)
+    rows = [(1, "old"), (None, "no id"), (-(2**63), "lowest"), (25, "a")]
+    table.append(frame(spark, SCHEMA, rows), "first")
+    for name in "bc":
+        table.append(frame(spark, SCHEMA, [(25, name)]), name)
+        table.compact_crowded()
+    assert bag(table.read()) == bag([*rows, (25, "b"), (25, "c")])
+    assert sorted(".first/" in part.path for part in table.folders()) == [False, True, True, True]
+    found = table.read_among(frame(spark, "id bigint", [(25,), (26,)]), before="c")
+    assert bag(found) == bag([(25, "a"), (25, "b")]) and len(found.inputFiles()) == 2
+    with pytest.raises(ValueError, match="divided in another way"):
+        RangedTable(folder, SCHEMA, "id", ids_per_range=20).read()
+
+
+def test_markers_spill_over_into_further_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_MARKERS_PER_FOLDER", 2)
+    for load in "abcde":
+        AppendTable(folder, SCHEMA).append(frame(spark, SCHEMA, [(1, load)]), load)
+    assert [load.name for load in AppendTable(folder, SCHEMA).loads()] == list("abcde")
+    assert (folder / "_committed_2").entry_count() == 1
+
+
+def test_an_export_replaces_only_its_own_files_and_survives_a_failed_write(spark, folder, tmp_path):
+    export = ParquetExport(folder, SCHEMA, "name")
+    export.replace(spark.range(0, 8, 1, 4).selectExpr("id", "if(id < 7, 'a', 'b') AS name"))
+    write_files(tmp_path, {"name=a/_notes.txt": "someone else's"})
+    before = listing(folder.path)
+    with pytest.raises(Exception, match="made-up failure"):
+        export.replace(failing_rows(spark).coalesce(1))
+    assert listing(folder.path) == before
+
+    export.replace(frame(spark, SCHEMA, [(9, "a")]))
+    export.replace_parts(frame(spark, SCHEMA, [(10, "c")]))
+    assert bag(spark.read.parquet(folder.path)) == bag([(9, "a"), (10, "c")])
+    assert set(before) < set(listing(folder.path))
+
+
 def test_only_the_parts_that_are_written_or_named_are_replaced(spark, folder):
     table = DividedTable(folder, SCHEMA, {"tens": "id DIV 10"})
     table.replace(frame(spark, SCHEMA, [(1, "a"), (11, "a"), (12, "a"), (21, "a")]))

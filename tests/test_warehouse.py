@@ -9,7 +9,10 @@ import pytest
 from tests.support import bag, listing, write_files
 from tillstar.cli import main
 from tillstar.jobs import JOBS
+from tillstar.sources.deliveries import delivering
+from tillstar.sources.filesystem import Folder
 from tillstar.warehouse.batches import Warehouse
+from tillstar.warehouse.receipts import IncompleteDeliveryError
 from tillstar.warehouse.run_lock import WarehouseBusyError, exclusive_run
 
 FIRST = {
@@ -88,9 +91,91 @@ def test_a_rejected_record_is_quarantined_until_it_is_corrected(warehouse, landi
     write_files(landing / "Batch1", {"orders.csv": FIRST["orders.csv"].replace("N/A", "")})
     warehouse.run_batch(str(landing / "Batch1"), again=True)
     assert warehouse.raw.quarantine.read().isEmpty()
+    log = warehouse.raw.log.read()
+    assert log.count() == 13 and log.where("rejected_count > 0").isEmpty()
     assert bag(warehouse.star.fact.read().select("order_id")) == bag([(1,), (2,)])
 
 
+def test_the_extract_rewrites_only_months_that_gain_rows_even_after_a_failure(
+    spark, warehouse, landing, monkeypatch
+):
+    warehouse.refresh(str(landing))
+    extract = warehouse.extract.files.folder.path
+    january = listing(extract)
+
+    def interrupt(*_):
+        raise RuntimeError("made-up interruption")
+
+    write_files(landing / "Batch2", SECOND)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(warehouse.extract.log, "append", interrupt)
+        warehouse.refresh(str(landing))
+    assert warehouse.refresh(str(landing)) == [2]
+    assert january.items() < listing(extract).items()
+    sales = spark.read.parquet(extract).select("month", "order_id", "shipper_name")
+    assert bag(sales) == bag([("2024-01", 1, "Post"), ("2025-02", 3, "Post")])
+    logged = [(1, JANUARY[0], 1, 1, 20), (2, FEBRUARY[0], 1, 1, 7)]
+    assert bag(warehouse.extract.log.read()) == bag(logged)
+
+
+def test_an_incomplete_delivery_holds_itself_and_later_ones_back(spark, landing, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), required=["orders", "order_items"])
+    write_files(landing / "Batch0", {"orders.csv": "header\n", "order_items.CSV": "header\n"})
+    problems = [receipt.problems() for receipt in warehouse.load_new(str(landing))]
+    assert problems == [
+        [
+            "Batch 0 lacks order_items and is held back",
+            "Batch 0 has files of no table: order_items.CSV",
+        ],
+        ["Batch 1 waits for an older batch"],
+    ]
+    with delivering(Folder(spark, landing / "Batch0")):
+        write_files(landing / "Batch0", {"order_items.csv": ""})
+        with pytest.raises(IncompleteDeliveryError, match="unfinished"):
+            warehouse.run_batch(str(landing / "Batch0"))
+    assert warehouse.folder.entries() == ["runs"]
+    assert [receipt.outcome for receipt in warehouse.load_new(str(landing))] == ["loaded"] * 2
+
+
+def test_a_file_that_comes_after_the_load_is_reported_and_can_be_loaded(
+    warehouse, tmp_path, caplog
+):
+    early = {name: text for name, text in FIRST.items() if name != "order_items.csv"}
+    write_files(tmp_path / "late/Batch1", early)
+    warehouse.load_new(str(tmp_path / "late"))
+    write_files(tmp_path / "late/Batch1", {"order_items.csv": FIRST["order_items.csv"]})
+    for again, outcome in [(False, "already_loaded"), (True, "loaded"), (True, "already_loaded")]:
+        assert warehouse.load_new(str(tmp_path / "late"), again)[0].outcome == outcome
+    assert caplog.text.count("Batch 1 has files that came or changed after its load") == 1
+    assert warehouse.star.fact.read().count() == 1
+
+
+def test_a_fixed_drop_folder_is_loaded_on_every_trigger(warehouse, tmp_path, capsys):
+    for files in (FIRST, {}):
+        warehouse.load_drop_folder(write_files(tmp_path / "drop", files), publish=False)
+    main(["load-drop", warehouse.folder.path, write_files(tmp_path / "drop", SECOND)])
+    assert "Loaded as batch 3" in capsys.readouterr().out
+    tables = warehouse.read()
+    assert bag(tables["fact_order_item"].select("order_id", "batch_no")) == bag([(1, 1), (3, 3)])
+    assert bag(
+        tables["load_log"].groupBy("batch_no").count()
+    ) == bag((run, 13) for run in (1, 2, 3))
+    assert bag(tables["monthly_sales"]) == bag([JANUARY, FEBRUARY])
+
+
+def test_a_withdrawn_batch_leaves_the_dashboard_and_the_extract_and_stays_out(warehouse, landing):
+    wrong = {"orders.csv": "header\n3,1,1,,1,2023-07-07\n", "order_items.csv": "header\n3,1,99,7\n"}
+    write_files(landing / "Batch2", wrong)
+    write_files(landing / "Batch3", SECOND)
+    warehouse.refresh(str(landing))
+    main(["withdraw", warehouse.folder.path, "2"])
+    assert warehouse.refresh(str(landing)) == []
+    tables = warehouse.read()
+    assert bag(tables["monthly_sales"]) == bag([JANUARY, FEBRUARY])
+    assert bag(tables["top_products"]) == bag([("Tea, green", Decimal(27))])
+    assert bag(tables["sales_extract"].select("order_id", "quantity")) == bag([(1, 2), (3, 1)])
+
+
 def test_a_batch_that_has_not_been_delivered_is_not_put_on_record(warehouse, landing):
     with pytest.raises(SystemExit, match="no folder"):
         main(["sql", warehouse.folder.path, "SELECT * FROM top_products"])

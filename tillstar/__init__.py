@@ -1,3 +1,3 @@
 """Tillstar: a retail sales mart on PySpark, from dropped CSV files to dashboard tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,6 +13,7 @@ from tillstar.operators.merge import not_stored, restricted_to
 from tillstar.operators.ranking import first_version
 from tillstar.operators.rows import drop_nulls
 from tillstar.session import run_concurrently
+from tillstar.sinks.ranged import RangedTable
 from tillstar.sinks.tables import AppendTable, DividedTable, batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, each_batch, raw_schema, raw_tables
@@ -37,8 +38,11 @@ class WaitingRoom:
             f"{raw_schema('order_items')}, released_batch_no bigint, waited_for string",
             {"released": f"coalesce(string(released_batch_no), '{_WAITING}')"},
         )
+        self.orders = RangedTable(
+            folder / "orders", "order_id bigint, customer_id bigint", "order_id"
+        )
         self.parents = {
-            "order": AppendTable(folder / "orders", "order_id bigint, customer_id bigint"),
+            "order": self.orders,
             "product": AppendTable(folder / "products", "product_id bigint"),
             "customer": AppendTable(folder / "customers", "customer_id bigint"),
         }
@@ -55,7 +59,8 @@ class WaitingRoom:
         seen = restricted_to(self.lines.read(), sent.select("order_id"))
         new = not_stored(sent, seen.select(*_LINE_KEY).distinct(), _LINE_KEY)
         lines = self.waiting().unionByName(new, allowMissingColumns=True)
-        self.lines.replace_parts(self._try(lines, batch_no), load, parts=[_WAITING])
+        order_ids = self.waiting().select("order_id").union(sent.select("order_id"))
+        self.lines.replace_parts(self._try(lines, order_ids, batch_no), load, parts=[_WAITING])
 
     def waiting(self) -> DataFrame:
         """The lines that still lack a parent."""
@@ -74,10 +79,15 @@ class WaitingRoom:
         unknown = not_stored(rows, table.read(), [key])
         table.append(first_version(unknown.select(*table.columns, "batch_no"), key), load)
 
-    def _try(self, lines: DataFrame, batch_no: int) -> DataFrame:
-        for name, table in self.parents.items():
-            known = table.read().withColumn(f"has_{name}", F.lit(True))
-            lines = lookup(lines, known, f"{name}_id", "left")
+    def _try(self, lines: DataFrame, order_ids: DataFrame, batch_no: int) -> DataFrame:
+        def with_parent(rows: DataFrame, name: str, known: DataFrame) -> DataFrame:
+            return lookup(rows, known.withColumn(f"has_{name}", F.lit(True)), f"{name}_id", "left")
+
+        # Customers are looked up on the orders, or all lines without one would share a null key.
+        orders = self.orders.read_among(order_ids)
+        orders = with_parent(orders, "customer", self.parents["customer"].read())
+        lines = with_parent(lines, "order", orders)
+        lines = with_parent(lines, "product", self.parents["product"].read())
         missing = F.coalesce(*[F.when(F.isnull(f"has_{name}"), name) for name in self.parents])
         outcome = {
             "released_batch_no": F.when(missing.isNull(), F.lit(batch_no).cast("bigint")),

@@ -11,7 +11,8 @@ from tillstar.functions.money import line_amount, or_zero, total_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_version, latest_version
 from tillstar.operators.rows import drop_nulls
-from tillstar.sinks.tables import KeyedTable, batch_load
+from tillstar.sinks.ranged import KeyedTable
+from tillstar.sinks.tables import batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
 from tillstar.sources.scratch import output_folder
@@ -37,7 +38,6 @@ def upsert_customers(table: KeyedTable, customers: DataFrame, load: str) -> None
         .where(~attributes.eqNullSafe(F.col("old")))
     )
     bookkeeping = {
-        "customer_key": F.coalesce("customer_key", table.fresh_key()),
         "first_batch_no": F.coalesce("first_batch_no", "batch_no"),
         "changed_batch_no": F.col("batch_no"),
         "update_count": or_zero(F.col("update_count") + 1),
@@ -63,6 +63,8 @@ class CurrentOrderLines:
 
     def upsert(self, orders: DataFrame, lines: DataFrame, load: str) -> None:
         """Apply one batch, rewriting the lines of every order that it has a header or a line of."""
+        if self.lines.has(load):
+            return
         self.headers.upsert(latest_version(orders, "order_id"), load)
         touched = orders.select("order_id").union(lines.select("order_id"))
         values = F.struct(

@@ -12,8 +12,10 @@ from tillstar.jobs import JOBS, JOBS_BY_TOPIC, STREAMS
 from tillstar.plans.fact import FACT
 from tillstar.plans.star import MERGE_STEPS
 from tillstar.session import LOCAL_SETTINGS, build_session
+from tillstar.sinks.ranged import IDS_PER_RANGE
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.layouts import BATCH_LAYOUTS
+from tillstar.streaming.job import ForeignCheckpointError
 from tillstar.warehouse.batches import Warehouse
 from tillstar.warehouse.run_lock import WarehouseBusyError
 
@@ -28,10 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillstar").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.command(options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ForeignCheckpointError) as error:
         sys.exit(f"tillstar: {error}")
     except WarehouseBusyError as error:
-        sys.exit(f"tillstar: {error}. If it was killed, load or refresh with --take-over.")
+        sys.exit(f"tillstar: {error}. If it was killed, add --take-over.")
 
 
 def _load_batch(options: argparse.Namespace) -> None:
@@ -43,6 +45,14 @@ def _refresh(options: argparse.Namespace) -> None:
     print(f"Loaded batches: {', '.join(map(str, loaded))}" if loaded else "No new batches.")
 
 
+def _load_drop(options: argparse.Namespace) -> None:
+    print(f"Loaded as batch {_target(options).load_drop_folder(options.drop_folder).batch_no}")
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    _existing(options).withdraw(options.batch_no)
+
+
 def _compact(options: argparse.Namespace) -> None:
     _existing(options).compact()
 
@@ -86,12 +96,21 @@ def _keeps_tables(job: str) -> bool:
 
 
 def _target(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(options), options.warehouse, options.take_over, options.multiline)
+    return Warehouse(
+        _session(options),
+        options.warehouse,
+        options.take_over,
+        options.multiline,
+        BATCH_LAYOUTS if "all" in options.require else options.require,
+        options.orders_per_range,
+    )
 
 
 def _existing(options: argparse.Namespace) -> Warehouse:
     folder = Folder(_session(options), options.warehouse).existing()
-    return Warehouse(folder.spark, folder.path)
+    return Warehouse(
+        folder.spark, folder.path, options.take_over, orders_per_range=options.orders_per_range
+    )
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -124,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load-batch", _load_batch, "load one folder of CSV files into a warehouse")
     refresh = add("refresh", _refresh, "load all new batch folders and republish the dashboard")
+    drop = add("load-drop", _load_drop, "load whatever lies in a fixed folder as the next batch")
+    withdraw = add("withdraw", _withdraw, "take a wrongly loaded batch out again")
     sql = add("sql", _sql, "query a warehouse's tables with Spark SQL")
     compact = add("compact", _compact, "rewrite the star's many small loads as few large files")
     obsolete = add("obsolete", _obsolete, "list the folders that a retention job may drop")
@@ -131,14 +152,29 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "run a ready-made job on a data folder")
     add("jobs", _list_jobs, "list the ready-made jobs")
 
-    for subparser in (load, refresh, sql, compact, obsolete):
+    for subparser in (load, refresh, drop, withdraw, sql, compact, obsolete):
         subparser.add_argument("warehouse", help="the warehouse's folder")
+        subparser.add_argument(
+            "--take-over", action="store_true", help="start although a killed run never ended"
+        )
+        subparser.add_argument(
+            "--orders-per-range",
+            type=int,
+            default=IDS_PER_RANGE,
+            help="how many order ids the fact stores together; the same in every run",
+        )
     for subparser in (load, refresh):
         subparser.add_argument(
-            "--again", action="store_true", help="start over from the files instead of resuming"
+            "--again", action="store_true", help="load once more from corrected or late files"
         )
+    for subparser in (load, refresh, drop):
         subparser.add_argument(
-            "--take-over", action="store_true", help="start although a killed run never ended"
+            "--require",
+            action="append",
+            default=[],
+            choices=[*BATCH_LAYOUTS, "all"],
+            metavar="TABLE",
+            help="hold back a delivery that has no file of this table, or with 'all' of any",
         )
         subparser.add_argument(
             "--multiline",
@@ -155,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("batch_folder", help="a folder whose name ends with the batch number")
     load.add_argument("--stop-after", choices=MERGE_STEPS, default=FACT, help="the last merge")
     refresh.add_argument("landing_folder", help="the folder that holds the batch folders")
+    drop.add_argument("drop_folder", help="the folder whose files each delivery overwrites")
+    withdraw.add_argument("batch_no", type=int, help="the number of the batch")
     sql.add_argument("query", help="for instance 'SELECT * FROM top_products'")
     watch.add_argument("stream", choices=STREAMS)
     watch.add_argument("landing_folder", help="the watched folder")

@@ -10,7 +10,8 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
 from tillstar.session import run_concurrently
-from tillstar.sinks.csv_export import write_csv
+from tillstar.sinks.exports import CsvExport
+from tillstar.sources.deliveries import delivering
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, batch_numbers, one_batch, raw_tables
 from tillstar.sources.layouts import BATCH_LAYOUTS
@@ -18,11 +19,13 @@ from tillstar.sources.scratch import materialize, output_folder
 
 
 def write_next_feed(raw: RawTables, folder: Folder, payment_method: str = "Invoice") -> DataFrame:
-    """Write the orders that only the latest batch has to a new, loadable batch folder.
+    """Write the orders that only the latest batch has to a loadable batch folder.
 
     Orders and payments are numbered without gaps after the highest earlier ids, lines are repriced
     at the batch's list prices, and each order gets its new total and one captured payment of it.
     Returns one row per order with its old and new ids, line count and total.
+
+    A rerun replaces the files, and a warehouse holds the folder back until all are in place.
     """
     batch_no = max(batch_numbers(raw["orders"]), default=0)
     batch = {
@@ -47,10 +50,11 @@ def write_next_feed(raw: RawTables, folder: Folder, payment_method: str = "Invoi
         ),
     }
     writes = [
-        partial(write_csv, rows.select(BATCH_LAYOUTS[name].columns), folder / name)
+        partial(CsvExport(folder / name).replace, rows.select(BATCH_LAYOUTS[name].columns))
         for name, rows in feed.items()
     ]
-    run_concurrently(folder.spark, writes)
+    with delivering(folder):
+        run_concurrently(folder.spark, writes)
     return new_orders.drop("order_date")
 
 
@@ -88,6 +92,6 @@ def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def export_incremental_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the next incremental feed to a new batch folder; return one row per new order."""
+    """Write the next incremental feed to a batch folder; return one row per new order."""
     raw = raw_tables(spark, data_dir, ["orders", "order_items", "products", "payments"])
     return write_next_feed(raw, output_folder(spark, output_dir))

@@ -61,6 +61,12 @@ def split_line(line: str) -> str:
     END"""
 
 
+def ends_in_open_field(line: str) -> str:
+    """Whether the line stops inside an enclosed field. A broken field ends at the next comma."""
+    enclosed = r'"[^"]*+(?:""[^"]*+)*+'
+    return matches(line, rf'(?: *+(?:{enclosed}"|(?!"))[^,]*+,)*+ *+{enclosed}')
+
+
 def field_text(field: str) -> str:
     """The text that a trimmed field stands for."""
     return rf"""CASE

@@ -8,7 +8,7 @@ from tillstar.changes import late_lines, totals, upserts
 from tillstar.exports import extracts, incremental_feed, preparation
 from tillstar.loading import conformed_feed, dirty_feed, quarantine, raw_layer
 from tillstar.models import categories, forecast, recommendations, returning, segments
-from tillstar.plans import calendar, line_keys, star
+from tillstar.plans import calendar, line_keys, star, withdrawal
 from tillstar.quality import (
     consistency,
     dropped_lines,
@@ -48,12 +48,14 @@ JOBS_BY_TOPIC = {
         batches.load_mart_from_files,
         batches.resume_failed_batch,
         batches.refresh_dashboard_from_files,
+        batches.refresh_dashboard_import,
         star.merge_dim_product,
         star.merge_dim_customer,
         star.merge_dim_shipper,
         star.merge_dim_order_status,
         star.merge_fact_order_item,
         star.replay_last_batch,
+        withdrawal.withdraw_bad_batch,
         calendar.order_calendar,
         daily_sales.refresh_daily_sales,
         line_keys.assign_surrogate_keys,

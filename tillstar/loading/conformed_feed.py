@@ -1,8 +1,9 @@
 """Translating the dirty feed into an ordinary batch, so that its sales can enter a star.
 
 The feed's columns are mapped by meaning rather than by position. An invalid field becomes null and
-the record is kept, except that an order line must be sound. The feed has no tables of shippers and
-statuses; they are derived from the couriers of its deliveries and the statuses of its orders.
+the record is kept, except that an order line must be sound, or it goes to a quarantine. The feed
+has no tables of shippers and statuses; they are derived from the couriers of its deliveries and the
+statuses of its orders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,13 @@ from tillstar.functions.text import folded
 from tillstar.loading.dirty_feed import standard_order_lines
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import first_per_key, first_version
-from tillstar.operators.records import unbroken_records
+from tillstar.operators.records import parse_records, record_lines, unbroken_records
 from tillstar.operators.rows import drop_nulls
 from tillstar.plans.dimensions import CUSTOMER, ORDER_STATUS, PRODUCT, SHIPPER
 from tillstar.plans.fact import FACT, with_attributes
 from tillstar.plans.star import Star
-from tillstar.sinks.tables import batch_load
+from tillstar.sinks.tables import AppendTable
+from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, dirty_lines, in_batch
 from tillstar.sources.layouts import BATCH_LAYOUTS, DIRTY_DOMAINS, DIRTY_LAYOUTS, SPARK_TYPES
 from tillstar.sources.scratch import materialize, output_folder
@@ -63,7 +65,7 @@ _COLUMN_SOURCES = {
 }
 
 
-def conformed_batch(lines: DataFrame, batch_no: int = 1) -> RawTables:
+def conformed_batch(lines: DataFrame, batch_no: int) -> RawTables:
     """The tables that a star merges, made from the lines of one delivery of the dirty feed.
 
     The id of a shipper or status is the hash of its name, so it is the same in every delivery.
@@ -115,13 +117,48 @@ def _named_orders(lines: DataFrame, batch_no: int) -> DataFrame:
     ).fillna({"shipper": UNKNOWN})
 
 
+def unsound_order_lines(lines: DataFrame) -> DataFrame:
+    """The order-line records that are broken, or have an invalid or a missing value."""
+    layout = DIRTY_LAYOUTS["order_items"]
+    has_gap = " OR ".join(f"{column} IS NULL" for column in layout.columns)
+    records = parse_records(record_lines(lines, [layout.name]), layout).where(has_gap)
+    return records.fillna({"reason": "missing_value"})
+
+
+class DirtyFeedStar:
+    """A star that takes one delivery of the dirty feed after the other, with their quarantine."""
+
+    def __init__(self, folder: Folder):
+        self.star = Star(folder)
+        self.quarantine = AppendTable(
+            folder / "quarantine",
+            """batch_no bigint, file_no bigint, line_no bigint, line_text string, reason string,
+            failed_columns string""",
+        )
+
+    def merge(self, lines: DataFrame) -> int:
+        """Merge a delivery as the next batch, and return its number.
+
+        Deliveries carry no number, so they are known by their content. One that comes again keeps
+        its number and adds nothing.
+        """
+        line_hash = F.xxhash64("table_name", "file_no", "line_no", "line_text")
+        load = f"delivery_{lines.agg(F.sum(line_hash.cast('decimal(20)'))).first()[0] or 0}"
+        known = [earlier.name for earlier in self.quarantine.loads()]
+        batch_no = [*known, load].index(load) + 1
+        if not self.star.fact.has(load):
+            self.quarantine.append(in_batch(unsound_order_lines(lines), batch_no), load)
+            self.star.merge_batch(conformed_batch(lines, batch_no), load)
+        return batch_no
+
+
 def merge_dirty_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Translate the dirty feed into a batch, merge it into a star and return the stored sales."""
-    star = Star(output_folder(spark, output_dir) / "dirty_feed_star")
-    star.merge_batch(conformed_batch(dirty_lines(spark, data_dir)), batch_load(1))
-    tables = star.read()
+    target = DirtyFeedStar(output_folder(spark, output_dir) / "dirty_feed_star")
+    target.merge(dirty_lines(spark, data_dir))
+    tables = target.star.read()
     sales = with_attributes(tables[FACT], PRODUCT, tables, "product_id", "category_name")
     sales = with_attributes(sales, CUSTOMER, tables, "customer_id", "default_state")
     sales = with_attributes(sales, SHIPPER, tables, "name AS shipper_name")

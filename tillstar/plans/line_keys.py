@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.merge import not_stored, restricted_to
+from tillstar.operators.merge import not_stored
 from tillstar.operators.rows import drop_nulls
 from tillstar.operators.running import with_row_numbers
-from tillstar.sinks.tables import AppendTable, batch_load
+from tillstar.sinks.ranged import RangedTable
+from tillstar.sinks.tables import batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
 from tillstar.sources.scratch import output_folder
@@ -13,18 +14,18 @@ from tillstar.sources.scratch import output_folder
 _NATURAL_KEY = ("order_id", "product_id")
 
 
-def key_map_table(folder: Folder) -> AppendTable:
+def key_map_table(folder: Folder) -> RangedTable:
     """One row per (order_id, product_id), with the batch that brought it and its key."""
     schema = "order_id bigint, product_id bigint, batch_no bigint, line_key bigint"
-    return AppendTable(folder, schema, "line_key")
+    return RangedTable(folder, schema, "order_id", "line_key")
 
 
-def allocate_line_keys(key_map: AppendTable, lines: DataFrame, load: str) -> None:
+def allocate_line_keys(key_map: RangedTable, lines: DataFrame, load: str) -> None:
     """Number one batch's unknown lines by order and product, after the highest stored key."""
     if key_map.has(load):
         return
     listed = drop_nulls(lines, *_NATURAL_KEY).select(*_NATURAL_KEY, "batch_no").distinct()
-    new = not_stored(listed, restricted_to(key_map.read(), lines.select("order_id")), _NATURAL_KEY)
+    new = not_stored(listed, key_map.read_among(lines.select("order_id")), _NATURAL_KEY)
     numbered = with_row_numbers(new, _NATURAL_KEY, "line_key", after=key_map.highest_key())
     key_map.append(numbered, load)
 

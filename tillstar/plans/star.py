@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import checked_money, line_amount
-from tillstar.operators.merge import not_stored, restricted_to
+from tillstar.operators.merge import not_stored
 from tillstar.operators.rows import union_all
 from tillstar.plans.calendar import CALENDAR_SCHEMA, build_calendar
 from tillstar.plans.dimensions import (
@@ -33,8 +33,9 @@ from tillstar.plans.fact import (
     resolved_fact,
 )
 from tillstar.plans.history import FACT_SOURCES
-from tillstar.session import run_concurrently
-from tillstar.sinks.tables import AppendTable, Table, batch_load
+from tillstar.session import commit_in_order
+from tillstar.sinks.ranged import IDS_PER_RANGE, RangedTable
+from tillstar.sinks.tables import AppendTable, Commit, Load, batch_load, nothing_to_commit
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import RawTables, batch_numbers, each_batch, one_batch, raw_tables
 from tillstar.sources.scratch import output_folder, scratch_folder
@@ -46,13 +47,17 @@ MERGE_STEPS = (*(dimension.name for dimension in DIMENSIONS), FACT)
 class Star:
     """Five dimensions and the order-line fact in a folder.
 
-    Every merge takes a `load` name and is skipped if its table already has that load.
+    Every merge takes a `load` name and is skipped if its table already has that load. The fact is
+    stored by ranges of `orders_per_range` order ids, and a merge reads only those of its own
+    orders.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, orders_per_range: int = IDS_PER_RANGE):
         self.spark = folder.spark
-        self.fact = AppendTable(folder / FACT, FACT_SCHEMA, "order_item_key")
-        self.calendar = Table(folder / "dim_date", CALENDAR_SCHEMA)
+        self.fact = RangedTable(
+            folder / FACT, FACT_SCHEMA, "order_id", "order_item_key", orders_per_range
+        )
+        self.calendar = AppendTable(folder / "dim_date", CALENDAR_SCHEMA)
         self.tables = {
             dimension.name: AppendTable(folder / dimension.name, dimension.schema, dimension.key)
             for dimension in DIMENSIONS
@@ -63,59 +68,64 @@ class Star:
         tables = self.tables | {"dim_date": self.calendar}
         return {name: table.read() for name, table in tables.items()}
 
+    def read_after(self, load: Load) -> StarTables:
+        """The tables with only those fact rows that were stored by the end of one of its loads."""
+        tables = self.read()
+        return tables | {FACT: tables[FACT].where(F.col("order_item_key") <= load.highest_key)}
+
     def merge_batch(self, raw: RawTables, load: str, stop_after: str = FACT) -> None:
-        """Merge one batch: the dimensions, then the fact. No step after `stop_after` runs."""
+        """Merge one batch in the order of MERGE_STEPS, up to `stop_after` or the first failure."""
         steps = MERGE_STEPS[: MERGE_STEPS.index(stop_after) + 1]
         self.merge_dimensions(raw, load, [dim for dim in DIMENSIONS if dim.name in steps])
         if FACT in steps and not self.fact.has(load):
-            star = self.read()
-            candidates = fact_candidates(raw["orders"], raw["order_items"], star, by_arrival=False)
-            self._append_new(candidates, raw["orders"], star[FACT], load)
+            orders, lines = raw["orders"], raw["order_items"]
+            candidates = fact_candidates(orders, lines, self._members(), by_arrival=False)
+            self._append_new(candidates, self._stored_lines(orders), load)
 
     def backfill(self, raw: RawTables, load: str) -> None:
         """Merge many batches in one pass, with the same result as merging them in turn."""
         self.merge_dimensions(with_first_shippers_and_statuses(raw), load)
-        star = self.read()
-        candidates = first_candidates(raw["orders"], raw["order_items"], star)
-        self._append_new(candidates, raw["orders"], star[FACT], load)
+        candidates = first_candidates(raw["orders"], raw["order_items"], self._members())
+        self._append_new(candidates, self._stored_lines(raw["orders"]), load)
 
     def merge_lines(self, raw: RawTables, batch_no: int, load: str) -> None:
         """Merge some of one batch's lines. Only what earlier batches have stored keeps them out."""
-        star = self.read()
-        candidates = fact_candidates(raw["orders"], raw["order_items"], star)
-        earlier = star[FACT].where(F.col("batch_no") < batch_no)
-        self._append_new(candidates, raw["order_items"], earlier, load)
+        candidates = fact_candidates(raw["orders"], raw["order_items"], self._members())
+        earlier = self._stored_lines(raw["order_items"]).where(F.col("batch_no") < batch_no)
+        self._append_new(candidates, earlier, load)
 
     def merge_dimensions(
         self, raw: RawTables, load: str, dimensions: Sequence[Dimension] = DIMENSIONS
     ) -> None:
-        """Merge dimensions side by side, and store the default calendar if there is none yet."""
-        merges = [partial(self.merge_dimension, dimension, raw, load) for dimension in dimensions]
-        run_concurrently(self.spark, [*merges, self._ensure_calendar])
+        """Store the default calendar if there is none yet, and merge the dimensions in order."""
+        merges = [partial(self._stage_dimension, dimension, raw, load) for dimension in dimensions]
+        commit_in_order(self.spark, [self._stage_calendar, *merges])
 
     def merge_dimension(self, dimension: Dimension, raw: RawTables, load: str) -> None:
         """Insert the ids that the dimension lacks. Known ids drop out before anything is ranked."""
+        self._stage_dimension(dimension, raw, load)()
+
+    def _stage_dimension(self, dimension: Dimension, raw: RawTables, load: str) -> Commit:
         table = self.tables[dimension.name]
         if table.has(load):
-            return
+            return nothing_to_commit
         unknown = not_stored(raw[dimension.source], table.read(), [dimension.natural_id])
-        rows = dimension.choose(unknown, raw)
-        table.append(rows.withColumn(dimension.key, table.fresh_key()), load)
+        return table.stage_append(dimension.choose(unknown, raw), load)
 
-    def _ensure_calendar(self) -> None:
-        if not self.calendar.loads():
-            self.calendar.replace(build_calendar(self.spark))
+    def _stage_calendar(self) -> Commit:
+        if self.calendar.loads():
+            return nothing_to_commit
+        return self.calendar.stage_append(build_calendar(self.spark))
 
-    def _append_new(
-        self, candidates: DataFrame, sent: DataFrame, stored: DataFrame, load: str
-    ) -> None:
-        """Append the candidates that `stored` lacks. `sent` has at least their order ids."""
-        known = restricted_to(stored, sent.select("order_id")).select(*FACT_GRAIN).distinct()
-        added = {
-            "order_item_key": self.fact.fresh_key(),
-            "extended_price": checked_money(line_amount()),
-        }
-        self.fact.append(not_stored(candidates, known, FACT_GRAIN).withColumns(added), load)
+    def _members(self) -> StarTables:
+        return {dimension.name: self.tables[dimension.name].read() for dimension in DIMENSIONS}
+
+    def _stored_lines(self, sent: DataFrame) -> DataFrame:
+        return self.fact.read_among(sent.select("order_id"))
+
+    def _append_new(self, candidates: DataFrame, stored: DataFrame, load: str) -> None:
+        new = not_stored(candidates, stored.select(*FACT_GRAIN).distinct(), FACT_GRAIN)
+        self.fact.append(new.withColumn("extended_price", checked_money(line_amount())), load)
 
 
 def backfilled_star(spark: SparkSession, raw: RawTables) -> Star:

@@ -65,3 +65,16 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
         wait(futures, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]
+
+
+def commit_in_order(
+    spark: SparkSession, steps: Iterable[Callable[[], Callable[[], Result]]]
+) -> list[Result]:
+    """Run steps that each write files and return their commit. Return what the commits do.
+
+    The files are written side by side, but the commits follow the given order, and none follows a
+    step that has failed.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [write.result()() for write in writes]

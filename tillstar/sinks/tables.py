@@ -11,7 +11,7 @@ retention job what it may drop.
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
@@ -20,15 +20,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.merge import not_stored, restricted_to
-from tillstar.operators.ranking import first_per_key
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import small_frame
 
-# A keyed table is rewritten once its rows are spread over this many loads.
-MAX_LIVE_UPSERTS = 16
+# Makes a written load visible.
+Commit = Callable[[], None]
 
-_MARKERS = "_committed"
+# Markers fill one folder after the other, so that only the last has to be listed for new ones.
+_MARKERS_PER_FOLDER = 256
 
 _log = logging.getLogger(__name__)
 
@@ -65,8 +64,8 @@ class Load(NamedTuple):
 class Table:
     """A table that is replaced as a whole. Subclasses add ways to change only some of it.
 
-    If it has a `surrogate_key` column, each load notes the highest value that it writes there, so
-    that allocating keys never has to scan the table.
+    If it has a `surrogate_key` column, rows that come without a value get a fresh one. Each load
+    notes the highest value that it writes, so that allocating keys never has to scan the table.
     """
 
     def __init__(self, folder: Folder, schema: str, surrogate_key: str | None = None):
@@ -82,10 +81,12 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All committed loads, oldest first."""
-        markers = self.folder / _MARKERS
         # Markers are only ever added, so the same number means the same markers.
-        if markers.entry_count() != len(self._loads):
-            self._loads = sorted(map(Load.of_marker, markers.entries()))
+        while self._markers().entry_count() != (known := len(self._loads) % _MARKERS_PER_FOLDER):
+            listed = sorted(map(Load.of_marker, self._markers().entries()))
+            if len(listed) > _MARKERS_PER_FOLDER:
+                raise RuntimeError(f"Several writers have committed to {self.folder.path} at once.")
+            self._loads = self._loads[: len(self._loads) - known] + listed
         return self._loads
 
     def has(self, load: str) -> bool:
@@ -106,7 +107,7 @@ class Table:
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make the rows the whole table, unless the named load has been committed before."""
-        self._commit(rows, "replace", load)
+        self._stage(rows, "replace", load)()
 
     def compact(self) -> None:
         """Rewrite many small loads as one, in ranges of its id, so that merges can skip files.
@@ -140,33 +141,55 @@ class Table:
 
     def obsolete_folders(self) -> list[Folder]:
         """Replaced and half-written loads. Ask only while no write is running."""
-        needed = {folder.name for folder in self._live_folders(self.loads())} | {_MARKERS}
-        return [self.folder / name for name in self.folder.entries() if name not in needed]
+        needed = {folder.path for folder in self.folders()}
+        holders = {path.rpartition("/")[0] for path in needed}
+        written = []
+        for name in _visible_entries(self.folder):
+            load = self.folder / name
+            is_partly_needed = load.path in holders
+            written += [
+                load / part for part in _visible_entries(load)
+            ] if is_partly_needed else [load]
+        return [folder for folder in written if folder.path not in needed]
+
+    def _markers(self) -> Folder:
+        """The folder for the marker of the next load."""
+        full_folders = len(self._loads) // _MARKERS_PER_FOLDER
+        return self.folder / (f"_committed_{full_folders}" if full_folders else "_committed")
 
     def _live_folders(self, loads: list[Load]) -> list[Folder]:
-        replacements = [index for index, load in enumerate(loads) if load.mode == "replace"]
-        return [self.folder / load.folder_name for load in loads[max(replacements, default=0) :]]
+        return [self.folder / load.folder_name for load in _since_last_replacement(loads)]
 
-    def _commit(
+    def _stage(
         self, rows: DataFrame, mode: str, name: str | None, subfolders: Iterable[str] = ()
-    ) -> None:
+    ) -> Commit:
         loads = self.loads()
         if any(load.name == name for load in loads):
-            return
+            return nothing_to_commit
         number, highest_key = (loads[-1].number, loads[-1].highest_key) if loads else (0, 0)
         load = Load(number + 1, mode, uuid.uuid4().hex[:8], name or "unnamed", highest_key)
         target = self.folder / load.folder_name
-        rows, written = rows.selectExpr(*self.columns), Observation()
-        if self.surrogate_key:
-            rows = rows.observe(written, F.max(self.surrogate_key).alias("key"))
-        self._write_files(rows, target, load)
-        if self.surrogate_key:
+        rows, written = self._arranged(rows), Observation()
+        if key := self.surrogate_key:
+            given = [key] if key in rows.columns else []
+            keyed = rows.withColumn(key, F.coalesce(*given, self.fresh_key()))
+            rows = keyed.selectExpr(*self.columns).observe(written, F.max(key).alias("key"))
+        self._write_files(rows.selectExpr(*self.columns), target, load)
+        if key:
             load = load._replace(highest_key=max(highest_key, written.get["key"] or 0))
         for subfolder in subfolders:
             (target / subfolder).create()
-        (self.folder / _MARKERS).mark(load.marker)
-        self._loads = [*loads, load]
-        _log.info("Committed load %s of %s", load.name, self.folder.path)
+
+        def commit() -> None:
+            self._markers().mark(load.marker)
+            self._loads = [*loads, load]
+            _log.info("Committed load %s of %s", load.name, self.folder.path)
+
+        return commit
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt out to the tasks that write them."""
+        return rows
 
     def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
         rows.write.parquet(target.path)
@@ -177,52 +200,18 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows, unless the named load has been committed before."""
-        self._commit(rows, "append", load)
+        self.stage_append(rows, load)()
+
+    def stage_append(self, rows: DataFrame, load: str | None = None) -> Commit:
+        """Write the files of `append`, and leave it to the caller when they become visible."""
+        return self._stage(rows, "append", load)
 
     def read_before(self, load: str) -> DataFrame:
         """The rows that the table had just before a named load."""
-        earlier = takewhile(lambda committed: committed.name != load, self.loads())
-        return self.read_folders(self._live_folders(list(earlier)))
-
-
-class KeyedTable(Table):
-    """One row per non-null key. An upsert writes only its own rows; reads take the newest."""
-
-    def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], surrogate_key: str | None = None
-    ):
-        super().__init__(folder, schema, surrogate_key)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
-        """Insert or overwrite rows of distinct keys, unless the named load has been committed."""
-        self._commit(rows, "upsert", load)
-        if len(self.folders()) >= MAX_LIVE_UPSERTS:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The current rows. The oldest load, usually most of the table, is filtered, not ranked."""
-        folders = self.folders()
-        oldest = self.read_folders(folders[:1])
-        if len(folders) < 2:
-            return oldest
-        unchanged = not_stored(oldest, self.read_folders(folders[1:]), self.keys)
-        return unchanged.select(self.columns).union(self._newest(folders[1:]))
-
-    def read_among(self, ids: DataFrame) -> DataFrame:
-        """The current rows that match `ids`, a frame of one key column."""
-        return self._newest(self.folders(), ids)
-
-    def _newest(self, folders: Sequence[Folder], ids: DataFrame | None = None) -> DataFrame:
-        rows = read_parquet(self.spark, folders, f"{self.schema}, load_no int")
-        if ids is not None:
-            rows = restricted_to(rows, ids)
-        if len(folders) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc("load_no")])
-        return rows.selectExpr(*self.columns)
+        return self.read_folders(self._live_folders(self._loads_before(load)))
 
-    def _write_files(self, rows: DataFrame, target: Folder, load: Load) -> None:
-        super()._write_files(rows.withColumn("load_no", F.lit(load.number)), target, load)
+    def _loads_before(self, load: str | None) -> list[Load]:
+        return list(takewhile(lambda committed: committed.name != load, self.loads()))
 
 
 class DividedTable(Table):
@@ -232,40 +221,60 @@ class DividedTable(Table):
     folders of the first level are the parts.
     """
 
-    def __init__(self, folder: Folder, schema: str, divide_by: dict[str, str]):
-        super().__init__(folder, schema)
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        divide_by: dict[str, str],
+        surrogate_key: str | None = None,
+    ):
+        super().__init__(folder, schema, surrogate_key)
         self.divide_by = divide_by
+        self._parts_by_load: dict[Load, list[str]] = {}
 
     def replace(self, rows: DataFrame, load: str | None = None, parts: Iterable = ()) -> None:
         """Make the rows the whole table. `parts` get a folder even if no row falls into them."""
-        self._commit(rows, "replace", load, map(self._part_name, parts))
+        self.stage_replace(rows, load, parts)()
+
+    def stage_replace(self, rows: DataFrame, load: str | None, parts: Iterable = ()) -> Commit:
+        """Write the files of `replace`, and leave it to the caller when they become visible."""
+        return self._stage(rows, "replace", load, map(self._part_name, parts))
 
     def replace_parts(self, rows: DataFrame, load: str | None = None, parts: Iterable = ()) -> None:
         """Replace the parts that the rows fall into, and `parts` even if no row does."""
-        self._commit(rows, "parts", load, map(self._part_name, parts))
+        self._stage(rows, "parts", load, map(self._part_name, parts))()
 
     def folders(self, parts: Iterable | None = None) -> list[Folder]:
-        """The current folder of every part, or of those among `parts` that exist."""
-        newest = {part.name: part for part in self._written_parts()}
-        wanted = sorted(newest) if parts is None else map(self._part_name, parts)
-        return [newest[name] for name in wanted if name in newest]
+        """The current folders of every part, or of those among `parts` that exist."""
+        if parts is None:
+            return super().folders()
+        live = self._live_parts(self.loads())
+        return [folder for part in parts for folder in live.get(self._part_name(part), [])]
 
     def read_parts(self, parts: Iterable) -> DataFrame:
         """The current rows of some parts."""
         return self.read_folders(self.folders(parts))
 
-    def obsolete_folders(self) -> list[Folder]:
-        current = {part.path for part in self.folders()}
-        replaced = [part for part in self._written_parts() if part.path not in current]
-        return super().obsolete_folders() + replaced
-
-    def _written_parts(self) -> list[Folder]:
-        return [
-            written / name
-            for written in super().folders()
-            for name in written.entries()
-            if name.startswith(self._part_name(""))
-        ]
+    def _live_folders(self, loads: list[Load]) -> list[Folder]:
+        return [folder for _, own in sorted(self._live_parts(loads).items()) for folder in own]
+
+    def _live_parts(self, loads: list[Load]) -> dict[str, list[Folder]]:
+        """Each part's folders since it was last replaced, oldest first."""
+        live = {}
+        for load in _since_last_replacement(loads):
+            for name in self._parts_of(load):
+                earlier = [] if load.mode == "parts" else live.get(name, [])
+                live[name] = [*earlier, self.folder / load.folder_name / name]
+        return live
+
+    def _parts_of(self, load: Load) -> list[str]:
+        """The parts that a load wrote. They never change, so each load is listed once."""
+        if load not in self._parts_by_load:
+            names = _visible_entries(self.folder / load.folder_name)
+            if not all(name.startswith(self._part_name("")) for name in names):
+                raise ValueError(f"{self.folder.path} was divided in another way.")
+            self._parts_by_load[load] = names
+        return self._parts_by_load[load]
 
     def _part_name(self, value) -> str:
         return f"{next(iter(self.divide_by))}={value}"
@@ -275,6 +284,10 @@ class DividedTable(Table):
         rows.withColumns(levels).write.partitionBy(*levels).parquet(target.path)
 
 
+def nothing_to_commit() -> None:
+    """The commit of a load that is on record already."""
+
+
 def common_loads(tables: Iterable[Table]) -> list[str]:
     """The names of the loads that all the tables have committed, oldest first."""
     first, *others = [[load.name for load in table.loads()] for table in tables]
@@ -288,3 +301,11 @@ def read_parquet(spark: SparkSession, folders: Sequence[Folder], schema: str) ->
         return small_frame(spark, [], schema)
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(*[folder.path for folder in folders])
+
+
+def _since_last_replacement(loads: list[Load]) -> list[Load]:
+    return loads[max((at for at, load in enumerate(loads) if load.mode == "replace"), default=0) :]
+
+
+def _visible_entries(folder: Folder) -> list[str]:
+    return [name for name in folder.entries() if not name.startswith(("_", "."))]

@@ -1,9 +1,22 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class FileState(NamedTuple):
+    """A file's path below some folder, its size and when it was last written."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder that need not exist yet. `folder / "name"` is an entry inside it."""
 
@@ -25,6 +38,17 @@ class Folder:
         """Names of the files and folders inside, sorted; none if the folder doesn't exist."""
         return sorted(status.getPath().getName() for status in self._listing())
 
+    def files(self) -> Iterator[FileState]:
+        """All files in and below the folder, without those that Spark treats as hidden."""
+        for status in self._listing():
+            name = status.getPath().getName()
+            if name.startswith((".", "_")):
+                continue
+            if status.isDirectory():
+                yield from (f._replace(path=f"{name}/{f.path}") for f in (self / name).files())
+            else:
+                yield FileState(name, status.getLen(), status.getModificationTime())
+
     def entry_count(self) -> int:
         """How many entries there are, without fetching each name from the JVM."""
         return len(self._listing())
@@ -52,10 +76,42 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}") from error
             raise
 
+    def copy_to(self, target: "Folder") -> "Folder":
+        """Copy this entry, a small file, to a new path and return that."""
+        configuration = self.spark._jsc.hadoopConfiguration()
+        self._hadoop_class("FileUtil").copy(
+            *self._hadoop(), *target._hadoop(), False, configuration
+        )
+        return target
+
+    def move_over(self, target: "Folder") -> None:
+        """Let this entry, a file, take the place of another; in one step where that is possible."""
+        choices = self._hadoop_class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE
+        filesystem, path = self._hadoop()
+        context = self._hadoop_class("FileContext")
+        renamer = context.getFileContext(filesystem.getUri(), filesystem.getConf())
+        renamer.rename(path, target._hadoop()[1], options)
+
     def _listing(self):
         filesystem, path = self._hadoop()
         return filesystem.listStatus(path) if filesystem.exists(path) else []
 
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop_class("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+@contextmanager
+def staging_folder(parent: Folder) -> Iterator[Folder]:
+    """A new hidden folder inside `parent` that exists only while the block runs."""
+    staging = (parent / f"_staging_{uuid.uuid4().hex}").create()
+    try:
+        yield staging
+    finally:
+        filesystem, path = staging._hadoop()
+        filesystem.delete(path, True)

@@ -1,18 +1,25 @@
 """What all streaming jobs share: a checkpoint, and triggers that take effect exactly once."""
 
+import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstar.sinks.tables import KeyedTable
+from tillstar.sinks.ranged import KeyedTable
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint and its tables don't stand at the same trigger."""
+
+
 class StreamJob(ABC):
     """A stream from a watched `landing` folder into tables in `folder`, beside its checkpoint.
 
@@ -29,6 +36,10 @@ class StreamJob(ABC):
     def writer(self) -> DataStreamWriter:
         """The stream, up to and including its sink."""
 
+    @abstractmethod
+    def tables(self) -> list[Table]:
+        """The tables that each trigger writes to."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
@@ -36,6 +47,7 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start, or go on from the checkpoint, with a trigger like `processingTime="1 minute"`."""
         checkpoint = self.folder / "checkpoint"
+        self._check_progress(checkpoint)
         return self.writer().trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
     def run_available(self) -> None:
@@ -47,6 +59,24 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(schema).options(**self.source_options)
         return reader.parquet(folder.create().path)
 
+    def _check_progress(self, checkpoint: Folder) -> None:
+        """Refuse to start where rows would be lost.
+
+        A new checkpoint repeats trigger numbers, which the tables would skip as done. New tables
+        would never get the files that the checkpoint has seen.
+        """
+        written = _last(
+            r"trigger_(\d+)", [load.name for own in self.tables() for load in own.loads()]
+        )
+        begun, ended = (
+            _last(r"(\d+)$", (checkpoint / log).entries()) for log in ("offsets", "commits")
+        )
+        if not ended <= written <= begun:
+            raise ForeignCheckpointError(
+                f"The tables in {self.folder.path} weren't written with its checkpoint. "
+                "Restore both from the same moment, or start in a new folder."
+            )
+
 
 def for_each_trigger(stream: DataFrame, step: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call `step` with each trigger's rows and a load name.
@@ -63,4 +93,13 @@ def publish_changes(states: DataFrame, table: KeyedTable) -> DataStreamWriter:
     A repeated trigger writes the same rows again instead of being skipped, because Spark saves a
     trigger's state only while its rows are consumed.
     """
-    return states.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+
+    def upsert(rows: DataFrame, load: str) -> None:
+        table.upsert(rows, f"{load}_{uuid.uuid4().hex[:8]}")
+
+    return for_each_trigger(states, upsert).outputMode("update")
+
+
+def _last(pattern: str, names: list[str]) -> int:
+    """The highest number that the pattern finds at the start of a name; -1 without one."""
+    return max((int(found[1]) for name in names if (found := re.match(pattern, name))), default=-1)

@@ -8,7 +8,8 @@ from tillstar.functions.money import ratio
 from tillstar.operators.ranking import first_per_key, latest_version
 from tillstar.operators.records import judge_records, parse_records, record_lines
 from tillstar.operators.rows import drop_nulls
-from tillstar.sinks.tables import AppendTable, KeyedTable
+from tillstar.sinks.ranged import KeyedTable, RangedTable
+from tillstar.sinks.tables import Table
 from tillstar.sources.csv_files import restore_files, stream_records
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import BATCH_LINES_SCHEMA, batch_lines, batch_numbers
@@ -47,6 +48,9 @@ class RejectMonitor(StreamJob):
         )
         return publish_changes(counts, self.files)
 
+    def tables(self) -> list[Table]:
+        return [self.files]
+
     def result(self) -> DataFrame:
         return self.files.read()
 
@@ -63,7 +67,8 @@ class LowStockAlerts(StreamJob):
         reading = """inventory_id bigint, batch_no bigint, product_id bigint,
             quantity_available bigint, reorder_level bigint"""
         self.positions = KeyedTable(folder / "positions", reading, ["inventory_id"])
-        self.alerts = AppendTable(folder / "alerts", f"{reading}, previous_quantity bigint")
+        alert = f"{reading}, previous_quantity bigint"
+        self.alerts = RangedTable(folder / "alerts", alert, "inventory_id")
 
     def writer(self) -> DataStreamWriter:
         lines = stream_records(self.landing.create(), **self.source_options)
@@ -84,14 +89,19 @@ class LowStockAlerts(StreamJob):
             "previous_quantity": F.lag("quantity_available").over(history),
         }
         with cached(readings):
+            stored = self.positions.read_among(readings.select("inventory_id"))
             alerts = (
                 readings.withColumn("is_new", F.lit(True))
-                .union(self.positions.read().withColumn("is_new", F.lit(False)))
+                .union(stored.withColumn("is_new", F.lit(False)))
                 .withColumns(previous)
                 .where(F.col("is_new") & is_low & ~F.col("was_low"))
             )
             self.alerts.append(alerts, load)
             self.positions.upsert(latest_version(readings, "inventory_id"), load)
+        self.alerts.compact_crowded()
+
+    def tables(self) -> list[Table]:
+        return [self.alerts, self.positions]
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import date_of_key
 from tillstar.loading.quarantine import parse_for_load, reject_schema
-from tillstar.operators.merge import restricted_to, sent_again, without_resends
+from tillstar.operators.merge import sent_again, without_resends
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import resolved_fact
 from tillstar.plans.star import Star
 from tillstar.session import run_concurrently
-from tillstar.sinks.tables import AppendTable, batch_load, common_loads
+from tillstar.sinks.ranged import RangedTable
+from tillstar.sinks.tables import Table, batch_load, common_loads
 from tillstar.sources.csv_files import restore_files, stream_records
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import (
@@ -35,8 +36,11 @@ class OrderLineDrops(StreamJob):
 
     def __init__(self, landing: Folder, folder: Folder, **source_options):
         super().__init__(landing, folder, **source_options)
-        self.lines = AppendTable(folder / "order_items", raw_schema("order_items"))
-        self.quarantine = AppendTable(folder / "quarantine", f"batch_no bigint, {reject_schema()}")
+        self.lines = RangedTable(folder / "order_items", raw_schema("order_items"), "order_id")
+        rejects = f"batch_no bigint, {reject_schema()}"
+        self.quarantine = RangedTable(
+            folder / "quarantine", rejects, "batch_no", ids_per_range=1000
+        )
 
     def writer(self) -> DataStreamWriter:
         records = stream_records(self.landing.create(), **self.source_options)
@@ -47,13 +51,18 @@ class OrderLineDrops(StreamJob):
         with cached(records):
             rejects = records.where("reason IS NOT NULL")
             loadable = records.where("reason IS NULL").select(self.lines.columns)
-            stored = restricted_to(self.lines.read(), loadable.select("order_id"))
+            stored = self.lines.read_among(loadable.select("order_id"))
             firsts = sent_again(loadable.unionByName(stored), ["order_id", "product_id"])
             writes = [
                 lambda: self.quarantine.append(rejects, load),
                 lambda: self.lines.append(without_resends(loadable, firsts), load),
             ]
             run_concurrently(self.spark, writes)
+        for table in self.tables():
+            table.compact_crowded()
+
+    def tables(self) -> list[RangedTable]:
+        return [self.lines, self.quarantine]
 
     def result(self) -> DataFrame:
         return self.lines.read()
@@ -78,9 +87,15 @@ class FactStream(StreamJob):
     def merge(self, lines: DataFrame, load: str) -> None:
         """For each batch among the lines, bring the dimensions up to it and append its lines."""
         sent = {"orders": raw_table(self.spark, self.data_dir, "orders"), "order_items": lines}
-        for batch_no in batch_numbers(lines):
+        if not (batches := batch_numbers(lines)):
+            self.star.fact.append(self.star.fact.read_folders([]), load)
+        for batch_no in batches:
             self._catch_up_dimensions(batch_no)
             self.star.merge_lines(one_batch(sent, batch_no), batch_no, f"{load}_{batch_no}")
+        self.star.fact.compact_crowded()
+
+    def tables(self) -> list[Table]:
+        return [self.star.fact]
 
     def result(self) -> DataFrame:
         return resolved_fact(self.star.read()).select(

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstar.functions.money import total_or_zero
 from tillstar.operators.ranking import latest_version
 from tillstar.operators.rows import drop_nulls
-from tillstar.sinks.tables import KeyedTable, Table
+from tillstar.sinks.ranged import KeyedTable
+from tillstar.sinks.tables import Table
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_table
 from tillstar.streaming.job import StreamJob, for_each_trigger, publish_changes
@@ -65,6 +66,9 @@ class DailyRevenueStream(StreamJob):
         )
         self.daily.replace(days.where("order_count > 0"), load)
 
+    def tables(self) -> list[Table]:
+        return [self.versions, self.daily]
+
     def result(self) -> DataFrame:
         return self.daily.read()
 
@@ -105,6 +109,9 @@ class CustomerStateStream(StreamJob):
         )
         return publish_changes(changed, self.customers)
 
+    def tables(self) -> list[Table]:
+        return [self.customers]
+
     def result(self) -> DataFrame:
         return self.customers.read()
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.operators.joins import lookup
-from tillstar.operators.merge import not_stored, restricted_to
+from tillstar.operators.merge import not_stored
 from tillstar.operators.rows import drop_nulls
 from tillstar.session import run_concurrently
-from tillstar.sinks.tables import AppendTable
+from tillstar.sinks.ranged import RangedTable
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import batch_numbers, raw_schema, raw_tables
 from tillstar.streaming.job import StreamJob, for_each_trigger
@@ -33,9 +33,9 @@ class PaymentMatchStream(StreamJob):
 
     def __init__(self, landing: Folder, folder: Folder, **source_options):
         super().__init__(landing, folder, **source_options)
-        self.orders = AppendTable(folder / "orders", _ORDER)
-        self.payments = AppendTable(folder / "payments", f"order_id bigint, {_PAYMENT}")
-        self.matches = AppendTable(folder / "matches", f"{_ORDER}, {_PAYMENT}")
+        self.orders = RangedTable(folder / "orders", _ORDER, "order_id")
+        self.payments = RangedTable(folder / "payments", f"order_id bigint, {_PAYMENT}", "order_id")
+        self.matches = RangedTable(folder / "matches", f"{_ORDER}, {_PAYMENT}", "order_id")
 
     def writer(self) -> DataStreamWriter:
         orders, payments = (
@@ -50,10 +50,15 @@ class PaymentMatchStream(StreamJob):
         """Store the unseen events. New payments meet all orders, new orders earlier payments."""
         notes = [partial(_note, table, events, load) for table in (self.orders, self.payments)]
         new_orders, new_payments = run_concurrently(self.spark, notes)
-        orders = restricted_to(self.orders.read(), new_payments.select("order_id"))
-        waiting = restricted_to(self.payments.read_before(load), new_orders.select("order_id"))
+        orders = self.orders.read_among(new_payments.select("order_id"))
+        waiting = self.payments.read_among(new_orders.select("order_id"), before=load)
         found = _on_time(new_payments, orders).unionByName(_on_time(waiting, new_orders))
         self.matches.append(found, load)
+        for table in self.tables():
+            table.compact_crowded()
+
+    def tables(self) -> list[RangedTable]:
+        return [self.orders, self.payments, self.matches]
 
     def result(self) -> DataFrame:
         """All matches, and the orders that have none so far, told apart by `is_paid`."""
@@ -63,10 +68,10 @@ class PaymentMatchStream(StreamJob):
         return both.withColumn("is_paid", F.isnotnull("payment_id"))
 
 
-def _note(table: AppendTable, events: DataFrame, load: str) -> DataFrame:
+def _note(table: RangedTable, events: DataFrame, load: str) -> DataFrame:
     """Append and return the events of the table's kind that it doesn't have yet."""
     sent = drop_nulls(events, *table.columns).select(table.columns)
-    known = restricted_to(table.read(), sent.select("order_id"))
+    known = table.read_among(sent.select("order_id"))
     table.append(not_stored(sent.distinct(), known, table.columns), load)
     return table.read_load(load)
 
