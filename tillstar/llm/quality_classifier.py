@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import corpus
 from tillstar.llm.frames import checkpointed
 from tillstar.operators.joins import lookup
+from tillstar.operators.sampling import sample_exactly
 
 MAX_EXAMPLES = 20_000
 
@@ -172,7 +173,7 @@ def _describe(text: str, groups: np.ndarray) -> list[float]:
 
 
 def _sample(examples: DataFrame, size: int) -> np.ndarray:
-    chosen = examples.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features")
+    chosen = sample_exactly(examples, size, seed=0).select("features")
     return np.array(chosen.collect(), float).reshape(-1, _FEATURES)
 
 
