@@ -20,7 +20,7 @@ class Carried:
 
     def tie_break(self) -> Column:
         """A value that orders rows by all the caller's columns, whatever their types."""
-        return F.struct(*self._names).cast("string")
+        return F.xxhash64(F.struct(*self._names).cast("string"))
 
     def restore(self, worked: DataFrame, *results: str, **changed: Column) -> DataFrame:
         """The caller's columns, some `changed`, and then the results, which replace namesakes."""
