@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillstar.llm import corpus
 from tillstar.llm.decision_lists import Rule, first_match, learn_rules
 from tillstar.llm.expressions import WORD, words
-from tillstar.llm.frames import Carried, computed_once
+from tillstar.llm.frames import Carried, checkpointed, computed_once
 from tillstar.operators.joins import lookup
+from tillstar.operators.sampling import sample_exactly
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -75,20 +76,15 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Rules for the documents that pass the base checks although their `quality` label is 0.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their ids. Without both
+    At most `max_examples` labelled documents are used, chosen and ordered by a hash. Without both
     good and bad examples there are no rules.
     """
     ratios = _ratios()
     passed = statistics.where("NOT base_failed").select(
         corpus.doc_id().alias("doc_id"), *[ratio.alias(name) for name, ratio in ratios.items()]
     )
-    sample = (
-        lookup(passed, corpus.quality_marks(labels), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), *ratios)
-        .limit(max_examples)
-        .select("good", *ratios)
-        .collect()
-    )
+    labelled = checkpointed(lookup(passed, corpus.quality_marks(labels), "doc_id"))
+    sample = sample_exactly(labelled, max_examples, seed=0).select("good", *ratios).collect()
     good, *values = np.array(sample, float).reshape(-1, len(ratios) + 1).T
     min_cover = max(2, round(_MIN_COVER_SHARE * len(sample)))
     return learn_rules(dict(zip(ratios, values)), good == 0, min_cover)
