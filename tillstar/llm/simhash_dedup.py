@@ -12,7 +12,7 @@ one ball of owners. So no task grows with the corpus or with a group of copies.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import comb
 
 import numpy as np
@@ -35,6 +35,8 @@ VARIANTS_PER_RANGE = 1_000_000
 _BITS = 64
 # The numbers of leading bits by which ranges are divided, step by step.
 _PREFIX_BITS = (12, 18, 24, 28, 32, 40, 48, 56, 64)
+_FINGERPRINTS_PER_TASK = 100_000
+# Few enough for 16-bit counters.
 _SHINGLES_AT_ONCE = 60_000
 
 
@@ -128,33 +130,43 @@ def _masks(width: int, flips: int) -> list[int]:
 
 def _variant_ranges(distinct: DataFrame, half: int, variants_per_range: int) -> DataFrame:
     """A row for each fingerprint and each `prefix` of `bits` bits that one of its variants has."""
-    tasks = distinct.sparkSession.sparkContext.defaultParallelism
-    pending = distinct.repartition(tasks, "fingerprint").selectExpr(
-        "fingerprint", "0L AS prefix", f"{half} AS flips_left"
-    )
-    ranges, done = [], 0
-    for bits in _PREFIX_BITS:
-        width = bits - done
-        masks = F.lit([_masks(width, flips) for flips in range(half + 1)])
-        own_bits = f"shiftrightunsigned(fingerprint, {_BITS - bits}) & {2**width - 1}"
-        pending = pending.withColumn("mask", F.explode(masks[F.col("flips_left")])).selectExpr(
-            "fingerprint",
-            f"shiftleft(prefix, {width}) | (({own_bits}) ^ mask) AS prefix",
-            "flips_left - bit_count(mask) AS flips_left",
-        )
+    count, cores = distinct.count(), distinct.sparkSession.sparkContext.defaultParallelism
+    spread = distinct.repartition(max(cores, count // _FINGERPRINTS_PER_TASK), "fingerprint")
+    pending = spread.selectExpr("fingerprint", "0L AS prefix", f"{half} AS flips_left")
+    ranges = []
+    for done, bits in pairwise((0, *_PREFIX_BITS)):
+        pending = _lengthened(pending, done, bits, half)
+        all_crowded = count * _ball_size(_BITS, half) > variants_per_range << bits
+        if all_crowded or bits == _BITS:
+            continue
         crowded = _crowded_prefixes(pending, _BITS - bits, half, variants_per_range)
-        if bits == _BITS or crowded.isEmpty():
+        if crowded.isEmpty():
             break
-        ranges.append(lookup(pending, crowded, "prefix", "left_anti").withColumn("bits", F.lit(bits)))
-        pending, done = checkpointed(lookup(pending, crowded, "prefix", "left_semi")), bits
-    ranges.append(pending.withColumn("bits", F.lit(bits)))
-    return union_all(ranges).select("bits", "prefix", "fingerprint")
+        ranges.append(lookup(pending, crowded, "prefix", "left_anti"))
+        pending = checkpointed(lookup(pending, crowded, "prefix", "left_semi"))
+    return union_all([*ranges, pending]).select("bits", "prefix", "fingerprint")
+
+
+def _lengthened(prefixes: DataFrame, done: int, bits: int, half: int) -> DataFrame:
+    """Each prefix of `done` bits continued to `bits`, in all ways that its flips left allow."""
+    width = bits - done
+    masks = F.lit([_masks(width, flips) for flips in range(half + 1)])
+    own_bits = f"shiftrightunsigned(fingerprint, {_BITS - bits}) & {2**width - 1}"
+    return prefixes.withColumn("mask", F.explode(masks[F.col("flips_left")])).selectExpr(
+        "fingerprint",
+        f"{bits} AS bits",
+        f"shiftleft(prefix, {width}) | (({own_bits}) ^ mask) AS prefix",
+        "flips_left - bit_count(mask) AS flips_left",
+    )
+
+
+def _ball_size(width: int, flips: int) -> int:
+    return sum(comb(width, count) for count in range(flips + 1))
 
 
 def _crowded_prefixes(rows: DataFrame, open_bits: int, half: int, limit: int) -> DataFrame:
-    ball_sizes = [sum(comb(open_bits, n) for n in range(flips + 1)) for flips in range(half + 1)]
-    variants = F.sum(F.lit(ball_sizes)[F.col("flips_left")]).alias("variants")
-    loads = rows.groupBy("prefix").agg(variants)
+    ball_sizes = F.lit([_ball_size(open_bits, flips) for flips in range(half + 1)])
+    loads = rows.groupBy("prefix").agg(F.sum(ball_sizes[F.col("flips_left")]).alias("variants"))
     return checkpointed(loads.where(F.col("variants") > limit).select("prefix"))
 
 
