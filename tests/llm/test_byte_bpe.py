@@ -58,6 +58,11 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary, encoding):
     assert all(row.packed_ids == struct.pack(f"<{row.n_tokens}I", *row.token_ids) for row in in_one_pass)
 
 
+def test_bytes_that_are_no_text_become_the_replacement_character(spark, vocabulary):
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert round_trip(docs, vocabulary).select("decoded").first().decoded == "a\ufffdb".encode()
+
+
 def test_unknown_and_null_ids_decode_to_null(spark, vocabulary):
     rows = spark.sql(
         """VALUES (1, array(64, 65)), (2, array(64, 50256)), (3, array(64, NULL)), (4, NULL),

@@ -24,9 +24,14 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint")
 
 
+def nullable_text() -> Column:
+    """The document's text, with U+FFFD for bytes that aren't valid UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def text() -> Column:
-    """The document's text, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The same, with null as the empty text."""
+    return F.coalesce(nullable_text(), F.lit(""))
 
 
 def document_key() -> Column:

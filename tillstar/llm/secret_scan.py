@@ -82,7 +82,7 @@ WEAK_KINDS = (
         needs=(IDENTIFIER,),
     ),
     Kind("url_user", IDENTIFIER, rf"(://)({_URL_USER})(?=:{_URL_PASSWORD}@)", needs=(SECRET,)),
-    Kind("url_password", SECRET, rf"(://(?:{_URL_USER})?:)({_URL_PASSWORD})(?=@)", needs=(ENDPOINT,)),
+    Kind("url_password", SECRET, rf"(://(?:{_URL_USER})?:)({_URL_PASSWORD})(?=@)", needs=(IDENTIFIER, ENDPOINT)),
     Kind("url_host", ENDPOINT, r"(://(?:[^\s/@]*@)?)(\w[\w.-]*(?::\d+)?)", needs=(SECRET,)),
     Kind(
         "host",
@@ -124,8 +124,8 @@ def redact_secrets(
     A changed text's new length goes into `length_column`. Rows without findings stay as they are.
     """
     length = F.col(length_column) if length_column in docs.columns else F.lit(0)
-    text, spans = F.col("text").cast("string"), F.col("spans")
-    carried = Carried(docs, key=corpus.document_key(), text=text, length=length)
+    text, spans = F.col("text"), F.col("spans")
+    carried = Carried(docs, key=corpus.document_key(), text=corpus.nullable_text(), length=length)
     redacted = computed_once(
         _with_spans(carried.rows, kinds, max_gap),
         redacted=F.when(F.size(spans) > 0, _without(text, spans, marker)),

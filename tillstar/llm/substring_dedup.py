@@ -47,7 +47,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    carried = Carried(docs, doc_id=corpus.doc_id(), text=F.col("text").cast("string"))
+    carried = Carried(docs, doc_id=corpus.doc_id(), text=corpus.nullable_text())
     hash_columns = list(_BASES) if wide_hashes else ["hash"]
     repeated = checkpointed(_repeated_windows(carried.rows, window, hash_columns))
     # A list is no longer than its document.

@@ -67,7 +67,7 @@ def attribute_tokens(
     named = F.transform(sections, lambda s: F.struct(s["start"], s["end"], s["name"]))
     carried = Carried(
         docs,
-        text=F.coalesce(text.cast("string"), F.lit("")),
+        text=F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")),
         given=F.coalesce(named.cast(_SECTIONS), F.array()),
     )
     counted = (
