@@ -14,7 +14,8 @@ _SYLLABLES = "ka lo mi ren sta vor ul ne ti ba schu é or win de pla".split()
 # Names that the operators use for results or while they work.
 CLASHING_NAMES = """key words lines hash size score kept spans sections found scope rank copies
     identity fingerprint label keeper features trusted cut repeated counts given both row n_tokens
-    n_words token_ids decoded removed redacted length target draw col _carried_0 _rank odd.name""".split()
+    n_words token_ids decoded removed redacted length target draw col _carried_0 _rank
+    good held_out padded odd.name""".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -75,7 +76,9 @@ def documents(spark: SparkSession, rows: list[tuple], parts: int = 3) -> DataFra
             "text": pa.array(texts, pa.string()),
             "lang": pa.array([None] * len(rows), pa.string()),
             "source": pa.array(sources, pa.string()),
-            "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
+            "n_chars": pa.array(
+                [None if text is None else len(text) for text in texts], pa.int64()
+            ),
         }
     )
     return spark.createDataFrame(table).repartition(parts)
@@ -90,7 +93,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def assert_extras_survive(result: DataFrame, *replaced: str) -> None:
     row = result.first().asDict()
     assert len(row) == len(result.columns)
-    assert {name for name in CLASHING_NAMES if row[name] != "mine"} == set(replaced) & set(CLASHING_NAMES)
+    assert {
+        name for name in CLASHING_NAMES if row[name] != "mine"
+    } == set(replaced) & set(CLASHING_NAMES)
 
 
 def in_order(rows) -> list[tuple]:

@@ -31,7 +31,9 @@ def encoded(codec: Codec, texts: list[str]) -> list[list[int]]:
 def test_any_texts_encode_as_in_tiktoken(codec, encoding, texts):
     ids = encoded(codec, texts)
     assert ids == [encoding.encode_ordinary(text) for text in texts]
-    assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [t.encode() for t in texts]
+    assert codec.decode(
+        pa.array(ids, pa.list_(pa.int32()))
+    ).to_pylist() == [t.encode() for t in texts]
 
 
 def test_ties_and_long_words_merge_from_the_left(codec, encoding):
@@ -54,8 +56,14 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary, encoding):
     assert len(in_one_pass) == len(odd_rows())
     for row in in_one_pass + decode(encode(docs, vocabulary), vocabulary).collect():
         ids = encoding.encode_ordinary(row.text or "")
-        assert (row.token_ids, row.n_tokens, row.decoded) == (ids, len(ids), (row.text or "").encode())
-    assert all(row.packed_ids == struct.pack(f"<{row.n_tokens}I", *row.token_ids) for row in in_one_pass)
+        assert (
+            row.token_ids,
+            row.n_tokens,
+            row.decoded,
+        ) == (ids, len(ids), (row.text or "").encode())
+    assert all(
+        row.packed_ids == struct.pack(f"<{row.n_tokens}I", *row.token_ids) for row in in_one_pass
+    )
 
 
 def test_bytes_that_are_no_text_become_the_replacement_character(spark, vocabulary):

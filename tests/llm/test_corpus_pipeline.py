@@ -20,7 +20,9 @@ def write_corpus(spark, folder, rows: list[tuple]) -> str:
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory) -> dict:
-    rows = [(n, prose(n, 100 + 9 * n), "abc"[n % 3]) for n in CLEAN] + [(n, junk(n, 150), "a") for n in JUNK]
+    rows = [
+        (n, prose(n, 100 + 9 * n), "abc"[n % 3]) for n in CLEAN
+    ] + [(n, junk(n, 150), "a") for n in JUNK]
     rows += [(COPY, rows[0][1], "b"), (NEAR_COPY, rows[149][1] + " End.", "b"), *odd_rows()]
     # The password is made up for the test.
     rows.append((WITH_SECRET, f"{prose(302, 200)} password=madeUp42 {prose(303, 200)}", "c"))
@@ -57,7 +59,9 @@ def test_the_mix_follows_the_weights_and_all_of_it_is_encoded(outputs, encoding)
     a, b, c = (sum(len(row.text.split()) for row in mixed if row.source == name) for name in "abc")
     assert (b / a, c / a) == pytest.approx((2, 3), rel=0.05)
     expected = [(row.doc_id, encoding.encode_ordinary(row.text), True) for row in mixed]
-    assert in_order(outputs["byte_bpe"].select("doc_id", "token_ids", "lossless")) == in_order(expected)
+    assert in_order(
+        outputs["byte_bpe"].select("doc_id", "token_ids", "lossless")
+    ) == in_order(expected)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):

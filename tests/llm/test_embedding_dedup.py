@@ -31,10 +31,14 @@ def test_links_and_components_equal_brute_force(spark, vectors_per_block):
     centres = draw.standard_normal((30, 24))
     tight = centres[0] + 0.02 * draw.standard_normal((120, 24))
     around_the_threshold = centres[np.arange(240) % 6] + 0.27 * draw.standard_normal((240, 24))
-    arc = [np.cos(angle) * centres[8] + np.sin(angle) * centres[9] for angle in np.arange(0, 4, 0.2)]
+    arc = [
+        np.cos(angle) * centres[8] + np.sin(angle) * centres[9] for angle in np.arange(0, 4, 0.2)
+    ]
     matrix = np.vstack([centres, tight, tight[:5], around_the_threshold, arc])
     ids = draw.permutation(len(matrix)).tolist()
-    rows = [(n, int(at % 11 == 0), vector) for at, (n, vector) in enumerate(zip(ids, matrix.tolist()))]
+    rows = [
+        (n, int(at % 11 == 0), vector) for at, (n, vector) in enumerate(zip(ids, matrix.tolist()))
+    ]
     found = near_duplicate_vectors(vectors(spark, rows), 0.93, 1e-6, vectors_per_block)
     assert in_order(found) == in_order(brute_force(rows))
 
@@ -42,9 +46,21 @@ def test_links_and_components_equal_brute_force(spark, vectors_per_block):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(10 + at, 1, vector) for at, vector in enumerate(unusable * 2)]
-    alone += [(30, None, [1.0, 1.0]), (31, None, [1.0, 1.0]), (32, 1, [1.0, 1.0, 0.0]), (33, 2, [1.0, 1.0])]
-    linked = [(3, 1, [1.0, 1.0]), (2, 1, [1e300, 1e300]), (1, 1, [1e-300, 1e-300]), (3, 1, [1.0, 1.0])]
-    found = near_duplicate_vectors(with_clashes(vectors(spark, [*alone, *linked, (None, 1, [1.0, 1.0])])))
+    alone += [
+        (30, None, [1.0, 1.0]),
+        (31, None, [1.0, 1.0]),
+        (32, 1, [1.0, 1.0, 0.0]),
+        (33, 2, [1.0, 1.0]),
+    ]
+    linked = [
+        (3, 1, [1.0, 1.0]),
+        (2, 1, [1e300, 1e300]),
+        (1, 1, [1e-300, 1e-300]),
+        (3, 1, [1.0, 1.0]),
+    ]
+    found = near_duplicate_vectors(
+        with_clashes(vectors(spark, [*alone, *linked, (None, 1, [1.0, 1.0])]))
+    )
     expected = [(n, 0, n, True) for n, *_ in alone] + [(n, 2, 1, n == 1) for n, *_ in linked]
     assert in_order(found) == in_order([*expected, (None, 0, None, True)])
 

@@ -54,7 +54,11 @@ class ExactModel:
 
 @pytest.mark.parametrize(
     "order, limits",
-    [(2, {}), (3, {"max_filter_bytes": 3000, "max_broadcast_words": 50}), (1, {"max_broadcast_words": 0})],
+    [
+        (2, {}),
+        (3, {"max_filter_bytes": 3000, "max_broadcast_words": 50}),
+        (1, {"max_broadcast_words": 0}),
+    ],
 )
 def test_scores_equal_those_of_exact_counts(spark, order, limits):
     training = [(n, prose(n, 300)) for n in range(40)] + odd_rows()
@@ -67,8 +71,10 @@ def test_scores_equal_those_of_exact_counts(spark, order, limits):
     scored = score_texts(with_clashes(documents(spark, training + unseen)), model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(n for n, _ in training + unseen)
     for doc_id, text in training + unseen:
-        own = [row for row in scored if row.doc_id == doc_id and tuple(row[1:4]) == exact.base(text)]
-        # One probe in 250 is a false positive, which moves one token's log10 by a few units at most.
+        own = [
+            row for row in scored if row.doc_id == doc_id and tuple(row[1:4]) == exact.base(text)
+        ]
+        # One lookup in 200 is a false positive, which moves a token's log10 by a few units.
         leeway = 0.5 + 0.02 * len(tokens(text))
         assert own and own[0].score == pytest.approx(exact.score(text), abs=leeway)
 
@@ -78,7 +84,9 @@ def test_held_out_text_scores_higher_than_its_words_in_another_order(spark):
     texts = [" ".join(draw.choices(phrases, k=20)) for _ in range(51)]
     model = train_language_model(documents(spark, list(enumerate(texts[1:]))))
     shuffled = " ".join(draw.sample(texts[0].split(), 120))
-    fluent, jumbled = sorted(score_texts(documents(spark, [(1, texts[0]), (2, shuffled)]), model).collect())
+    fluent, jumbled = sorted(
+        score_texts(documents(spark, [(1, texts[0]), (2, shuffled)]), model).collect()
+    )
     assert fluent.score > fluent.base_score == pytest.approx(jumbled.base_score)
     assert jumbled.score < jumbled.base_score
 

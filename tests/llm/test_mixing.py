@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_extras_survive, documents, in_order, odd_rows, with_clashes, words_of
+from tests.llm.support import (
+    assert_extras_survive,
+    documents,
+    in_order,
+    odd_rows,
+    with_clashes,
+    words_of,
+)
 from tillstar.llm.mixing import allot, measure, mix, plan_mix
 
 # By code point, with null last; the first has far more than its share and the small ones fill up.
@@ -18,7 +25,11 @@ def reshared(sizes: dict, weights: dict, cap: int) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
         level = (sum(sizes.values()) - sum(capped.values())) / sum(rest.values())
-        over = {source: cap * sizes[source] for source in rest if level * rest[source] > cap * sizes[source]}
+        over = {
+            source: cap * sizes[source]
+            for source in rest
+            if level * rest[source] > cap * sizes[source]
+        }
         if not over:
             return capped | {source: level * weight for source, weight in rest.items()}
         capped |= over

@@ -22,7 +22,9 @@ def brute_force(text: str) -> dict:
     words, lines = words_of(text), list(filter(words_of, text.split("\n")))
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeats = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -35,7 +37,14 @@ def brute_force(text: str) -> dict:
 
 def test_statistics_equal_brute_force(spark):
     half_repeated = " ".join(map(str, [*range(15), *range(15), *range(100, 130)]))
-    texts = ["a a a", "a a a a", "a b c x a b c", "x\n\n \nx\nx \n \nx", "ab c d a bc d", half_repeated]
+    texts = [
+        "a a a",
+        "a a a a",
+        "a b c x a b c",
+        "x\n\n \nx\nx \n \nx",
+        "ab c d a bc d",
+        half_repeated,
+    ]
     rows = [*enumerate([*texts, junk(0, 80), junk(2, 80), "z " * 200_000]), *odd_rows()]
     result = with_statistics(documents(spark, rows)).collect()
     assert len(result) == len(rows)
@@ -60,7 +69,9 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise():
     examples = {name: draw.random(6000) for name in "abcd"}
     truth = (examples["a"] > 0.6) & (examples["b"] <= 0.4) | (examples["c"] > 0.95)
     rules = learn_rules(examples, truth ^ (draw.random(6000) < 0.03), min_cover=20)
-    assert sorted(sorted(c.statistic for c in rule.conditions) for rule in rules) == [["a", "b"], ["c"]]
+    assert sorted(
+        sorted(c.statistic for c in rule.conditions) for rule in rules
+    ) == [["a", "b"], ["c"]]
     assert np.mean((rules[0].holds(examples) | rules[1].holds(examples)) == truth) > 0.99
 
 
@@ -68,7 +79,12 @@ def test_the_first_rule_that_holds_names_the_reason(spark):
     rules = [Rule((Condition("symbols_per_word", True, limit),)) for limit in (2, 0.1)]
     docs = documents(spark, [(1, junk(0, 90)), (2, junk(2, 90)), (3, prose(0, 90)), (4, "#")])
     judged = apply_quality_rules(with_statistics(docs), rules).select("doc_id", "rejected_by")
-    assert dict(judged.collect()) == {1: "symbols_per_word > 2", 2: "symbols_per_word > 0.1", 3: None, 4: "base"}
+    assert dict(judged.collect()) == {
+        1: "symbols_per_word > 2",
+        2: "symbols_per_word > 0.1",
+        3: None,
+        4: "base",
+    }
 
 
 def test_empty_tables_and_clashing_columns(spark):

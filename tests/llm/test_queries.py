@@ -8,19 +8,23 @@ import duckdb
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, in_order
-from tillstar.llm import corpus, queries
+from tests.llm.support import documents, in_order, odd_rows, with_clashes
+from tillstar.llm import cli, corpus, queries
 
 COLUMNS = {
-    queries.repeated_passages: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
-    queries.tokens_by_sentence: "doc_id bigint, n_tokens bigint, n_crossing bigint, n_outside bigint",
+    queries.repeated_passages: """doc_id bigint, n_words bigint, n_removed bigint,
+        kept_sha256 string""",
+    queries.tokens_by_sentence: """doc_id bigint, n_tokens bigint, n_crossing bigint,
+        n_outside bigint""",
     queries.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
     queries.similar_embeddings: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     queries.rule_verdicts: """doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint,
         n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean""",
     queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
-    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
-    queries.bpe_round_trip: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    queries.source_mix: """doc_id bigint, size bigint, source_size bigint, target double,
+        taken bigint""",
+    queries.bpe_round_trip: """doc_id bigint, n_tokens bigint, ids_sha256 string,
+        decoded_sha256 string""",
     queries.language_model_scores: """doc_id bigint, held_out boolean, n_tokens bigint,
         n_known bigint, train_tokens bigint, base_score double, score double""",
     queries.secret_findings: """doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint,
@@ -32,36 +36,58 @@ def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
-@pytest.mark.parametrize("job", COLUMNS, ids=lambda job: job.__name__)
-def test_a_job_returns_its_columns_for_every_row(spark, small_dir, job):
+@pytest.fixture(scope="module")
+def odd_corpus(spark, small_dir, tmp_path_factory) -> str:
+    """The sample corpus with odd documents, and with columns of clashing names in every table."""
+    folder = tmp_path_factory.mktemp("odd_corpus")
+    tables = {
+        "documents": corpus.documents(spark, small_dir).union(documents(spark, odd_rows())),
+        "labels": corpus.labels(spark, small_dir),
+        "embeddings": corpus.embeddings(spark, small_dir),
+    }
+    for name, table in tables.items():
+        with_clashes(table).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", queries.JOBS, ids=lambda job: job.__name__)
+def test_a_job_returns_its_columns_for_every_row(spark, odd_corpus, job):
     declared = [tuple(column.split()) for column in COLUMNS[job].split(",")]
-    result = job(spark, small_dir)
+    result = job(spark, odd_corpus)
     table = corpus.embeddings if job is queries.similar_embeddings else corpus.documents
     rows = [row[: len(declared)] for row in result.collect()]
+    ids = table(spark, odd_corpus).select(result.columns[0])
     assert result.dtypes[: len(declared)] == declared
-    assert sorted(row[0] for row in rows) == sorted(row[0] for row in table(spark, small_dir).collect())
-    assert not any(None in row for row in rows)
+    assert in_order(row[:1] for row in rows) == in_order(ids)
+    assert not any(None in row for row in rows if row[0] is not None)
 
 
-def test_repeated_passages_equal_their_sql(spark, small_dir):
+def test_repeated_passages_from_the_command_line_equal_their_sql(spark, small_dir, tmp_path):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
     expected = database.execute(queries.REPEATED_PASSAGES_SQL).fetchall()
-    assert in_order(queries.repeated_passages(spark, small_dir)) == in_order(expected)
+    cli.main(["repeated_passages", small_dir, str(tmp_path / "result")])
+    assert in_order(spark.read.parquet(str(tmp_path / "result"))) == in_order(expected)
 
 
 def test_quality_is_predicted_on_held_out_labels(spark, samples):
     data_dir = str(samples / "sf0.01")
-    rows = queries.quality_scores(spark, data_dir).join(corpus.labels(spark, data_dir), "doc_id").collect()
+    rows = queries.quality_scores(spark, data_dir).join(
+        corpus.labels(spark, data_dir), "doc_id"
+    ).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for quality in (0, 1):
-        assert np.mean([r.predicted == quality for r in rows if r.held_out and r.quality == quality]) >= 0.9
+        assert np.mean(
+            [r.predicted == quality for r in rows if r.held_out and r.quality == quality]
+        ) >= 0.9
 
 
 def test_held_out_labels_never_reach_the_model(spark, small_dir):
     docs, labels = corpus.documents(spark, small_dir), corpus.labels(spark, small_dir)
     without = labels.where(~corpus.held_out(queries.CLASSIFIER_FOLDS))
-    assert np.array_equal(*[queries.quality_model(docs, given).weights for given in (labels, without)])
+    assert np.array_equal(
+        *[queries.quality_model(docs, given).weights for given in (labels, without)]
+    )
 
 
 def test_the_digests_of_ids_and_findings(spark, tmp_path):

@@ -6,18 +6,26 @@ All credentials and hosts in this file are made up for the tests.
 import random
 import re
 
-from tests.llm.support import assert_extras_survive, documents, in_order, odd_rows, prose, with_clashes
+from tests.llm.support import (
+    assert_extras_survive,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 from tillstar.llm.secret_scan import MAX_GAP, STRONG_KINDS, find_secrets, redact_secrets
 
 ACCESS_ID = "AKIA" + "MADEUP0123456789"
 BARE_KEY = "madeUp/Key0madeUp/Key1madeUp/Key2madeUp3"
 HEX = "0123456789abcdef" * 2
 
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 
 def brute_force(text: str) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", 6, [match.span(2) for match in re.finditer(assign, text, re.I | re.A)]),
+        ("assign", 6, [match.span(2) for match in re.finditer(ASSIGN, text, re.I | re.A)]),
         ("access", 20, [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)]),
         ("hex", 24, [match.span() for match in re.finditer("[0-9a-f]+", text)]),
     ]
@@ -40,7 +48,9 @@ def test_strong_findings_equal_brute_force(spark):
     strong = {kind.name for kind in STRONG_KINDS}
     assert len(result) == len(rows)
     for row in result:
-        assert [tuple(span) for span in row.spans if span.kind in strong] == brute_force(row.text or "")
+        assert [
+            tuple(span) for span in row.spans if span.kind in strong
+        ] == brute_force(row.text or "")
 
 
 def test_weak_parts_are_reported_with_their_complement(spark):

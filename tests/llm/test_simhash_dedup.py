@@ -28,8 +28,12 @@ def signed(number: int) -> int:
 
 def simhash(text: str | None) -> int:
     words = words_of(lower_ascii(text))
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, min(len(words), 1)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
+    shingles = [
+        " ".join(words[at : at + 4]) for at in range(max(len(words) - 3, min(len(words), 1)))
+    ]
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64
+    )
     return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
 
 
@@ -38,12 +42,16 @@ def distance(one: int, other: int) -> int:
 
 
 def groups(prints: set[int], radius: int) -> dict[int, int]:
-    return smallest_reachable(prints, [(a, b) for a in prints for b in prints if distance(a, b) <= radius])
+    return smallest_reachable(
+        prints, [(a, b) for a in prints for b in prints if distance(a, b) <= radius]
+    )
 
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
-    copies = [(10 * seed + n, prose(seed, 900) + " tail" * n) for seed in range(8) for n in range(5)]
+    copies = [
+        (10 * seed + n, prose(seed, 900) + " tail" * n) for seed in range(8) for n in range(5)
+    ]
     return [*copies, (500, prose(0, 900).replace("k", "K")), (None, prose(1, 900)), *odd_rows()]
 
 
@@ -57,7 +65,9 @@ def test_groups_equal_brute_force(spark, rows):
 
     assert len(set(group.values())) < len(group) - 10
     expected = [(doc_id, fingerprint, smallest_id(fingerprint)) for doc_id, fingerprint in printed]
-    assert in_order(near_duplicate_groups(with_clashes(documents(spark, rows)))) == in_order(expected)
+    assert in_order(
+        near_duplicate_groups(with_clashes(documents(spark, rows)))
+    ) == in_order(expected)
 
 
 def test_one_row_of_each_group_stays(spark, rows):

@@ -40,7 +40,13 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 def test_it_removes_what_brute_force_does(spark, window, wide_hashes):
     passage = prose(1, 60)
     rows = [(at, f"{prose(100 + at, at)} {passage} {prose(200 + at, 20)}") for at in range(30)]
-    rows += [(40, passage), (41, passage.upper()), (None, passage), (42, "a " * 500), (43, "a " * 14)]
+    rows += [
+        (40, passage),
+        (41, passage.upper()),
+        (None, passage),
+        (42, "a " * 500),
+        (43, "a " * 14),
+    ]
     rows += odd_rows() + [(2000, prose(-1, 70_000))]
     result = remove_repeated_passages(documents(spark, rows), window, wide_hashes).collect()
     found = [(row.doc_id, row.n_removed, words_of(row.kept_text)) for row in result]
@@ -48,8 +54,15 @@ def test_it_removes_what_brute_force_does(spark, window, wide_hashes):
 
 
 def test_windows_merge_into_maximal_intervals_and_the_layout_stays(spark):
-    rows = [(1, "a b c d"), (2, "x y z"), (3, " top\na b c d x y z\tmid\n\nb c d end"), (4, "p q r p q r")]
-    result = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), 3).collect()}
+    rows = [
+        (1, "a b c d"),
+        (2, "x y z"),
+        (3, " top\na b c d x y z\tmid\n\nb c d end"),
+        (4, "p q r p q r"),
+    ]
+    result = {
+        row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), 3).collect()
+    }
     assert list(map(tuple, result[3].removed)) == [(1, 8), (9, 12)]
     assert result[3].kept_text == " top\nmid\n\nend"
     assert (result[4].removed, result[4].kept_text) == ([], "p q r p q r")
@@ -57,7 +70,9 @@ def test_windows_merge_into_maximal_intervals_and_the_layout_stays(spark):
 
 def test_the_rolling_hash_is_the_polynomial_of_each_window():
     words = np.random.default_rng(0).integers(-(2**63), 2**63, 20)
-    direct = [sum(int(w) * 7 ** (3 - at) for at, w in enumerate(words[n : n + 4])) for n in range(17)]
+    direct = [
+        sum(int(w) * 7 ** (3 - at) for at, w in enumerate(words[n : n + 4])) for n in range(17)
+    ]
     assert rolling_hashes(words, 4, 7).view(np.uint64).tolist() == [h % 2**64 for h in direct]
 
 

@@ -3,13 +3,23 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, assert_extras_survive, documents, odd_rows, prose, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_extras_survive,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 from tillstar.llm import corpus
 from tillstar.llm.token_counts import RULES, attribute_tokens, joined_fields, sentence_sections
 
 
 def sections(*bounds: tuple):
-    fields = [F.struct(F.lit(a).alias("start"), F.lit(b).alias("end"), F.lit("").alias("name")) for a, b in bounds]
+    fields = [
+        F.struct(F.lit(a).alias("start"), F.lit(b).alias("end"), F.lit("").alias("name"))
+        for a, b in bounds
+    ]
     return F.array(*fields)
 
 
@@ -33,15 +43,21 @@ def brute_force(encoding, text: str, bounds: list[tuple], rule: str) -> tuple:
 @pytest.mark.parametrize("rule", RULES)
 def test_each_rule_equals_brute_force(spark, vocabulary, encoding, rule):
     bounds = [(0, 1), (1, 2), (2, 7), (9, 10), (10, 10), (10, 18), (30, 33), (33, 400)]
-    docs = documents(spark, list(enumerate([*ODD_TEXTS, prose(1, 90), "international cooperation"])))
-    for row in attribute_tokens(docs, vocabulary, F.col("text"), sections(*bounds[::-1]), rule).collect():
+    docs = documents(
+        spark, list(enumerate([*ODD_TEXTS, prose(1, 90), "international cooperation"]))
+    )
+    for row in attribute_tokens(
+        docs, vocabulary, F.col("text"), sections(*bounds[::-1]), rule
+    ).collect():
         found = [section.n_tokens for section in row.sections], row.n_crossing, row.n_outside
         assert found == brute_force(encoding, row.text or "", bounds, rule)
 
 
 def test_sentences_cover_whole_texts_and_share_all_their_tokens(spark, vocabulary, encoding):
     docs = documents(spark, [*odd_rows(), (1, "One. Two!\nThree? ")])
-    for row in attribute_tokens(docs, vocabulary, F.col("text"), sentence_sections(corpus.text())).collect():
+    for row in attribute_tokens(
+        docs, vocabulary, F.col("text"), sentence_sections(corpus.text())
+    ).collect():
         pieces = [row.text[section.start : section.end] for section in row.sections]
         assert "".join(pieces) == (row.text or "")
         assert row.doc_id != 1 or pieces == ["One. ", "Two!\n", "Three? "]
@@ -52,7 +68,9 @@ def test_sentences_cover_whole_texts_and_share_all_their_tokens(spark, vocabular
 def test_fields_are_encoded_as_one_text(spark, vocabulary):
     docs = spark.sql("SELECT 'inter' AS title, 'national news' AS body, string(NULL) AS note")
     row = attribute_tokens(docs, vocabulary, *joined_fields(["title", "body", "note"], "")).first()
-    assert {section.name: section.n_tokens for section in row.sections} == {"title": 0, "body": 2, "note": 0}
+    assert {
+        section.name: section.n_tokens for section in row.sections
+    } == {"title": 0, "body": 2, "note": 0}
     assert (row.n_tokens, row.n_crossing) == (2, 1)
 
 

@@ -46,7 +46,9 @@ def sorted_lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> n
     return np.where(keys[at] == wanted, values[at], 0)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """The runs of rows that agree in non-null integer keys, one at a time.
 
     For many small groups this costs a fraction of what a grouped function does.

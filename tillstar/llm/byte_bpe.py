@@ -177,7 +177,7 @@ class Codec:
         return pa.array(map(self._split, chunks), pa.list_(pa.string()))
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        """The ids of each word. One that is a token already, or is very long, needs no recursion."""
+        """The ids of each word. A whole token or a very long word skips the recursion."""
         pending, owners, tokens = list(words), [], []
         for number, word in enumerate(words):
             if len(word) > LONG_WORD_BYTES or word in self._vocabulary.ranks:

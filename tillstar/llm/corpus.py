@@ -40,12 +40,12 @@ def document_key() -> Column:
 
 
 def held_out(folds: int) -> Column:
-    """Whether a document lies in the one of `folds` that is kept from training; never without id."""
+    """Whether a document is in the one of `folds` that is kept from training; not without id."""
     return (F.crc32(doc_id().cast("string")) % folds).eqNullSafe(1)
 
 
 def quality_marks(labelled: DataFrame) -> DataFrame:
-    """doc_id and `good`, once per document with a quality label. Conflicting labels count as bad."""
+    """doc_id and `good`, once per document with a quality label. Conflicts count as bad."""
     known = labelled.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     good = F.bool_and(F.col("quality").cast("int") == 1)
     return known.groupBy(doc_id().alias("doc_id")).agg(good.alias("good"))

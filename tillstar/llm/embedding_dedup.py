@@ -49,7 +49,7 @@ class Hyperplanes:
 
     @classmethod
     def suited_to(cls, vectors: int, threshold: float, miss_rate: float) -> "Hyperplanes":
-        """Enough bits for small buckets, and enough tables to miss so few pairs at the threshold."""
+        """Enough bits for small buckets, and enough tables for that rate at the threshold."""
         bits = max(_MIN_BITS, (vectors // _VECTORS_PER_BUCKET).bit_length())
         apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
         return cls(math.ceil(math.log(miss_rate, apart)) if apart else 1, bits)
@@ -69,13 +69,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link rows of equal `label` whose `embedding` has a cosine of at least `threshold`.
 
-    Returns vec_id, `n_links`, `component_id` (the smallest id that links lead to) and `kept`. No pair
-    below the threshold is linked. One exactly at it is missed with the chance `miss_rate` at any
-    size of the table, and closer ones far more rarely.
+    Returns vec_id, `n_links`, `component_id` (the smallest id that links lead to) and `kept`. No
+    pair below the threshold is linked. One exactly at it is missed with the chance `miss_rate` at
+    any size of the table, and closer ones far more rarely.
 
     Null, empty and zero vectors, those with a null or non-finite component, and rows with a null
-    label or id link with nothing, and neither do vectors of different lengths. Rows that share an id
-    count as one vector, their smallest, and all get its result. Other columns are ignored.
+    label or id link with nothing, and neither do vectors of different lengths. Rows that share an
+    id count as one vector, their smallest, and all get its result. Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
@@ -86,7 +86,8 @@ def near_duplicate_vectors(
     )
     largest_label = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     planes = Hyperplanes.suited_to(largest_label, threshold, miss_rate)
-    points = checkpointed(_hashed(first_per_key(usable, ["vec_id"], ["label", "embedding"]), planes))
+    distinct = first_per_key(usable, ["vec_id"], ["label", "embedding"])
+    points = checkpointed(_hashed(distinct, planes))
 
     cliques = checkpointed(_cliques(points, threshold, vectors_per_block))
     points = lookup(points, cliques, "vec_id", "left")
@@ -94,7 +95,8 @@ def near_duplicate_vectors(
     layout = checkpointed(_crowded_layout(points, vectors_per_block))
     found = [_clique_links(cliques)]
     for first in range(0, planes.tables, _TABLES_PER_PASS):
-        members = _members(points).where(F.col("table").between(first, first + _TABLES_PER_PASS - 1))
+        in_pass = F.col("table").between(first, first + _TABLES_PER_PASS - 1)
+        members = _members(points).where(in_pass)
         found.append(checkpointed(_verified_links(members, layout, planes, threshold)))
     return _summary(rows.select("vec_id"), union_all(found))
 
@@ -206,8 +208,8 @@ def _verify_tiles(
         on_left, on_right = np.asarray(tile["on_left"]), np.asarray(tile["on_right"])
         left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
         squares = np.einsum("ij,ij->i", vectors, vectors)
-        cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-        rows, columns = np.nonzero(cosines >= threshold)
+        norms = np.sqrt(np.outer(squares[left], squares[right]))
+        rows, columns = np.nonzero(vectors[left] @ vectors[right].T / norms >= threshold)
         one, other = left[rows], right[columns]
         new = ((one < other) | ~on_right[one]) & (cliques[one] != cliques[other])
         if not new.any():
@@ -225,7 +227,7 @@ def _verify_tiles(
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
+    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 

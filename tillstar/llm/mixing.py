@@ -86,8 +86,8 @@ def plan_mix(
 def allot(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """Add each document's `copies`, and its source's `source_size` and `target`.
 
-    A null or empty text has size 0 and no copies. The draw is a hash of a document's id and text, so
-    reruns agree however the rows are partitioned, and repeated rows are taken or left together.
+    A null or empty text has size 0 and no copies. The draw is a hash of a document's id and text,
+    so reruns agree however the rows are partitioned, and repeated rows are taken or left together.
     """
     drawn = F.coalesce(_pareto_rank() <= F.col("highest_rank"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + drawn.cast("int")).otherwise(0)
@@ -95,7 +95,9 @@ def allot(measured: DataFrame, plan: DataFrame) -> DataFrame:
     return planned.select(*measured.columns, "source_size", "target", copies.alias("copies"))
 
 
-def mix(docs: DataFrame, weights: Weights, preference: Column | None = None, **options) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: Weights, preference: Column | None = None, **options
+) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as `allot` says.
 
     `options` are those of `plan_mix`.
@@ -130,7 +132,10 @@ def _with_targets(totals: DataFrame, weights: Weights, share: float, max_repeats
     """
     numbered = with_row_numbers(totals, [F.asc_nulls_last("source")], "source_no")
     sources = numbered.withColumns(
-        {"weight": _weight(weights).cast("decimal(24, 12)"), "cap": F.col("source_size") * max_repeats}
+        {
+            "weight": _weight(weights).cast("decimal(24, 12)"),
+            "cap": F.col("source_size") * max_repeats,
+        }
     )
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     filling = with_running_sums(
@@ -185,4 +190,6 @@ def _best_samples(measured: DataFrame, sources: DataFrame, draws: int) -> DataFr
         F.abs(F.sum("size") - F.max("wanted")).alias("miss"), F.max("rank").alias("highest_rank")
     )
     best = F.min(F.struct("miss", "draw", "highest_rank")).alias("best")
-    return outcomes.groupBy("source_no").agg(best).select("source_no", "best.draw", "best.highest_rank")
+    return outcomes.groupBy("source_no").agg(best).select(
+        "source_no", "best.draw", "best.highest_rank"
+    )

@@ -107,8 +107,8 @@ def train_quality_model(
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from the whole text alone, and `predicted`, which is 1 from a score of 0.5.
 
-    A null text is scored as an empty one, and equal texts get equal scores. Each row stands alone, so
-    ids may be null or repeated. Other columns are kept, unless they have the name of a result.
+    A null text is scored as an empty one, and equal texts get equal scores. Each row stands alone,
+    so ids may be null or repeated. Other columns are kept, unless they have the name of a result.
     """
     scored = docs.withColumn("score", model.score(text_features(corpus.text())))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

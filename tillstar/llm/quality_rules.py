@@ -108,7 +108,9 @@ def _ratios() -> dict[str, Column]:
         "mean_word_length": ("word_chars", "n_words"),
         "words_per_line": ("n_words", "n_lines"),
     }
-    return {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in fractions.items()}
+    return {
+        name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in fractions.items()
+    }
 
 
 def _sorted_triples(found: Column) -> Column:

@@ -41,8 +41,9 @@ WITH split AS (
     SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *, bool_or(repeated) OVER behind AS removed
     FROM judged
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
@@ -53,10 +54,10 @@ GROUP BY doc_id
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words go as passages of earlier ones, and a digest of what stays."""
-    docs = corpus.documents(spark, data_dir)
+    docs = corpus.documents(spark, data_dir).select("doc_id", "text")
     cut = substring_dedup.remove_repeated_passages(docs, PASSAGE_WORDS)
     kept_words = words(F.coalesce("kept_text", F.lit("")))
-    return computed_once(cut.select("doc_id", "n_removed", "kept_text"), kept=kept_words).selectExpr(
+    return computed_once(cut, kept=kept_words).selectExpr(
         "doc_id",
         "size(kept) + n_removed AS n_words",
         "n_removed",
@@ -75,7 +76,8 @@ def tokens_by_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is good. A third of them is held out to measure the model."""
     docs = corpus.documents(spark, data_dir)
-    scored = quality_classifier.with_quality(docs, quality_model(docs, corpus.labels(spark, data_dir)))
+    model = quality_model(docs, corpus.labels(spark, data_dir))
+    scored = quality_classifier.with_quality(docs, model)
     held_out = corpus.held_out(CLASSIFIER_FOLDS).alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted")
 
@@ -83,7 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
     """A model that trusts the documents labelled as good, and sees none of the held-out ones."""
     training = docs.where(~corpus.held_out(CLASSIFIER_FOLDS))
-    return quality_classifier.train_quality_model(training, corpus.quality_marks(labels).where("good"))
+    trusted = corpus.quality_marks(labels).where("good")
+    return quality_classifier.train_quality_model(training, trusted)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its text statistics and whether the base checks and the learned rules keep it."""
+    """Per document, its text statistics and whether base checks and learned rules keep it."""
     described = quality_rules.with_statistics(corpus.documents(spark, data_dir))
     statistics = checkpointed(described.select("doc_id", *quality_rules.STATISTICS))
     rules = quality_rules.learn_quality_rules(statistics, corpus.labels(spark, data_dir))
@@ -152,7 +155,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its strong findings by kind and as a digest, and all findings with linked parts."""
+    """Per document, its strong findings by kind and as a digest, and all with linked parts."""
     found = secret_scan.find_secrets(corpus.documents(spark, data_dir))
     strong = [kind.name for kind in secret_scan.STRONG_KINDS]
 
@@ -169,3 +172,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(spans_of(*strong)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = (
+    repeated_passages,
+    tokens_by_sentence,
+    quality_scores,
+    similar_embeddings,
+    rule_verdicts,
+    simhash_groups,
+    source_mix,
+    bpe_round_trip,
+    language_model_scores,
+    secret_findings,
+)

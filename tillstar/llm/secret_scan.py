@@ -42,6 +42,7 @@ class Kind:
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""([^\s"'`,;&<>(){}\[\]$*][^\s"'`,;&<>(){}\[\]]*)"""
+_KEY = r"[\w+/-]"
 _URL_USER = r"""[^\s"'<>/:@\[\]]+"""
 _URL_PASSWORD = r"""[^\s"'<>/@\[\]]+"""
 
@@ -78,11 +79,16 @@ WEAK_KINDS = (
     Kind(
         "bare_key",
         SECRET,
-        r"()(?<![\w+/.-])(?=[\w+/-]{30})(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])(?=[\w+/-]*\d)([\w+/-]+=*)",
+        rf"()(?<![\w+/.-])(?={_KEY}{{30}})(?={_KEY}*[a-z])(?={_KEY}*[A-Z])(?={_KEY}*\d)({_KEY}+=*)",
         needs=(IDENTIFIER,),
     ),
     Kind("url_user", IDENTIFIER, rf"(://)({_URL_USER})(?=:{_URL_PASSWORD}@)", needs=(SECRET,)),
-    Kind("url_password", SECRET, rf"(://(?:{_URL_USER})?:)({_URL_PASSWORD})(?=@)", needs=(IDENTIFIER, ENDPOINT)),
+    Kind(
+        "url_password",
+        SECRET,
+        rf"(://(?:{_URL_USER})?:)({_URL_PASSWORD})(?=@)",
+        needs=(IDENTIFIER, ENDPOINT),
+    ),
     Kind("url_host", ENDPOINT, r"(://(?:[^\s/@]*@)?)(\w[\w.-]*(?::\d+)?)", needs=(SECRET,)),
     Kind(
         "host",
@@ -99,7 +105,9 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, max_gap: int = MAX_GAP) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, kinds: Sequence[Kind] = KINDS, max_gap: int = MAX_GAP
+) -> DataFrame:
     """Add `spans`: kind, start and end of each finding, by start and then in the order of `kinds`.
 
     Positions count code points from 0, without the end. Matches of one kind don't overlap, and a
@@ -157,7 +165,8 @@ def _with_spans(rows: DataFrame, kinds: Sequence[Kind], max_gap: int) -> DataFra
     # A list is no longer than its document.
     found = strong.union(verdicts.where("reported").drop("reported")).groupBy("key")
     by_document = checkpointed(found.agg(spans.cast(_SPANS).alias("spans")))
-    return lookup(rows, by_document, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    matched = lookup(rows, by_document, "key", "left")
+    return matched.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _parts(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
@@ -199,8 +208,8 @@ def _neighbours(parts: DataFrame, others: DataFrame, max_gap: int) -> DataFrame:
     """
 
     def cells(margin: int) -> Column:
-        width = max_gap + 1
-        return F.expr(f"explode(sequence((start - {margin}) DIV {width}, (end + {margin}) DIV {width}))")
+        first, last = F.col("start") - margin, F.col("end") + margin
+        return F.explode(F.sequence(F.floor(first / (max_gap + 1)), F.floor(last / (max_gap + 1))))
 
     other = F.struct("start", "end", "role", "needs").alias("other")
     placed = others.select("key", "scope", other, cells(0).alias("cell"))

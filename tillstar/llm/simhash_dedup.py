@@ -43,8 +43,8 @@ _SHINGLES_AT_ONCE = 60_000
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Each row's document `key` and its `fingerprint`, a signed long that is 0 without words.
 
-    A bit is set if it is in over half of the XXH64 hashes of the shingles, with A to Z in lower case.
-    A text with too few words is a single shingle.
+    A bit is set if it is in over half of the XXH64 hashes of the shingles, with A to Z in lower
+    case. A text with too few words is a single shingle.
     """
 
     @F.arrow_udf("bigint")
@@ -68,8 +68,8 @@ def near_duplicate_groups(
     """doc_id, `fingerprint` and `component_id`, the smallest id that near fingerprints lead to.
 
     Null and empty texts have the fingerprint 0 and link like any other; long ones count whole. Each
-    row is judged by its own text and comes back, also if its id is repeated or null. A group without
-    any id has a null component. Other columns are ignored.
+    row is judged by its own text and comes back, also if its id is repeated or null. A group
+    without any id has a null component. Other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "fingerprint", "keeper.doc_id AS component_id")
@@ -88,7 +88,7 @@ def drop_near_duplicates(
 def near_links(
     distinct: DataFrame, max_distance: int, variants_per_range: int = VARIANTS_PER_RANGE
 ) -> DataFrame:
-    """Pairs that connect just what all pairs within the distance would, among distinct fingerprints."""
+    """Pairs of distinct fingerprints that connect just what all pairs within the distance would."""
     ranges = _variant_ranges(distinct, (max_distance + 1) // 2, variants_per_range)
     return (
         ranges.repartition("bits", "prefix")
@@ -190,14 +190,16 @@ def _link_ranges(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterat
 def _collisions(
     owners: np.ndarray, centres: np.ndarray, masks: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of owners that share a variant. `centres` are the owners with the range's prefix.
+    """Distinct pairs of owners that share a variant. `centres` are them with the range's prefix.
 
     A variant's owners are paired only with the one nearest to it. If any two of them are within the
     radius, each is also within the radius of that one, so no connection is lost.
     """
     flips_left = len(masks) - 1 - _distance(owners, centres)
     members = [np.flatnonzero(flips_left == flips) for flips in range(len(masks))]
-    variants = np.concatenate([(centres[m, None] ^ ball).ravel() for m, ball in zip(members, masks)])
+    variants = np.concatenate(
+        [(centres[m, None] ^ ball).ravel() for m, ball in zip(members, masks)]
+    )
     owner = np.concatenate([np.repeat(m, len(ball)) for m, ball in zip(members, masks)])
 
     order = np.argsort(variants)

@@ -87,7 +87,9 @@ def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column,
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(start.alias("start"), end.alias("end"), F.lit(field).alias("name")))
+        sections.append(
+            F.struct(start.alias("start"), end.alias("end"), F.lit(field).alias("name"))
+        )
         start = end + len(separator)
     return F.concat_ws(separator, *values), F.array(*sections)
 
