@@ -9,7 +9,7 @@ and all turn an empty table into an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import byte_bpe, corpus, mixing, queries, secret_scan, simhash_dedup
+from tillstar.llm import byte_bpe, cli, corpus, mixing, queries, secret_scan, simhash_dedup
 from tillstar.llm.frames import checkpointed
 from tillstar.llm.quality_classifier import drop_low_quality
 from tillstar.llm.vocabulary import read_vocabulary
@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Null and empty texts are one group."""
+    """Keep the smallest id of each SimHash group, once. Null and empty texts are one group."""
     return simhash_dedup.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -66,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs=[run])
