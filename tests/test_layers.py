@@ -1,6 +1,8 @@
 """The packages build on each other in one direction."""
 
 import ast
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,13 @@ LAYERS = """session functions sources operators sinks plans loading changes expo
     models warehouse streaming""".split()
 
 
+def test_the_mart_imports_without_any_other_package():
+    script = "import sys, tillstar.cli; print(*[m for m in sys.modules if 'tillstar.' in m])"
+    root = Path(tillstar.__file__).parents[1]
+    modules = subprocess.check_output([sys.executable, "-c", script], cwd=root, text=True).split()
+    assert {module.split(".")[1] for module in modules} == {*LAYERS, "jobs", "cli"}
+
+
 @pytest.mark.parametrize("layer", LAYERS[1:])
 def test_a_package_imports_only_lower_layers(layer):
     imported = {

@@ -14,6 +14,7 @@ from tillstar.plans.withdrawal import withdraw_batch
 from tillstar.quality.keys import dangling_fact_keys
 from tillstar.reports import mart
 from tillstar.sinks.tables import batch_load
+from tillstar.sources import landed
 from tillstar.sources.landed import each_batch, one_batch, raw_tables
 from tillstar.sources.scratch import scratch_folder
 from tillstar.warehouse.dashboard import Dashboard
@@ -173,6 +174,15 @@ def test_a_backfill_equals_merging_batch_by_batch(spark, odd_dir):
             assert bag(table.read().drop(table.surrogate_key)) == specified(odd_dir, name)
 
 
+def test_a_long_history_is_divided_once_and_gives_the_same_batches(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(landed, "MAX_FILTERED_BATCHES", 1)
+    raw = raw_tables(spark, odd_dir, ["orders"])
+    batches = dict(each_batch(raw, is_done=lambda batch_no: batch_no == 0))
+    assert list(batches) == [2, 10]
+    for batch_no, batch in batches.items():
+        assert bag(batch["orders"]) == bag(one_batch(raw, batch_no)["orders"])
+
+
 def test_an_amount_that_overflows_fails_the_batch_even_without_ansi_mode(spark, folder):
     star, raw = Star(folder), shop(spark, {1: [(1, 1, 10**9, TEN), (1, 1, 1, TEN)]})
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):

@@ -30,6 +30,10 @@ JANUARY = (date(2024, 1, 1), Decimal(20), 2, 1, 1, 1)
 FEBRUARY = (date(2025, 2, 1), Decimal(7), 1, 1, 1, 0)
 
 
+def interrupt(*_):
+    raise RuntimeError("made-up interruption")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -103,9 +107,6 @@ def test_the_extract_rewrites_only_months_that_gain_rows_even_after_a_failure(
     extract = warehouse.extract.files.folder.path
     january = listing(extract)
 
-    def interrupt(*_):
-        raise RuntimeError("made-up interruption")
-
     write_files(landing / "Batch2", SECOND)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
         patch.setattr(warehouse.extract.log, "append", interrupt)
@@ -163,13 +164,22 @@ def test_a_fixed_drop_folder_is_loaded_on_every_trigger(warehouse, tmp_path, cap
     assert bag(tables["monthly_sales"]) == bag([JANUARY, FEBRUARY])
 
 
-def test_a_withdrawn_batch_leaves_the_dashboard_and_the_extract_and_stays_out(warehouse, landing):
+def test_a_withdrawn_batch_leaves_the_dashboard_and_the_extract_and_stays_out(
+    warehouse, landing, monkeypatch
+):
     wrong = {"orders.csv": "header\n3,1,1,,1,2023-07-07\n", "order_items.csv": "header\n3,1,99,7\n"}
     write_files(landing / "Batch2", wrong)
     write_files(landing / "Batch3", SECOND)
     warehouse.refresh(str(landing))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(warehouse.star, "backfill", interrupt)
+        warehouse.withdraw(2)
+    with pytest.raises(RuntimeError, match="batch 2 was interrupted"):
+        warehouse.refresh(str(landing))
+
     main(["withdraw", warehouse.folder.path, "2"])
-    assert warehouse.refresh(str(landing)) == []
+    write_files(landing / "Batch2", wrong)
+    assert warehouse.refresh(str(landing), again=True) == []
     tables = warehouse.read()
     assert bag(tables["monthly_sales"]) == bag([JANUARY, FEBRUARY])
     assert bag(tables["top_products"]) == bag([("Tea, green", Decimal(27))])

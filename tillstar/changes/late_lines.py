@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
-from tillstar.operators.merge import not_stored, restricted_to
+from tillstar.operators.joins import lookup, unpartitioned
+from tillstar.operators.merge import not_stored
 from tillstar.operators.ranking import first_version
 from tillstar.operators.rows import drop_nulls
 from tillstar.session import run_concurrently
@@ -41,6 +41,7 @@ class WaitingRoom:
         self.orders = RangedTable(
             folder / "orders", "order_id bigint, customer_id bigint", "order_id"
         )
+        self.seen = RangedTable(folder / "seen", "order_id bigint, product_id bigint", "order_id")
         self.parents = {
             "order": self.orders,
             "product": AppendTable(folder / "products", "product_id bigint"),
@@ -52,12 +53,12 @@ class WaitingRoom:
         load = batch_load(batch_no)
         if self.lines.has(load):
             return
+        sent = drop_nulls(raw["order_items"], *_LINE_KEY)
+        new = not_stored(sent, self.seen.read_among(sent.select("order_id"), load), _LINE_KEY)
         notes = [partial(self._note, name, raw[f"{name}s"], load) for name in self.parents]
-        run_concurrently(self.spark, notes)
+        new_keys = unpartitioned(new).select(*_LINE_KEY).distinct()
+        run_concurrently(self.spark, [*notes, partial(self.seen.append, new_keys, load)])
 
-        sent = drop_nulls(raw["order_items"], *_LINE_KEY)
-        seen = restricted_to(self.lines.read(), sent.select("order_id"))
-        new = not_stored(sent, seen.select(*_LINE_KEY).distinct(), _LINE_KEY)
         lines = self.waiting().unionByName(new, allowMissingColumns=True)
         order_ids = self.waiting().select("order_id").union(sent.select("order_id"))
         self.lines.replace_parts(self._try(lines, order_ids, batch_no), load, parts=[_WAITING])
@@ -76,7 +77,8 @@ class WaitingRoom:
 
     def _note(self, name: str, rows: DataFrame, load: str) -> None:
         table, key = self.parents[name], f"{name}_id"
-        unknown = not_stored(rows, table.read(), [key])
+        known = table.read_among(rows.select(key)) if table is self.orders else table.read()
+        unknown = not_stored(rows, known, [key])
         table.append(first_version(unknown.select(*table.columns, "batch_no"), key), load)
 
     def _try(self, lines: DataFrame, order_ids: DataFrame, batch_no: int) -> DataFrame:
@@ -102,6 +104,6 @@ def recover_late_lines(
     """Run all batches through a waiting room and return the lines that had to wait."""
     room = WaitingRoom(output_folder(spark, output_dir) / "waiting_room")
     names = ["order_items", "orders", "products", "customers"]
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, names)):
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, names), room.lines.has_batch):
         room.take_batch(raw, batch_no)
     return room.late_lines()

@@ -122,7 +122,7 @@ def upsert_dim_customer(
 ) -> DataFrame:
     """Upsert each batch's customers into a dimension and return its final state."""
     table = current_customers_table(output_folder(spark, output_dir) / "current_customers")
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["customers"])):
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["customers"]), table.has_batch):
         upsert_customers(table, raw["customers"], batch_load(batch_no))
     return table.read()
 
@@ -132,7 +132,8 @@ def upsert_fact_order_item(
 ) -> DataFrame:
     """Upsert each batch's lines and headers, so that corrections and later statuses take effect."""
     fact = CurrentOrderLines(output_folder(spark, output_dir) / "current_order_lines")
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["orders", "order_items"])):
+    history = raw_tables(spark, data_dir, ["orders", "order_items"])
+    for batch_no, raw in each_batch(history, fact.lines.has_batch):
         fact.upsert(raw["orders"], raw["order_items"], batch_load(batch_no))
     return fact.lines.read()
 
@@ -140,6 +141,6 @@ def upsert_fact_order_item(
 def product_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the history of product names and list prices batch by batch, and return it."""
     table = product_history_table(output_folder(spark, output_dir) / "product_history")
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["products"])):
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["products"]), table.has_batch):
         extend_product_history(table, raw["products"], batch_load(batch_no))
     return table.read()

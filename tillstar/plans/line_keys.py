@@ -35,6 +35,7 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Allocate the keys 1 to n to the order lines, batch by batch, and return the key map."""
     key_map = key_map_table(output_folder(spark, output_dir) / "line_keys")
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, ["order_items"])):
+    history = raw_tables(spark, data_dir, ["order_items"])
+    for batch_no, raw in each_batch(history, key_map.has_batch):
         allocate_line_keys(key_map, raw["order_items"], batch_load(batch_no))
     return key_map.read()

@@ -168,7 +168,7 @@ def merge_fact_order_item(
 ) -> DataFrame:
     """Merge each batch into the star and return the fact, its keys resolved to ids."""
     star = Star(output_folder(spark, output_dir))
-    for batch_no, raw in each_batch(raw_tables(spark, data_dir, STAR_SOURCES)):
+    for batch_no, raw in each_batch(raw_tables(spark, data_dir, STAR_SOURCES), star.fact.has_batch):
         star.merge_batch(raw, batch_load(batch_no))
     return resolved_fact(star.read())
 
@@ -192,6 +192,8 @@ def replay_last_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_dimension(dimension: Dimension, data_dir: str, folder: Folder) -> DataFrame:
     star = Star(folder)
-    for batch_no, raw in each_batch(raw_tables(folder.spark, data_dir, dimension.sources)):
+    table = star.tables[dimension.name]
+    history = raw_tables(folder.spark, data_dir, dimension.sources)
+    for batch_no, raw in each_batch(history, table.has_batch):
         star.merge_dimension(dimension, raw, batch_load(batch_no))
-    return star.tables[dimension.name].read()
+    return table.read()

@@ -93,6 +93,10 @@ class Table:
         """Whether a load of this name has been committed."""
         return any(committed.name == load for committed in self.loads())
 
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether the load of a batch has been committed."""
+        return self.has(batch_load(batch_no))
+
     def highest_key(self) -> int:
         """The highest surrogate key that has been stored; 0 before the first."""
         return max((load.highest_key for load in self.loads()), default=0)

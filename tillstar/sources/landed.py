@@ -5,13 +5,14 @@
 - `dirty_csv_lines.parquet` holds the dirty feed's files in the same way, without batches.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.sources.layouts import BATCH_LAYOUTS
+from tillstar.sources.scratch import scratch_folder
 
 # Typed tables by layout name; each has its layout's columns and batch_no.
 RawTables = dict[str, DataFrame]
@@ -31,6 +32,9 @@ LANDED_TABLES = (
 DIRTY_LINES_SCHEMA = "table_name string, file_no bigint, line_no bigint, line_text string"
 BATCH_LINES_SCHEMA = f"{DIRTY_LINES_SCHEMA}, batch_no bigint"
 
+# For more batches than this, dividing the tables once costs less than filtering them for each.
+MAX_FILTERED_BATCHES = 6
+
 
 def raw_schema(name: str) -> str:
     """The declared schema of a typed table."""
@@ -78,7 +82,21 @@ def in_batch(rows: DataFrame, batch_no: int) -> DataFrame:
     return rows.withColumn("batch_no", F.expr(f"{batch_no}L"))
 
 
-def each_batch(raw: RawTables) -> Iterator[tuple[int, RawTables]]:
-    """Each batch's number and tables, oldest first."""
-    for batch_no in batch_numbers(*raw.values()):
+def each_batch(
+    raw: RawTables, is_done: Callable[[int], bool] = lambda _: False
+) -> Iterator[tuple[int, RawTables]]:
+    """The number and tables of each batch that isn't done, oldest first."""
+    numbers = [batch_no for batch_no in batch_numbers(*raw.values()) if not is_done(batch_no)]
+    if len(numbers) > MAX_FILTERED_BATCHES:
+        raw = {
+            name: _by_batch(rows.where(f"batch_no >= {numbers[0]}")) for name, rows in raw.items()
+        }
+    for batch_no in numbers:
         yield batch_no, one_batch(raw, batch_no)
+
+
+def _by_batch(rows: DataFrame) -> DataFrame:
+    """The rows, read from a copy that has a folder per batch."""
+    path = scratch_folder(rows.sparkSession, "batches").path
+    rows.write.parquet(path, partitionBy="batch_no")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
