@@ -4,6 +4,9 @@ A count is quantised to its *level*, 1 + floor(log2(count)), and the pairs (key,
 are inserted. Reading a count probes (key, 1), (key, 2) and so on until one is absent. A level is
 never too low, and each step too high takes a false positive of its own. See Talbot and Osborne,
 "Smoothed Bloom filter language models" (2007).
+
+A probe costs a read from memory at a random place. So each one tests several bits of a single
+64-bit word, as in Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters".
 """
 
 import math
@@ -22,10 +25,12 @@ from tillstar.llm.frames import checkpointed
 
 MAX_FILTER_BYTES = 128 * 2**20
 
-# Together these give 0.4 % false positives.
+# With four bits tested by each probe, these give under 0.5 % false positives.
 _BITS_PER_ITEM = 12
-_PROBES = 6
+_PROBES = 2
+_TWO_BITS = np.array([1 << one | 1 << other for one in range(64) for other in range(64)], np.uint64)
 
+_WORD_BYTES = 8
 # The filter consists of blocks of at most this size, each built by one task from its own keys.
 _BLOCK_BYTES = 2**16
 _BLOCKS_PER_FETCH = 128
@@ -41,16 +46,17 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each 64-bit key; 0 if the filter doesn't hold it."""
-        bits = np.frombuffer(self.bits.value, np.uint8)
-        block_bytes = len(bits) // self.blocks
-        block_starts = keys % self.blocks * block_bytes
+        words = np.frombuffer(self.bits.value, np.uint64)
+        block_words = len(words) // self.blocks
+        block_starts = keys % self.blocks * block_words
         levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(self.min_level, 64):
-            for probe in range(_PROBES):
-                byte, bit = _position(keys[present], level, probe, block_bytes)
-                present = present[bits[block_starts[present] + byte] & bit != 0]
-            if not len(present):
+            found = np.ones(len(keys), bool)
+            for place, mask in _probes(keys, level, block_words):
+                found &= words.take(block_starts + place) & mask == mask
+            if not len(found := np.flatnonzero(found)):
                 break
+            present, keys, block_starts = present[found], keys[found], block_starts[found]
             levels[present] = level
         return levels
 
@@ -74,11 +80,11 @@ def build_filter(
 
     def bytes_from(lowest: int) -> int:
         items = sum(keys * max(0, level - lowest + 1) for level, keys in keys_by_level.items())
-        return max(1, math.ceil(items * _BITS_PER_ITEM / 8))
+        return _WORD_BYTES * max(1, math.ceil(items * _BITS_PER_ITEM / 64))
 
     min_level = next(level for level in range(1, 65) if bytes_from(level) <= max_bytes)
     blocks = math.ceil(bytes_from(min_level) / _BLOCK_BYTES)
-    block_bytes = bytes_from(min_level) // blocks
+    block_bytes = bytes_from(min_level) // blocks // _WORD_BYTES * _WORD_BYTES
     fill = partial(_fill_blocks, min_level=min_level, block_bytes=block_bytes)
     filled = checkpointed(
         entries.where(F.col("level") >= min_level)
@@ -100,20 +106,21 @@ def _fill_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["block"]):
         keys, levels = group["key"].to_numpy(), group["level"].to_numpy()
-        bits = np.zeros(block_bytes, np.uint8)
+        words = np.zeros(block_bytes // _WORD_BYTES, np.uint64)
         for level in range(min_level, levels.max() + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for probe in range(_PROBES):
-                np.bitwise_or.at(bits, *_position(keys, level, probe, block_bytes))
-        yield pa.record_batch({"block": group["block"][:1], "bits": [bits.tobytes()]})
-
-
-def _position(
-    keys: np.ndarray, level: int, probe: int, block_bytes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The byte within its block, and the bit, that a probe of each key reads. The mix is SplitMix64."""
-    mixed = keys.view(np.uint64) + np.uint64((level * _PROBES + probe) * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    place = ((mixed >> 32) * np.uint64(8 * block_bytes) >> 32).view(np.int64)
-    return place >> 3, np.uint8(1) << (place & 7).astype(np.uint8)
+            for place, mask in _probes(keys, level, len(words)):
+                np.bitwise_or.at(words, place, mask)
+        yield pa.record_batch({"block": group["block"][:1], "bits": [words.tobytes()]})
+
+
+def _probes(keys: np.ndarray, level: int, block_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each probe, the word within its block and the bits that it tests, from SplitMix64."""
+    for step in range(level * _PROBES, (level + 1) * _PROBES):
+        mixed = keys.view(np.uint64) + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed ^= mixed >> shift
+            mixed *= np.uint64(factor)
+        mixed = (mixed >> 16).view(np.int64)
+        mask = _TWO_BITS.take(mixed & 4095) | _TWO_BITS.take(mixed >> 12 & 4095)
+        yield (mixed >> 24) * block_words >> 24, mask

@@ -154,21 +154,24 @@ def _tokens() -> Column:
     return F.concat(word_hashes(lower_ascii(corpus.text())), F.array(F.lit(_END)))
 
 
+def _salt(kind: int, length: int) -> int:
+    """A key is this, xor the hash of `length` tokens."""
+    return kind * length % 2**63
+
+
 def _key_column(kind: int, tokens: Sequence[str]) -> Column:
-    """The filter's key for some token columns: rotate by 21 bits, then xor the next."""
-    key = F.lit(kind)
-    for token in tokens:
-        rotated = F.shiftleft(key, 21).bitwiseOR(F.shiftrightunsigned(key, 43))
-        key = rotated.bitwiseXOR(F.col(token))
-    return key.alias("key")
+    """The key for some token columns. Their hash rotates by 21 bits before it takes in the next."""
+    hashed = F.col(tokens[0])
+    for token in tokens[1:]:
+        rotated = F.shiftleft(hashed, 21).bitwiseOR(F.shiftrightunsigned(hashed, 43))
+        hashed = rotated.bitwiseXOR(F.col(token))
+    return hashed.bitwiseXOR(_salt(kind, len(tokens))).alias("key")
 
 
-def _key_array(kind: int, tokens: Sequence[np.ndarray]) -> np.ndarray:
-    """The same keys as `_key_column`, in a task."""
-    key = np.full(len(tokens[0]), kind, np.uint64)
-    for token in tokens:
-        key = (key << 21 | key >> 43) ^ token.view(np.uint64)
-    return key.view(np.int64)
+def _extended(hashes: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
+    """The same step as in `_key_column`, in a task."""
+    unsigned = hashes.view(np.uint64)
+    return (unsigned << 21 | unsigned >> 43).view(np.int64) ^ tokens
 
 
 def _split_words(words: DataFrame, limit: int) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame]:
@@ -184,22 +187,30 @@ def _split_words(words: DataFrame, limit: int) -> tuple[tuple[np.ndarray, np.nda
     return (common["token"].to_numpy(), common["n"].to_numpy()), words.where(level < lowest)
 
 
-def _needed_keys(texts: pa.ListArray, order: int) -> Iterator[np.ndarray]:
-    """Per token: its own key, then for each longer context its total, its followers and the n-gram."""
-    tokens = texts.flatten().to_numpy()
-    _, position = owners_and_positions(list_lengths(texts))
-    yield _key_array(_GRAM, [tokens])
-    context = []
-    for back in range(1, order):
-        context.insert(0, np.where(position < back, _START, np.roll(tokens, back)))
-        yield _key_array(_CONTEXT, context)
-        yield _key_array(_FOLLOWERS, context)
-        yield _key_array(_GRAM, [*context, tokens])
+def _needed_keys(texts: pa.ListArray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys, and each token's index into them, for all that the formula needs.
 
-
-def _for_distinct(function: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
-    coded = pa.array(keys).dictionary_encode()
-    return function(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+    First come the tokens themselves, then for each longer context its total, its followers and the
+    n-gram that it forms with the token.
+    """
+    tokens, starts = texts.flatten().to_numpy(), offsets_of(list_lengths(texts))[:-1]
+    grams, index = _distinct(tokens)
+    yield grams ^ _salt(_GRAM, 1), index
+    opening = np.array([_START])
+    for length in range(1, order):
+        # A token's context is the n-gram of the token before it.
+        contexts, index = np.append(grams, opening), np.roll(index, 1)
+        index[starts] = len(grams)
+        yield contexts ^ _salt(_CONTEXT, length), index
+        yield contexts ^ _salt(_FOLLOWERS, length), index
+        grams, index = _distinct(_extended(contexts[index], tokens))
+        yield grams ^ _salt(_GRAM, length + 1), index
+        opening = _extended(opening, _START)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
 
 def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -211,9 +222,10 @@ def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
             for part in slices(list_lengths(batch["tokens"]), _TOKENS_AT_ONCE):
                 texts, documents = batch["tokens"][part], batch["document"][part]
                 owner, _ = owners_and_positions(list_lengths(texts))
-                for keys in _needed_keys(texts, order):
-                    absent = _for_distinct(count_filter.levels, keys) == 0
-                    yield pa.record_batch({"document": documents.take(owner[absent]), "key": keys[absent]})
+                for keys, index in _needed_keys(texts, order):
+                    absent = (count_filter.levels(keys) == 0)[index]
+                    askers = documents.take(owner[absent])
+                    yield pa.record_batch({"document": askers, "key": keys[index[absent]]})
 
     schema = rows.select("document", F.expr("0L AS key")).schema.toNullable()
     wanted = rows.select("document", _tokens().alias("tokens")).mapInArrow(missing_keys, schema)
@@ -231,7 +243,7 @@ def _count_reader(count_filter: CountFilter, fetched: pa.ListArray) -> Callable:
         rare = sorted_lookup(keys, levels, wanted)
         return typical_counts(np.maximum(count_filter.levels(wanted), rare))
 
-    return lambda wanted: _for_distinct(counts, wanted)
+    return counts
 
 
 def _score_part(
@@ -244,7 +256,8 @@ def _score_part(
     lengths, tokens = list_lengths(texts), texts.flatten().to_numpy()
     starts = offsets_of(lengths)[:-1]
 
-    counts = map(counts_of, _needed_keys(texts, order))
+    needed = list(_needed_keys(texts, order))
+    counts = (counts_of(keys)[index] for keys, index in needed)
     seen = next(counts)
     probability = np.minimum((seen + 0.5) / mass, 1)
     for total, followers, longer in zip(counts, counts, counts):
@@ -253,7 +266,8 @@ def _score_part(
         followers = np.clip(followers, 1, np.maximum(total, 1))
         probability = (seen + followers * probability) / (total + followers)
 
-    exact = _for_distinct(lambda wanted: sorted_lookup(*common_words, wanted), tokens)
+    word_keys, index = needed[0]
+    exact = sorted_lookup(*common_words, word_keys ^ _salt(_GRAM, 1))[index]
     n_common = np.add.reduceat(exact > 0, starts, dtype=np.int64)
     fields = {
         "score": np.add.reduceat(np.log10(probability), starts),
