@@ -214,21 +214,24 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document, the key and level of all that it needs and the filter had no room for."""
+    """Per document, the key and level of all that it needs and the filter had no room for.
+
+    Keys at the filter's lowest level are asked for too, since a false positive would put them there.
+    """
     order, count_filter = model.order, model.count_filter
 
-    def missing_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def doubtful_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(list_lengths(batch["tokens"]), _TOKENS_AT_ONCE):
                 texts, documents = batch["tokens"][part], batch["document"][part]
                 owner, _ = owners_and_positions(list_lengths(texts))
                 for keys, index in _needed_keys(texts, order):
-                    absent = (count_filter.levels(keys) == 0)[index]
-                    askers = documents.take(owner[absent])
-                    yield pa.record_batch({"document": askers, "key": keys[index[absent]]})
+                    doubtful = (count_filter.levels(keys) <= count_filter.min_level)[index]
+                    askers = documents.take(owner[doubtful])
+                    yield pa.record_batch({"document": askers, "key": keys[index[doubtful]]})
 
     schema = rows.select("document", F.expr("0L AS key")).schema.toNullable()
-    wanted = rows.select("document", _tokens().alias("tokens")).mapInArrow(missing_keys, schema)
+    wanted = rows.select("document", _tokens().alias("tokens")).mapInArrow(doubtful_keys, schema)
     # A list is no longer than its document.
     fetched = F.collect_set(F.struct("key", "level")).alias("fetched")
     return checkpointed(lookup(wanted, model.rare_levels, "key").groupBy("document").agg(fetched))
@@ -241,7 +244,7 @@ def _count_reader(count_filter: CountFilter, fetched: pa.ListArray) -> Callable:
 
     def counts(wanted: np.ndarray) -> np.ndarray:
         rare = sorted_lookup(keys, levels, wanted)
-        return typical_counts(np.maximum(count_filter.levels(wanted), rare))
+        return typical_counts(np.where(rare > 0, rare, count_filter.levels(wanted)))
 
     return counts
 
