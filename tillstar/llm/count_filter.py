@@ -70,10 +70,10 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
 def build_filter(
     counts: DataFrame, max_bytes: int = MAX_FILTER_BYTES
 ) -> tuple[CountFilter, DataFrame]:
-    """A filter of at most `max_bytes` for the columns `key` and `n`, and the rows that it leaves out.
+    """A filter of at most `max_bytes` for the columns `key` and `n`, and the rows left out.
 
-    If not all keys fit, it takes the most frequent. The others come back as `key` and `level`, to be
-    looked up by a join.
+    If not all keys fit, it takes the most frequent. The others come back as `key` and `level`, to
+    be looked up by a join.
     """
     entries = counts.select("key", F.length(F.bin("n")).cast("tinyint").alias("level"))
     keys_by_level = dict(entries.groupBy("level").count().collect())

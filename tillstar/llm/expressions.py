@@ -23,7 +23,8 @@ def word_hashes(text: Column) -> Column:
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case and all other characters as they are."""
     letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -3,7 +3,7 @@
 Spark counts every n-gram of the training texts. Their quantised counts go into a filter that is
 broadcast, and each task turns membership probes into Witten-Bell probabilities:
 
-    P(word | context) = (count(context, word) + T * P(word | shorter context)) / (count(context) + T)
+    P(word | context) = (n(context, word) + T * P(word | shorter context)) / (n(context) + T)
 
 where T is the number of different words seen after the context. An exact unigram score comes with
 it, as a baseline that is free of the filter's errors.
@@ -13,6 +13,7 @@ in a table and is fetched by a join, which therefore has no hot keys. Nothing is
 Words are told apart by 64-bit hashes.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ from tillstar.llm.batches import (
 )
 from tillstar.llm.count_filter import MAX_FILTER_BYTES, CountFilter, build_filter, typical_counts
 from tillstar.llm.expressions import lower_ascii, word_hashes
-from tillstar.llm.frames import checkpointed
+from tillstar.llm.frames import checkpointed, computed_once
 from tillstar.operators.joins import lookup, unpartitioned
 from tillstar.operators.rows import union_all
 
@@ -45,12 +46,13 @@ _START, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
 _GRAM, _CONTEXT, _FOLLOWERS = 0x24093822299F31D0, 0x082EFA98EC4E6C89, 0x452821E638D01377
 
 _TOKENS_AT_ONCE = 400_000
+_FETCHED = "array<struct<key: bigint, level: tinyint>>"
 _SCORES = "score double, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `train_language_model` gathered: the common entries broadcast, the rare ones as tables."""
+    """What training gathered: the common entries as broadcasts, the rare ones as tables."""
 
     order: int
     train_tokens: int
@@ -74,12 +76,13 @@ def train_language_model(
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    padded = F.concat(F.array_repeat(F.lit(_START), order - 1), _tokens()).alias("padded")
+    padded = F.concat(F.array_repeat(F.lit(_START), order - 1), _tokens())
     names = [f"token_{at}" for at in range(order)]
+    members = [f"padded[start + {at}] AS {name}" for at, name in enumerate(names)]
     grams = (
-        docs.select(F.inline(F.array(F.struct(padded))))
+        computed_once(docs.select("text"), padded=padded)
         .selectExpr("padded", f"explode(sequence(0, size(padded) - {order})) AS start")
-        .selectExpr(*[f"padded[start + {at}] AS {name}" for at, name in enumerate(names)], "1L AS n")
+        .selectExpr(*members, "1L AS n")
     )
     entries = []
     for length in range(order, 0, -1):
@@ -87,10 +90,7 @@ def train_language_model(
         grams = checkpointed(grams.groupBy(*context, word).agg(F.sum("n").alias("n")))
         entries.append(grams.select(_key_column(_GRAM, [*context, word]), "n"))
         if context:
-            after = grams.groupBy(context).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-            after = checkpointed(after)
-            entries.append(after.select(_key_column(_CONTEXT, context), "n"))
-            entries.append(after.select(_key_column(_FOLLOWERS, context), F.col("kinds").alias("n")))
+            entries.append(_context_entries(grams, context))
 
     words = grams.toDF("token", "n")
     train_tokens, distinct_tokens = words.agg(F.sum("n"), F.count("*")).first()
@@ -118,7 +118,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     rows = docs.select(corpus.document_key().alias("document"), "text")
     if model.rare_levels is None:
-        rows = rows.withColumn("fetched", F.array().cast("array<struct<key: bigint, level: tinyint>>"))
+        rows = rows.withColumn("fetched", F.array().cast(_FETCHED))
     else:
         rows = lookup(rows, _fetch_rare_levels(rows, model), "document", "left")
     mass = model.train_tokens + 0.5 * (model.distinct_tokens + 1)
@@ -136,16 +136,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.monotonically_increasing_id().alias("row"), "document.doc_id", "scores.*"
         )
     )
-    rare = lookup(scored.select("row", F.explode("rare").alias("token")), model.rare_words, "token")
+    return _with_base_score(scored, model.rare_words, mass)
+
+
+def _with_base_score(scored: DataFrame, rare_words: DataFrame, mass: float) -> DataFrame:
+    """Each token scores as an unknown one, plus log10(2 * count + 1). Add the rare tokens' part."""
+    rare = lookup(scored.select("row", F.explode("rare").alias("token")), rare_words, "token")
     # Sums of decimals don't depend on the order of the rows.
-    rare_sum = F.sum(F.log10(2 * F.col("n") + 1).cast("decimal(18, 15)")).cast("double")
-    by_row = unpartitioned(rare).groupBy("row").agg(F.count("*").alias("n_rare"), rare_sum.alias("rare_sum"))
-    unknown = F.log10(F.lit(0.5 / mass))
+    rare_sum = F.expr("double(sum(cast(log10(2 * n + 1) AS decimal(18, 15)))) AS rare_sum")
+    by_row = unpartitioned(rare).groupBy("row").agg(F.count("*").alias("n_rare"), rare_sum)
+    as_unknown = F.col("n_tokens") * math.log10(0.5 / mass)
     return scored.join(by_row, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr("n_common + coalesce(n_rare, 0)").alias("n_known"),
-        (F.expr("common_sum + coalesce(rare_sum, 0)") + F.col("n_tokens") * unknown).alias("base_score"),
+        F.expr("n_common + coalesce(n_rare, 0) AS n_known"),
+        (as_unknown + F.expr("common_sum + coalesce(rare_sum, 0)")).alias("base_score"),
         "score",
     )
 
@@ -154,6 +159,16 @@ def _tokens() -> Column:
     return F.concat(word_hashes(lower_ascii(corpus.text())), F.array(F.lit(_END)))
 
 
+def _context_entries(grams: DataFrame, context: list[str]) -> DataFrame:
+    """`key` and `n` of each context's total and of its number of different followers."""
+    measures = F.sum("n").alias("total"), F.count("*").alias("followers")
+    after = checkpointed(grams.groupBy(context).agg(*measures))
+    totals = after.select(_key_column(_CONTEXT, context), "total")
+    return totals.union(
+        after.select(_key_column(_FOLLOWERS, context), "followers")
+    ).toDF("key", "n")
+
+
 def _salt(kind: int, length: int) -> int:
     """A key is this, xor the hash of `length` tokens."""
     return kind * length % 2**63
@@ -216,7 +231,8 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document, the key and level of all that it needs and the filter had no room for.
 
-    Keys at the filter's lowest level are asked for too, since a false positive would put them there.
+    Keys at the filter's lowest level are asked for too, since a false positive would put them
+    there.
     """
     order, count_filter = model.order, model.count_filter
 
@@ -227,8 +243,9 @@ def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
                 owner, _ = owners_and_positions(list_lengths(texts))
                 for keys, index in _needed_keys(texts, order):
                     doubtful = (count_filter.levels(keys) <= count_filter.min_level)[index]
-                    askers = documents.take(owner[doubtful])
-                    yield pa.record_batch({"document": askers, "key": keys[index[doubtful]]})
+                    pairs = np.unique(owner[doubtful] * np.int64(len(keys)) + index[doubtful])
+                    asker, asked = np.divmod(pairs, len(keys))
+                    yield pa.record_batch({"document": documents.take(asker), "key": keys[asked]})
 
     schema = rows.select("document", F.expr("0L AS key")).schema.toNullable()
     wanted = rows.select("document", _tokens().alias("tokens")).mapInArrow(doubtful_keys, schema)
