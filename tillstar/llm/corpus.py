@@ -36,7 +36,8 @@ def text() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that tells different texts under one id apart."""
-    return F.struct(doc_id().alias("doc_id"), F.xxhash64(text()).alias("text_hash"))
+    # The type that a stored key has. A join that had to convert it would shuffle once more.
+    return F.struct(doc_id(), F.xxhash64(text())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def held_out(folds: int) -> Column:
