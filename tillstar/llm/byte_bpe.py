@@ -145,14 +145,15 @@ class Codec:
 
     def close(self) -> None:
         self._database.close()
+        _return_freed_memory()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of non-null texts, in order, a few texts at a time."""
         texts = texts.cast(pa.string())
         for many in slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE):
-            chunks = cut_before_words(texts[many])
-            distinct, numbers = _numbered(chunks)
+            distinct, numbers = _numbered(cut_before_words(texts[many]))
             chunk_ids = self._encode_chunks(distinct)
+            _return_freed_memory()
             for few in slices(list_lengths(numbers), _ROWS_PER_QUERY):
                 yield _spelled_out(numbers[few], chunk_ids)
 
@@ -200,9 +201,15 @@ class Codec:
         return self._database.execute(_ENCODE).fetchnumpy()
 
 
+def _return_freed_memory() -> None:
+    """Arrow would keep it, where the database and the worker's next task can't use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _numbered(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     """The distinct values, and the lists as indexes into them."""
     coded = lists.flatten().dictionary_encode()
+    _return_freed_memory()
     return coded.dictionary, as_lists(coded.indices, offsets_of(list_lengths(lists)))
 
 
