@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, with_clashes, words_of
-from tillstar.llm.count_filter import build_filter, typical_counts
+from tillstar.llm.count_filter import LevelMemo, build_filter, typical_counts
 from tillstar.llm.language_model import score_texts, train_language_model
 
 
@@ -99,6 +99,9 @@ def test_the_filter_never_undercounts_and_rarely_overcounts(spark):
     assert left_out.isEmpty() and count_filter.blocks > 1
     assert excess.min() == 0 and np.mean(excess > 0) < 0.01
     assert np.mean(count_filter.levels(keys + 1) > 0) < 0.01
+    memo = LevelMemo(count_filter)
+    for asked in (keys, keys[::-1], keys ^ 2**40):
+        assert np.array_equal(memo.levels(asked), count_filter.levels(asked))
 
 
 def test_empty_tables(spark):

@@ -35,6 +35,8 @@ _WORD_BYTES = 8
 _BLOCK_BYTES = 2**16
 _BLOCKS_PER_FETCH = 128
 
+_MEMO_SLOTS = 2**21
+
 
 @dataclass(frozen=True)
 class CountFilter:
@@ -61,6 +63,28 @@ class CountFilter:
         return levels
 
 
+class LevelMemo:
+    """One task's view of a filter. It remembers keys that took many probes, as they come often.
+
+    A key has one slot, and a later key may take it over.
+    """
+
+    def __init__(self, count_filter: CountFilter):
+        self._filter = count_filter
+        self._keys = np.zeros(_MEMO_SLOTS, np.int64)
+        self._levels = np.zeros(_MEMO_SLOTS, np.int8)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The same as the filter's."""
+        slots = keys & _MEMO_SLOTS - 1
+        levels = self._levels.take(slots) * (self._keys.take(slots) == keys)
+        unknown = np.flatnonzero(levels == 0)
+        levels[unknown] = self._filter.levels(keys[unknown])
+        costly = unknown[levels[unknown] > self._filter.min_level + 1]
+        self._keys[slots[costly]], self._levels[slots[costly]] = keys[costly], levels[costly]
+        return levels
+
+
 def typical_counts(levels: np.ndarray) -> np.ndarray:
     """The geometric mean of each level's lowest and highest count; 0 for level 0."""
     highest = np.exp2(np.arange(64))

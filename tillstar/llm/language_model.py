@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,13 @@ from tillstar.llm.batches import (
     slices,
     sorted_lookup,
 )
-from tillstar.llm.count_filter import MAX_FILTER_BYTES, CountFilter, build_filter, typical_counts
+from tillstar.llm.count_filter import (
+    MAX_FILTER_BYTES,
+    CountFilter,
+    LevelMemo,
+    build_filter,
+    typical_counts,
+)
 from tillstar.llm.expressions import lower_ascii, word_hashes
 from tillstar.llm.frames import checkpointed, computed_once
 from tillstar.operators.joins import lookup, unpartitioned
@@ -126,9 +133,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(_SCORES)
     def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        memo = LevelMemo(count_filter)
         for texts, fetched in batches:
             for part in slices(list_lengths(texts), _TOKENS_AT_ONCE):
-                counts_of = _count_reader(count_filter, fetched[part])
+                counts_of = _count_reader(memo, fetched[part])
                 yield _score_part(texts[part], order, mass, counts_of, common_words.value)
 
     scored = checkpointed(
@@ -209,7 +217,7 @@ def _needed_keys(texts: pa.ListArray, order: int) -> Iterator[tuple[np.ndarray,
     n-gram that it forms with the token.
     """
     tokens, starts = texts.flatten().to_numpy(), offsets_of(list_lengths(texts))[:-1]
-    grams, index = _distinct(tokens)
+    index, grams = pd.factorize(tokens)
     yield grams ^ _salt(_GRAM, 1), index
     opening = np.array([_START])
     for length in range(1, order):
@@ -218,16 +226,11 @@ def _needed_keys(texts: pa.ListArray, order: int) -> Iterator[tuple[np.ndarray,
         index[starts] = len(grams)
         yield contexts ^ _salt(_CONTEXT, length), index
         yield contexts ^ _salt(_FOLLOWERS, length), index
-        grams, index = _distinct(_extended(contexts[index], tokens))
+        index, grams = pd.factorize(_extended(contexts[index], tokens))
         yield grams ^ _salt(_GRAM, length + 1), index
         opening = _extended(opening, _START)
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    coded = pa.array(values).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
-
-
 def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document, the key and level of all that it needs and the filter had no room for.
 
@@ -254,14 +257,14 @@ def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
     return checkpointed(lookup(wanted, model.rare_levels, "key").groupBy("document").agg(fetched))
 
 
-def _count_reader(count_filter: CountFilter, fetched: pa.ListArray) -> Callable:
+def _count_reader(memo: LevelMemo, fetched: pa.ListArray) -> Callable:
     """A function from keys to their approximate counts."""
     entries = fetched.flatten().sort(by="key")
     keys, levels = entries.field("key").to_numpy(), entries.field("level").to_numpy()
 
     def counts(wanted: np.ndarray) -> np.ndarray:
         rare = sorted_lookup(keys, levels, wanted)
-        return typical_counts(np.where(rare > 0, rare, count_filter.levels(wanted)))
+        return typical_counts(np.where(rare > 0, rare, memo.levels(wanted)))
 
     return counts
 
