@@ -43,6 +43,13 @@ def test_ties_and_long_words_merge_from_the_left(codec, encoding):
     assert encoded(codec, texts) == [encoding.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_a_letter_digit_or_symbol_as_in_tiktoken(codec, encoding):
+    # After a letter or digit, 's is a word of its own. A symbol takes the apostrophe from it.
+    points = [*range(0x80, 0x3400), *range(0x10000, 0x12000), *range(0x12000, 0x40000, 97)]
+    texts = [f"1{chr(point)}'s" for point in points]
+    assert encoded(codec, texts) == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_the_size_of_the_pieces_changes_nothing(codec, encoding, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_TEXT_BYTES_AT_ONCE", 500)
     monkeypatch.setattr(byte_bpe, "_ROWS_PER_QUERY", 90)

@@ -13,14 +13,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
 from tillstar.llm.batches import as_lists, list_lengths, offsets_of, owners_and_positions, slices
 from tillstar.llm.frames import Carried
-from tillstar.llm.vocabulary import SPLIT_PATTERN, Vocabulary, cut_before_words
+from tillstar.llm.vocabulary import Vocabulary, WordSplitter, cut_before_words
 
 # The recursion reads a word once per merge. Longer words get the same merges from a heap.
 LONG_WORD_BYTES = 256
@@ -134,7 +133,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._splitter = WordSplitter()
         ranks = vocabulary.ranks
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -175,7 +174,7 @@ class Codec:
         return _spelled_out(numbers, _in_parts(self._encode_words, distinct.cast(pa.binary())))
 
     def _split_chunks(self, chunks: list[str]) -> pa.ListArray:
-        return pa.array(map(self._split, chunks), pa.list_(pa.string()))
+        return pa.array(self._splitter.split(chunks), pa.list_(pa.string()))
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         """The ids of each word. A whole token or a very long word skips the recursion."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import as_lists, list_lengths, offsets_of, owners_and_positions
 from tillstar.llm.expressions import let, running
 from tillstar.llm.frames import Carried, computed_once
-from tillstar.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from tillstar.llm.vocabulary import SPLIT_PATTERN, Vocabulary, WordSplitter
 
 # Who gets a token that overlaps several sections:
 # - largest_overlap: the section with most of its characters, and of equals the first;
@@ -130,7 +130,7 @@ class SpanEncoder:
 
     def _ids(self, text: str) -> np.ndarray | list[int]:
         if len(text) >= _ENDLESS_SPACE_LENGTH and regex.search(_ENDLESS_SPACE, text):
-            words = regex.findall(SPLIT_PATTERN, text)
+            (words,) = WordSplitter().split([text])
             return [id for word in words for id in self._vocabulary.encode_word(word.encode())]
         return self._encoding.encode_to_numpy(text, disallowed_special=())
 

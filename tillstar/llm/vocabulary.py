@@ -3,17 +3,23 @@
 import base64
 import heapq
 import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 
 from tillstar.llm.batches import as_lists
 
 # How byte-level BPE cuts a text into words before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_ASCII = bytes(range(128))
+
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_SPACE = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _BYTES_PER_SCAN = 2**20
@@ -76,6 +82,34 @@ def read_vocabulary(rank_file: str | Path | None = None) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+class WordSplitter:
+    """Finds the matches of SPLIT_PATTERN that tiktoken would.
+
+    The `regex` module may know a later version of Unicode. The letters and digits that only it
+    knows are symbols to tiktoken, so a symbol stands in for them while a text is split.
+    """
+
+    def __init__(self):
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        self._letters_only = tiktoken.Encoding(
+            "letters", pat_str=_LETTER_OR_DIGIT, mergeable_ranks=single_bytes, special_tokens={}
+        )
+
+    def split(self, texts: Sequence[str]) -> Iterator[list[str]]:
+        """The words of each text."""
+        stand_ins = dict.fromkeys(map(ord, self._too_new("".join(texts))), "#")
+        if not stand_ins:
+            return map(self._pattern.findall, texts)
+        matches = (self._pattern.finditer(text.translate(stand_ins)) for text in texts)
+        return ([text[slice(*one.span())] for one in own] for text, own in zip(texts, matches))
+
+    def _too_new(self, text: str) -> set[str]:
+        beyond_ascii = "".join(set(text.encode().translate(None, _ASCII).decode()))
+        known = bytes(self._letters_only.encode_ordinary(beyond_ascii)).decode()
+        return set(regex.findall(_LETTER_OR_DIGIT, beyond_ascii)) - set(known)
+
+
 def cut_before_words(texts: pa.StringArray) -> pa.ListArray:
     """Each non-null text in chunks, cut before spaces that no white space follows.
 
