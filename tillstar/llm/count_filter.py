@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import sorted_groups
+from tillstar.llm.batches import as_lists, offsets_of, sorted_groups
 from tillstar.llm.frames import checkpointed
 
 MAX_FILTER_BYTES = 128 * 2**20
@@ -34,6 +35,9 @@ _WORD_BYTES = 8
 # The filter consists of blocks of at most this size, each built by one task from its own keys.
 _BLOCK_BYTES = 2**16
 _BLOCKS_PER_FETCH = 128
+# The keys of this many Arrow batches travel to their blocks as one row per block.
+_BATCHES_PER_PARCEL = 50
+_PARCEL = "block bigint, keys array<bigint>, levels array<tinyint>"
 
 _MEMO_SLOTS = 2**21
 
@@ -112,7 +116,7 @@ def build_filter(
     fill = partial(_fill_blocks, min_level=min_level, block_bytes=block_bytes)
     filled = checkpointed(
         entries.where(F.col("level") >= min_level)
-        .withColumn("block", F.pmod("key", F.lit(blocks)))
+        .mapInArrow(partial(_parcels, blocks=blocks), _PARCEL)
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(fill, "block bigint, bits binary")
@@ -125,11 +129,21 @@ def build_filter(
     return CountFilter(shared, blocks, min_level), entries.where(F.col("level") < min_level)
 
 
+def _parcels(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Keys and levels listed by block, so that Spark doesn't shuffle and sort them one by one."""
+    for entries in map(pa.concat_batches, batched(batches, _BATCHES_PER_PARCEL)):
+        block = (entries["key"].to_numpy() % blocks).astype(np.min_scalar_type(blocks))
+        sizes = np.bincount(block)
+        used, in_order = np.flatnonzero(sizes), entries.take(np.argsort(block, kind="stable"))
+        keys, levels = (as_lists(column, offsets_of(sizes[used])) for column in in_order.columns)
+        yield pa.record_batch({"block": used, "keys": keys, "levels": levels})
+
+
 def _fill_blocks(
     batches: Iterator[pa.RecordBatch], min_level: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["block"]):
-        keys, levels = group["key"].to_numpy(), group["level"].to_numpy()
+        keys, levels = (group[name].flatten().to_numpy() for name in ("keys", "levels"))
         words = np.zeros(block_bytes // _WORD_BYTES, np.uint64)
         for level in range(min_level, levels.max() + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
