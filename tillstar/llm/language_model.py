@@ -53,7 +53,8 @@ _START, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
 _GRAM, _CONTEXT, _FOLLOWERS = 0x24093822299F31D0, 0x082EFA98EC4E6C89, 0x452821E638D01377
 
 _TOKENS_AT_ONCE = 400_000
-_FETCHED = "array<struct<key: bigint, level: tinyint>>"
+# A fetched entry is its key with the level in this many of the lowest bits.
+_LEVEL_BITS = 6
 _SCORES = "score double, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>"
 
 
@@ -123,10 +124,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end. Each row is judged by its own text, so ids may be null or
     repeated. A model trained on nothing scores everything 0. Other columns are ignored.
     """
-    rows = docs.select(corpus.document_key().alias("document"), "text")
+    rows = docs.select(corpus.doc_id().alias("doc_id"), "text")
     if model.rare_levels is None:
-        rows = rows.withColumn("fetched", F.array().cast(_FETCHED))
+        rows = rows.withColumn("fetched", F.array().cast("array<bigint>"))
     else:
+        # Documents whose hashes collide only get more entries than they need.
+        rows = rows.withColumn("document", F.xxhash64("doc_id", "text"))
         rows = lookup(rows, _fetch_rare_levels(rows, model), "document", "left")
     mass = model.train_tokens + 0.5 * (model.distinct_tokens + 1)
     order, count_filter, common_words = model.order, model.count_filter, model.common_words
@@ -141,7 +144,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     scored = checkpointed(
         rows.withColumn("scores", scores.asNondeterministic()(_tokens(), "fetched")).select(
-            F.monotonically_increasing_id().alias("row"), "document.doc_id", "scores.*"
+            F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"
         )
     )
     return _with_base_score(scored, model.rare_words, mass)
@@ -246,25 +249,26 @@ def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
                 owner, _ = owners_and_positions(list_lengths(texts))
                 for keys, index in _needed_keys(texts, order):
                     doubtful = (count_filter.levels(keys) <= count_filter.min_level)[index]
-                    pairs = np.unique(owner[doubtful] * np.int64(len(keys)) + index[doubtful])
+                    pairs = pd.unique(owner[doubtful] * np.int64(len(keys)) + index[doubtful])
                     asker, asked = np.divmod(pairs, len(keys))
                     yield pa.record_batch({"document": documents.take(asker), "key": keys[asked]})
 
-    schema = rows.select("document", F.expr("0L AS key")).schema.toNullable()
-    wanted = rows.select("document", _tokens().alias("tokens")).mapInArrow(doubtful_keys, schema)
-    # A list is no longer than its document.
-    fetched = F.collect_set(F.struct("key", "level")).alias("fetched")
+    tokenised = rows.select("document", _tokens().alias("tokens"))
+    wanted = tokenised.mapInArrow(doubtful_keys, "document bigint, key bigint")
+    # A list has at most a few entries for each token of its document.
+    fetched = F.expr(f"collect_set(key & {-1 << _LEVEL_BITS} | level) AS fetched")
     return checkpointed(lookup(wanted, model.rare_levels, "key").groupBy("document").agg(fetched))
 
 
 def _count_reader(memo: LevelMemo, fetched: pa.ListArray) -> Callable:
     """A function from keys to their approximate counts."""
-    entries = fetched.flatten().sort(by="key")
-    keys, levels = entries.field("key").to_numpy(), entries.field("level").to_numpy()
+    keys, fetched_levels = np.divmod(np.sort(fetched.flatten().to_numpy()), 1 << _LEVEL_BITS)
 
     def counts(wanted: np.ndarray) -> np.ndarray:
-        rare = sorted_lookup(keys, levels, wanted)
-        return typical_counts(np.where(rare > 0, rare, memo.levels(wanted)))
+        levels = sorted_lookup(keys, fetched_levels, wanted >> _LEVEL_BITS)
+        others = np.flatnonzero(levels == 0)
+        levels[others] = memo.levels(wanted[others])
+        return typical_counts(levels)
 
     return counts
 
