@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_lists, offsets_of, sorted_groups
 from tillstar.llm.frames import checkpointed
+from tillstar.llm.hashed_words import GOLDEN_STEP, scrambled
 
 MAX_FILTER_BYTES = 128 * 2**20
 
@@ -155,10 +156,7 @@ def _fill_blocks(
 def _probes(keys: np.ndarray, level: int, block_words: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each probe, the word within its block and the bits that it tests, from SplitMix64."""
     for step in range(level * _PROBES, (level + 1) * _PROBES):
-        mixed = keys.view(np.uint64) + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed ^= mixed >> shift
-            mixed *= np.uint64(factor)
+        mixed = scrambled(keys.view(np.uint64) + np.uint64(step * GOLDEN_STEP % 2**64))
         mixed = (mixed >> 16).view(np.int64)
         mask = _TWO_BITS.take(mixed & 4095) | _TWO_BITS.take(mixed >> 12 & 4095)
         yield (mixed >> 24) * block_words >> 24, mask

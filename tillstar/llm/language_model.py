@@ -16,10 +16,12 @@ Words are told apart by 64-bit hashes.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,8 @@ from tillstar.llm.count_filter import (
     build_filter,
     typical_counts,
 )
-from tillstar.llm.expressions import lower_ascii, word_hashes
-from tillstar.llm.frames import checkpointed, computed_once
+from tillstar.llm.frames import checkpointed
+from tillstar.llm.hashed_words import hashed_words
 from tillstar.operators.joins import lookup, unpartitioned
 from tillstar.operators.rows import union_all
 
@@ -52,7 +54,7 @@ _START, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
 # What a key counts: an n-gram, the n-grams after a context, or the different ones after it.
 _GRAM, _CONTEXT, _FOLLOWERS = 0x24093822299F31D0, 0x082EFA98EC4E6C89, 0x452821E638D01377
 
-_TOKENS_AT_ONCE = 400_000
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 # A fetched entry is its key with the level in this many of the lowest bits.
 _LEVEL_BITS = 6
 _SCORES = "score double, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>"
@@ -84,13 +86,11 @@ def train_language_model(
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    padded = F.concat(F.array_repeat(F.lit(_START), order - 1), _tokens())
     names = [f"token_{at}" for at in range(order)]
-    members = [f"padded[start + {at}] AS {name}" for at, name in enumerate(names)]
     grams = (
-        computed_once(docs.select("text"), padded=padded)
-        .selectExpr("padded", f"explode(sequence(0, size(padded) - {order})) AS start")
-        .selectExpr(*members, "1L AS n")
+        docs.select(corpus.text().alias("text"))
+        .mapInArrow(partial(_grams, names=names), ", ".join(f"{name} bigint" for name in names))
+        .selectExpr("*", "1L AS n")
     )
     entries = []
     for length in range(order, 0, -1):
@@ -124,7 +124,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end. Each row is judged by its own text, so ids may be null or
     repeated. A model trained on nothing scores everything 0. Other columns are ignored.
     """
-    rows = docs.select(corpus.doc_id().alias("doc_id"), "text")
+    rows = docs.select(corpus.doc_id().alias("doc_id"), corpus.text().alias("text"))
     if model.rare_levels is None:
         rows = rows.withColumn("fetched", F.array().cast("array<bigint>"))
     else:
@@ -138,12 +138,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         memo = LevelMemo(count_filter)
         for texts, fetched in batches:
-            for part in slices(list_lengths(texts), _TOKENS_AT_ONCE):
+            for part, tokens in _tokenised(texts):
                 counts_of = _count_reader(memo, fetched[part])
-                yield _score_part(texts[part], order, mass, counts_of, common_words.value)
+                yield _score_part(tokens, order, mass, counts_of, common_words.value)
 
     scored = checkpointed(
-        rows.withColumn("scores", scores.asNondeterministic()(_tokens(), "fetched")).select(
+        rows.withColumn("scores", scores.asNondeterministic()("text", "fetched")).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"
         )
     )
@@ -166,8 +166,24 @@ def _with_base_score(scored: DataFrame, rare_words: DataFrame, mass: float) -> D
     )
 
 
-def _tokens() -> Column:
-    return F.concat(word_hashes(lower_ascii(corpus.text())), F.array(F.lit(_END)))
+def _tokenised(texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+    """A few rows at a time, and the tokens of their texts."""
+    for part in slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE):
+        words = hashed_words(pc.ascii_lower(texts[part]))
+        lengths = list_lengths(words)
+        tokens = np.insert(words.flatten().to_numpy(), np.cumsum(lengths), _END)
+        yield part, as_lists(tokens, offsets_of(lengths + 1))
+
+
+def _grams(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A row for each token, which has it in the last column and those before it in the others."""
+    for batch in batches:
+        for _, texts in _tokenised(batch["text"]):
+            columns, starts = [texts.flatten().to_numpy()], offsets_of(list_lengths(texts))[:-1]
+            while len(columns) < len(names):
+                columns.insert(0, np.roll(columns[0], 1))
+                columns[0][starts] = _START
+            yield pa.record_batch(columns, names)
 
 
 def _context_entries(grams: DataFrame, context: list[str]) -> DataFrame:
@@ -244,8 +260,8 @@ def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
     def doubtful_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(list_lengths(batch["tokens"]), _TOKENS_AT_ONCE):
-                texts, documents = batch["tokens"][part], batch["document"][part]
+            for part, texts in _tokenised(batch["text"]):
+                documents = batch["document"][part]
                 owner, _ = owners_and_positions(list_lengths(texts))
                 for keys, index in _needed_keys(texts, order):
                     doubtful = (count_filter.levels(keys) <= count_filter.min_level)[index]
@@ -253,8 +269,8 @@ def _fetch_rare_levels(rows: DataFrame, model: LanguageModel) -> DataFrame:
                     asker, asked = np.divmod(pairs, len(keys))
                     yield pa.record_batch({"document": documents.take(asker), "key": keys[asked]})
 
-    tokenised = rows.select("document", _tokens().alias("tokens"))
-    wanted = tokenised.mapInArrow(doubtful_keys, "document bigint, key bigint")
+    askers = rows.select("document", "text")
+    wanted = askers.mapInArrow(doubtful_keys, "document bigint, key bigint")
     # A list has at most a few entries for each token of its document.
     fetched = F.expr(f"collect_set(key & {-1 << _LEVEL_BITS} | level) AS fetched")
     return checkpointed(lookup(wanted, model.rare_levels, "key").groupBy("document").agg(fetched))
