@@ -31,8 +31,9 @@ VECTORS_PER_BLOCK = 512
 
 # Each table shuffles the vectors once, so this bounds the disk space in use.
 _TABLES_PER_PASS = 8
-_VECTORS_PER_BUCKET = 16
-_MIN_BITS = 8
+# Larger buckets need fewer tables, and one matrix product compares all vectors of a bucket.
+_VECTORS_PER_BUCKET = 128
+_MIN_BITS = 6
 # Keeps rounding errors from admitting a vector to a clique.
 _CLIQUE_MARGIN = 1e-9
 
