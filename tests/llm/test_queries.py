@@ -94,7 +94,7 @@ def test_the_digests_of_ids_and_findings(spark, tmp_path):
     # The token is made up for the test.
     text = f"é token={'ab12' * 6} user=ann"
     documents(spark, [(1, text), (2, "Hello world")]).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:8:32,hex:8:32"
+    base = "assign:2:32,hex:8:32"
     assert in_order(queries.secret_findings(spark, str(tmp_path))) == [
         (1, 1, 0, 1, sha256(base.encode()), f"{base},account:38:41"),
         (2, 0, 0, 0, sha256(b""), ""),

@@ -24,8 +24,9 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 
 
 def brute_force(text: str) -> list[tuple]:
+    assignments = re.finditer(ASSIGN, text, re.I | re.A)
     kinds = [
-        ("assign", 6, [match.span(2) for match in re.finditer(ASSIGN, text, re.I | re.A)]),
+        ("assign", 6, [match.span() for match in assignments if len(match[2]) >= 6]),
         ("access", 20, [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)]),
         ("hex", 24, [match.span() for match in re.finditer("[0-9a-f]+", text)]),
     ]
@@ -53,12 +54,27 @@ def test_strong_findings_equal_brute_force(spark):
         ] == brute_force(row.text or "")
 
 
+def test_an_assignment_is_found_with_its_name_but_judged_and_redacted_by_its_value(spark):
+    texts = [f"😀 my_Token' = '{ACCESS_ID}'", "password = 12345", "apikey:123456"]
+    assert findings(spark, texts) == [
+        [("assign", f"Token' = '{ACCESS_ID}"), ("access", ACCESS_ID)],
+        [],
+        [("assign", "apikey:123456")],
+    ]
+    redacted = sorted(redact_secrets(documents(spark, list(enumerate(texts)))).collect())
+    assert [row.text for row in redacted] == [
+        "😀 my_Token' = '[REDACTED]'",
+        "password = 12345",
+        "apikey:[REDACTED]",
+    ]
+
+
 def test_weak_parts_are_reported_with_their_complement(spark):
     cases = {
         "user=ann pwd=h!9": [("account", "ann"), ("weak_secret", "h!9")],
         "DB_HOST: db.example\nDB_PASS: 'x#y1'": [("host", "db.example"), ("weak_secret", "x#y1")],
         f"{ACCESS_ID} and {BARE_KEY}": [("access", ACCESS_ID), ("bare_key", BARE_KEY)],
-        "login: bob password=longenough": [("account", "bob"), ("assign", "longenough")],
+        "login: bob password=longenough": [("account", "bob"), ("assign", "password=longenough")],
         "sql://ann:p4ss@db.example:5432/x": [
             ("url_user", "ann"),
             ("url_password", "p4ss"),
