@@ -10,6 +10,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.merge import restricted_to
 from tillstar.operators.ranking import first_per_key
 from tillstar.operators.records import loadable_records
+from tillstar.quality.keys import duplicate_keys
 from tillstar.sources.landed import batch_lines
 from tillstar.sources.scratch import materialize
 
@@ -99,3 +100,11 @@ def test_without_broadcasts_every_join_is_on_keys_and_in_the_jvm(spark, odd_dir,
         assert operator not in plan + written
     # The calendar is the only table that is broadcast whatever its measured size.
     assert (plan + written).count("BroadcastExchange") == (job == "revenue_by_day")
+
+
+def test_the_key_audit_takes_more_tasks_for_more_rows(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id % 1000 AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        repeated = duplicate_keys(rows, ["key"])
+        assert bag(repeated) == bag([(0, 200_000, 1000)])
+        assert repeated.rdd.getNumPartitions() == 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_fields import is_invalid, typed_value
 from tillstar.functions.money import or_zero
 from tillstar.operators.records import declared_fields
-from tillstar.operators.rows import drop_nulls, union_all
+from tillstar.operators.rows import ROWS_PER_TASK, drop_nulls, tasks_for, union_all
 from tillstar.plans.dimensions import DIMENSIONS
 from tillstar.plans.fact import FACT, StarTables
 from tillstar.plans.history import FACT_SOURCES
@@ -132,14 +132,26 @@ def dirty_orphans(
     )
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys that have several rows; `version_count` 1 means that all are equal."""
+def duplicate_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The non-null keys that have several rows; `version_count` 1 means that all are equal.
+
+    A task holds about `rows_per_task` different rows, however large the table is. Equal rows get
+    the same salt, so the versions of a hot key are counted in many tasks and then added up.
+    """
+    tasks = tasks_for(rows.count(), rows_per_task)
     return (
         drop_nulls(rows, *keys)
-        .groupBy(rows.columns)
+        .withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(tasks)))
+        .repartition(tasks, *keys, "_salt")
+        .groupBy(*rows.columns, "_salt")
         .agg(F.count("*").alias("copies"))
+        .groupBy(*keys, "_salt")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+        .repartition(tasks, *keys)
         .groupBy(*keys)
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+        .agg(F.sum("copies").alias("row_count"), F.sum("versions").alias("version_count"))
         .where("row_count > 1")
     )
 
