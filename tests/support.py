@@ -94,15 +94,20 @@ class Executions:
 
     def rows_scanned(self, *columns: str) -> int:
         """How many rows the Parquet scans that read all these columns have returned."""
+        return self._total("Scan parquet", "number of output rows", columns)
+
+    def rows_shuffled(self, *keys: str) -> int:
+        """How many rows have been written by the shuffles that have all these keys."""
+        return self._total("Exchange", "shuffle records written", keys)
+
+    def _total(self, operator: str, metric: str, columns: Iterable[str]) -> int:
         total = 0
         for at in self._ids():
             values = {pair._1(): pair._2() for pair in _items(self._store.executionMetrics(at))}
             for node in _items(self._store.planGraph(at).allNodes()):
                 has_columns = all(f"{column}#" in node.desc() for column in columns)
-                if node.name().startswith("Scan parquet") and has_columns:
-                    counters = [
-                        m for m in _items(node.metrics()) if m.name() == "number of output rows"
-                    ]
+                if node.name().startswith(operator) and has_columns:
+                    counters = [m for m in _items(node.metrics()) if m.name() == metric]
                     total += int(values.get(counters[0].accumulatorId(), "0").replace(",", ""))
         return total
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import Executions, bag, frame, settings
+from tests.support import Executions, bag, frame, raw_batches, settings
 from tillstar.jobs import JOBS
+from tillstar.models.recommendations import recommendations
 from tillstar.operators.joins import lookup
 from tillstar.operators.merge import restricted_to
 from tillstar.operators.ranking import first_per_key
@@ -108,3 +109,20 @@ def test_the_key_audit_takes_more_tasks_for_more_rows(spark):
         repeated = duplicate_keys(rows, ["key"])
         assert bag(repeated) == bag([(0, 200_000, 1000)])
         assert repeated.rdd.getNumPartitions() == 3
+
+
+def test_offers_that_cannot_be_recommended_are_not_shuffled(spark):
+    baskets = [(customer, [product]) for customer in range(100) for product in range(30)]
+    baskets += [(customer, [40, 41]) for customer in range(100, 120)] + [(120, [40])] * 2
+    baskets += [(121, [40]), *[(121, [product]) for product in range(3, 30)]]
+    raw = raw_batches(
+        spark,
+        orders={1: [(order, customer) for order, (customer, _) in enumerate(baskets)]},
+        order_items={1: [(n, product) for n, (_, own) in enumerate(baskets) for product in own]},
+    )
+    with settings(spark, NO_BROADCASTS):
+        executions = Executions(spark)
+        best = bag(recommendations(raw, count=3))
+    assert 0 < executions.rows_shuffled("place") < 1000
+    # With more places than products, every offer is needed.
+    assert best == bag(recommendations(raw, count=50).where("product_rank <= 3"))

@@ -8,7 +8,7 @@ have it. The work grows with the purchases, never with customers times products.
 import math
 from itertools import count as count_from
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, ratio
@@ -23,6 +23,7 @@ from tillstar.sources.landed import RawTables, raw_tables
 from tillstar.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
+_SCORE_DIGITS = 9
 
 
 def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
@@ -35,19 +36,18 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
     (bought, customers, ranking), baskets = run_concurrently(
         lines.sparkSession, [lambda: _purchases(raw["orders"], lines), lambda: Baskets(lines)]
     )
+    best_sellers = materialize(_best_sellers(bought, customers, ranking, count))
+    customers = materialize(_with_entry_score(customers, best_sellers, count))
     history = lookup(bought, customers, "customer_id")
-    offers = (
-        _related(history, _neighbours(baskets, ranking))
-        .unionByName(_best_sellers(history, customers, ranking, count), allowMissingColumns=True)
-        .unionByName(bought.withColumn("is_bought", F.lit(True)), allowMissingColumns=True)
+    offers = _related(history, _neighbours(baskets, ranking)).unionByName(
+        best_sellers, allowMissingColumns=True
     )
     score = or_zero(F.max("share")) + or_zero(F.sum("evidence"))
     scored = offers.groupBy(_PURCHASE).agg(
-        F.round(score, 9).alias("score"),
+        F.round(score, _SCORE_DIGITS).alias("score"),
         F.max_by("because_of_product_id", "evidence").alias("because_of_product_id"),
-        F.max("is_bought").alias("is_bought"),
     )
-    unbought, order = scored.where("is_bought IS NULL"), [F.desc("score"), "product_id"]
+    unbought, order = scored.join(bought, _PURCHASE, "left_anti"), [F.desc("score"), "product_id"]
     return top_per_key(unbought, ["customer_id"], order, count, "product_rank").select(
         "customer_id", "product_rank", "product_id", "score", "because_of_product_id"
     )
@@ -55,7 +55,8 @@ def recommendations(raw: RawTables, count: int = 10) -> DataFrame:
 
 def _purchases(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Who bought what, each customer's `purchases`, and each product's `share` and `place`."""
-    buyers = drop_nulls(placed_orders(orders), "customer_id")
+    placed = placed_orders(orders.select("order_id", "customer_id", "batch_no"))
+    buyers = drop_nulls(placed, "customer_id")
     bought = materialize(lookup(lines, buyers, "order_id").select(_PURCHASE).distinct())
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")))
     share = ratio(F.count("*"), customers.agg(F.count("*")).scalar())
@@ -68,6 +69,8 @@ def _neighbours(baskets: Baskets, ranking: DataFrame) -> DataFrame:
 
     Among so many possible pairs, a few meet often by luck. By the Chernoff bound, such luck has a
     chance below exp(-surprise), so the surprise must exceed the logarithm of their number.
+
+    `total_excess` is what all its neighbours together add to `product_id`.
     """
     popularity = materialize(baskets.product_counts())
     size = F.col("size").cast("double")
@@ -90,8 +93,11 @@ def _neighbours(baskets: Baskets, ranking: DataFrame) -> DataFrame:
     telling = pairs.where(
         (_surprise(together, meeting_rate * own * other) > threshold) & (excess > 0)
     )
-    telling = telling.select("because_of_product_id", "product_id", excess.alias("excess"))
-    return lookup(telling, ranking, "product_id", "left")
+    telling = materialize(
+        telling.select("because_of_product_id", "product_id", excess.alias("excess"))
+    )
+    gains = telling.groupBy("product_id").agg(F.sum("excess").alias("total_excess"))
+    return lookup(telling, gains.join(ranking, "product_id", "left"), "product_id")
 
 
 def _surprise(seen, expected, log=F.log):
@@ -115,29 +121,45 @@ def _cautious_rate(hits: Column, rate: Column) -> Column:
 
 
 def _related(history: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """One offer per purchase and neighbour. A customer's purchases share a weight of 1."""
+    """One offer per purchase and neighbour. A customer's purchases share a weight of 1.
+
+    A product that would miss the customer's entry score even with all its neighbours bought can't
+    be recommended, so its offers are dropped before they are shuffled.
+    """
     history = history.withColumnRenamed("product_id", "because_of_product_id")
     offers = lookup(history, neighbours, "because_of_product_id")
-    return offers.withColumn("evidence", F.col("excess") / F.col("purchases"))
+    highest_score = or_zero("share") + F.col("total_excess") / F.col("purchases")
+    within_reach = offers.where(highest_score + 2 * 10**-_SCORE_DIGITS >= F.col("entry_score"))
+    return within_reach.withColumn("evidence", F.col("excess") / F.col("purchases"))
 
 
 def _best_sellers(
-    history: DataFrame, customers: DataFrame, ranking: DataFrame, count: int
+    bought: DataFrame, customers: DataFrame, ranking: DataFrame, count: int
 ) -> DataFrame:
-    """Offers that include each customer's `count` best sellers among the products not yet bought.
+    """Each customer's `count` best sellers among the products not yet bought, with their `share`.
 
-    In the ranking of all products, these lie at most `count` places after the top or after one of
-    the customer's purchases, and each purchase pushes the last of them down by at most one place.
+    In the ranking of all products, these fill the first gaps between the customer's purchases, and
+    each purchase pushes the last of them down by at most one place.
     """
-    first = F.greatest("place", F.lit(count)) + 1
-    last = F.least("place", "purchases") + count
-    after_purchases = (
-        lookup(history, ranking, "product_id")
-        .where(first <= last)
-        .select("customer_id", F.explode(F.sequence(first, last)).alias("place"))
+    taken = lookup(bought, ranking, "product_id").select("customer_id", "place")
+    beyond = customers.select("customer_id", F.col("purchases") + count + 1)
+    in_order = Window.partitionBy("customer_id").orderBy("place")
+    gaps = taken.union(beyond).select(
+        "customer_id",
+        (F.lag("place", default=0).over(in_order) + 1).alias("first"),
+        (F.least("place", F.row_number().over(in_order) + count) - 1).alias("last"),
     )
-    at_the_top = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
-    return lookup(after_purchases.union(at_the_top), ranking, "place")
+    free = gaps.where("first <= last").selectExpr(
+        "customer_id", "explode(sequence(first, last)) AS place"
+    )
+    return lookup(free, ranking, "place").select(*_PURCHASE, "share")
+
+
+def _with_entry_score(customers: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
+    """Add the score that `count` best sellers are sure to reach; 0 where fewer are left."""
+    lowest = F.when(F.count("*") == count, F.min("share")).alias("entry_score")
+    matched = customers.join(best_sellers.groupBy("customer_id").agg(lowest), "customer_id", "left")
+    return matched.withColumn("entry_score", or_zero("entry_score"))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:

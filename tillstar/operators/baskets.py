@@ -74,9 +74,12 @@ class Baskets:
             candidates = counts.select(PAIR)
             if self._bulk_count >= min_orders:
                 candidates = candidates.union(self._bulk_candidates(min_orders, best)).distinct()
-            in_bulk = self._bulk_occurrences(candidates).select(*PAIR, F.lit(1))
+            in_bulk = materialize(self._bulk_occurrences(candidates).groupBy(PAIR).count())
+            # Most pairs are too rare, and stay so unless a bulk order holds them as well.
+            is_rare = F.col("pair_orders") < min_orders
+            helped = lookup(counts.where(is_rare), in_bulk, PAIR, "left_semi")
             summed = F.sum("pair_orders").alias("pair_orders")
-            counts = counts.union(in_bulk).groupBy(PAIR).agg(summed)
+            counts = counts.where(~is_rare).union(helped).union(in_bulk).groupBy(PAIR).agg(summed)
         return counts.where(F.col("pair_orders") >= min_orders)
 
     def occurrences(self, pairs: DataFrame) -> DataFrame:
