@@ -11,8 +11,9 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.merge import restricted_to
 from tillstar.operators.ranking import first_per_key
 from tillstar.operators.records import loadable_records
+from tillstar.quality.dropped_lines import account_for_lines
 from tillstar.quality.keys import duplicate_keys
-from tillstar.sources.landed import batch_lines
+from tillstar.sources.landed import RawTables, batch_lines
 from tillstar.sources.scratch import materialize
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -29,6 +30,24 @@ def hot_rows(spark) -> DataFrame:
     return spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS load")
 
 
+def long_orders(spark) -> RawTables:
+    """100 orders of 100 lines. Batch 2 sends order 0 again and is the first to list product 99."""
+    return raw_batches(
+        spark,
+        orders={1: [(order, 1, 1, None, 1) for order in range(100)], 2: [(0, 1, 1, None, 1)]},
+        order_items={
+            1: [(order, product) for order in range(100) for product in range(100)],
+            2: [(0, 0), (0, 99), (0, 100), (0, None), (1, 0), (None, 0)],
+        },
+        products={1: [(product,) for product in range(99)], 2: [(99,)]},
+        product_categories={1: [(product, 1) for product in range(99)], 2: [(99, 1)]},
+        categories={1: [(1,)], 2: [(1,)]},
+        customers={1: [(1,)]},
+        shippers={1: [(1,)]},
+        order_statuses={1: [(1,)]},
+    )
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows: DataFrame) -> str:
@@ -126,3 +145,20 @@ def test_offers_that_cannot_be_recommended_are_not_shuffled(spark):
     assert 0 < executions.rows_shuffled("place") < 1000
     # With more places than products, every offer is needed.
     assert best == bag(recommendations(raw, count=50).where("product_rank <= 3"))
+
+
+def test_accounting_for_lines_shuffles_them_by_order_once(spark, folder):
+    with settings(spark, NO_BROADCASTS):
+        executions = Executions(spark)
+        outcomes = bag(account_for_lines(long_orders(spark), folder).drop("amount"))
+    assert 10_000 < executions.rows_shuffled("order_id") < 12_000
+    assert outcomes == bag(
+        [
+            (1, "loaded", 9900),
+            (1, "no_product", 100),
+            (2, "already_loaded", 1),
+            (2, "loaded", 1),
+            (2, "no_product", 2),
+            (2, "no_order", 2),
+        ]
+    )

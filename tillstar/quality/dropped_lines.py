@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_amount, total_or_zero
 from tillstar.operators.joins import lookup
-from tillstar.operators.merge import not_stored
+from tillstar.operators.merge import not_stored, sent_again
+from tillstar.operators.rows import drop_nulls
 from tillstar.plans.dimensions import with_lowest_category
 from tillstar.plans.history import FACT_SOURCES, arrivals
 from tillstar.sinks.tables import Table
@@ -23,7 +24,9 @@ def line_outcomes(raw: RawTables) -> DataFrame:
     The `outcome` is the first that applies of no_order, already_loaded, no_product, no_customer,
     no_shipper, no_status and loaded.
     """
-    orders = raw["orders"].withColumn("order_outcome", F.lit("loaded"))
+    resent = sent_again(raw["orders"], ["order_id"]).selectExpr("order_id", "true AS is_resent")
+    orders = lookup(raw["orders"], materialize(resent), "order_id", "left")
+    orders = orders.withColumn("order_outcome", F.lit("loaded"))
     for source, key, outcome in (
         ("order_statuses", "order_status_id", "no_status"),
         ("shippers", "shipper_id", "no_shipper"),
@@ -32,19 +35,44 @@ def line_outcomes(raw: RawTables) -> DataFrame:
         orders = _with_arrival(orders, raw[source], key).withColumn(
             "order_outcome", F.when(F.col("has_arrived"), F.col("order_outcome")).otherwise(outcome)
         )
-    products = with_lowest_category(raw["products"], raw)
     lines, order = raw["order_items"], ["batch_no", "order_id"]
-    paired = _with_arrival(lookup(lines, orders, order), products, "product_id").selectExpr(
+    awaited = materialize(_awaited_products(lines, with_lowest_category(raw["products"], raw)))
+    lacks_product = "product_id IS NULL OR batch_no <= missing_until"
+    # Both joins below take exactly these rows, so that they share one shuffle.
+    keyed = drop_nulls(lines, *order)
+    paired = lookup(lookup(keyed, orders, order), awaited, "product_id", "left").selectExpr(
         *lines.columns,
         "customer_id",
         "shipper_id",
         "order_status_id",
-        "if(has_arrived, order_outcome, 'no_product') AS outcome",
+        f"if({lacks_product}, 'no_product', order_outcome) AS outcome",
+        "is_resent",
     )
     # An outer join would find these as well, but couldn't split the rows of a much-repeated order.
-    unpaired = not_stored(lines, raw["orders"].select(order).distinct(), order)
-    unpaired = unpaired.withColumn("outcome", F.lit("no_order"))
-    return _mark_already_loaded(materialize(paired.unionByName(unpaired, allowMissingColumns=True)))
+    unpaired = (
+        not_stored(keyed, raw["orders"].select(order).distinct(), order)
+        .unionByName(lines.where("batch_no IS NULL OR order_id IS NULL"))
+        .withColumn("outcome", F.lit("no_order"))
+    )
+    pairs = materialize(paired.unionByName(unpaired, allowMissingColumns=True))
+    # Only an order that comes in several batches can have a line that is loaded already.
+    marked = _mark_already_loaded(pairs.where("is_resent"))
+    return pairs.where("is_resent IS NULL").union(marked).drop("is_resent")
+
+
+def _awaited_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that are ordered before they arrive, each `missing_until` some batch's end.
+
+    They are usually few enough to be broadcast, even when the catalogue isn't.
+    """
+    ordered = lines.groupBy("product_id").agg(
+        F.min("batch_no").alias("first_ordered_in"), F.max("batch_no").alias("last_ordered_in")
+    )
+    return (
+        ordered.join(arrivals(products, "product_id", "arrived_in"), "product_id", "left")
+        .where("arrived_in IS NULL OR first_ordered_in < arrived_in")
+        .selectExpr("product_id", "coalesce(arrived_in - 1, last_ordered_in) AS missing_until")
+    )
 
 
 def _with_arrival(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -55,7 +83,7 @@ def _with_arrival(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def _mark_already_loaded(pairs: DataFrame) -> DataFrame:
     line_key = ["order_id", "product_id"]
-    sent_again = (
+    repeated = (
         pairs.groupBy(line_key)
         .agg(
             F.expr("min(batch_no) FILTER (WHERE outcome = 'loaded')").alias("loaded_in"),
@@ -64,7 +92,7 @@ def _mark_already_loaded(pairs: DataFrame) -> DataFrame:
         .where("loaded_in < last_sent_in")
     )
     outcome = "if(outcome != 'no_order' AND loaded_in < batch_no, 'already_loaded', outcome)"
-    marked = lookup(pairs, materialize(sent_again), line_key, "left")
+    marked = lookup(pairs, materialize(repeated), line_key, "left")
     return marked.withColumn("outcome", F.expr(outcome)).select(pairs.columns)
 
 
