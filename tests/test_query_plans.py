@@ -11,6 +11,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.merge import restricted_to
 from tillstar.operators.ranking import first_per_key
 from tillstar.operators.records import loadable_records
+from tillstar.plans.history import summed_star
 from tillstar.quality.dropped_lines import account_for_lines
 from tillstar.quality.keys import duplicate_keys
 from tillstar.sources.landed import RawTables, batch_lines
@@ -162,3 +163,14 @@ def test_accounting_for_lines_shuffles_them_by_order_once(spark, folder):
             (2, "no_order", 2),
         ]
     )
+
+
+def test_the_lines_of_an_order_are_summed_in_one_task(spark):
+    raw = long_orders(spark)
+    raw["orders"] = raw["orders"].withColumn("order_date", F.expr("date_from_unix_date(order_id)"))
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_BROADCASTS | uncoalesced):
+        executions = Executions(spark)
+        summed_star(raw, ["customer_key", "order_date_key"])
+    # One sum for each of 99 orders, and one for each of the 101 lines of the resent order.
+    assert executions.rows_shuffled("order_date_key") == 200
