@@ -12,6 +12,7 @@ from tillstar.operators.merge import restricted_to
 from tillstar.operators.ranking import first_per_key
 from tillstar.operators.records import loadable_records
 from tillstar.plans.history import summed_star
+from tillstar.plans.star import backfilled_star
 from tillstar.quality.dropped_lines import account_for_lines
 from tillstar.quality.keys import duplicate_keys
 from tillstar.sources.landed import RawTables, batch_lines
@@ -174,3 +175,11 @@ def test_the_lines_of_an_order_are_summed_in_one_task(spark):
         summed_star(raw, ["customer_key", "order_date_key"])
     # One sum for each of 99 orders, and one for each of the 101 lines of the resent order.
     assert executions.rows_shuffled("order_date_key") == 200
+
+
+def test_a_backfill_compares_only_the_lines_of_resent_orders(spark):
+    with settings(spark, NO_BROADCASTS):
+        executions = Executions(spark)
+        star = backfilled_star(spark, long_orders(spark))
+    assert 0 < executions.rows_shuffled("order_id", "product_key") < 1000
+    assert bag(star.fact.read().groupBy("batch_no").count()) == bag([(1, 9900), (2, 1)])
