@@ -15,6 +15,7 @@ from tillstar.plans.history import summed_star
 from tillstar.plans.star import backfilled_star
 from tillstar.quality.dropped_lines import account_for_lines
 from tillstar.quality.keys import duplicate_keys
+from tillstar.sinks.ranged import RangedTable
 from tillstar.sources.landed import RawTables, batch_lines
 from tillstar.sources.scratch import materialize
 
@@ -183,3 +184,13 @@ def test_a_backfill_compares_only_the_lines_of_resent_orders(spark):
         star = backfilled_star(spark, long_orders(spark))
     assert 0 < executions.rows_shuffled("order_id", "product_key") < 1000
     assert bag(star.fact.read().groupBy("batch_no").count()) == bag([(1, 9900), (2, 1)])
+
+
+def test_removing_rows_does_not_shuffle_those_that_stay(spark, folder):
+    table = RangedTable(folder, "id bigint", "id", ids_per_range=1000)
+    table.append(spark.range(3000))
+    executions = Executions(spark)
+    table.remove(F.expr("id >= 1000 AND id % 2 = 1"), "without_odd_ids")
+    assert executions.rows_shuffled() < 100
+    assert bag(table.read()) == bag((n,) for n in [*range(1000), *range(1000, 3000, 2)])
+    assert bag(table.read_among(spark.range(2000, 2002))) == bag([(2000,)])
