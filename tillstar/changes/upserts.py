@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_amount, or_zero, total_or_zero
+from tillstar.operators.hot_keys import split_hot_keys
 from tillstar.operators.joins import lookup
+from tillstar.operators.merge import not_stored
 from tillstar.operators.ranking import first_version, latest_version
-from tillstar.operators.rows import drop_nulls
+from tillstar.operators.rows import drop_nulls, union_all
 from tillstar.sinks.ranged import KeyedTable
 from tillstar.sinks.tables import batch_load
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.landed import each_batch, raw_tables
-from tillstar.sources.scratch import output_folder
+from tillstar.sources.scratch import materialize, output_folder
 
 _CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "phone", "join_date")
 
@@ -62,29 +64,49 @@ class CurrentOrderLines:
         )
 
     def upsert(self, orders: DataFrame, lines: DataFrame, load: str) -> None:
-        """Apply one batch, rewriting the lines of every order that it has a header or a line of."""
+        """Apply one batch, rewriting the lines of every order that it has a header or a line of.
+
+        Unless an order is hot, its sent lines, stored lines and header meet in a single shuffle.
+        """
         if self.lines.has(load):
             return
-        self.headers.upsert(latest_version(orders, "order_id"), load)
         touched = orders.select("order_id").union(lines.select("order_id"))
-        values = F.struct(
-            or_zero(F.sum("quantity")).alias("quantity"),
-            total_or_zero(line_amount()).alias("extended_price"),
-            F.max("batch_no").alias("line_batch_no"),
-        )
-        sent = drop_nulls(lines, *self.lines.keys).groupBy(self.lines.keys).agg(values.alias("new"))
+        headers = self._upsert_headers(orders, touched, load)
+        sent = drop_nulls(lines, *self.lines.keys)
         stored = self.lines.read_among(touched).select(
             *self.lines.keys,
             "first_batch_no",
             F.struct("quantity", "extended_price", "line_batch_no").alias("old"),
         )
-        merged = sent.join(stored, self.lines.keys, "full").select(
-            *self.lines.keys,
-            F.coalesce("first_batch_no", "new.line_batch_no").alias("first_batch_no"),
-            F.coalesce("new", "old").alias("latest"),
+        versions = sent.unionByName(materialize(stored), allowMissingColumns=True)
+        merged = union_all(
+            lookup(self._latest_lines(part), headers, "order_id", "left")
+            for part in split_hot_keys(versions, "order_id")
+        )
+        self.lines.upsert(merged, load)
+
+    def _upsert_headers(self, orders: DataFrame, touched: DataFrame, load: str) -> DataFrame:
+        """Store the batch's headers, and return the latest header of each touched order."""
+        stored = self.headers.read_among(touched)
+        if self.headers.has(load):
+            return stored
+        # The amount isn't stored, and breaks only ties between rows that are otherwise equal.
+        self.headers.upsert(latest_version(orders.drop("total_amount"), "order_id"), load)
+        sent = self.headers.read_load(load)
+        return sent.unionByName(not_stored(stored, sent, self.headers.keys))
+
+    def _latest_lines(self, versions: DataFrame) -> DataFrame:
+        """Per line, the sum of its sent rows, or without any its stored row, which has `old`."""
+        new = F.struct(
+            or_zero(F.sum("quantity")).alias("quantity"),
+            total_or_zero(line_amount()).alias("extended_price"),
+            F.max("batch_no").alias("line_batch_no"),
+        )
+        merged = versions.groupBy(self.lines.keys).agg(
+            F.coalesce(F.max("first_batch_no"), F.max("batch_no")).alias("first_batch_no"),
+            F.when(F.bool_or(F.isnull("old")), new).otherwise(F.max("old")).alias("latest"),
         )
-        headers = self.headers.read_among(touched)
-        self.lines.upsert(lookup(merged.select("*", "latest.*"), headers, "order_id", "left"), load)
+        return merged.select("*", "latest.*")
 
 
 def product_history_table(folder: Folder) -> KeyedTable:
