@@ -15,6 +15,13 @@ def test_hot_keys_are_set_apart_whole_and_no_row_is_lost(spark):
     assert 119_000 < usual.count() == 200_000 - hot.count()
 
 
+def test_a_key_is_hot_sooner_where_tasks_are_smaller(spark):
+    rows = spark.range(10_000).selectExpr("if(id < 500, 0, id) AS key")
+    for partitions, hot_rows in (("2", 0), ("100", 500)):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert split_hot_keys(rows, "key")[1].where("key = 0").count() == hot_rows
+
+
 def test_usual_keys_take_more_tasks_for_more_rows(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         usual = [split_hot_keys(spark.range(size), "id")[0] for size in (10, 1_000_000)]

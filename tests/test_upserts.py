@@ -11,6 +11,8 @@ from tillstar.sinks.tables import batch_load
 from tillstar.sources.landed import RawTables, each_batch
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With more tasks, even a few rows would make a key of these small tables hot.
+TWO_TASKS = {"spark.sql.shuffle.partitions": "2"}
 DAY, NEXT_DAY = date(2024, 5, 1), date(2024, 5, 2)
 PRICE = Decimal(2)
 
@@ -48,7 +50,7 @@ def test_nulls_repeats_and_rows_that_come_alone(spark, folder, repeats):
         },
     )
     fact = CurrentOrderLines(folder)
-    with settings(spark, NO_BROADCASTS):
+    with settings(spark, NO_BROADCASTS | TWO_TASKS):
         upsert_batches(fact, raw)
     assert bag(fact.lines.read()) == bag(
         [

customer_lifetime_summary: shuffle lines once per order and customer

Symptom: The summary wrote 334 MB and read 372 MB of shuffle for 38 MB of orders and lines.
Evidence: Nearly all lines were shuffled four times: to find resent keys (37 MB), to drop them (66 MB), to meet their orders (66 MB) and to be summed per product (65 MB). The sums per customer took 30 MB more, and the orders were ranked twice.
Fix: Steps with a common key share one shuffle: by order in sold_lines and the join, and by customer for both sums. The ranked orders and joined lines are stored once in between. Hot orders and customers keep the steps that spread them, and a key now also counts as hot once it exceeds two tasks' share. The seven other reports on sold_lines get the same shuffle by order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 542 -> 604 s, shuffle 3.44 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.66 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 2189 -> 2283 s, shuffle 23.51 -> 12.12 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 10.25 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 486 -> 555 s, shuffle 2.98 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 822 -> 573 MB.

@@ -16,17 +16,21 @@ from tillstar.operators.rows import ROWS_PER_TASK, tasks_for
 _BUCKETS = 1024
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[int, Column]:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int, min_tasks: int = 1
+) -> tuple[int, Column]:
     """The number of rows, and a condition, never null, that holds for the rows of hot keys.
 
-    A bucket is hot if it exceeds the median one by a quarter of a task. Its other keys count as hot
-    too, so all rows of a key always fall on the same side.
+    A bucket is hot if it exceeds the median one by a quarter of a full task, or by twice the share
+    of one of `min_tasks`. Its other keys count as hot too, so all rows of a key fall on one side.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = median(sizes.get(number, 0) for number in range(_BUCKETS)) + rows_per_task / 4
+    row_count = sum(sizes.values())
+    usual_size = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    limit = usual_size + min(rows_per_task / 4, 2 * row_count / min_tasks)
     hot = sorted(number for number, size in sizes.items() if size > limit)
-    return sum(sizes.values()), bucket.isin(hot) if hot else F.lit(False)
+    return row_count, bucket.isin(hot) if hot else F.lit(False)
 
 
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -36,8 +40,8 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """
     # The steps that share the shuffle also share a task's memory.
     rows_per_task = ROWS_PER_TASK // 2
-    row_count, is_hot = find_hot_keys(rows, [key], rows_per_task)
     # A table that is joined to the rows gets the same tasks, and it may be the larger side.
-    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(tasks_for(row_count, rows_per_task), fewest)
+    min_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_count, is_hot = find_hot_keys(rows, [key], rows_per_task, min_tasks)
+    tasks = max(tasks_for(row_count, rows_per_task), min_tasks)
     return rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)

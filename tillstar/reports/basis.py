@@ -5,11 +5,12 @@ Feeds resend orders and lines. As in the star, the first version counts.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import CALENDAR_END, in_calendar
 from tillstar.functions.money import line_amount, or_zero, total_or_zero
+from tillstar.operators.hot_keys import split_hot_keys
 from tillstar.operators.merge import sent_again, without_resends
 from tillstar.operators.ranking import first_per_key, first_version
 from tillstar.operators.rows import drop_nulls
@@ -35,13 +36,15 @@ def customer_orders(orders: DataFrame, until: date = CALENDAR_END) -> DataFrame:
 def sold_lines(lines: DataFrame) -> DataFrame:
     """The lines with both ids from their order and product's first batch, with their `revenue`.
 
-    The few keys that are sent again are written out first. Where they measure small enough to be
-    broadcast, the lines themselves pass through without a shuffle.
+    Lines are shuffled once, by order, and a sum or join by order that follows can use that shuffle.
+    Those of hot orders don't fit one task, so they are joined to their keys that are sent again.
     """
     key = ["order_id", "product_id"]
-    lines = drop_nulls(lines, *key)
-    firsts = materialize(sent_again(lines, key))
-    return without_resends(lines, firsts).select(*key, "quantity", line_amount().alias("revenue"))
+    usual, hot = split_hot_keys(drop_nulls(lines, *key), "order_id")
+    is_resent = F.col("batch_no") > F.min("batch_no").over(Window.partitionBy(*key))
+    usual = usual.withColumn("_resent", is_resent).where("_resent IS NOT TRUE").drop("_resent")
+    hot = without_resends(hot, materialize(sent_again(hot, key)))
+    return usual.unionByName(hot).select(*key, "quantity", line_amount().alias("revenue"))
 
 
 def order_sales(raw: RawTables) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import TOTAL, or_zero, ratio, total, total_or_zero
+from tillstar.operators.hot_keys import split_hot_keys
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import drop_nulls
+from tillstar.operators.rows import drop_nulls, union_all
 from tillstar.operators.running import with_running_sums
 from tillstar.reports.basis import (
     REPORT_DATE,
@@ -81,9 +82,12 @@ def lifetimes(raw: RawTables) -> DataFrame:
     """Per buying customer: orders, first and last date, rhythm, revenue and favourite product.
 
     The gaps between successive order dates add up to the span from first to last, so their mean
-    needs no sorting.
+    needs no sorting. The sums per product and per customer share one shuffle, unless a customer has
+    too many lines for that.
     """
-    orders = drop_nulls(placed_orders(raw["orders"]), "customer_id")
+    # The amount isn't reported, and breaks only ties between rows that are otherwise equal.
+    placed = drop_nulls(placed_orders(raw["orders"].drop("total_amount")), "customer_id")
+    orders = materialize(placed.select("order_id", "customer_id", "order_date"))
     first, last = F.min("order_date"), F.max("order_date")
     rhythm = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
@@ -91,9 +95,17 @@ def lifetimes(raw: RawTables) -> DataFrame:
         last.alias("last_order_date"),
         ratio(F.datediff(last, first), F.count_distinct("order_date") - 1).alias("mean_gap_days"),
     )
-    spending = (
-        lookup(sold_lines(raw["order_items"]), orders, "order_id")
-        .groupBy("customer_id", "product_id")
+    lines = lookup(sold_lines(raw["order_items"]), orders, "order_id")
+    bought = materialize(lines.select("customer_id", "product_id", "revenue"))
+    spending = union_all(_spending(part) for part in split_hot_keys(bought, "customer_id"))
+    return lookup(rhythm, spending, "customer_id", "left").withColumns(
+        {"revenue": or_zero("revenue"), "product_count": or_zero("product_count")}
+    )
+
+
+def _spending(bought: DataFrame) -> DataFrame:
+    return (
+        bought.groupBy("customer_id", "product_id")
         .agg(total_or_zero("revenue").alias("revenue"))
         .groupBy("customer_id")
         .agg(
@@ -102,9 +114,6 @@ def lifetimes(raw: RawTables) -> DataFrame:
             F.expr("min_by(product_id, struct(0 - revenue, product_id))").alias("top_product_id"),
         )
     )
-    return rhythm.join(spending, "customer_id", "left").withColumns(
-        {"revenue": or_zero("revenue"), "product_count": or_zero("product_count")}
-    )
 
 
 def rfm_measures(orders: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
