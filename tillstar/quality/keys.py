duplicate_key_audit: salt only hot keys

Symptom: The audit shuffled 288 MB for 75 MB of raw tables.
Evidence: Every key was salted, so after the shuffle of the rows a second one carried 7.5 million partial counts (63 MB) to find 50,011 repeated keys.
Fix: The row count that sizes the tasks now also finds the hot keys. Only those are salted and added up; all others are settled in one shuffle by key. Whole rows are still compared, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 470 s, shuffle 3.08 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.01 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2379 -> 1666 s, shuffle 20.05 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 6.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 639 -> 558 s, shuffle 2.97 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_fields import is_invalid, typed_value
 from tillstar.functions.money import or_zero
+from tillstar.operators.hot_keys import find_hot_keys
 from tillstar.operators.records import declared_fields
 from tillstar.operators.rows import ROWS_PER_TASK, drop_nulls, tasks_for, union_all
 from tillstar.plans.dimensions import DIMENSIONS
@@ -137,23 +138,31 @@ def duplicate_keys(
 ) -> DataFrame:
     """The non-null keys that have several rows; `version_count` 1 means that all are equal.
 
-    A task holds about `rows_per_task` different rows, however large the table is. Equal rows get
-    the same salt, so the versions of a hot key are counted in many tasks and then added up.
+    A task holds about `rows_per_task` different rows, however large the table is. A usual key is
+    settled in one shuffle. The rows of a hot key are salted, equal rows alike, so its versions are
+    counted in many tasks and then added up.
     """
-    tasks = tasks_for(rows.count(), rows_per_task)
-    return (
-        drop_nulls(rows, *keys)
-        .withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(tasks)))
-        .repartition(tasks, *keys, "_salt")
-        .groupBy(*rows.columns, "_salt")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*keys, "_salt")
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+    keyed = drop_nulls(rows, *keys)
+    row_count, is_hot = find_hot_keys(keyed, keys, rows_per_task)
+    tasks = tasks_for(row_count, rows_per_task)
+
+    def counted(part: DataFrame, *group: str) -> DataFrame:
+        return (
+            part.repartition(tasks, *group)
+            .groupBy(part.columns)
+            .agg(F.count("*").alias("copies"))
+            .groupBy(*group)
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+        )
+
+    salted = keyed.where(is_hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(tasks)))
+    hot = (
+        counted(salted, *keys, "_salt")
         .repartition(tasks, *keys)
         .groupBy(*keys)
-        .agg(F.sum("copies").alias("row_count"), F.sum("versions").alias("version_count"))
-        .where("row_count > 1")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("version_count").alias("version_count"))
     )
+    return counted(keyed.where(~is_hot), *keys).unionByName(hot).where("row_count > 1")
 
 
 def duplicate_raw_keys(raw: RawTables) -> DataFrame:
